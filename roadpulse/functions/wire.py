@@ -120,9 +120,9 @@ def _tighten(loose: Column) -> Column:
     fields = {field: loose[field] for field in WIRE_FIELDS}
     is_reading = loose.isNotNull()
     for field in _LOOSE_FIELDS:
-        literal = F.to_json(loose[field])
+        literal = F.coalesce(F.to_json(loose[field]), F.lit("null"))
         fields[field] = literal.try_cast("double")
-        is_reading &= literal.isNull() | (literal == '"NaN"') | fields[field].isNotNull()
+        is_reading &= literal.isin("null", '"NaN"') | fields[field].isNotNull()
     return F.when(is_reading, F.struct(*[value.alias(field) for field, value in fields.items()]))
 
 

@@ -1,19 +1,20 @@
 """Telling incidents from rush hours and from sensor faults.
 
 A road is jammed in a quarter hour if one of its sensors finds it dense and far below its own
-normal speed, which suits a lane as well as a motorway. Each jam is then explained by the first
-cause that fits:
+normal speed, which suits a lane as well as a motorway. Each jam is then given a cause:
 
-``sensor_fault``
-    The sensors that report it are frozen, or are matched by others that see free flow.
 ``incident``
-    It lasts for some time at hours when the road is seldom busy on other days of the same kind.
+    It lasts for some time, at hours when the road is seldom busy on other days of the same kind.
 ``recurring``
     The road is often busy at those hours.
+``sensor_fault``
+    Only frozen sensors report it, or it is unusual and as many other sensors see free flow.
 ``unexplained``
     It is too brief to tell, or there is no other day to compare it with.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +35,12 @@ _BUSY_OCCUPANCY = 35
 _BUSY_REACH = 2
 # Being busy at a time of day is a habit if it happens on this share of the other days.
 _HABIT_SHARE = 0.4
-# In quarters: the longest step between a jam's quarters, the least that an incident lasts, and
-# the time that one may take to spread to another road.
+# In quarters: the longest step between a jam's quarters, and the least that an incident lasts.
 _LONGEST_STEP = 2
 _LEAST_DURATION = 2
-_SPREADING_TIME = 3
+# How long an incident may take to spread to another road, and how finely starts are compared.
+_SPREADING_TIME = timedelta(minutes=20)
+_ONSET_SLOT = timedelta(minutes=5)
 
 _ROAD_QUARTER = ["road_id", "quarter"]
 
@@ -46,22 +48,23 @@ _ROAD_QUARTER = ["road_id", "quarter"]
 def explain_jams(readings: DataFrame) -> DataFrame:
     """One row per jam on a road, with its extent, its depth and its ``cause``.
 
-    An incident names the ``origin_road`` where it began and its start there (``origin_at``). That
-    is the zone's earliest incident that had only just begun and was still going on, so the jams
-    of one incident share their origin.
+    An incident names the ``origin_road`` where it began and its start there (``origin_at``). The
+    readings don't say which roads meet, so that is taken to be the zone's earliest incident that
+    had only just begun.
     """
     quarters = _with_habit(_road_quarters(readings))
-    jams = materialize(_jams(quarters.where(F.col("first_at").isNotNull())))
+    jams = materialize(_jams(quarters.dropna(subset="first_at")))
+    jams = jams.withColumn("onset", slot_of("started_at", _ONSET_SLOT))
 
-    incidents = jams.where("cause = 'incident'")
-    spreading_until = F.least(F.col("quarter") + _SPREADING_TIME, F.col("last_quarter"))
+    neighbours = ["cause", "zone_name", "onset"]
+    spreading_until = F.col("onset") + _SPREADING_TIME // _ONSET_SLOT
     origin = F.struct(F.col("started_at").alias("origin_at"), F.col("road_id").alias("origin_road"))
     origins = (
-        explode_range(incidents, "quarter", F.col("quarter"), spreading_until)
-        .groupBy("cause", "zone_name", "quarter")
+        explode_range(jams.where("cause = 'incident'"), "onset", F.col("onset"), spreading_until)
+        .groupBy(*neighbours)
         .agg(F.min(origin).alias("origin"))
     )
-    return lookup(jams, origins, ["cause", "zone_name", "quarter"], "left").select(
+    return lookup(jams, origins, neighbours, "left").select(
         "road_id",
         "zone_name",
         "started_at",
@@ -81,7 +84,8 @@ def _sensor_quarters(readings: DataFrame) -> DataFrame:
     seen = (
         timed(readings.dropna(subset=["sensor_id", "road_id", "zone_name"]))
         .where(speed.between(0, _TOP_SPEED) & occupancy.between(0, 100))
-        .groupBy("sensor_id", "road_id", "zone_name", slot_of("event_ts", QUARTER_HOUR).alias("quarter"))
+        .withColumn("quarter", slot_of("event_ts", QUARTER_HOUR))
+        .groupBy("sensor_id", "zone_name", *_ROAD_QUARTER)
         .agg(
             F.count("*").alias("n_readings"),
             F.avg(speed).alias("speed"),
@@ -104,16 +108,15 @@ def _road_quarters(readings: DataFrame) -> DataFrame:
     """Each road's quarters. The jam's times are null unless some sensor reports a jam."""
     sensors = materialize(_sensor_quarters(readings))
     is_working = ~F.col("is_frozen")
+    sees_calm = is_working & (F.col("occupancy") < _BUSY_OCCUPANCY)
     normal_speeds = (
-        sensors.where(is_working & (F.col("occupancy") < _BUSY_OCCUPANCY))
-        .groupBy("road_id")
-        .agg(F.avg("speed").alias("normal_speed"))
+        sensors.where(sees_calm).groupBy("road_id").agg(F.avg("speed").alias("normal_speed"))
     )
 
     share = F.try_divide("speed", "normal_speed")
     sees_jam = (share < _JAMMED_SHARE) & CONGESTION.is_dense("occupancy")
     for_jam = F.count_if(is_working & sees_jam)
-    against_jam = F.count_if(is_working & (share > _FREE_SHARE))
+    against_jam = F.count_if(sees_calm & (share > _FREE_SHARE))
 
     def in_jam(value: Column) -> Column:
         return F.when(sees_jam, value)
@@ -126,6 +129,7 @@ def _road_quarters(readings: DataFrame) -> DataFrame:
             F.max(in_jam(F.col("last_at"))).alias("last_at"),
             F.min(in_jam(F.col("speed"))).alias("speed"),
             F.max(in_jam(F.struct("n_readings", "zone_name"))).alias("main_zone"),
+            (for_jam > 0).alias("is_witnessed"),
             (for_jam > against_jam).alias("is_confirmed"),
             F.avg(F.when(is_working, F.col("occupancy"))).alias("occupancy"),
         )
@@ -152,9 +156,10 @@ def _jams(jammed: DataFrame) -> DataFrame:
     opens = F.col("quarter") - F.lag("quarter").over(in_order) > _LONGEST_STEP
     is_habit = F.col("habit") >= _HABIT_SHARE
     cause = (
-        F.when(~F.bool_or("is_confirmed"), "sensor_fault")
+        F.when(~F.bool_or("is_witnessed"), "sensor_fault")
         .when(F.count_if(F.col("is_confirmed") & ~is_habit) >= _LEAST_DURATION, "incident")
         .when(F.bool_or(is_habit), "recurring")
+        .when(~F.bool_or("is_confirmed"), "sensor_fault")
         .otherwise("unexplained")
     )
     return (

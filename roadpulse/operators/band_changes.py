@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.bands import SPEED_BANDS
+from roadpulse.operators.generic.grouping import drop_copies, measure_keys
 from roadpulse.operators.generic.ordering import max_before, scan
-from roadpulse.operators.readings import sensor_timelines
+from roadpulse.operators.readings import timed
 
 
 class TrackedBands(NamedTuple):
@@ -24,22 +25,23 @@ def track_bands(readings: DataFrame, before: DataFrame | None = None) -> Tracked
     and stragglers change nothing. The last accepted reading is thus simply the newest so far,
     which a running maximum finds. A sensor's first reading is a change from null.
     """
-    arrivals = (
-        sensor_timelines(readings, "average_speed")
-        .dropna(subset="average_speed")
-        .withColumns({"band": SPEED_BANDS.of("average_speed"), "is_new": F.lit(True)})
-        .drop("average_speed")
-    )
+    readings = readings.dropna(subset="sensor_id")
+    band = SPEED_BANDS.of("average_speed").alias("band")
+    arrivals = timed(readings).select("sensor_id", "seq", "event_ts", band).dropna(subset="band")
+    arrivals = arrivals.withColumn("is_new", F.lit(True))
     if before is not None:
         arrivals = arrivals.unionByName(before.withColumn("is_new", F.lit(False)))
 
     # Of readings with equal times, the first to arrive is the greatest.
     newness = F.struct("event_ts", ~F.col("is_new"), F.bitwise_not("seq"), "seq", "band")
-    followed = scan(arrivals, ["sensor_id"], ["is_new", "seq"], accepted=max_before(newness))
+    by_sensor, order = measure_keys(readings, "sensor_id"), ["is_new", "seq"]
+    followed = scan(
+        drop_copies(arrivals, by_sensor, order), by_sensor, order, accepted=max_before(newness)
+    )
     is_change = F.col("accepted").isNull() | (
         (F.col("event_ts") > F.col("accepted.event_ts")) & (F.col("band") != F.col("accepted.band"))
     )
-    newest = followed.groupBy("sensor_id").agg(F.max(newness).alias("newest"))
+    newest = arrivals.groupBy("sensor_id").agg(F.max(newness).alias("newest"))
     return TrackedBands(
         followed.where(F.col("is_new") & is_change).select(
             "seq", "sensor_id", "event_ts", F.col("accepted.band").alias("previous_band"), "band"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.times import floor_div, utc_clock_text
 from roadpulse.functions.wire import encode_reading
+from roadpulse.operators.generic.grouping import measure_keys
 from roadpulse.operators.generic.ordering import rows_before, scan
 
 BATCH_SIZE = 10
@@ -12,7 +13,7 @@ BATCH_SIZE = 10
 
 def count_batches(readings: DataFrame, key: str, order: str, size: int = BATCH_SIZE) -> DataFrame:
     """``readings`` with ``batch_no``, which rises from 0 after every ``size`` rows of a key."""
-    numbered = scan(readings, [key], [order], batch_no=rows_before())
+    numbered = scan(readings, measure_keys(readings, key), [order], batch_no=rows_before())
     return numbered.withColumn("batch_no", floor_div(F.col("batch_no"), size))
 
 

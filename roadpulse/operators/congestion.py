@@ -58,10 +58,10 @@ def episodes(readings: DataFrame, max_gap: timedelta = timedelta(minutes=30)) ->
     Any other reading ends an episode, as does a pause of more than ``max_gap``. ``cleared_at``
     is the time of the reading that ended it, and null if the sensor fell silent instead.
     """
-    timelines = sensor_timelines(readings, "average_speed", "occupancy_rate")
+    rows, by_sensor = sensor_timelines(readings, "average_speed", "occupancy_rate")
     runs = find_runs(
-        timelines.withColumn("congested", CONGESTION.matches()),
-        ["sensor_id"],
+        rows.withColumn("congested", CONGESTION.matches()),
+        by_sensor,
         TIME_ORDER,
         ["congested"],
         max_gap=max_gap,
@@ -70,7 +70,7 @@ def episodes(readings: DataFrame, max_gap: timedelta = timedelta(minutes=30)) ->
     )
     numbered = scan(
         runs,
-        ["sensor_id"],
+        by_sensor,
         TIME_ORDER,
         n_earlier=sum_before(F.col("congested").cast("int")),
         next_at=next_of(F.col("event_ts")),

@@ -10,6 +10,7 @@ from roadpulse.functions.bands import OCCUPANCY_BANDS, SPEED_BANDS, VEHICLE_BAND
 from roadpulse.functions.labels import occupancy_legend, speed_legend, vehicle_legend
 from roadpulse.functions.measures import CONGESTION, finite
 from roadpulse.functions.times import HOUR, MINUTE, floor_time, shifted, slot_of
+from roadpulse.operators.generic.grouping import measure_keys
 from roadpulse.operators.generic.keyed import explode_range, lookup, overall
 from roadpulse.operators.generic.ordering import rows_before, scan, with_next
 from roadpulse.operators.generic.runs import find_runs
@@ -143,7 +144,8 @@ def rank_series(samples: DataFrame) -> DataFrame:
     """Each vehicle and speed sample's ``place`` among all series at its instant, highest first."""
     scrape = ["sample_ts", "metric_name"]
     order = [F.desc("sample_value"), *map(F.asc_nulls_last, (*SERIES, "exporter"))]
-    ranked = scan(_charted_values(samples), scrape, order, n_higher=rows_before())
+    values = _charted_values(samples)
+    ranked = scan(values, measure_keys(values, *scrape), order, n_higher=rows_before())
     place = (F.col("n_higher") + 1).alias("place")
     return ranked.select(*scrape, place, *GAUGE_SERIES, "sample_value")
 
@@ -193,8 +195,9 @@ def sustained_congestion(
     ``max_gap``. The alert fires at the first scrape that completes ``hold``.
     """
     instants = join_gauges(samples).select(*SERIES_INSTANT, "congested", "speed")
+    by_series = measure_keys(samples, *GAUGE_SERIES)
     runs = find_runs(
-        instants, GAUGE_SERIES, ["sample_ts"], ["congested"], max_gap=max_gap, lowest=["speed"]
+        instants, by_series, ["sample_ts"], ["congested"], max_gap=max_gap, lowest=["speed"]
     )
     alerts = runs.where("congested").select(
         *GAUGE_SERIES,

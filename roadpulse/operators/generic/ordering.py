@@ -1,8 +1,7 @@
-"""Window functions for keys that may be too large for one task.
+"""Window functions that also work on keys in pieces.
 
-``Window.partitionBy(key).orderBy(...)`` sends all rows of a key to one task. Here the ordered
-rows are first cut into *pieces* of similar size. The window runs inside each piece, and what a
-piece needs from the key's other pieces is worked out on one summary row per piece.
+The window runs inside each piece, and what a piece needs from the key's other pieces is worked
+out on one summary row per piece.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from roadpulse.operators.generic.grouping import (
+    PIECE,
+    Grouping,
+    cut_into_pieces,
+    one_task_per_piece,
+)
 from roadpulse.operators.generic.keyed import lookup
 from roadpulse.session import materialize
 
@@ -78,27 +83,32 @@ def next_of(value: Column) -> Scan:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **scans: Scan
+    rows: DataFrame, grouping: Grouping, order: Sequence[Column | str], **scans: Scan
 ) -> DataFrame:
-    """``rows`` with one new column for each scan. ``order`` must be unique within a key."""
-    pieces = materialize(in_pieces(rows, keys, order))
-
-    summaries = pieces.groupBy(*keys, PIECE).agg(
+    """``rows`` with one new column for each scan along their key's ``order``."""
+    within = {name: how.over(how.value, grouping.window(order)) for name, how in scans.items()}
+    if not grouping.in_pieces:
+        return rows.withColumns(
+            {name: how.combine(within[name], F.lit(None)) for name, how in scans.items()}
+        )
+
+    key_piece = [*grouping.keys, PIECE]
+    pieces = materialize(cut_into_pieces(rows, grouping, order))
+    summaries = pieces.groupBy(*key_piece).agg(
         *[how.summarize(how.value).alias(name) for name, how in scans.items()]
     )
-    across = Window.partitionBy(*keys).orderBy(PIECE)
+    across = Window.partitionBy(*grouping.keys).orderBy(PIECE)
     carried = summaries.select(
-        *keys,
-        PIECE,
+        *key_piece,
         _sum_of_all(F.lit(1), across).alias("_n_pieces"),
         *[how.over(F.col(name), across).alias(name) for name, how in scans.items()],
     )
     # A cut splits at most one key, so at most two rows per shuffle partition are left.
     carried = F.broadcast(carried.where("_n_pieces > 1").drop("_n_pieces"))
-
-    within = Window.partitionBy(*keys, PIECE).orderBy(*order)
-    return lookup(pieces, carried, [*keys, PIECE], "left").withColumns(
-        {name: how.combine(how.over(how.value, within), F.col(name)) for name, how in scans.items()}
+    return (
+        lookup(one_task_per_piece(pieces), carried, key_piece, "left")
+        .withColumns({name: how.combine(within[name], F.col(name)) for name, how in scans.items()})
+        .drop(PIECE)
     )
 
 

@@ -1,11 +1,36 @@
-"""Exact percentiles of groups of any size."""
+"""Exact percentiles of groups of any size.
+
+A percentile is the smallest value with at least that many percent of the values at or below it,
+so the 50th is the lower median. Spark's own ``percentile`` would hold all the distinct values of
+a group in one task's memory.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.operators.generic.grouping import Grouping, measure_keys
+from roadpulse.operators.generic.keyed import lookup
 from roadpulse.operators.generic.ordering import key_total, scan, sum_before
+from roadpulse.session import materialize
+
+
+def rank_values(
+    rows: DataFrame, grouping: Grouping, order: Sequence[str], copies: Column | int = 1
+) -> DataFrame:
+    """``rows`` ranked for ``percentile`` by their value, the first ``order`` column.
+
+    A row stands for ``copies`` values, and ``n_values`` counts all of its key's.
+    """
+    copies = F.lit(copies)
+    ranked = scan(rows, grouping, order, _rank=sum_before(copies), n_values=key_total(copies))
+    return ranked.withColumn("_rank", F.col("_rank") + copies)
+
+
+def percentile(value: str, percent: int) -> Column:
+    """The aggregate that picks a percentile from one key's ``rank_values``."""
+    return F.min(F.when(F.col("_rank") * 100 >= F.col("n_values") * percent, F.col(value)))
 
 
 def exact_percentiles(
@@ -13,18 +38,21 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per key, ``n_values`` and one column for each percentile of the non-null ``value``.
 
-    A percentile is the smallest value with at least that many percent of the values at or below
-    it, so the 50th is the lower median. Spark's ``percentile`` holds a group's distinct values
-    in one task's memory; this counts them and accumulates the counts in pieces.
+    Equal values are counted before the shuffle, and only the counts are put in order.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    copies = F.col("count")
-    ranked = scan(counts, keys, [value], n_below=sum_before(copies), n_all=key_total(copies))
-    reached = (F.col("n_below") + copies) * 100
-    return ranked.groupBy(*keys).agg(
-        F.sum(copies).alias("n_values"),
-        *[
-            F.min(F.when(reached >= F.col("n_all") * percent, F.col(value))).alias(name)
-            for name, percent in percents.items()
-        ],
+    counts = materialize(rows.dropna(subset=value).groupBy(*keys, value).count())
+    ranked = rank_values(counts, measure_keys(counts, *keys), [value], F.col("count"))
+    return ranked.groupBy(*keys, "n_values").agg(
+        *[percentile(value, percent).alias(name) for name, percent in percents.items()]
     )
+
+
+def with_percentiles(rows: DataFrame, grouping: Grouping, value: str, **percents: int) -> DataFrame:
+    """``rows``, whose ``value`` is never null, with the ``exact_percentiles`` of their key."""
+    rows, keys = rows.drop("n_values"), grouping.keys
+    if grouping.in_pieces:
+        rows = materialize(rows)
+        return lookup(rows, exact_percentiles(rows, keys, value, **percents), keys)
+    key = Window.partitionBy(*keys)
+    picked = {name: percentile(value, percent).over(key) for name, percent in percents.items()}
+    return rank_values(rows, grouping, [value]).withColumns(picked).drop("_rank")

@@ -1,4 +1,4 @@
-"""Runs of consecutive rows in the same state, found without gathering a key in one task."""
+"""Runs of consecutive rows in the same state."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import micros, micros_between
-from roadpulse.operators.generic.ordering import PIECE, in_pieces
+from roadpulse.operators.generic.grouping import (
+    PIECE,
+    Grouping,
+    cut_into_pieces,
+    one_task_per_piece,
+)
 
 
 def find_runs(
     rows: DataFrame,
-    keys: Sequence[str],
+    grouping: Grouping,
     order: Sequence[str],
     state: Sequence[str],
     *,
@@ -28,48 +33,54 @@ def find_runs(
     last time as ``last_at``, ``n_rows``, and the extremes of the ``lowest`` and ``highest``
     columns under their own names. Runs of fewer than ``min_rows`` rows are left out.
 
-    Rows are first fused into runs inside each piece. The runs at the edges of the pieces are
-    then fused in the same way.
+    Rows in pieces are first fused into runs inside each piece. The runs at the edges of the
+    pieces are then fused in the same way.
     """
 
-    def fuse(parts: DataFrame, across_pieces: bool) -> DataFrame:
-        window = Window.partitionBy(*keys, "_group").orderBy(*order)
+    def fuse(parts: DataFrame, *scope: str, across_cuts: bool = False) -> DataFrame:
+        window = Window.partitionBy(*grouping.keys, *scope).orderBy(*order)
 
         def previous(name: str) -> Column:
             return F.lag(name).over(window)
 
-        continues = previous(PIECE).isNotNull()
-        if across_pieces:
-            # A piece's two edge runs look adjacent here, but were already found to differ.
-            continues &= previous(PIECE) != F.col(PIECE)
+        continues = previous("last_at").isNotNull()
+        at_edge = ~continues | F.lead("last_at").over(window).isNull()
         for name in state:
             continues &= previous(name).eqNullSafe(F.col(name))
         if max_gap is not None:
             continues &= micros_between(previous("last_at"), order[0]) <= micros(max_gap)
-        at_edge = previous(PIECE).isNull() | F.lead(PIECE).over(window).isNull()
+        if across_cuts:
+            # A piece's two edge runs look adjacent here, but were already found to be apart.
+            continues &= previous("_from_piece") != F.col("_from_piece")
 
         so_far = window.rowsBetween(Window.unboundedPreceding, 0)
         return (
             parts.withColumns({"_opens": ~continues, "_at_edge": at_edge})
             .withColumn("_run", F.count_if("_opens").over(so_far))
-            .groupBy(*keys, "_group", "_run", *state)
+            .groupBy(*grouping.keys, *scope, "_run", *state)
             .agg(
                 *[F.max(F.when(F.col("_opens"), F.col(name))).alias(name) for name in order],
-                *[F.min(name).alias(name) for name in (*lowest, PIECE)],
+                *[F.min(name).alias(name) for name in (*lowest, "_from_piece")],
                 *[F.max(name).alias(name) for name in (*highest, "last_at", "_at_edge")],
                 F.sum("n_rows").alias("n_rows"),
             )
         )
 
-    singles = in_pieces(rows, keys, order).withColumns(
-        {"last_at": F.col(order[0]), "n_rows": F.lit(1), "_group": F.col(PIECE)}
-    )
+    def as_runs_of_one(single_rows: DataFrame, piece: Column) -> DataFrame:
+        return single_rows.withColumns(
+            {"last_at": F.col(order[0]), "n_rows": F.lit(1), "_from_piece": piece}
+        )
+
     long_enough = F.col("n_rows") >= min_rows
-    # Edge runs meet in the key's null group; finished runs stay spread over their pieces.
-    partial = (
-        fuse(singles, across_pieces=False)
-        .where(F.col("_at_edge") | long_enough)
-        .withColumn("_group", F.when(~F.col("_at_edge"), F.col(PIECE)))
-    )
-    runs = fuse(partial, across_pieces=True).where(long_enough)
-    return runs.select(*keys, *state, *order, "last_at", "n_rows", *lowest, *highest)
+    if grouping.in_pieces:
+        pieces = one_task_per_piece(cut_into_pieces(rows, grouping, order))
+        partial = fuse(as_runs_of_one(pieces, F.col(PIECE)), PIECE)
+        # A key's edge runs meet under a null piece; its finished runs stay spread out.
+        partial = partial.where(F.col("_at_edge") | long_enough).withColumn(
+            PIECE, F.when(~F.col("_at_edge"), F.col(PIECE))
+        )
+        runs = fuse(partial, PIECE, across_cuts=True)
+    else:
+        runs = fuse(as_runs_of_one(rows, F.lit(0)))
+    shown = (*grouping.keys, *state, *order, "last_at", "n_rows", *lowest, *highest)
+    return runs.where(long_enough).select(*shown)

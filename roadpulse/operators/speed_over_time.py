@@ -1,12 +1,10 @@
-"""Speed along the time axis: rolling means, time spent in each band, exponential smoothing.
+"""Speed along the time axis: rolling means, and the time spent in each band.
 
 Redelivered rows count once.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +18,13 @@ from roadpulse.functions.times import (
     slot_start,
     utc_date,
 )
+from roadpulse.operators.generic.grouping import measure_keys
 from roadpulse.operators.generic.keyed import explode_range, lookup
-from roadpulse.operators.generic.ordering import PIECE, in_pieces, next_of, scan
-from roadpulse.operators.readings import sensor_timelines, timed_once
-from roadpulse.operators.totals import total_up
-from roadpulse.schema import SERIES, TIME_ORDER
-from roadpulse.session import materialize
+from roadpulse.operators.generic.ordering import next_of, scan
+from roadpulse.operators.readings import sensor_timelines, timed
+from roadpulse.schema import TIME_ORDER
+
+_ROLLING_SUMS = ("n_readings", "vehicles", "speed_sum", "n_speeds")
 
 
 def rolling_road_speed(readings: DataFrame, span: timedelta = timedelta(minutes=5)) -> DataFrame:
@@ -35,35 +34,45 @@ def rolling_road_speed(readings: DataFrame, span: timedelta = timedelta(minutes=
     slots of one ``span``. A range is then the end of the previous slot plus the start of its own,
     which are two running sums in a window of one road and two slots.
     """
-    sums = ("n_readings", "total_vehicles", "speed_sum", "n_speeds")
     road_instant = ["road_id", "event_ts"]
-    rows = timed_once(readings.dropna(subset="road_id"), "road_id", "vehicle_count", "average_speed")
-    instants = rows.withColumn("occupancy_rate", F.lit(None)).groupBy(*road_instant).agg(*total_up())
-
-    # Each instant stands in its own slot, and at the same offset in the next one.
-    placed = instants.withColumn("age", F.explode(F.lit([0, 1]))).withColumns(
+    rows = timed(readings.dropna(subset="road_id")).select(
+        "seq",
+        *road_instant,
+        F.col("vehicle_count").alias("vehicles"),
+        F.col("average_speed").alias("speed_sum"),
+    )
+    singles = rows.distinct().withColumns(
+        {"n_readings": F.lit(1), "n_speeds": F.isnotnull("speed_sum").cast("int")}
+    )
+    if measure_keys(rows, *road_instant).in_pieces:
+        # Slots can't spread a storm of readings with one time, so it enters them as one row.
+        instants = singles.groupBy(*road_instant).agg(*[F.sum(n).alias(n) for n in _ROLLING_SUMS])
+        rolled = lookup(singles.drop(*_ROLLING_SUMS), _roll(instants, span), road_instant)
+    else:
+        rolled = _roll(singles, span)
+    avg_speed = F.try_divide("speed_sum", "n_speeds").alias("avg_speed")
+    return rolled.select("seq", *road_instant, "n_readings", "vehicles", avg_speed)
+
+
+def _roll(rows: DataFrame, span: timedelta) -> DataFrame:
+    """``rows`` with each of the ``_ROLLING_SUMS`` summed over the road's trailing ``span``."""
+    # Each row stands in its own slot, and at the same offset in the next one.
+    placed = rows.withColumn("age", F.explode(F.lit([0, 1]))).withColumns(
         {
             "slot": slot_of("event_ts", span) + F.col("age"),
             "offset": F.pmod(F.unix_micros("event_ts"), F.lit(micros(span))),
         }
     )
-    road_slot = Window.partitionBy("road_id", "slot")
+    up_to_here = Window.partitionBy("slot", "road_id").orderBy("offset")
+    from_here_on = up_to_here.orderBy(F.desc("offset"))
 
     def in_range(name: str) -> Column:
-        own = F.sum(F.when(F.col("age") == 0, F.col(name))).over(road_slot.orderBy("offset"))
-        older = F.sum(F.when(F.col("age") == 1, F.col(name))).over(
-            road_slot.orderBy(F.desc("offset"))
-        )
+        own = F.sum(F.when(F.col("age") == 0, F.col(name))).over(up_to_here)
+        older = F.sum(F.when(F.col("age") == 1, F.col(name))).over(from_here_on)
         return F.coalesce(own + older, own, older)
 
-    ranges = placed.select(*road_instant, "age", *[in_range(name).alias(name) for name in sums])
-    return lookup(rows, ranges.where("age = 0"), road_instant).select(
-        "seq",
-        *road_instant,
-        "n_readings",
-        F.col("total_vehicles").alias("vehicles"),
-        F.try_divide("speed_sum", "n_speeds").alias("avg_speed"),
-    )
+    rolled = placed.withColumns({name: in_range(name) for name in _ROLLING_SUMS})
+    return rolled.where("age = 0").select(*rows.columns)
 
 
 def time_in_speed_band(
@@ -74,9 +83,9 @@ def time_in_speed_band(
     A reading holds until its sensor's next one, for ``max_hold`` at most; a sensor's last reading
     holds for no time. A reading without a speed is in the band ``unknown``.
     """
-    timelines = sensor_timelines(readings, "road_id", "average_speed")
+    rows, by_sensor = sensor_timelines(readings, "road_id", "average_speed")
     held = (
-        scan(timelines, ["sensor_id"], TIME_ORDER, next_ts=next_of(F.col("event_ts")))
+        scan(rows, by_sensor, TIME_ORDER, next_ts=next_of(F.col("event_ts")))
         .dropna(subset="next_ts")
         .withColumn("until", F.least("next_ts", shifted("event_ts", max_hold)))
     )
@@ -97,59 +106,3 @@ def time_in_speed_band(
     return bands.withColumns(
         {"held_seconds": F.col("held_us") / 1e6, "time_share": F.col("held_us") / day_us}
     ).drop("held_us")
-
-
-def smoothed_speed(readings: DataFrame, weight: float = 0.3) -> DataFrame:
-    """Each series' speeds, exponentially smoothed over its whole history.
-
-    A series starts at its first speed, and every later one moves it by ``weight`` of the
-    difference. The readings are smoothed in sorted pieces, as if each series began anew in each
-    piece. The recurrence is linear, so the error of such a false start just fades by
-    ``1 - weight`` per reading, and is taken out afterwards.
-    """
-    speeds = timed_once(readings, *SERIES, "average_speed").dropna(subset="average_speed")
-    ordered = in_pieces(speeds, SERIES, TIME_ORDER).sortWithinPartitions(*SERIES, *TIME_ORDER)
-    local = materialize(_smooth_each_piece(ordered, weight))
-
-    def corrected(value: Column, start: Column, before: Column, n_readings: Column) -> Column:
-        return value + F.zeroifnull((before - start) * F.pow(F.lit(1 - weight), n_readings))
-
-    stretches = local.groupBy(*SERIES, PIECE).agg(
-        F.min_by("average_speed", "row_no").alias("start"),
-        F.max_by("smoothed", "row_no").alias("end"),
-        F.count("*").alias("size"),
-    )
-    earlier = Window.partitionBy(*SERIES).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-    value_before = F.aggregate(
-        F.collect_list(F.struct("start", "end", "size")).over(earlier),
-        F.lit(None).cast("double"),
-        lambda before, part: corrected(part["end"], part["start"], before, part["size"]),
-    )
-    # Only the series that a piece opens with can have begun earlier: one row per piece at most.
-    resumed = stretches.select(*SERIES, PIECE, "start", value_before.alias("before"))
-    resumed = F.broadcast(resumed.where(F.col("before").isNotNull()))
-
-    value = corrected(F.col("smoothed"), F.col("start"), F.col("before"), F.col("row_no"))
-    return lookup(local, resumed, [*SERIES, PIECE], "left").select(
-        "seq", *SERIES, "event_ts", value.alias("smoothed_speed")
-    )
-
-
-def _smooth_each_piece(ordered: DataFrame, weight: float) -> DataFrame:
-    """Sorted pieces with each row's number from 1, and its speed ``smoothed`` within the piece."""
-
-    def smooth(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_row, n_rows = None, 0
-        for batch in batches:
-            batch.index = pd.RangeIndex(n_rows + 1, n_rows + 1 + len(batch))
-            # The previous batch's last value goes first, to carry its series on.
-            series = pd.concat([last_row, batch]).groupby(list(SERIES), dropna=False, sort=False)
-            means = series["smoothed"].ewm(alpha=weight, adjust=False).mean()
-            batch = batch.assign(smoothed=means.droplevel(list(SERIES)), row_no=batch.index)
-            last_row, n_rows = batch.tail(1), n_rows + len(batch)
-            yield batch
-
-    blank = ordered.withColumns(
-        {"smoothed": F.col("average_speed"), "row_no": F.lit(0).cast("bigint")}
-    )
-    return blank.mapInPandas(smooth, blank.schema)

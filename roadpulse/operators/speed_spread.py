@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from roadpulse.functions.measures import finite
 from roadpulse.functions.times import is_weekend, utc_date, utc_hour
 from roadpulse.operators.gauges import gauge
+from roadpulse.operators.generic.grouping import drop_copies, measure_keys
 from roadpulse.operators.generic.keyed import lookup
-from roadpulse.operators.generic.percentiles import exact_percentiles
-from roadpulse.operators.readings import timed, timed_once
-from roadpulse.session import materialize
+from roadpulse.operators.generic.percentiles import exact_percentiles, with_percentiles
+from roadpulse.operators.readings import timed
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _NORMAL_MAD = 0.6745
@@ -50,23 +50,26 @@ def speed_anomalies(
     ``score`` is the modified z-score (Iglewicz and Hoaglin, 1993). It is built on the median
     (``usual_speed``) and the median absolute deviation (``spread``), which outliers can't move.
     """
-    peers = ["road_id", "hour_of_day", "is_weekend"]
-    speeds = materialize(
-        timed_once(readings, "road_id", "average_speed")
-        .dropna()
-        .withColumns({"hour_of_day": utc_hour("event_ts"), "is_weekend": is_weekend("event_ts")})
+    speeds = timed(readings).select(
+        "seq",
+        "road_id",
+        "event_ts",
+        "average_speed",
+        utc_hour("event_ts").alias("hour_of_day"),
+        is_weekend("event_ts").alias("is_weekend"),
     )
-    medians = exact_percentiles(speeds, peers, "average_speed", usual_speed=50)
-    medians = medians.where(F.col("n_values") >= min_readings)
+    peers = measure_keys(speeds, "road_id", "hour_of_day", "is_weekend")
+    speeds = drop_copies(speeds.dropna(), peers, ["average_speed", "seq"])
 
     difference = F.col("average_speed") - F.col("usual_speed")
-    deviations = lookup(speeds, medians, peers).withColumn("deviation", F.abs(difference))
-    norms = exact_percentiles(deviations, [*peers, "usual_speed"], "deviation", spread=50)
-
-    score = F.try_divide(_NORMAL_MAD * difference, "spread")
+    deviations = (
+        with_percentiles(speeds, peers, "average_speed", usual_speed=50)
+        .where(F.col("n_values") >= min_readings)
+        .withColumn("deviation", F.abs(difference))
+    )
     return (
-        lookup(speeds, norms, peers)
-        .withColumn("score", score)
+        with_percentiles(deviations, peers, "deviation", spread=50)
+        .withColumn("score", F.try_divide(_NORMAL_MAD * difference, "spread"))
         .where(F.abs("score") > beyond_score)
         .select("seq", "road_id", "event_ts", "average_speed", "usual_speed", "spread", "score")
     )

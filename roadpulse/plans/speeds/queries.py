@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.operators import speed_over_time, speed_spread
+from roadpulse.operators import smoothing, speed_over_time, speed_spread
 from roadpulse.sources.tables import read_table
 
 
@@ -33,4 +33,4 @@ def time_in_speed_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_series_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' speed, smoothed so that charts and alerts don't jump on single readings."""
-    return speed_over_time.smoothed_speed(read_table(spark, data_dir, "readings"))
+    return smoothing.smoothed_speed(read_table(spark, data_dir, "readings"))

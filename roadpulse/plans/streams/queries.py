@@ -1,9 +1,7 @@
 """Queries that run a streaming job until it has caught up, and return its table or its log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadpulse.schema import OCCUPANCY_METRIC, SPEED_METRIC, VEHICLES_METRIC
 from roadpulse.session import new_run_folder
 from roadpulse.sources.tables import read_table, stream_table
 from roadpulse.streaming import alerts, current, windows
@@ -58,12 +56,8 @@ def stream_congestion_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_join_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three gauge streams joined into one row per series and instant, complete or not."""
     job = new_run_folder(spark)
-    samples = stream_table(spark, data_dir, "gauge_samples")
-    speeds, occupancies, vehicles = (
-        samples.where(F.col("metric_name") == metric)
-        for metric in (SPEED_METRIC, OCCUPANCY_METRIC, VEHICLES_METRIC)
-    )
-    windows.join_gauge_streams(speeds, occupancies, vehicles, job).awaitTermination()
+    streams = windows.split_by_metric(stream_table(spark, data_dir, "gauge_samples"))
+    windows.join_gauge_streams(streams, job).awaitTermination()
     return result_table(spark, job).read().drop("slot")
 
 

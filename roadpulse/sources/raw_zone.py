@@ -5,7 +5,7 @@ Writing a load that is already there changes nothing, so every writer can be ret
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,14 @@ from roadpulse.sources.folders import Folder, Load
 TIME_FOLDERS = ("event_date", "event_hour")
 
 
-def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_files(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
     """A raw folder of any layout, with the columns of the ``raw_files`` table.
 
-    There is one row per line, so a file of length zero gives none. A missing folder raises.
+    There is one row per line, so a file of length zero gives none. Files written before ``since``
+    aren't opened. A missing folder raises.
     """
-    return _as_raw_files(spark.read.text(path, recursiveFileLookup=True))
+    files = _as_raw_files(spark.read.text(path, recursiveFileLookup=True))
+    return files.where(F.col("written_at") >= since) if since else files
 
 
 def stream_raw_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,16 +1,27 @@
-"""The input tables: ``<name>.parquet`` in one data folder, each a file or a folder of files."""
+"""The input tables, each a Parquet file or a folder of such files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.schema import TABLE_SCHEMAS
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet data at ``path``, with the declared schema of the input table ``name``."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
+def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """``read_as`` as a stream of the files that are there now and that appear later."""
+    # A file stream insists on a folder unless its path is a pattern, hence the braces.
+    folder, slash, leaf = path.rstrip("/").rpartition("/")
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}{slash}{{{leaf}}}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The input table ``<name>.parquet`` of a data folder."""
+    return read_as(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table as a stream of the files that it has now and gains later."""
-    # A file stream insists on a folder unless its path is a pattern, hence the braces.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    """``read_table`` as a stream."""
+    return stream_as(spark, f"{data_dir}/{name}.parquet", name)

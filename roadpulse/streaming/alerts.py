@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.operators import band_changes, history, speed_spread
 from roadpulse.operators.messages import message_readings
-from roadpulse.schema import POSITION
+from roadpulse.schema import MEASURES, POSITION
 from roadpulse.sources.folders import Folder, Load
 from roadpulse.sources.published import PublishedTable
 from roadpulse.streaming.running import append_to_log, for_each_load, log_path, result_table
@@ -52,4 +52,5 @@ def alert_on_band_changes(
         log.add_load(load, tracked.changes.write.parquet)
         current.replace(tracked.current, load)
 
-    return for_each_load(readings, handle, job_dir, every)
+    speeds = readings.select("seq", "sensor_id", "event_time", *MEASURES)
+    return for_each_load(speeds, handle, job_dir, every)

@@ -43,7 +43,8 @@ def for_each_load(
 
     After a failure the last micro-batch is delivered again, with the same ``Load``. The load's
     source is the query's id, which lasts as long as the checkpoint, so a job that starts afresh
-    is never mistaken for a replay.
+    is never mistaken for a replay. Spark can't prune or filter the source for what ``handle``
+    does, so narrow ``rows`` first.
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:

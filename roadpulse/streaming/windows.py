@@ -1,13 +1,23 @@
 """Tables by event time, which a reading updates however late it arrives."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.functions.times import HOUR, QUARTER_HOUR, floor_time, shifted, slot_of, slot_start, utc_date
-from roadpulse.operators import congestion, gauges
+from roadpulse.functions.times import (
+    HOUR,
+    QUARTER_HOUR,
+    floor_time,
+    shifted,
+    slot_of,
+    slot_start,
+    utc_date,
+)
+from roadpulse.operators import congestion, gauges, history
 from roadpulse.operators.generic.keyed import explode_range, overall
 from roadpulse.operators.readings import timed
 from roadpulse.operators.totals import add_up, combine_totals, totals_by, with_indicators
@@ -82,7 +92,8 @@ def sliding_road_speed(
             with_indicators(windows), lambda stored, new: combine_totals(stored, new, *keys), load
         )
 
-    return for_each_load(readings, handle, job_dir, every)
+    measured = readings.select("road_id", "event_time", *MEASURES)
+    return for_each_load(measured, handle, job_dir, every)
 
 
 def congestion_sessions(
@@ -116,22 +127,25 @@ def congestion_sessions(
                     load,
                 )
 
-    return for_each_load(readings, handle, job_dir, every)
+    return for_each_load(history.congested_readings(readings), handle, job_dir, every)
+
+
+def split_by_metric(samples: DataFrame) -> list[DataFrame]:
+    """The speed, occupancy and vehicle streams within a stream of samples."""
+    metrics = gauges.GAUGE_COLUMNS.values()
+    return [samples.where(F.col("metric_name") == metric) for metric in metrics]
 
 
 def join_gauge_streams(
-    speeds: DataFrame,
-    occupancies: DataFrame,
-    vehicles: DataFrame,
-    job_dir: str,
-    every: timedelta | None = None,
+    streams: Sequence[DataFrame], job_dir: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep one row per series and instant with whichever of its three samples have arrived.
 
     An outer join of streams needs a watermark, and would give up on a partner that comes after
     it. Here an incomplete row is stored at once and completed whenever the partner turns up.
     """
-    table = result_table(speeds.sparkSession, job_dir, "slot")
+    samples = reduce(lambda merged, stream: merged.unionByName(stream), streams)
+    table = result_table(samples.sparkSession, job_dir, "slot")
 
     def slotted(rows: DataFrame) -> DataFrame:
         return rows.withColumn("slot", slot_of("sample_ts", _GAUGE_PARTITION))
@@ -143,5 +157,4 @@ def join_gauge_streams(
             load,
         )
 
-    samples = speeds.unionByName(occupancies).unionByName(vehicles)
     return for_each_load(samples, handle, job_dir, every)
