@@ -31,8 +31,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """``result`` has the columns, types and rows that ``sql`` gives over the input tables."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """``result`` has the columns, types and rows that ``sql`` gives; returns how many rows."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
@@ -43,7 +43,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         types = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
         wanted_types = list(zip(expected.columns, map(str, expected.types), strict=True))
         assert types == wanted_types, f"{types} != {wanted_types}"
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
 
 
 def _plain(value):
