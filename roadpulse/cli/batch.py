@@ -151,6 +151,12 @@ def show(spark: SparkSession, table: str, rows: int = 20) -> None:
     stored.show(rows)
 
 
+def superseded(spark: SparkSession, table: str) -> None:
+    """List the old data folders of a published table; run it while no job writes the table."""
+    for path in published.PublishedTable(spark, table).superseded():
+        print(path)
+
+
 COMMANDS = (
     publish,
     refresh,
@@ -171,4 +177,5 @@ COMMANDS = (
     learn,
     query,
     show,
+    superseded,
 )

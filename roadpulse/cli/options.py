@@ -60,8 +60,8 @@ def build_parser(commands: Iterable[Callable]) -> ArgumentParser:
     parser = ArgumentParser(prog="roadpulse", description="Road-traffic analytics on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in commands:
-        summary = inspect.getdoc(command)
-        subparser = subcommands.add_parser(_dashed(command.__name__), help=summary, description=summary)
+        title, summary = _dashed(command.__name__), inspect.getdoc(command)
+        subparser = subcommands.add_parser(title, help=summary, description=summary)
         subparser.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             is_required = parameter.default is inspect.Parameter.empty

@@ -1,4 +1,4 @@
-"""The commands that run a streaming job, until it is stopped or, with ``--every once``, caught up."""
+"""The commands that run a streaming job until it is stopped, or with ``--every once``."""
 
 from datetime import timedelta
 
@@ -16,6 +16,11 @@ Interval = timedelta | None
 _EVERY = current.REFRESH_INTERVAL
 
 
+def subscribe(spark: SparkSession, topic: str, job: str, every: Interval = _EVERY) -> None:
+    """Decode the topic into a table of readings, kept in the job's log folder."""
+    consumers.log_readings(open_topic(topic).subscribe(spark), job, every).awaitTermination()
+
+
 def ingest(
     spark: SparkSession,
     topic: str,
@@ -120,6 +125,7 @@ def band_alerts(spark: SparkSession, readings: str, job: str, every: Interval =
 
 
 COMMANDS = (
+    subscribe,
     ingest,
     ingest_arrays,
     resume,

@@ -99,7 +99,7 @@ def validate_zones(readings: DataFrame, out_dir: str) -> DataFrame:
             (F.count_if(check) > 0).cast("bigint").alias("actual"),
         )
 
-    presences = zones.agg(F.array(presence("raw_has_rows"), presence("table_has_rows")).alias("all"))
+    presences = F.array(presence("raw_has_rows"), presence("table_has_rows")).alias("presences")
     totals = zones.select(F.lit("zone_total"), "zone_name", "expected", "actual")
-    checks = presences.select(F.inline("all")).union(totals)
+    checks = zones.agg(presences).select(F.inline("presences")).union(totals)
     return checks.withColumn("passed", F.col("expected") == F.col("actual"))

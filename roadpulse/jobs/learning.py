@@ -1,4 +1,4 @@
-"""Jobs that publish a model's results, each with a table that describes or judges the model."""
+"""Jobs that publish a model's results, each with a table that describes or scores it."""
 
 import logging
 from collections.abc import Callable
@@ -38,9 +38,9 @@ def publish_road_clusters(readings: DataFrame, out_dir: str) -> DataFrame:
 
 
 def _publish_tested(
-    results: DataFrame, judge: Callable[[DataFrame], DataFrame], path: str
+    results: DataFrame, evaluate: Callable[[DataFrame], DataFrame], path: str
 ) -> DataFrame:
     stored = publish(results, path)
-    quality = publish(judge(stored), f"{path}_quality")
+    quality = publish(evaluate(stored), f"{path}_quality")
     _log.info("%s on its held-out day: %s", path, quality.first().asDict())
     return stored

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import parse_event_time, utc_date
-from roadpulse.operators.batches import BATCH_SIZE, count_batches, pack_batches
+from roadpulse.operators.batches import BATCH_SIZE, pack_measurements
 from roadpulse.operators.generic.keyed import lookup
 from roadpulse.operators.raw_files import accepted, file_elements, rejects
-from roadpulse.operators.readings import conform_readings
 from roadpulse.session import cached, materialize
 from roadpulse.sources.folders import Load
 from roadpulse.sources.published import PublishedTable
@@ -20,15 +19,10 @@ REJECTS_TABLE = "raw_rejects"
 def backfill_arrays(
     measurements: DataFrame, raw_dir: str, load: Load, size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Land each sensor's measurements as arrays of ``size``, and return one row per array.
-
-    A sensor's last array may be shorter; ``is_full`` tells.
-    """
-    batched = count_batches(conform_readings(measurements), "sensor_id", "measure_id", size)
-    batches = pack_batches(batched, "sensor_id", "measure_id")
-    land_arrays(batches, raw_dir, load)
-    is_full = (F.col("n_readings") == size).alias("is_full")
-    return batches.select("sensor_id", "batch_no", "n_readings", is_full, "file_text")
+    """Land each sensor's measurements as arrays of ``size``, and return one row per array."""
+    arrays = materialize(pack_measurements(measurements, size))
+    land_arrays(arrays, raw_dir, load)
+    return arrays
 
 
 def scan_files(files: DataFrame, out_dir: str) -> DataFrame:

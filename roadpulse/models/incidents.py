@@ -138,7 +138,8 @@ def _road_quarters(readings: DataFrame) -> DataFrame:
 
 def _with_habit(quarters: DataFrame) -> DataFrame:
     """``quarters`` with ``habit``: the share of other like days that were busy around that time."""
-    around = Window.partitionBy("road_id").orderBy("quarter").rangeBetween(-_BUSY_REACH, _BUSY_REACH)
+    in_order = Window.partitionBy("road_id").orderBy("quarter")
+    around = in_order.rangeBetween(-_BUSY_REACH, _BUSY_REACH)
     was_busy = F.zeroifnull((F.max("occupancy").over(around) >= _BUSY_OCCUPANCY).cast("int"))
     like_days = Window.partitionBy(
         "road_id",

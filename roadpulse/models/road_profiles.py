@@ -76,7 +76,7 @@ def cluster_roads(readings: DataFrame) -> ProfileClusters:
     own_mean = ordered_means[F.col("cluster_no")]
     sizes = members.groupBy("cluster_no").agg(F.count("*").alias("n_roads"))
     return ProfileClusters(
-        members.select("road_id", "n_readings", "cluster_no", _distance(own_mean).alias("distance")),
+        members.withColumn("distance", _distance(own_mean)).drop("profile"),
         sizes.select("*", F.posexplode(own_mean).alias("hour_of_day", "share")),
     )
 
@@ -85,7 +85,7 @@ def _cluster_means(roads: DataFrame, cluster: Column) -> dict[int, list[float]]:
     """The mean profile of each non-empty cluster, in the order of the clusters' lowest roads."""
     clusters = roads.groupBy(cluster.alias("cluster")).agg(
         F.min("road_id").alias("lowest"),
-        F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})").alias("mean"),
+        F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS]).alias("mean"),
     )
     return {row.cluster: row.mean for row in sorted(clusters.collect(), key=lambda row: row.lowest)}
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import utc_date
-from roadpulse.operators.generic.keyed import lookup
+from roadpulse.operators.generic.keyed import lookup, overall
 from roadpulse.operators.readings import timed, timed_once
 from roadpulse.schema import MEASURES
 from roadpulse.session import materialize
@@ -27,8 +27,7 @@ def estimate_speeds(readings: DataFrame) -> DataFrame:
     The newest date is left out of training, so its ``known_speed`` values test the model.
     Without any training rows the estimates are null.
     """
-    newest_date = timed(readings).agg(F.max(utc_date("event_ts"))).first()[0]
-    is_tested = utc_date("event_ts") == F.lit(newest_date)
+    is_tested = utc_date("event_ts") == overall(timed(readings), F.max(utc_date("event_ts")))
     rows = timed_once(readings, "road_id", "road_type", *MEASURES).withColumn(
         "known_speed", F.when(F.col("average_speed") > 0, F.col("average_speed"))
     )
@@ -50,8 +49,8 @@ def estimate_speeds(readings: DataFrame) -> DataFrame:
     targets = rows.where(is_target).withColumns({"load": F.coalesce(*_loads()), "fitted": start})
     for keys in _FACTORS:
         unexplained = F.sum(F.col("n") * (F.col("observed") - F.col("fitted")))
-        effects = cells.groupBy(*keys).agg((unexplained / (F.sum("n") + _SHRINKAGE)).alias("effect"))
-        effects = materialize(effects)
+        effect = unexplained / (F.sum("n") + _SHRINKAGE)
+        effects = materialize(cells.groupBy(*keys).agg(effect.alias("effect")))
         cells, targets = _apply(cells, effects, keys), _apply(targets, effects, keys)
 
     within_experience = F.least(F.greatest("fitted", F.lit(lowest)), F.lit(highest))

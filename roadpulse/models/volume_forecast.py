@@ -10,7 +10,7 @@ from roadpulse.session import materialize
 
 # Sensors join and leave, so a day loses half of its weight in this many days.
 _HALF_LIFE_DAYS = 3
-# The weight of a weekend day when a working day is forecast, and the other way round.
+# The weight of a weekend day when a working day is forecast, and vice versa.
 _OTHER_KIND_WEIGHT = 0.05
 _LEAST_WEIGHT = 1e-9
 # The weight of the network's daily shape, next to a weight of 1 for the zone's own yesterday.

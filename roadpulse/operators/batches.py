@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.times import floor_div, utc_clock_text
 from roadpulse.functions.wire import encode_reading
-from roadpulse.operators.generic.grouping import measure_keys
+from roadpulse.operators.generic.grouping import Grouping, measure_keys
 from roadpulse.operators.generic.ordering import rows_before, scan
+from roadpulse.operators.readings import conform_readings
 
 BATCH_SIZE = 10
 
 
-def count_batches(readings: DataFrame, key: str, order: str, size: int = BATCH_SIZE) -> DataFrame:
+def count_batches(
+    readings: DataFrame, grouping: Grouping, order: str, size: int = BATCH_SIZE
+) -> DataFrame:
     """``readings`` with ``batch_no``, which rises from 0 after every ``size`` rows of a key."""
-    numbered = scan(readings, measure_keys(readings, key), [order], batch_no=rows_before())
+    numbered = scan(readings, grouping, [order], batch_no=rows_before())
     return numbered.withColumn("batch_no", floor_div(F.col("batch_no"), size))
 
 
@@ -27,6 +30,16 @@ def pack_batches(batched: DataFrame, key: str, order: str, *more: Column) -> Dat
     )
 
 
+def pack_measurements(measurements: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Each sensor's measurements as arrays of ``size``; ``is_full`` is false for a short tail."""
+    by_sensor = measure_keys(measurements, "sensor_id")
+    batched = count_batches(conform_readings(measurements), by_sensor, "measure_id", size)
+    is_full = (F.col("n_readings") == size).alias("is_full")
+    return pack_batches(batched, "sensor_id", "measure_id").select(
+        "sensor_id", "batch_no", "n_readings", is_full, "file_text"
+    )
+
+
 def pack_messages(batched: DataFrame, *more: Column) -> DataFrame:
     """``pack_batches`` for decoded messages, with what a manifest says about each batch.
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import CONGESTION
 from roadpulse.functions.times import QUARTER_HOUR, shifted, slot_of, utc_date
-from roadpulse.operators.generic.keyed import overall
 from roadpulse.operators.generic.ordering import next_of, scan, sum_before
 from roadpulse.operators.generic.runs import find_runs
 from roadpulse.operators.history import congested_readings
@@ -20,9 +19,8 @@ SESSION_GAP = QUARTER_HOUR
 
 def most_congested_roads(readings: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` roads with the highest share of congested readings on each day."""
-    days = totals_by(
-        timed(readings.dropna(subset="road_id")), utc_date("event_ts").alias("event_date"), "road_id"
-    )
+    on_roads = timed(readings.dropna(subset="road_id"))
+    days = totals_by(on_roads, utc_date("event_ts").alias("event_date"), "road_id")
     # Spark applies a filter on row_number before the shuffle too: k rows per day leave a task.
     worst_first = Window.partitionBy("event_date").orderBy(
         F.desc("congestion_rate"), F.desc("congested"), "road_id"
@@ -46,7 +44,7 @@ def hotspots(readings: DataFrame, min_per_mille: int = 5) -> DataFrame:
         .groupBy("road_id")
         .agg(F.count("*").alias("congested_estimate"))
     )
-    shares = roads.withColumn("all_congested", overall(roads, F.sum("congested_estimate")))
+    shares = roads.withColumn("all_congested", roads.agg(F.sum("congested_estimate")).scalar())
     return shares.where(
         F.col("congested_estimate") * 1000 >= F.col("all_congested") * min_per_mille
     )

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from roadpulse.functions.times import utc_date
 from roadpulse.operators.readings import timed
 
-# HyperLogLog with 2^14 buckets: a standard error under 1% in at most 16 KB.
-_LOG_BUCKETS = 14
+# A theta sketch keeps the 2^14 lowest hashes: it is exact up to that many sensors and has a
+# standard error under 1% beyond. Unlike HyperLogLog's, its estimate doesn't depend on row order.
+_LOG_HASHES = 14
 
 
 def sensor_sketches(readings: DataFrame) -> DataFrame:
     """For each zone and day, ``n_readings`` and a ``sketch`` of the sensors that sent them."""
     # Sketches skip empty text, which is a valid id, so they are fed hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("sensor_id"), _LOG_BUCKETS)
+    sketch = F.theta_sketch_agg(F.xxhash64("sensor_id"), _LOG_HASHES)
     return (
         timed(readings.dropna(subset="sensor_id"))
         .groupBy("zone_name", utc_date("event_ts").alias("event_date"))
@@ -27,6 +28,6 @@ def active_sensors(sketches: DataFrame) -> DataFrame:
     counts = sketches.cube("zone_name", "event_date").agg(
         coverage.alias("coverage"),
         F.sum("n_readings").alias("n_readings"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sensors"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", _LOG_HASHES)).alias("sensors"),
     )
     return counts.select("coverage", "zone_name", "event_date", "n_readings", "sensors")

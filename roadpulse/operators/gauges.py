@@ -11,7 +11,7 @@ from roadpulse.functions.labels import occupancy_legend, speed_legend, vehicle_l
 from roadpulse.functions.measures import CONGESTION, finite
 from roadpulse.functions.times import HOUR, MINUTE, floor_time, shifted, slot_of
 from roadpulse.operators.generic.grouping import measure_keys
-from roadpulse.operators.generic.keyed import explode_range, lookup, overall
+from roadpulse.operators.generic.keyed import broadcast_if_small, explode_range, lookup, overall
 from roadpulse.operators.generic.ordering import rows_before, scan, with_next
 from roadpulse.operators.generic.runs import find_runs
 from roadpulse.operators.live import with_status
@@ -31,10 +31,8 @@ def trailing_range(
     samples: DataFrame, span: timedelta = DASHBOARD_SPAN, as_of: datetime | None = None
 ) -> DataFrame:
     """The samples of the ``span`` up to ``as_of`` or the newest scrape, both ends included."""
-    end = F.lit(as_of) if as_of else F.max("sample_ts")
-    if as_of:
-        return samples.where(F.col("sample_ts").between(shifted(end, -span), end))
-    return samples.where(F.col("sample_ts") >= overall(samples, shifted(end, -span)))
+    end = F.lit(as_of) if as_of else overall(samples, F.max("sample_ts"))
+    return samples.where(F.col("sample_ts").between(shifted(end, -span), end))
 
 
 def gauge(samples: DataFrame, name: str) -> DataFrame:
@@ -168,7 +166,8 @@ def fill_missed_scrapes(samples: DataFrame, look_back: timedelta = LOOK_BACK) ->
         sources, "slot", slot_of("source_ts", _MATCH_SLOT), slot_of("until", _MATCH_SLOT)
     )
     scrapes = samples.select("sample_ts").distinct()
-    filled = reach.join(scrapes.withColumn("slot", slot_of("sample_ts", _MATCH_SLOT)), "slot")
+    scrapes = broadcast_if_small(scrapes.withColumn("slot", slot_of("sample_ts", _MATCH_SLOT)))
+    filled = reach.join(scrapes, "slot")
     return filled.where("source_ts <= sample_ts AND sample_ts < until").select(
         *_GAUGE, "sample_ts", "source_ts", finite("sample_value").alias("sample_value")
     )

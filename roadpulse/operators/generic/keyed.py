@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.session import materialize
+
 _LONGEST_ARRAY = 4096
+_MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def latest(
@@ -31,9 +34,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES) -> DataFrame:
+    """``table``, computed now, and marked for broadcast if its measured size allows that.
+
+    For a table that is usually tiny but derived from a large one. Left to itself, Spark would
+    shuffle the other side of the join before finding that out.
+    """
+    table = materialize(table)
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(table) if (size or 0) <= max_bytes else table
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
-    """One aggregate over all of ``rows``, as a value that any DataFrame can refer to."""
-    return rows.agg(aggregate).scalar()
+    """One aggregate over all of ``rows``, computed now, as a constant."""
+    result = rows.agg(aggregate)
+    # Arrow hands over timestamps with their zone; collect() would give ambiguous local times.
+    return F.lit(result.toArrow()[0][0].as_py()).cast(result.schema[0].dataType)
 
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:

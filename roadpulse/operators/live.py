@@ -5,14 +5,13 @@ value per series, not every reading.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.bands import STATUS_BANDS, STATUS_WORDS, TOP_ROAD_BANDS
 from roadpulse.functions.measures import CONGESTION
-from roadpulse.operators.generic.keyed import overall
 from roadpulse.operators.readings import with_event_ts, with_finite_measures
 from roadpulse.operators.totals import add_up, total_up, with_indicators
 from roadpulse.schema import SERIES, TIME_ORDER
@@ -62,7 +61,7 @@ def zone_volume(snapshot: DataFrame) -> DataFrame:
 def zone_share(snapshot: DataFrame) -> DataFrame:
     """``zone_volume`` with each zone's percentage of the total, null if the total is 0."""
     zones = zone_volume(snapshot)
-    share = F.try_divide(F.col("vehicles") * 100.0, overall(zones, F.sum("vehicles")))
+    share = F.try_divide(F.col("vehicles") * 100.0, zones.agg(F.sum("vehicles")).scalar())
     return zones.withColumn("share_pct", share)
 
 
@@ -132,7 +131,7 @@ def panel_values(snapshot: DataFrame, panels: Sequence[str]) -> DataFrame:
         rows = build(snapshot)
         return rows.select(
             F.lit(panel).alias("panel"),
-            *map(partial(_label_or_null, rows), SERIES),
+            *[_label_or_null(rows, label) for label in SERIES],
             F.col(value).cast("double").alias("kpi_value"),
         )
 

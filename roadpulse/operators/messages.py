@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from roadpulse.functions.measures import CONGESTION
 from roadpulse.functions.wire import decode_reading, encode_reading
 from roadpulse.operators.readings import conform_readings
-from roadpulse.schema import MEASURES
+from roadpulse.schema import MEASURES, READING_FIELDS
+
+_MAX_PARTITIONS = 10_000
 
 
 def encode_measurements(measurements: DataFrame) -> DataFrame:
@@ -29,6 +31,20 @@ def message_readings(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).where(~F.col("rejected")).drop("rejected", "payload")
 
 
+def as_readings(messages: DataFrame) -> DataFrame:
+    """The readings among ``messages``, with the columns of the ``readings`` table.
+
+    ``seq`` is made of offset and partition, so it is unique and rises within a partition.
+    """
+    partition = F.col("partition_id")
+    seq = F.when(
+        partition.between(0, _MAX_PARTITIONS - 1), F.col("msg_offset") * _MAX_PARTITIONS + partition
+    ).otherwise(F.raise_error(f"Partitions must be numbered from 0 to {_MAX_PARTITIONS - 1}."))
+    return message_readings(messages).select(
+        seq.alias("seq"), *READING_FIELDS, F.col("appended_at").alias("received_at")
+    )
+
+
 def zero_filled(readings: DataFrame) -> DataFrame:
     """``readings`` as a consumer without nullable numbers sees them: missing measures are 0."""
     return readings.fillna(0, subset=list(MEASURES))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import floor_div, micros_between
-from roadpulse.operators.generic.keyed import explode_range, latest, lookup
+from roadpulse.operators.generic.keyed import broadcast_if_small, explode_range, latest, lookup
 
 LANDING_GROUP = "raw-lander"
 
@@ -42,7 +42,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     blocks = messages.groupBy("partition_id", "block").agg(
         F.count("*").alias("n_messages"), F.min("appended_at").alias("appended_at")
     )
-    positions = committed_positions(commits)
+    positions = broadcast_if_small(committed_positions(commits))
     own_block = floor_div(F.col("next_offset"), _OFFSETS_PER_BLOCK)
 
     later_blocks = lookup(blocks, positions, ["partition_id"]).where(F.col("block") > own_block)
@@ -52,9 +52,8 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         .withColumn("n_messages", F.lit(1))
     )
     backlog = (
-        later_blocks.unionByName(rest_of_block, allowMissingColumns=True)
-        .unionByName(positions.withColumn("n_messages", F.lit(0)), allowMissingColumns=True)
-        .groupBy(*_CONSUMER, "next_offset")
+        later_blocks.unionByName(rest_of_block.select(*later_blocks.columns))
+        .groupBy(*_CONSUMER)
         .agg(F.sum("n_messages").alias("pending"), F.min("appended_at").alias("pending_since"))
     )
 
@@ -63,11 +62,12 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         F.min("appended_at").alias("oldest_at"),
         F.max("appended_at").alias("newest_at"),
     )
+    consumers = lookup(_for_every_group(partitions, commits), positions, _CONSUMER, "left")
     oldest_pending_at = F.nvl2("next_offset", "pending_since", "oldest_at")
-    return lookup(_for_every_group(partitions, commits), backlog, _CONSUMER, "left").select(
+    return lookup(consumers, backlog, _CONSUMER, "left").select(
         *_CONSUMER,
         "next_offset",
-        F.coalesce("pending", "n_retained").alias("pending"),
+        F.nvl2("next_offset", F.zeroifnull("pending"), "n_retained").alias("pending"),
         oldest_pending_at.alias("oldest_pending_at"),
         F.zeroifnull(micros_between(oldest_pending_at, "newest_at")).alias("lag_us"),
     )

@@ -9,6 +9,7 @@ from roadpulse.functions.times import parse_event_time
 from roadpulse.operators.generic.keyed import lookup
 from roadpulse.operators.readings import with_event_ts, with_finite_measures
 from roadpulse.schema import LABELS, MEASURES, SERIES
+from roadpulse.session import materialize
 
 FLAGS = ("missing_label", "missing_measure", "out_of_range", "bad_time")
 
@@ -77,7 +78,7 @@ def zone_spellings(readings: DataFrame) -> DataFrame:
     def compose(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFC")
 
-    spellings = (
+    spellings = materialize(
         readings.where(F.col("zone_name").isNotNull())
         .groupBy("zone_name")
         .agg(F.count("*").alias("n_readings"), F.sum("vehicle_count").alias("vehicles"))

@@ -15,6 +15,7 @@ from roadpulse.operators.generic.percentiles import percentile, rank_values
 from roadpulse.operators.generic.runs import find_runs
 from roadpulse.operators.readings import sensor_timelines, timed
 from roadpulse.schema import MEASURES, SERIES, TIME_ORDER
+from roadpulse.session import materialize
 
 _SENSOR = ["sensor_id"]
 
@@ -104,12 +105,13 @@ def outages(readings: DataFrame, longer_than: timedelta = timedelta(hours=2)) ->
         .agg(F.min("event_ts").alias("first_at"), F.max("event_ts").alias("silent_from"))
     )
     back_at = F.lead("first_at").over(Window.partitionBy("sensor_id").orderBy("slot"))
-    until = F.coalesce("back_at", overall(slots, F.max("silent_from")))
-    return (
-        slots.select("sensor_id", "silent_from", back_at.alias("back_at"))
-        .withColumn("silent_us", micros_between("silent_from", until))
-        .where(F.col("silent_us") > micros(longer_than))
-    )
+    pauses = slots.select("sensor_id", "silent_from", back_at.alias("back_at"))
+    is_long = micros_between("silent_from", "back_at") > micros(longer_than)
+    suspects = materialize(pauses.where(is_long | F.col("back_at").isNull()))
+
+    until = F.coalesce("back_at", overall(suspects, F.max("silent_from")))
+    silences = suspects.withColumn("silent_us", micros_between("silent_from", until))
+    return silences.where(F.col("silent_us") > micros(longer_than))
 
 
 def frozen_stretches(readings: DataFrame, min_readings: int = 6) -> DataFrame:

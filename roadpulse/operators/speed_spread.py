@@ -28,7 +28,7 @@ def speed_percentiles(readings: DataFrame) -> DataFrame:
 
 
 def approximate_daily_percentiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Speed percentiles per road and day in one pass, their rank off by ``1 / accuracy`` at most."""
+    """Speed percentiles per road and day in one pass, within ``1 / accuracy`` of their rank."""
     fractions = {"p15": 0.15, "p50": 0.5, "p85": 0.85}
     estimates = F.percentile_approx("average_speed", list(fractions.values()), accuracy)
     return (
@@ -77,7 +77,8 @@ def speed_anomalies(
 
 def usual_speeds(readings: DataFrame) -> DataFrame:
     """The median speed of each road at each ``hour_of_day``."""
-    speeds = timed(readings.dropna(subset="road_id")).withColumn("hour_of_day", utc_hour("event_ts"))
+    on_roads = timed(readings.dropna(subset="road_id"))
+    speeds = on_roads.withColumn("hour_of_day", utc_hour("event_ts"))
     medians = exact_percentiles(speeds, ["road_id", "hour_of_day"], "average_speed", usual_speed=50)
     return medians.drop("n_values")
 

@@ -37,6 +37,13 @@ def decode_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.zero_fill_distortion(decoded)
 
 
+def subscribe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic from its earliest message into a table of readings; that table."""
+    job = new_run_folder(spark)
+    ingest.log_readings(stream_table(spark, data_dir, "topic_messages"), job).awaitTermination()
+    return read_log(spark, job)
+
+
 def ingest_topic_to_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the raw zone, quarantining bad messages; the readings landed."""
     run = new_run_folder(spark)

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,19 @@ class Load(NamedTuple):
     @property
     def folder_name(self) -> str:
         """The name of the folder that holds the load in an append-only zone."""
-        return f"load={self.source}-{self.number:08d}"
+        return f"load={quote(self.source, safe='')}-{self.number:08d}"
+
+
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's ``Path`` class, and the ``FileSystem`` that holds ``path``."""
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return path_class, path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing file rather than a folder."""
+    path_class, files = _hadoop(spark, path)
+    return files.isFile(path_class(path))
 
 
 class Folder:
@@ -28,8 +41,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path, self._files = _hadoop(spark, path)
         self._created: set[str] = set()
 
     def _child(self, name: str):

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from roadpulse.session import cached
 from roadpulse.sources.folders import Folder, Load
 
+_DATA_PREFIX = "data-"
 _WHOLE_TABLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -81,6 +82,12 @@ class PublishedTable:
         """Whether ``load`` has already been applied."""
         return self._current().loads.get(load.source, -1) >= load.number
 
+    def superseded(self) -> list[str]:
+        """The data folders that the current version doesn't use, for a retention job to remove."""
+        in_use = set(self._current().folders.values())
+        names = (name for name in self._data.names() if name.startswith(_DATA_PREFIX))
+        return [f"{self._data.path}/{name}" for name in names if name not in in_use]
+
     def replace(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         return self._read(self._publish(self._current(), rows, {}, load))
@@ -150,7 +157,7 @@ class PublishedTable:
     def _publish(
         self, base: _Version, rows: DataFrame, kept: dict[str, str], load: Load | None
     ) -> _Version:
-        data = f"data-{uuid.uuid4().hex}"
+        data = f"{_DATA_PREFIX}{uuid.uuid4().hex}"
         if self._partition_by:
             # Rebalancing gives each partition few large files, and a large one several writers.
             writer = rows.hint("rebalance", self._partition_by).write
@@ -159,6 +166,8 @@ class PublishedTable:
         else:
             self._data.create_in_place(data, rows.write.parquet)
             written = [_WHOLE_TABLE]
+        if strays := kept.keys() & written:
+            raise ValueError(f"Rows fall into partitions that weren't being rewritten: {strays}")
         version = _Version(
             number=base.number + 1,
             schema=rows.schema.jsonValue(),

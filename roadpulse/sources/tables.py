@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.schema import TABLE_SCHEMAS
+from roadpulse.sources.folders import is_file
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -12,9 +13,11 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """``read_as`` as a stream of the files that are there now and that appear later."""
-    # A file stream insists on a folder unless its path is a pattern, hence the braces.
-    folder, slash, leaf = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}{slash}{{{leaf}}}")
+    if is_file(spark, path):
+        # A file stream insists on a folder unless its path is a pattern, hence the braces.
+        folder, slash, file_name = path.rpartition("/")
+        path = f"{folder}{slash}{{{file_name}}}"
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.operators import offsets
 from roadpulse.operators.batches import BATCH_SIZE, count_batches, pack_messages
+from roadpulse.operators.generic.grouping import measure_keys
 from roadpulse.operators.generic.keyed import lookup
-from roadpulse.operators.messages import decode_messages, message_readings
+from roadpulse.operators.messages import as_readings, decode_messages, message_readings
 from roadpulse.schema import POSITION, READING_FIELDS
 from roadpulse.session import cached
 from roadpulse.sources.folders import Folder, Load
 from roadpulse.sources.published import PublishedTable
 from roadpulse.sources.raw_zone import land_arrays, land_lines, land_lines_by_time
-from roadpulse.streaming.running import for_each_load, log_path, result_table
+from roadpulse.streaming.running import append_to_log, for_each_load, log_path, result_table
 
 _MANIFEST_COLUMNS = (
     "partition_id",
@@ -27,6 +28,13 @@ _MANIFEST_COLUMNS = (
 )
 
 
+def log_readings(
+    messages: DataFrame, job_dir: str, every: timedelta | None = None
+) -> StreamingQuery:
+    """Decode the topic into a log that other jobs can read or stream as their ``readings``."""
+    return append_to_log(as_readings(messages), job_dir, every)
+
+
 def land_topic(
     messages: DataFrame,
     raw_dir: str,
@@ -46,7 +54,8 @@ def land_topic(
         bad_payload = F.when(F.col("rejected"), F.col("payload"))
         with cached(decode_messages(batch).withColumn("payload", bad_payload)) as decoded:
             land(decoded.where("NOT rejected"), raw_dir, load, POSITION)
-            quarantine.add_load(load, decoded.where("rejected").select(*batch.columns).write.parquet)
+            bad_messages = decoded.where("rejected").select(*batch.columns)
+            quarantine.add_load(load, bad_messages.write.parquet)
 
     return for_each_load(messages, handle, job_dir, every)
 
@@ -74,28 +83,30 @@ def land_topic_in_arrays(
     manifest, last_batches = Folder(spark, log_path(job_dir)), result_table(spark, job_dir)
     batch_key = ["partition_id", "batch_no"]
 
-    def number_batches(arrived: DataFrame) -> DataFrame:
-        rows = arrived.withColumn("is_new", F.lit(True))
+    def number_batches(batch: DataFrame) -> DataFrame:
+        by_partition = measure_keys(batch, "partition_id")
+        rows = message_readings(batch).withColumn("is_new", F.lit(True))
         if not last_batches.exists():
-            return count_batches(rows, *POSITION, size)
+            return count_batches(rows, by_partition, "msg_offset", size)
         kept = last_batches.read()
         rows = rows.unionByName(kept.drop("batch_no").withColumn("is_new", F.lit(False)))
+        counted = count_batches(rows, by_partition, "msg_offset", size)
         starts = kept.groupBy("partition_id").agg(F.min("batch_no").alias("start"))
-        counted = lookup(count_batches(rows, *POSITION, size), starts, ["partition_id"], "left")
-        return counted.withColumn("batch_no", F.col("batch_no") + F.zeroifnull("start")).drop("start")
+        return (
+            lookup(counted, starts, ["partition_id"], "left")
+            .withColumn("batch_no", F.col("batch_no") + F.zeroifnull("start"))
+            .drop("start")
+        )
 
     def handle(batch: DataFrame, load: Load) -> None:
         if last_batches.includes(load):
             return
-        with (
-            cached(message_readings(batch)) as arrived,
-            cached(number_batches(arrived)) as batched,
-            cached(pack_messages(batched, F.bool_or("is_new").alias("is_new"))) as batches,
-        ):
+        with cached(number_batches(batch)) as batched:
+            batches = pack_messages(batched, F.bool_or("is_new").alias("is_new"))
             filled = batches.where(F.col("is_new") & (F.col("n_readings") == size))
             land_arrays(filled, raw_dir, load, arrays_per_file)
             manifest.add_load(load, filled.select(*_MANIFEST_COLUMNS).write.parquet)
-            last = batches.groupBy("partition_id").agg(F.max("batch_no").alias("batch_no"))
+            last = batched.groupBy("partition_id").agg(F.max("batch_no").alias("batch_no"))
             last_batches.replace(batched.join(last, batch_key, "semi").drop("is_new"), load)
 
     return for_each_load(messages, handle, job_dir, every)
@@ -125,7 +136,8 @@ def resume_group(
         path = log.add_load(load, offsets.from_positions(batch, start).write.parquet)
         reached = offsets.positions_after(spark.read.schema(batch.schema).parquet(path))
         known = (positions.read() if positions.exists() else start).unionByName(reached)
-        positions.replace(known.groupBy("partition_id").agg(F.max("next_offset").alias("next_offset")))
+        furthest = F.max("next_offset").alias("next_offset")
+        positions.replace(known.groupBy("partition_id").agg(furthest))
 
     return for_each_load(messages, handle, job_dir, every)
 

@@ -29,7 +29,8 @@ def read_log(spark: SparkSession, job_dir: str) -> DataFrame:
 
 def append_to_log(rows: DataFrame, job_dir: str, every: timedelta | None) -> StreamingQuery:
     """Append a stream to the job's log, each row exactly once."""
-    return _start(rows.writeStream.format("parquet").option("path", log_path(job_dir)), job_dir, every)
+    writer = rows.writeStream.format("parquet").option("path", log_path(job_dir))
+    return _start(writer, job_dir, every)
 
 
 def for_each_load(

@@ -57,6 +57,8 @@ def test_from_measurements_to_a_validated_report(spark, run, tmp_path, capsys):
         schedule,
         f"compact {zones}",
         f"merge-files {zones} --since 2000-01-01",
+        f"subscribe --topic {data}/topic --job {data}/decoded --every once",
+        f"live-kpis --readings {data}/decoded/log --job {data}/live --every once",
         f"keep-road-speed --raw {data}/raw --job {data}/roads --every once",
     ]:
         assert run(line) == 0, line
@@ -67,6 +69,12 @@ def test_from_measurements_to_a_validated_report(spark, run, tmp_path, capsys):
     assert read_published(spark, f"{data}/out/compacted_readings").count() == 1
     assert read_published(spark, f"{data}/out/running_zone_stats").first().n_readings == 4
     assert_same_rows(read_published(spark, f"{data}/roads/table"), [("r1", 60.0, 4)])
+    assert read_published(spark, f"{data}/live/table").count() == 5
+
+    run(f"superseded --table {data}/out/traffic_zone_stats")
+    (first_refresh,) = capsys.readouterr().out.split()
+    in_use = read_published(spark, f"{data}/out/traffic_zone_stats").inputFiles()
+    assert not any(first_refresh in file for file in in_use)
 
 
 @pytest.mark.parametrize(

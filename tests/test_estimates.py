@@ -107,8 +107,13 @@ def test_sensors_count_once_in_every_total(spark, data_dir, rows):
         assert estimate == pytest.approx(len(set(sensors[tuple(group)])), rel=0.05, abs=2)
 
 
-def test_sensor_sketches_stay_accurate_for_many_sensors(spark):
+def test_sketches_of_many_sensors_are_accurate_and_ignore_repeats(spark):
+    def count(readings):
+        return coverage.active_sensors(coverage.sensor_sketches(readings)).drop("n_readings")
+
     ids = F.explode(F.sequence(F.lit(1), F.lit(200_000)).cast("array<string>"))
-    readings = frame(spark, [reading(1), reading(2, zone_name="south")]).withColumn("sensor_id", ids)
-    for row in coverage.active_sensors(coverage.sensor_sketches(readings)).collect():
+    two_zones = frame(spark, [reading(1), reading(2, zone_name="south")])
+    readings = two_zones.withColumn("sensor_id", ids)
+    for row in count(readings).collect():
         assert row.sensors == pytest.approx(200_000, rel=0.05)
+    assert_same_rows(count(readings.union(readings).repartition(5)), count(readings))

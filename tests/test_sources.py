@@ -74,6 +74,13 @@ class TestPublishedTable:
         table.rewrite_partitions([TUESDAY], lambda stored: stored.limit(0))
         assert_same_rows(table.read(), [(MONDAY, "a", 1)])
 
+    def test_a_rewrite_may_not_spill_into_other_partitions(self, spark, tmp_path):
+        table = PublishedTable(spark, str(tmp_path), partition_by="day")
+        table.replace(days(spark, (MONDAY, "a", 1), (TUESDAY, "a", 1)))
+        with pytest.raises(ValueError, match=str(MONDAY)):
+            table.rewrite_partitions([TUESDAY], lambda _: days(spark, (MONDAY, "b", 1)))
+        assert table.read().count() == 2
+
     def test_of_two_writers_the_slower_one_fails(self, spark, tmp_path):
         def overtaken(stored, new):
             publish(spark.range(7, 8), str(tmp_path))

@@ -37,6 +37,7 @@ class Case(NamedTuple):
 
 
 CASES = {
+    "subscribe_readings": Case("topic_messages", ingest.log_readings, read_log),
     "ingest_topic_to_raw_zone": Case(
         "topic_messages",
         lambda stream, job: ingest.land_topic(stream, f"{job}/raw", job),
