@@ -97,9 +97,9 @@ def pack(
     raw_maintenance.backfill_arrays(queue, raw, Load(load), size)
 
 
-def compact(spark: SparkSession, raw: str, out: str) -> None:
+def compact(spark: SparkSession, raw: str, out: str, since: datetime | None = None) -> None:
     """Compact the raw zone into Parquet by day, without repeated readings."""
-    raw_maintenance.compact_raw_zone(read_raw_files(spark, raw), out).show()
+    raw_maintenance.compact_raw_zone(read_raw_files(spark, raw, since), out).show()
 
 
 def merge_files(spark: SparkSession, raw: str, out: str, since: datetime | None = None) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.bands import SPEED_BANDS
-from roadpulse.operators.generic.grouping import drop_copies, measure_keys
+from roadpulse.operators.generic.grouping import Grouping, drop_copies, per_key
 from roadpulse.operators.generic.ordering import max_before, scan
 from roadpulse.operators.readings import timed
 
@@ -34,10 +34,13 @@ def track_bands(readings: DataFrame, before: DataFrame | None = None) -> Tracked
 
     # Of readings with equal times, the first to arrive is the greatest.
     newness = F.struct("event_ts", ~F.col("is_new"), F.bitwise_not("seq"), "seq", "band")
-    by_sensor, order = measure_keys(readings, "sensor_id"), ["is_new", "seq"]
-    followed = scan(
-        drop_copies(arrivals, by_sensor, order), by_sensor, order, accepted=max_before(newness)
-    )
+
+    def follow(rows: DataFrame, by_sensor: Grouping) -> DataFrame:
+        order = ["is_new", "seq"]
+        once = drop_copies(rows, by_sensor, order)
+        return scan(once, by_sensor, order, accepted=max_before(newness))
+
+    followed = per_key(arrivals, ["sensor_id"], follow, sized_like=readings)
     is_change = F.col("accepted").isNull() | (
         (F.col("event_ts") > F.col("accepted.event_ts")) & (F.col("band") != F.col("accepted.band"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.times import floor_div, utc_clock_text
 from roadpulse.functions.wire import encode_reading
-from roadpulse.operators.generic.grouping import Grouping, measure_keys
+from roadpulse.operators.generic.grouping import Grouping, per_key
 from roadpulse.operators.generic.ordering import rows_before, scan
 from roadpulse.operators.readings import conform_readings
 
@@ -32,10 +32,13 @@ def pack_batches(batched: DataFrame, key: str, order: str, *more: Column) -> Dat
 
 def pack_measurements(measurements: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Each sensor's measurements as arrays of ``size``; ``is_full`` is false for a short tail."""
-    by_sensor = measure_keys(measurements, "sensor_id")
-    batched = count_batches(conform_readings(measurements), by_sensor, "measure_id", size)
+
+    def pack(rows: DataFrame, by_sensor: Grouping) -> DataFrame:
+        batched = count_batches(rows, by_sensor, "measure_id", size)
+        return pack_batches(conform_readings(batched), "sensor_id", "measure_id")
+
     is_full = (F.col("n_readings") == size).alias("is_full")
-    return pack_batches(batched, "sensor_id", "measure_id").select(
+    return per_key(measurements, ["sensor_id"], pack).select(
         "sensor_id", "batch_no", "n_readings", is_full, "file_text"
     )
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import CONGESTION
 from roadpulse.functions.times import QUARTER_HOUR, shifted, slot_of, utc_date
+from roadpulse.operators.generic.grouping import Grouping
 from roadpulse.operators.generic.ordering import next_of, scan, sum_before
 from roadpulse.operators.generic.runs import find_runs
 from roadpulse.operators.history import congested_readings
-from roadpulse.operators.readings import sensor_timelines, timed
+from roadpulse.operators.readings import per_sensor, timed
 from roadpulse.operators.totals import totals_by
 from roadpulse.schema import TIME_ORDER
 
@@ -56,23 +57,21 @@ def episodes(readings: DataFrame, max_gap: timedelta = timedelta(minutes=30)) ->
     Any other reading ends an episode, as does a pause of more than ``max_gap``. ``cleared_at``
     is the time of the reading that ended it, and null if the sensor fell silent instead.
     """
-    rows, by_sensor = sensor_timelines(readings, "average_speed", "occupancy_rate")
-    runs = find_runs(
-        rows.withColumn("congested", CONGESTION.matches()),
-        by_sensor,
-        TIME_ORDER,
-        ["congested"],
-        max_gap=max_gap,
-        lowest=["average_speed"],
-        highest=["occupancy_rate"],
-    )
-    numbered = scan(
-        runs,
-        by_sensor,
-        TIME_ORDER,
-        n_earlier=sum_before(F.col("congested").cast("int")),
-        next_at=next_of(F.col("event_ts")),
-    )
+
+    def number_runs(rows: DataFrame, by_sensor: Grouping) -> DataFrame:
+        runs = find_runs(
+            rows.withColumn("congested", CONGESTION.matches()),
+            by_sensor,
+            TIME_ORDER,
+            ["congested"],
+            max_gap=max_gap,
+            lowest=["average_speed"],
+            highest=["occupancy_rate"],
+        )
+        n_earlier, next_at = sum_before(F.col("congested").cast("int")), next_of(F.col("event_ts"))
+        return scan(runs, by_sensor, TIME_ORDER, n_earlier=n_earlier, next_at=next_at)
+
+    numbered = per_sensor(readings, ["average_speed", "occupancy_rate"], number_runs)
     cleared_at = F.when(F.col("next_at") <= shifted("last_at", max_gap), F.col("next_at"))
     return numbered.where("congested").select(
         "sensor_id",

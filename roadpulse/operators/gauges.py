@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from roadpulse.functions.bands import OCCUPANCY_BANDS, SPEED_BANDS, VEHICLE_BAND
 from roadpulse.functions.labels import occupancy_legend, speed_legend, vehicle_legend
 from roadpulse.functions.measures import CONGESTION, finite
 from roadpulse.functions.times import HOUR, MINUTE, floor_time, shifted, slot_of
-from roadpulse.operators.generic.grouping import measure_keys
+from roadpulse.operators.generic.grouping import Grouping, per_key
 from roadpulse.operators.generic.keyed import broadcast_if_small, explode_range, lookup, overall
 from roadpulse.operators.generic.ordering import rows_before, scan, with_next
 from roadpulse.operators.generic.runs import find_runs
@@ -142,8 +143,8 @@ def rank_series(samples: DataFrame) -> DataFrame:
     """Each vehicle and speed sample's ``place`` among all series at its instant, highest first."""
     scrape = ["sample_ts", "metric_name"]
     order = [F.desc("sample_value"), *map(F.asc_nulls_last, (*SERIES, "exporter"))]
-    values = _charted_values(samples)
-    ranked = scan(values, measure_keys(values, *scrape), order, n_higher=rows_before())
+    rank = partial(scan, order=order, n_higher=rows_before())
+    ranked = per_key(_charted_values(samples), scrape, rank)
     place = (F.col("n_higher") + 1).alias("place")
     return ranked.select(*scrape, place, *GAUGE_SERIES, "sample_value")
 
@@ -193,12 +194,15 @@ def sustained_congestion(
     A scrape at which the series isn't congested ends the stretch, as does a pause of more than
     ``max_gap``. The alert fires at the first scrape that completes ``hold``.
     """
-    instants = join_gauges(samples).select(*SERIES_INSTANT, "congested", "speed")
-    by_series = measure_keys(samples, *GAUGE_SERIES)
-    runs = find_runs(
-        instants, by_series, ["sample_ts"], ["congested"], max_gap=max_gap, lowest=["speed"]
-    )
-    alerts = runs.where("congested").select(
+
+    def stretches(rows: DataFrame, by_series: Grouping) -> DataFrame:
+        instants = join_gauges(rows).select(*SERIES_INSTANT, "congested", "speed")
+        runs = find_runs(
+            instants, by_series, ["sample_ts"], ["congested"], max_gap=max_gap, lowest=["speed"]
+        )
+        return runs.where("congested")
+
+    alerts = per_key(samples, GAUGE_SERIES, stretches).select(
         *GAUGE_SERIES,
         F.col("sample_ts").alias("started_at"),
         "last_at",

@@ -1,11 +1,12 @@
-"""Deciding whether each key's rows may go to one task, and cutting them into pieces if not.
+"""Order-dependent work per key, where some keys are too large for one task.
 
 ``Window.partitionBy(key)`` needs a single shuffle, but sends all rows of a key to one task. So
-order-dependent operators first measure their keys. If one is too large, the ordered rows are cut
-into *pieces* of similar size, and the operator works piece by piece and mends the cuts.
+``per_key`` first measures the keys and sets the hot ones apart. Their ordered rows are cut into
+*pieces* of similar size, and the operators of this package work piece by piece and mend the cuts.
+All other keys stay whole and pay nothing for that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,7 +18,7 @@ PIECE = "_piece"
 # is one shuffle partition's fair share of the rows, and no less than _ALWAYS_WHOLE.
 KEY_LIMIT_SETTING = "spark.roadpulse.maxRowsPerKey"
 _ALWAYS_WHOLE = 10_000
-_BUCKETS_PER_PARTITION = 16
+_BUCKETS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -37,18 +38,37 @@ class Grouping:
         return Window.partitionBy(*self.scope).orderBy(*order)
 
 
-def measure_keys(rows: DataFrame, *keys: str) -> Grouping:
-    """The grouping that suits ``rows``, and anything with no more rows per key.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test that holds for all rows of keys too large for one task; ``None`` if there are none.
 
-    This runs a job, but a light one: it reads the key columns only, and counts hash buckets of
-    keys so that next to nothing is shuffled however many keys there are.
+    This runs a job, but a light one: it reads the key columns only, and counts a fixed number of
+    hash buckets, so next to nothing is shuffled or collected however many keys there are. Keys
+    that share a bucket with a hot key count as hot.
     """
     partitions = _shuffle_partitions(rows)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    largest, total = rows.groupBy(bucket).count().agg(F.max("count"), F.sum("count")).first()
-    fair_share = max(_ALWAYS_WHOLE, (total or 0) // partitions)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fair_share = max(_ALWAYS_WHOLE, sum(sizes.values()) // partitions)
     limit = int(rows.sparkSession.conf.get(KEY_LIMIT_SETTING, str(fair_share)))
-    return Grouping(keys, in_pieces=(largest or 0) > limit)
+    hot_buckets = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(hot_buckets) if hot_buckets else None
+
+
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[DataFrame, Grouping], DataFrame],
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """The results of ``work`` on the ordinary keys' rows, whole, and on the hot keys', in pieces.
+
+    If ``rows`` are costly to compute, ``sized_like`` names their source to be measured instead.
+    """
+    whole, in_pieces = Grouping(tuple(keys), False), Grouping(tuple(keys), True)
+    is_hot = find_hot_keys(rows if sized_like is None else sized_like, keys)
+    if is_hot is None:
+        return work(rows, whole)
+    return work(rows.where(~is_hot), whole).unionByName(work(rows.where(is_hot), in_pieces))
 
 
 def cut_into_pieces(

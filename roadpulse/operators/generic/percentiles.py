@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.operators.generic.grouping import Grouping, measure_keys
+from roadpulse.operators.generic.grouping import Grouping, per_key
 from roadpulse.operators.generic.keyed import lookup
 from roadpulse.operators.generic.ordering import key_total, scan, sum_before
 from roadpulse.session import materialize
@@ -40,11 +40,14 @@ def exact_percentiles(
 
     Equal values are counted before the shuffle, and only the counts are put in order.
     """
-    counts = materialize(rows.dropna(subset=value).groupBy(*keys, value).count())
-    ranked = rank_values(counts, measure_keys(counts, *keys), [value], F.col("count"))
-    return ranked.groupBy(*keys, "n_values").agg(
-        *[percentile(value, percent).alias(name) for name, percent in percents.items()]
-    )
+
+    def pick(counts: DataFrame, grouping: Grouping) -> DataFrame:
+        ranked = rank_values(counts, grouping, [value], F.col("count"))
+        return ranked.groupBy(*keys, "n_values").agg(
+            *[percentile(value, percent).alias(name) for name, percent in percents.items()]
+        )
+
+    return per_key(materialize(rows.dropna(subset=value).groupBy(*keys, value).count()), keys, pick)
 
 
 def with_percentiles(rows: DataFrame, grouping: Grouping, value: str, **percents: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """The first step of most jobs: give rows the shape of a reading, usable measures and a time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import finite
 from roadpulse.functions.times import parse_event_time, utc_clock_text
-from roadpulse.operators.generic.grouping import Grouping, drop_copies, measure_keys
+from roadpulse.operators.generic.grouping import Grouping, drop_copies, per_key
 from roadpulse.schema import LABELS, TIME_ORDER
 
 # The columns of the ``sensor_measures`` table that go by another name in a reading.
@@ -63,20 +63,27 @@ def timed_once(readings: DataFrame, *columns: str) -> DataFrame:
     return timed(readings).select("seq", "event_ts", *columns).distinct()
 
 
-def timelines(
+def per_timeline(
     readings: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
+    work: Callable[[DataFrame, Grouping], DataFrame],
     order: Sequence[str] = TIME_ORDER,
-) -> tuple[DataFrame, Grouping]:
-    """``timed_once`` for work along each key's ``order``, with the grouping to do that work in."""
-    grouping = measure_keys(readings, *keys)
-    rows = timed(readings).select("seq", "event_ts", *keys, *columns)
-    return drop_copies(rows, grouping, order), grouping
-
-
-def sensor_timelines(
-    readings: DataFrame, *columns: str, order: Sequence[str] = TIME_ORDER
-) -> tuple[DataFrame, Grouping]:
-    """The ``timelines`` of the sensors; readings that don't name theirs are left out."""
-    return timelines(readings.dropna(subset="sensor_id"), ["sensor_id"], columns, order)
+) -> DataFrame:
+    """``per_key`` over ``timed_once``, for ``work`` that goes along each key's ``order``."""
+    return per_key(
+        timed(readings).select("seq", "event_ts", *keys, *columns),
+        keys,
+        lambda rows, grouping: work(drop_copies(rows, grouping, order), grouping),
+        sized_like=readings,
+    )
+
+
+def per_sensor(
+    readings: DataFrame,
+    columns: Sequence[str],
+    work: Callable[[DataFrame, Grouping], DataFrame],
+    order: Sequence[str] = TIME_ORDER,
+) -> DataFrame:
+    """``per_timeline`` for the sensors; readings that don't name theirs are left out."""
+    return per_timeline(readings.dropna(subset="sensor_id"), ["sensor_id"], columns, work, order)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import micros, micros_between, slot_of
+from roadpulse.operators.generic.grouping import Grouping
 from roadpulse.operators.generic.keyed import latest, overall
 from roadpulse.operators.generic.ordering import max_before, next_of, rows_before, scan
 from roadpulse.operators.generic.percentiles import percentile, rank_values
 from roadpulse.operators.generic.runs import find_runs
-from roadpulse.operators.readings import sensor_timelines, timed
+from roadpulse.operators.readings import per_sensor, timed
 from roadpulse.schema import MEASURES, SERIES, TIME_ORDER
 from roadpulse.session import materialize
 
@@ -50,12 +51,13 @@ def label_history(readings: DataFrame) -> DataFrame:
 
     A version is valid from its first reading to the next version; the last one is open.
     """
-    rows, by_sensor = sensor_timelines(readings, *SERIES)
-    runs = find_runs(rows, by_sensor, TIME_ORDER, SERIES)
-    versions = scan(
-        runs, by_sensor, TIME_ORDER, n_earlier=rows_before(), valid_to=next_of(F.col("event_ts"))
-    )
-    return versions.select(
+
+    def versions(rows: DataFrame, by_sensor: Grouping) -> DataFrame:
+        runs = find_runs(rows, by_sensor, TIME_ORDER, SERIES)
+        valid_to = next_of(F.col("event_ts"))
+        return scan(runs, by_sensor, TIME_ORDER, n_earlier=rows_before(), valid_to=valid_to)
+
+    return per_sensor(readings, SERIES, versions).select(
         "sensor_id",
         (F.col("n_earlier") + 1).alias("version_no"),
         *SERIES,
@@ -71,24 +73,24 @@ def lateness(readings: DataFrame) -> DataFrame:
     A delay runs from the sensor's clock to ``received_at``, and is negative if the clock is
     ahead. A reading is out of order if one with a later time arrived before it.
     """
-    rows, by_sensor = sensor_timelines(readings, "received_at", order=["seq"])
-    arrivals = scan(rows, by_sensor, ["seq"], newest=max_before(F.col("event_ts"))).select(
-        "sensor_id",
-        "seq",
-        (F.col("event_ts") < F.col("newest")).alias("is_out_of_order"),
-        micros_between("event_ts", "received_at").alias("delay_us"),
-    )
-    return (
-        rank_values(arrivals, by_sensor, ["delay_us", "seq"])
-        .groupBy("sensor_id")
-        .agg(
+
+    def measure(rows: DataFrame, by_sensor: Grouping) -> DataFrame:
+        arrivals = scan(rows, by_sensor, ["seq"], newest=max_before(F.col("event_ts"))).select(
+            "sensor_id",
+            "seq",
+            (F.col("event_ts") < F.col("newest")).alias("is_out_of_order"),
+            micros_between("event_ts", "received_at").alias("delay_us"),
+        )
+        ranked = rank_values(arrivals, by_sensor, ["delay_us", "seq"])
+        return ranked.groupBy("sensor_id").agg(
             F.count("*").alias("n_readings"),
             F.count_if("is_out_of_order").alias("out_of_order"),
             F.count_if(F.col("delay_us") < 0).alias("clock_ahead"),
             percentile("delay_us", 99).alias("p99_delay_us"),
             F.max("delay_us").alias("max_delay_us"),
         )
-    )
+
+    return per_sensor(readings, ["received_at"], measure, order=["seq"])
 
 
 def outages(readings: DataFrame, longer_than: timedelta = timedelta(hours=2)) -> DataFrame:
@@ -116,8 +118,11 @@ def outages(readings: DataFrame, longer_than: timedelta = timedelta(hours=2)) ->
 
 def frozen_stretches(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """The stretches of at least ``min_readings`` in which a sensor repeated all three measures."""
-    rows, by_sensor = sensor_timelines(readings, *MEASURES)
-    runs = find_runs(rows, by_sensor, TIME_ORDER, MEASURES, min_rows=min_readings)
+
+    def repeats(rows: DataFrame, by_sensor: Grouping) -> DataFrame:
+        return find_runs(rows, by_sensor, TIME_ORDER, MEASURES, min_rows=min_readings)
+
+    runs = per_sensor(readings, MEASURES, repeats)
     return runs.dropna(subset=list(MEASURES)).select(
         "sensor_id",
         F.col("seq").alias("first_seq"),

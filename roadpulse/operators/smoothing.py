@@ -6,9 +6,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.operators.generic.grouping import PIECE, cut_into_pieces, one_task_per_piece
+from roadpulse.operators.generic.grouping import (
+    PIECE,
+    Grouping,
+    cut_into_pieces,
+    one_task_per_piece,
+)
 from roadpulse.operators.generic.keyed import lookup
-from roadpulse.operators.readings import timelines
+from roadpulse.operators.readings import per_timeline
 from roadpulse.schema import SERIES, TIME_ORDER
 from roadpulse.session import materialize
 
@@ -19,18 +24,21 @@ def smoothed_speed(readings: DataFrame, weight: float = 0.3) -> DataFrame:
     A series starts at its first speed, and every later one moves it by ``weight`` of the
     difference.
     """
-    rows, by_series = timelines(readings, SERIES, ["average_speed"])
-    rows = rows.dropna(subset="average_speed").withColumnRenamed("average_speed", "speed")
-    if by_series.in_pieces:
-        rows = one_task_per_piece(cut_into_pieces(rows, by_series, TIME_ORDER))
-    numbered = rows.withColumn("row_no", F.row_number().over(by_series.window(TIME_ORDER)))
-    smoothed = _smooth(numbered.sortWithinPartitions(*by_series.scope, *TIME_ORDER), weight)
-    if by_series.in_pieces:
-        smoothed = _mend_cuts(materialize(smoothed), weight)
-    return smoothed.select("seq", *SERIES, "event_ts", F.col("speed").alias("smoothed_speed"))
-
-
-def _smooth(numbered: DataFrame, weight: float) -> DataFrame:
+
+    def smooth(rows: DataFrame, by_series: Grouping) -> DataFrame:
+        rows = rows.dropna(subset="average_speed").withColumnRenamed("average_speed", "speed")
+        if by_series.in_pieces:
+            rows = one_task_per_piece(cut_into_pieces(rows, by_series, TIME_ORDER))
+        rows = rows.withColumn("row_no", F.row_number().over(by_series.window(TIME_ORDER)))
+        rows = _smooth_sorted(rows.sortWithinPartitions(*by_series.scope, *TIME_ORDER), weight)
+        if by_series.in_pieces:
+            rows = _mend_cuts(materialize(rows), weight)
+        return rows.select("seq", *SERIES, "event_ts", F.col("speed").alias("smoothed_speed"))
+
+    return per_timeline(readings, SERIES, ["average_speed"], smooth)
+
+
+def _smooth_sorted(numbered: DataFrame, weight: float) -> DataFrame:
     """Smooth ``speed`` along sorted partitions, starting afresh wherever ``row_no`` is 1.
 
     No window function can refer to its own previous result. The rows stream through pandas a

@@ -4,6 +4,7 @@ Redelivered rows count once.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from roadpulse.functions.times import (
     slot_start,
     utc_date,
 )
-from roadpulse.operators.generic.grouping import measure_keys
+from roadpulse.operators.generic.grouping import find_hot_keys
 from roadpulse.operators.generic.keyed import explode_range, lookup
 from roadpulse.operators.generic.ordering import next_of, scan
-from roadpulse.operators.readings import sensor_timelines, timed
+from roadpulse.operators.readings import per_sensor, timed
 from roadpulse.schema import TIME_ORDER
 
 _ROLLING_SUMS = ("n_readings", "vehicles", "speed_sum", "n_speeds")
@@ -44,7 +45,7 @@ def rolling_road_speed(readings: DataFrame, span: timedelta = timedelta(minutes=
     singles = rows.distinct().withColumns(
         {"n_readings": F.lit(1), "n_speeds": F.isnotnull("speed_sum").cast("int")}
     )
-    if measure_keys(rows, *road_instant).in_pieces:
+    if find_hot_keys(rows, road_instant) is not None:
         # Slots can't spread a storm of readings with one time, so it enters them as one row.
         instants = singles.groupBy(*road_instant).agg(*[F.sum(n).alias(n) for n in _ROLLING_SUMS])
         rolled = lookup(singles.drop(*_ROLLING_SUMS), _roll(instants, span), road_instant)
@@ -83,9 +84,9 @@ def time_in_speed_band(
     A reading holds until its sensor's next one, for ``max_hold`` at most; a sensor's last reading
     holds for no time. A reading without a speed is in the band ``unknown``.
     """
-    rows, by_sensor = sensor_timelines(readings, "road_id", "average_speed")
+    link = partial(scan, order=TIME_ORDER, next_ts=next_of(F.col("event_ts")))
     held = (
-        scan(rows, by_sensor, TIME_ORDER, next_ts=next_of(F.col("event_ts")))
+        per_sensor(readings, ["road_id", "average_speed"], link)
         .dropna(subset="next_ts")
         .withColumn("until", F.least("next_ts", shifted("event_ts", max_hold)))
     )

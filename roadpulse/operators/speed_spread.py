@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.measures import finite
 from roadpulse.functions.times import is_weekend, utc_date, utc_hour
 from roadpulse.operators.gauges import gauge
-from roadpulse.operators.generic.grouping import drop_copies, measure_keys
+from roadpulse.operators.generic.grouping import Grouping, drop_copies, per_key
 from roadpulse.operators.generic.keyed import lookup
 from roadpulse.operators.generic.percentiles import exact_percentiles, with_percentiles
 from roadpulse.operators.readings import timed
@@ -58,17 +58,19 @@ def speed_anomalies(
         utc_hour("event_ts").alias("hour_of_day"),
         is_weekend("event_ts").alias("is_weekend"),
     )
-    peers = measure_keys(speeds, "road_id", "hour_of_day", "is_weekend")
-    speeds = drop_copies(speeds.dropna(), peers, ["average_speed", "seq"])
-
     difference = F.col("average_speed") - F.col("usual_speed")
-    deviations = (
-        with_percentiles(speeds, peers, "average_speed", usual_speed=50)
-        .where(F.col("n_values") >= min_readings)
-        .withColumn("deviation", F.abs(difference))
-    )
+
+    def with_norms(rows: DataFrame, peers: Grouping) -> DataFrame:
+        once = drop_copies(rows, peers, ["average_speed", "seq"])
+        deviations = (
+            with_percentiles(once, peers, "average_speed", usual_speed=50)
+            .where(F.col("n_values") >= min_readings)
+            .withColumn("deviation", F.abs(difference))
+        )
+        return with_percentiles(deviations, peers, "deviation", spread=50)
+
     return (
-        with_percentiles(deviations, peers, "deviation", spread=50)
+        per_key(speeds.dropna(), ["road_id", "hour_of_day", "is_weekend"], with_norms)
         .withColumn("score", F.try_divide(_NORMAL_MAD * difference, "spread"))
         .where(F.abs("score") > beyond_score)
         .select("seq", "road_id", "event_ts", "average_speed", "usual_speed", "spread", "score")

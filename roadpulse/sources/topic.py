@@ -64,7 +64,9 @@ class KafkaTopic:
 
     servers: str
     name: str = DEFAULT_TOPIC
+    # Bounds that split a busy partition over several tasks, and a backlog over micro-batches.
     messages_per_task: int = 1_000_000
+    messages_per_batch: int = 1_000_000_000
 
     def publish(self, messages: DataFrame) -> None:
         """Send ``messages``, keyed by sensor."""
@@ -77,7 +79,7 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """A stream of messages, from the earliest retained one or from the job's checkpoint."""
-        return self._load(spark.readStream)
+        return self._load(spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_batch))
 
     def _load(self, reader) -> DataFrame:
         options = {

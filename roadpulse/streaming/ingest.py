@@ -1,6 +1,7 @@
 """Consumers that carry the topic's messages into files."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.operators import offsets
 from roadpulse.operators.batches import BATCH_SIZE, count_batches, pack_messages
-from roadpulse.operators.generic.grouping import measure_keys
+from roadpulse.operators.generic.grouping import per_key
 from roadpulse.operators.generic.keyed import lookup
 from roadpulse.operators.messages import as_readings, decode_messages, message_readings
 from roadpulse.schema import POSITION, READING_FIELDS
@@ -81,37 +82,41 @@ def land_topic_in_arrays(
     """
     spark = messages.sparkSession
     manifest, last_batches = Folder(spark, log_path(job_dir)), result_table(spark, job_dir)
-    batch_key = ["partition_id", "batch_no"]
-
-    def number_batches(batch: DataFrame) -> DataFrame:
-        by_partition = measure_keys(batch, "partition_id")
-        rows = message_readings(batch).withColumn("is_new", F.lit(True))
-        if not last_batches.exists():
-            return count_batches(rows, by_partition, "msg_offset", size)
-        kept = last_batches.read()
-        rows = rows.unionByName(kept.drop("batch_no").withColumn("is_new", F.lit(False)))
-        counted = count_batches(rows, by_partition, "msg_offset", size)
-        starts = kept.groupBy("partition_id").agg(F.min("batch_no").alias("start"))
-        return (
-            lookup(counted, starts, ["partition_id"], "left")
-            .withColumn("batch_no", F.col("batch_no") + F.zeroifnull("start"))
-            .drop("start")
-        )
 
     def handle(batch: DataFrame, load: Load) -> None:
         if last_batches.includes(load):
             return
-        with cached(number_batches(batch)) as batched:
+        kept = last_batches.read() if last_batches.exists() else None
+        with cached(_continue_batches(batch, kept, size)) as batched:
             batches = pack_messages(batched, F.bool_or("is_new").alias("is_new"))
             filled = batches.where(F.col("is_new") & (F.col("n_readings") == size))
             land_arrays(filled, raw_dir, load, arrays_per_file)
             manifest.add_load(load, filled.select(*_MANIFEST_COLUMNS).write.parquet)
             last = batched.groupBy("partition_id").agg(F.max("batch_no").alias("batch_no"))
-            last_batches.replace(batched.join(last, batch_key, "semi").drop("is_new"), load)
+            last_batches.replace(batched.join(last, last.columns, "semi").drop("is_new"), load)
 
     return for_each_load(messages, handle, job_dir, every)
 
 
+def _continue_batches(messages: DataFrame, kept: DataFrame | None, size: int) -> DataFrame:
+    """The ``kept`` last batches followed by the new readings, with ``is_new`` and ``batch_no``."""
+
+    def count(rows: DataFrame) -> DataFrame:
+        by_offset = partial(count_batches, order="msg_offset", size=size)
+        return per_key(rows, ["partition_id"], by_offset, sized_like=messages)
+
+    arrived = message_readings(messages).withColumn("is_new", F.lit(True))
+    if kept is None:
+        return count(arrived)
+    counted = count(arrived.unionByName(kept.drop("batch_no").withColumn("is_new", F.lit(False))))
+    starts = kept.groupBy("partition_id").agg(F.min("batch_no").alias("start"))
+    return (
+        lookup(counted, starts, ["partition_id"], "left")
+        .withColumn("batch_no", F.col("batch_no") + F.zeroifnull("start"))
+        .drop("start")
+    )
+
+
 def resume_group(
     messages: DataFrame,
     commits: DataFrame,

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from roadpulse.operators.generic import ordering
 from roadpulse.operators.generic.components import connected_components
 from roadpulse.operators.generic.grouping import (
+    Grouping,
     cut_into_pieces,
     drop_copies,
-    measure_keys,
+    find_hot_keys,
     one_task_per_piece,
+    per_key,
 )
-from roadpulse.operators.generic.keyed import explode_range, lookup
+from roadpulse.operators.generic.keyed import broadcast_if_small, explode_range, lookup
 from roadpulse.operators.generic.percentiles import exact_percentiles, with_percentiles
 from roadpulse.operators.generic.runs import find_runs
 from tests.building import at, settings, utc
@@ -42,16 +44,21 @@ def rows(spark, sequences):
     return spark.createDataFrame(flat, "key string, position int, time timestamp, value int")
 
 
+@pytest.fixture(params=[False, True], ids=["whole keys", "keys in pieces"])
+def grouping(request, in_pieces):
+    return Grouping(("key",), in_pieces=request.param)
+
+
 def skewed(spark, n_rows=90_000):
     """A third of the rows have the key -1, and all others a key of their own."""
     return spark.range(n_rows).withColumn("key", F.expr("if(id % 3 = 0, -1, id)"))
 
 
-def test_scans_match_their_definitions(rows, sequences, either_grouping):
+def test_scans_match_their_definitions(rows, sequences, grouping):
     value = F.col("value")
     scanned = ordering.scan(
         rows,
-        measure_keys(rows, "key"),
+        grouping,
         ["position"],
         n_before=ordering.rows_before(),
         sum_before=ordering.sum_before(value),
@@ -75,14 +82,14 @@ def test_the_next_position_is_found_across_empty_and_single_pieces(spark):
 
 
 @pytest.mark.parametrize(("max_gap", "min_rows"), [(None, 1), (timedelta(seconds=59), 4)])
-def test_runs_match_itertools(rows, sequences, either_grouping, max_gap, min_rows):
-    order, grouping = ["time", "position"], measure_keys(rows, "key")
+def test_runs_match_itertools(rows, sequences, grouping, max_gap, min_rows):
+    order = ["time", "position"]
     once = drop_copies(rows.union(rows), grouping, order)
     runs = find_runs(once, grouping, order, ["value"], max_gap=max_gap, min_rows=min_rows)
 
     expected = []
     for key, values in sequences.items():
-        states = [(value, position // 50 if max_gap else 0) for position, value in enumerate(values)]
+        states = [(value, i // 50 if max_gap else 0) for i, value in enumerate(values)]
         for (value, _), run in itertools.groupby(range(len(values)), states.__getitem__):
             positions = list(run)
             if len(positions) >= min_rows:
@@ -90,33 +97,40 @@ def test_runs_match_itertools(rows, sequences, either_grouping, max_gap, min_row
     assert_same_rows(runs.select("key", "value", "position", "n_rows"), expected)
 
 
-def test_a_run_may_span_many_pieces(rows, sequences, in_pieces):
-    runs = find_runs(rows, measure_keys(rows, "key"), ["time", "position"], [], highest=["value"])
+def test_a_run_may_span_many_pieces(rows, sequences, grouping):
+    runs = find_runs(rows, grouping, ["time", "position"], [], highest=["value"])
     expected = [(key, len(values), max(values)) for key, values in sequences.items()]
     assert_same_rows(runs.select("key", "n_rows", "value"), expected)
 
 
-def test_percentiles_are_values_of_the_group(rows, sequences, either_grouping):
+def test_percentiles_are_values_of_the_group(rows, sequences, grouping):
     percents = {"low": 5, "median": 50, "high": 95, "top": 100}
     expected = [
         (key, len(values), *[math.ceil(len(values) * p / 100) - 1 for p in percents.values()])
         for key, values in sequences.items()
     ]
     assert_same_rows(exact_percentiles(rows, ["key"], "position", **percents), expected)
-    beside_rows = with_percentiles(rows, measure_keys(rows, "key"), "position", **percents)
+    beside_rows = with_percentiles(rows, grouping, "position", **percents)
     assert beside_rows.count() == rows.count()
     assert_same_rows(beside_rows.select("key", "n_values", *percents).distinct(), expected)
 
 
-def test_a_hot_key_is_noticed_and_spread_evenly(spark):
+def test_only_a_hot_key_is_cut_and_it_is_spread_evenly(spark):
+    def task_sizes(rows, grouping):
+        if grouping.in_pieces:
+            rows = one_task_per_piece(cut_into_pieces(rows, grouping, ["id"]))
+        else:
+            rows = rows.repartition("key")
+        return rows.groupBy(F.lit(grouping.in_pieces), F.spark_partition_id()).count()
+
     rows = skewed(spark)
-    assert not measure_keys(rows, "id").in_pieces
-    grouping = measure_keys(rows, "key")
-    assert grouping.in_pieces
+    assert find_hot_keys(rows, ["id"]) is None
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        pieces = one_task_per_piece(cut_into_pieces(rows, grouping, ["id"]))
-        sizes = [row["count"] for row in pieces.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < rows.count() / 5
+        tasks = per_key(rows, ["key"], lambda *part: task_sizes(*part).toDF("cut", "task", "n"))
+        sizes = [(row.cut, row.n) for row in tasks.collect()]
+    assert sum(size for _, size in sizes) == 90_000
+    assert 30_000 <= sum(size for is_cut, size in sizes if is_cut) < 33_000
+    assert max(size for _, size in sizes) < 9_000
 
 
 def test_adaptive_execution_can_split_the_hot_key_of_a_lookup(spark, capsys):
@@ -134,6 +148,13 @@ def test_adaptive_execution_can_split_the_hot_key_of_a_lookup(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(1000, True), (10, False)])
+def test_a_table_is_broadcast_only_if_it_measures_small(spark, capsys, max_bytes, is_broadcast):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lookup(spark.range(9), broadcast_if_small(spark.range(5), max_bytes), ["id"]).explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
 def test_ranges_may_be_empty_or_long(spark):
     ranges = spark.createDataFrame([(5, 4), (7, 7), (-3, 9000), (None, 2)], "low long, high long")
     numbers = explode_range(ranges, "n", F.col("low"), F.col("high")).select("low", "n")

@@ -2,7 +2,9 @@
 
 import pytest
 
+from roadpulse.operators.generic.grouping import KEY_LIMIT_SETTING
 from roadpulse.plans.catalog import all_queries, sql_of
+from tests.building import settings
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
@@ -44,8 +46,10 @@ def test_on_awkward_rows(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", ORDER_DEPENDENT)
-def test_on_awkward_rows_with_keys_in_pieces(spark, in_pieces, awkward_dir, name):
-    assert check(spark, name, awkward_dir) > 0
+@pytest.mark.parametrize("key_limit", ["0", "15", "150"])
+def test_on_awkward_rows_with_hot_keys(spark, in_pieces, awkward_dir, name, key_limit):
+    with settings(spark, {KEY_LIMIT_SETTING: key_limit}):
+        assert check(spark, name, awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
