@@ -1,5 +1,6 @@
 """The command line: ``roadpulse <command> --help`` describes each job."""
 
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -16,4 +17,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("roadpulse").setLevel(logging.INFO)
     command = options.pop("command")
-    return command(spark or build_session(), **options) or 0
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = spark or build_session()
+    return command(**options) or 0

@@ -136,6 +136,12 @@ def learn(spark: SparkSession, readings: str, out: str) -> None:
     learning.publish_road_clusters(history, out)
 
 
+def queries() -> None:
+    """List the ready-made queries, each with what it returns."""
+    for name, function in sorted(all_queries().items()):
+        print(f"{name}: {function.__doc__}")
+
+
 def query(
     spark: SparkSession, name: str, data: str, out: str | None = None, rows: int = 20
 ) -> None:
@@ -175,6 +181,7 @@ COMMANDS = (
     backfill_runs,
     screen,
     learn,
+    queries,
     query,
     show,
     superseded,

@@ -1,7 +1,7 @@
 """Turning command functions into an argument parser.
 
-A command is a function of a session and keyword options. Its name, docstring and parameters
-become the subcommand, its help and its flags; a parameter without a default is required.
+A function's name, docstring and parameters become a subcommand, its help and its flags. A
+parameter without a default is required, and one named ``spark`` is given the session.
 """
 
 import inspect
@@ -36,7 +36,7 @@ _OPTIONS = {
     "out": {"help": "folder in which the job publishes its tables"},
     "job": {"help": "the job's own folder: its checkpoint, table and log"},
     "table": {"help": "folder of a published table"},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see the queries command"},
     "load": {"help": "name of this load; a name that was used before is skipped"},
     "group": {"help": "consumer group to take over from"},
     "rows": {"type": int, "help": "number of rows to print"},
@@ -63,7 +63,9 @@ def build_parser(commands: Iterable[Callable]) -> ArgumentParser:
         title, summary = _dashed(command.__name__), inspect.getdoc(command)
         subparser = subcommands.add_parser(title, help=summary, description=summary)
         subparser.set_defaults(command=command)
-        for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
+        for name, parameter in inspect.signature(command).parameters.items():
+            if name == "spark":
+                continue
             is_required = parameter.default is inspect.Parameter.empty
             presence = {"required": True} if is_required else {"default": parameter.default}
             subparser.add_argument(f"--{_dashed(name)}", **_OPTIONS[name], **presence)

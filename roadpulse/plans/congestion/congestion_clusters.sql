@@ -1,5 +1,6 @@
 WITH RECURSIVE cells AS (
-    SELECT *, row_number() OVER (ORDER BY quarter, road_id, zone_name) AS cell FROM {{congested_cells}}
+    SELECT *, row_number() OVER (ORDER BY quarter, road_id, zone_name) AS cell
+    FROM {{congested_cells}}
 ), touching AS (
     SELECT a.cell, b.cell AS other
     FROM (SELECT *, quarter + to_minutes(unnest([-15, 0, 15])) AS near FROM cells) AS a

@@ -6,7 +6,8 @@ WITH marked AS (
     WHERE sensor_id IS NOT NULL
     WINDOW sensor AS (PARTITION BY sensor_id ORDER BY event_ts, seq)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY sensor_id ORDER BY event_ts, seq) AS episode_no
+    SELECT *,
+        count(*) FILTER (opens) OVER (PARTITION BY sensor_id ORDER BY event_ts, seq) AS episode_no
     FROM marked
     WHERE is_congested
 )

@@ -1,5 +1,7 @@
 WITH RECURSIVE links AS (
-    SELECT DISTINCT sensor_id, road_id FROM readings WHERE sensor_id IS NOT NULL AND road_id IS NOT NULL
+    SELECT DISTINCT sensor_id, road_id
+    FROM readings
+    WHERE sensor_id IS NOT NULL AND road_id IS NOT NULL
 ), reached AS (
     SELECT road_id, road_id AS source FROM links
     UNION

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *,
-        NOT lag(congested) OVER series OR sample_ts > lag(sample_ts) OVER series + INTERVAL 10 SECOND
+        NOT lag(congested) OVER series
+            OR sample_ts > lag(sample_ts) OVER series + INTERVAL 10 SECOND
             AS opens
     FROM {{instants}}
     WINDOW series AS (PARTITION BY exporter, road_id, zone_name, road_type ORDER BY sample_ts)
@@ -11,7 +12,9 @@ WITH marked AS (
     WINDOW series AS (PARTITION BY exporter, road_id, zone_name, road_type ORDER BY sample_ts)
 ), runs AS (
     SELECT *,
-        min(sample_ts) OVER (PARTITION BY exporter, road_id, zone_name, road_type, run) AS started_at
+        min(sample_ts) OVER (
+            PARTITION BY exporter, road_id, zone_name, road_type, run
+        ) AS started_at
     FROM numbered
 )
 SELECT exporter, road_id, zone_name, road_type, started_at,

@@ -17,4 +17,6 @@ SELECT road_id, event_date, day_vehicles, peak_start,
 FROM candidates JOIN quarters USING (road_id, event_date)
 WHERE quarter >= peak_start AND quarter < peak_start + INTERVAL 1 HOUR
 GROUP BY road_id, event_date, day_vehicles, peak_start
-QUALIFY row_number() OVER (PARTITION BY road_id, event_date ORDER BY peak_vehicles DESC, peak_start) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY road_id, event_date ORDER BY peak_vehicles DESC, peak_start
+) = 1

@@ -1,5 +1,6 @@
 WITH weighted AS (
-    SELECT *, (floor(until_us / 2000000) - ceil(from_us / 2000000) + 1)::BIGINT AS ticks FROM {{held}}
+    SELECT *, (floor(until_us / 2000000) - ceil(from_us / 2000000) + 1)::BIGINT AS ticks
+    FROM {{held}}
 )
 SELECT road_id, zone_name, road_type,
     sum(ticks)::BIGINT AS n_ticks,

@@ -1,5 +1,6 @@
 WITH history AS (
-    SELECT road_id, avg(average_speed) AS history_speed, sum(vehicle_count)::BIGINT AS history_vehicles
+    SELECT road_id,
+        avg(average_speed) AS history_speed, sum(vehicle_count)::BIGINT AS history_vehicles
     FROM {{finite_readings}}
     GROUP BY road_id
 )

@@ -1,8 +1,9 @@
 WITH held AS (
     SELECT * FROM {{held}}
 ), ticks AS (
-    SELECT unnest(generate_series(date_trunc('hour', min(event_ts)), max(event_ts), INTERVAL 1 HOUR))
-        AS sample_ts
+    SELECT unnest(generate_series(
+        date_trunc('hour', min(event_ts)), max(event_ts), INTERVAL 1 HOUR
+    )) AS sample_ts
     FROM held
 )
 SELECT sample_ts, zone_name,

@@ -6,7 +6,8 @@ WITH marked AS (
     FROM {{timed_once}}
     WHERE sensor_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY sensor_id ORDER BY event_ts, seq) AS version_no
+    SELECT *,
+        count(*) FILTER (opens) OVER (PARTITION BY sensor_id ORDER BY event_ts, seq) AS version_no
     FROM marked
 )
 SELECT sensor_id, version_no, road_id, zone_name, road_type,

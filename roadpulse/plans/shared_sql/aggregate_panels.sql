@@ -5,6 +5,10 @@ FROM {{snapshot}}
 UNION ALL
 SELECT 'top_roads', road_id, zone_name, road_type, vehicle_count FROM {{top_series}}
 UNION ALL
-SELECT 'zone_vehicles', NULL, zone_name, NULL, sum(vehicle_count) FROM {{snapshot}} GROUP BY zone_name
+SELECT 'zone_vehicles', NULL, zone_name, NULL, sum(vehicle_count)
+FROM {{snapshot}}
+GROUP BY zone_name
 UNION ALL
-SELECT 'road_type_speed', NULL, NULL, road_type, avg(average_speed) FROM {{snapshot}} GROUP BY road_type
+SELECT 'road_type_speed', NULL, NULL, road_type, avg(average_speed)
+FROM {{snapshot}}
+GROUP BY road_type

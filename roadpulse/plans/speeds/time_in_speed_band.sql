@@ -9,7 +9,8 @@ WITH held AS (
     FROM {{timed_once}}
     WHERE sensor_id IS NOT NULL
 ), parts AS (
-    SELECT *, epoch_us(least(until, event_date + 1)) - epoch_us(greatest(event_ts, event_date)) AS us
+    SELECT *,
+        epoch_us(least(until, event_date + 1)) - epoch_us(greatest(event_ts, event_date)) AS us
     FROM (SELECT *, event_ts::DATE + unnest([0, 1]) AS event_date FROM held)
 )
 SELECT road_id, event_date, band,

@@ -1,5 +1,6 @@
 WITH batched AS (
-    SELECT *, (row_number() OVER (PARTITION BY partition_id ORDER BY msg_offset) - 1) // 10 AS batch_no
+    SELECT *,
+        (row_number() OVER (PARTITION BY partition_id ORDER BY msg_offset) - 1) // 10 AS batch_no
     FROM {{messages}}
     WHERE NOT rejected
 )

@@ -3,6 +3,7 @@
 import pytest
 
 from roadpulse.cli import batch, main, streams
+from roadpulse.plans.catalog import all_queries
 from roadpulse.sources.published import read_published
 from roadpulse.sources.raw_zone import read_raw_files
 from roadpulse.streaming.running import read_log
@@ -32,7 +33,10 @@ COMMAND_LINES = {
     "sessions": ("--readings {readings} --job {out} --every once", "table"),
     "join-gauges": ("--samples {samples} --job {out} --every once", "table"),
     "congestion-alerts": ("--topic {topic} --job {out} --every once", "log"),
-    "slowdown-alerts": ("--samples {samples} --readings {readings} --job {out} --every once", "log"),
+    "slowdown-alerts": (
+        "--samples {samples} --readings {readings} --job {out} --every once",
+        "log",
+    ),
     "band-alerts": ("--readings {readings} --job {out} --every once", "log"),
 }
 
@@ -79,7 +83,13 @@ def test_from_measurements_to_a_validated_report(spark, run, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     ("options", "congested"),
-    [("", 0), ("--as-of 2026-01-05T08:00:59", 1), ("--as-of 2026-01-05T09:01+01:00", 0), ("--first-registered", 1)],
+    [
+        ("", 0),
+        ("--as-of 2026-01-05T08:00:59", 1),
+        ("--as-of 2026-01-05T09:00:59+01:00", 1),
+        ("--as-of 2026-01-05T08:01", 0),
+        ("--first-registered", 1),
+    ],
 )
 def test_the_dashboards_options(spark, run, tmp_path, options, congested):
     data = write_tables(tmp_path, readings=[jammed(1), reading(2, at(minutes=1), sensor_id="s2")])
@@ -98,17 +108,26 @@ def test_a_command_writes_its_output(spark, run, awkward_dir, tmp_path, command)
         "commits": "offset_commits",
     }
     paths = {option: f"{awkward_dir}/{name}.parquet" for option, name in tables.items()}
+    paths |= {"topic": f"{awkward_dir}/topic_*", "data": awkward_dir, "out": tmp_path}
     options, output = COMMAND_LINES[command]
-    options = options.format(**paths, topic=f"{awkward_dir}/topic_*", data=awkward_dir, out=tmp_path)
-    assert run(f"{command} {options}") == 0
+    assert run(f"{command} {options.format(**paths)}") == 0
 
     if output == "log":
         written = read_log(spark, str(tmp_path))
+    elif output == "raw":
+        written = read_raw_files(spark, f"{tmp_path}/raw")
     else:
-        written = (read_raw_files if output == "raw" else read_published)(spark, f"{tmp_path}/{output}")
+        written = read_published(spark, f"{tmp_path}/{output}")
     assert not written.isEmpty()
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert main(["queries"]) == 0
+    purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert purposes.keys() == all_queries().keys()
+    assert all(purpose.endswith(".") for purpose in purposes.values())
+
+
 @pytest.mark.parametrize("command", [*batch.COMMANDS, *streams.COMMANDS])
 def test_every_command_explains_itself(run, command, capsys):
     with pytest.raises(SystemExit) as stop:

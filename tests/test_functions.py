@@ -86,14 +86,14 @@ def test_clocks_may_be_set_to_another_zone(spark):
 
 def test_clock_text_survives_the_sessions_change_to_summer_time(spark):
     texts = ["2026-03-08T02:30:00", "2026-03-08T05:30:10.05", "1969-12-31T23:59:59.999999"]
-    written = evaluate(spark, lambda text: times.utc_clock_text(times.parse_event_time(text)), texts)
-    assert written == texts
+    again = evaluate(spark, lambda text: times.utc_clock_text(times.parse_event_time(text)), texts)
+    assert again == texts
 
 
 def test_calendar_fields_before_the_epoch(spark):
     def fields(text):
-        instant = times.parse_event_time(text)
-        return F.struct(times.utc_date(instant).alias("date"), times.utc_hour(instant).alias("hour"))
+        time = times.parse_event_time(text)
+        return F.struct(times.utc_date(time).alias("date"), times.utc_hour(time).alias("hour"))
 
     found = evaluate(spark, fields, ["1969-12-31T23:59:59.5"])
     assert found == [{"date": date(1969, 12, 31), "hour": 23}]
@@ -106,7 +106,8 @@ def test_calendar_fields_before_the_epoch(spark):
         (bands.SPEED_BANDS, {-1: "red", 30: "yellow", 49: "yellow", 50: "green"}),
         (bands.OCCUPANCY_BANDS, {49: "green", 50: "yellow", 70: "orange", 85: "red", None: None}),
         (bands.TOP_ROAD_BANDS, {29: "green", 30: "yellow", 70: "red"}),
-        (bands.STATUS_WORDS, {0: "Fluide", 1: "Modéré", 2: "Modéré", 3: "Critique", 5000: "Critique"}),
+        (bands.STATUS_WORDS, {0: "Fluide", 1: "Modéré", 2: "Modéré"}),
+        (bands.STATUS_WORDS, {3: "Critique", 5000: "Critique"}),
     ],
 )
 def test_each_band_includes_its_lower_bound(spark, scale, expected):

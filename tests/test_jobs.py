@@ -126,10 +126,12 @@ class TestEndToEnd:
 
 class TestRawMaintenance:
     def test_a_backfill_lands_every_measurement_once_and_in_order(self, spark, tmp_path):
-        queue = frame(spark, [measurement(n, vehicle_count=n) for n in range(23)], "sensor_measures")
+        rows = [measurement(n, vehicle_count=n) for n in range(23)]
+        queue = frame(spark, rows, "sensor_measures")
         for _ in range(2):
             raw_maintenance.backfill_arrays(queue, str(tmp_path), Load("history"))
-        arrays = [json.loads(row.file_text) for row in read_raw_files(spark, str(tmp_path)).collect()]
+        lines = read_raw_files(spark, str(tmp_path)).collect()
+        arrays = [json.loads(line.file_text) for line in lines]
         counts = sorted([item["vehicleCount"] for item in array] for array in arrays)
         assert counts == [list(range(10)), list(range(10, 20)), [20, 21, 22]]
 
@@ -185,7 +187,8 @@ class TestIncrementalTables:
         )
 
     def test_a_repeated_backfill_replaces_its_runs_and_keeps_the_others(self, spark, out):
-        incremental.backfill_runs(frame(spark, [reading(1, at(hours=15)), reading(2, at(hours=16))]), out)
+        around_midnight = frame(spark, [reading(1, at(hours=15)), reading(2, at(hours=16))])
+        incremental.backfill_runs(around_midnight, out)
         again = frame(spark, [reading(3, at(hours=18), zone_name="south")])
         runs = incremental.backfill_runs(again, out).select("run_ts", "zone_name", "n_readings")
         assert_same_rows(runs, [(at(hours=16), "north", 1), (at(hours=21), "south", 1)])

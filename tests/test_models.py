@@ -66,7 +66,8 @@ class TestVolumeForecast:
             reading(5, at(days=2), vehicle_count=None),
         ]
         expected = [
-            ("north", at(hours=16 + hour), 7 if hour == 8 else None, -6.0, 0.0) for hour in range(24)
+            ("north", at(hours=16 + hour), 7 if hour == 8 else None, -6.0, 0.0)
+            for hour in range(24)
         ]
         assert_same_rows(volume_forecast.forecast_last_day(frame(spark, rows)), expected)
 
@@ -94,7 +95,9 @@ class TestCongestionOutlook:
             congestion_outlook.predict_last_day(sample).where(up_to_then).drop("congested"),
         )
 
-    @pytest.mark.parametrize("past", [[], [reading(1)], [jammed(1)], [jammed(1), reading(2, at(hours=1))]])
+    @pytest.mark.parametrize(
+        "past", [[], [reading(1)], [jammed(1)], [jammed(1), reading(2, at(hours=1))]]
+    )
     def test_a_thin_past_still_gives_probabilities(self, spark, past):
         readings = frame(spark, [*past, jammed(9, at(days=1), road_id="new")])
         (prediction,) = congestion_outlook.predict_last_day(readings).collect()
@@ -158,8 +161,8 @@ class TestRoadClusters:
         assert [row.road_id for row in roads] == sorted(profiles)
         assert list(dict.fromkeys(row.cluster_no for row in roads)) == [0, 1, 2, 3]
 
-        members = [[profiles[row.road_id] for row in roads if row.cluster_no == n] for n in range(4)]
-        means = np.array([np.mean(own, axis=0) for own in members])
+        members = [[row.road_id for row in roads if row.cluster_no == n] for n in range(4)]
+        means = np.array([np.mean([profiles[road] for road in own], axis=0) for own in members])
         for row in roads:
             distances = np.linalg.norm(means - profiles[row.road_id], axis=1)
             assert row.distance == pytest.approx(distances[row.cluster_no], abs=1e-9)

@@ -54,7 +54,8 @@ class TestPublishedTable:
 
     def test_a_merge_rewrites_only_its_partitions_and_only_once(self, spark, tmp_path):
         table = PublishedTable(spark, str(tmp_path), partition_by="day")
-        table.merge(days(spark, (MONDAY, "a", 1), (TUESDAY, "a", 1), (None, "a", 1)), add, Load("x"))
+        first = days(spark, (MONDAY, "a", 1), (TUESDAY, "a", 1), (None, "a", 1))
+        table.merge(first, add, Load("x"))
         files_before = set(table.read().inputFiles())
         for _ in range(2):
             table.merge(days(spark, (TUESDAY, "a", 2), (None, "a", 4)), add, Load("y"))
