@@ -8,13 +8,13 @@ from roadpulse.jobs import analytics, incremental, learning, quality, raw_mainte
 from roadpulse.jobs import dashboard as dashboard_jobs
 from roadpulse.jobs.end_to_end import run_end_to_end
 from roadpulse.operators import snapshots
-from roadpulse.operators.batches import BATCH_SIZE
+from roadpulse.operators.batches import BATCH_SIZE, pack_measurements
 from roadpulse.operators.messages import encode_measurements
 from roadpulse.plans.catalog import all_queries
 from roadpulse.session import materialize
 from roadpulse.sources import published
 from roadpulse.sources.folders import Load
-from roadpulse.sources.raw_zone import land_lines_by_time, read_raw_files
+from roadpulse.sources.raw_zone import land_arrays, land_lines_by_time, read_raw_files
 from roadpulse.sources.tables import read_as
 from roadpulse.sources.topic import open_topic
 
@@ -94,7 +94,7 @@ def pack(
 ) -> None:
     """Backfill the raw zone with stored measurements, as JSON arrays."""
     queue = read_as(spark, measurements, "sensor_measures")
-    raw_maintenance.backfill_arrays(queue, raw, Load(load), size)
+    land_arrays(pack_measurements(queue, size), raw, Load(load))
 
 
 def compact(spark: SparkSession, raw: str, out: str, since: datetime | None = None) -> None:

@@ -36,7 +36,7 @@ _OPTIONS = {
     "out": {"help": "folder in which the job publishes its tables"},
     "job": {"help": "the job's own folder: its checkpoint, table and log"},
     "table": {"help": "folder of a published table"},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see the queries command"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "as listed by `queries`"},
     "load": {"help": "name of this load; a name that was used before is skipped"},
     "group": {"help": "consumer group to take over from"},
     "rows": {"type": int, "help": "number of rows to print"},

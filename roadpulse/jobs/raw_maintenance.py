@@ -1,35 +1,22 @@
-"""Jobs that fill the raw zone from stored measurements, and that compact it."""
+"""Jobs that turn the raw zone's JSON files into Parquet tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import parse_event_time, utc_date
-from roadpulse.operators.batches import BATCH_SIZE, pack_measurements
 from roadpulse.operators.generic.keyed import lookup
 from roadpulse.operators.raw_files import accepted, file_elements, rejects
 from roadpulse.session import cached, materialize
-from roadpulse.sources.folders import Load
-from roadpulse.sources.published import PublishedTable
-from roadpulse.sources.raw_zone import land_arrays
+from roadpulse.sources.published import PublishedTable, publish
 
+ELEMENTS_TABLE = "raw_elements"
 COMPACTED_TABLE = "compacted_readings"
 REJECTS_TABLE = "raw_rejects"
 
 
-def backfill_arrays(
-    measurements: DataFrame, raw_dir: str, load: Load, size: int = BATCH_SIZE
-) -> DataFrame:
-    """Land each sensor's measurements as arrays of ``size``, and return one row per array."""
-    arrays = materialize(pack_measurements(measurements, size))
-    land_arrays(arrays, raw_dir, load)
-    return arrays
-
-
 def scan_files(files: DataFrame, out_dir: str) -> DataFrame:
-    """Parse ``files`` into one row per element, keeping the text of the bad ones in a table."""
-    elements = materialize(file_elements(files))
-    _keep_rejects(elements, out_dir)
-    return elements.drop("rejected_text")
+    """Publish one typed row per element of ``files``, with the text of the bad ones; that table."""
+    return publish(file_elements(files), f"{out_dir}/{ELEMENTS_TABLE}")
 
 
 def compact_raw_zone(files: DataFrame, out_dir: str) -> DataFrame:
@@ -41,8 +28,9 @@ def compact_raw_zone(files: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = files.sparkSession
     table = PublishedTable(spark, f"{out_dir}/{COMPACTED_TABLE}", partition_by="event_date")
+    quarantine = PublishedTable(spark, f"{out_dir}/{REJECTS_TABLE}")
     with cached(file_elements(files)) as elements:
-        _keep_rejects(elements, out_dir)
+        quarantine.upsert(rejects(elements), ["file_name", "element_no"])
         event_date = utc_date(parse_event_time(F.col("event_time")))
         readings = accepted(elements).withColumn("event_date", event_date)
         table.merge(
@@ -60,8 +48,3 @@ def compact_raw_zone(files: DataFrame, out_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_kept"), F.sum("vehicle_count").alias("total_vehicles"))
     )
     return lookup(offered, kept, ["event_date"])
-
-
-def _keep_rejects(elements: DataFrame, out_dir: str) -> None:
-    table = PublishedTable(elements.sparkSession, f"{out_dir}/{REJECTS_TABLE}")
-    table.upsert(rejects(elements), ["file_name", "element_no"])

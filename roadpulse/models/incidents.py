@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import CONGESTION
 from roadpulse.functions.times import DAY, QUARTER_HOUR, is_weekend, slot_of, slot_start
-from roadpulse.operators.generic.keyed import explode_range, lookup
+from roadpulse.operators.generic.keyed import broadcast_if_small, explode_range, lookup
 from roadpulse.operators.readings import timed
 from roadpulse.operators.sensors import frozen_stretches
 from roadpulse.session import materialize
@@ -109,7 +109,7 @@ def _road_quarters(readings: DataFrame) -> DataFrame:
     sensors = materialize(_sensor_quarters(readings))
     is_working = ~F.col("is_frozen")
     sees_calm = is_working & (F.col("occupancy") < _BUSY_OCCUPANCY)
-    normal_speeds = (
+    normal_speeds = broadcast_if_small(
         sensors.where(sees_calm).groupBy("road_id").agg(F.avg("speed").alias("normal_speed"))
     )
 
@@ -152,7 +152,7 @@ def _with_habit(quarters: DataFrame) -> DataFrame:
 
 
 def _jams(jammed: DataFrame) -> DataFrame:
-    """Jammed quarters joined into jams, each with its first ``quarter`` and its ``cause``."""
+    """Jammed quarters joined into jams, each with its ``cause``."""
     in_order = Window.partitionBy("road_id").orderBy("quarter")
     opens = F.col("quarter") - F.lag("quarter").over(in_order) > _LONGEST_STEP
     is_habit = F.col("habit") >= _HABIT_SHARE
@@ -169,8 +169,6 @@ def _jams(jammed: DataFrame) -> DataFrame:
         .groupBy("road_id", "normal_speed", "jam")
         .agg(
             F.max("main_zone")["zone_name"].alias("zone_name"),
-            F.min("quarter").alias("quarter"),
-            F.max("quarter").alias("last_quarter"),
             F.min("first_at").alias("started_at"),
             F.max("last_at").alias("last_at"),
             F.min("speed").alias("lowest_speed"),

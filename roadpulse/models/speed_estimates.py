@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import utc_date
-from roadpulse.operators.generic.keyed import lookup, overall
+from roadpulse.operators.generic.keyed import broadcast_if_small, lookup, overall
 from roadpulse.operators.readings import timed, timed_once
 from roadpulse.schema import MEASURES
 from roadpulse.session import materialize
@@ -50,7 +50,7 @@ def estimate_speeds(readings: DataFrame) -> DataFrame:
     for keys in _FACTORS:
         unexplained = F.sum(F.col("n") * (F.col("observed") - F.col("fitted")))
         effect = unexplained / (F.sum("n") + _SHRINKAGE)
-        effects = materialize(cells.groupBy(*keys).agg(effect.alias("effect")))
+        effects = broadcast_if_small(cells.groupBy(*keys).agg(effect.alias("effect")))
         cells, targets = _apply(cells, effects, keys), _apply(targets, effects, keys)
 
     within_experience = F.least(F.greatest("fitted", F.lit(lowest)), F.lit(highest))

@@ -61,4 +61,4 @@ def pack_messages(batched: DataFrame, *more: Column) -> DataFrame:
     )
     stamp = F.translate(F.substring_index(utc_clock_text("closed_at"), ".", 1), "T-:", "_")
     name = F.format_string("traffic_%s_%d-%d.json", stamp, "partition_id", "batch_no")
-    return packed.withColumn("batch_name", name)
+    return packed.withColumns({"batch_name": name, "checksum": F.md5("file_text")})

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from roadpulse.functions.bands import OCCUPANCY_BANDS, SPEED_BANDS, VEHICLE_BANDS, Bands
 from roadpulse.functions.labels import occupancy_legend, speed_legend, vehicle_legend
 from roadpulse.functions.measures import CONGESTION, finite
-from roadpulse.functions.times import HOUR, MINUTE, floor_time, shifted, slot_of
+from roadpulse.functions.times import MINUTE, floor_time, shifted, slot_of
 from roadpulse.operators.generic.grouping import Grouping, per_key
 from roadpulse.operators.generic.keyed import broadcast_if_small, explode_range, lookup, overall
-from roadpulse.operators.generic.ordering import rows_before, scan, with_next
+from roadpulse.operators.generic.ordering import next_of, rows_before, scan
 from roadpulse.operators.generic.runs import find_runs
 from roadpulse.operators.live import with_status
 from roadpulse.schema import GAUGE_SERIES, OCCUPANCY_METRIC, SERIES, SPEED_METRIC, VEHICLES_METRIC
@@ -160,8 +160,8 @@ def fill_missed_scrapes(samples: DataFrame, look_back: timedelta = LOOK_BACK) ->
     ``source_ts`` is that sample's own time. A sample lasts until the next one or until it is too
     old, and is joined only to the scrapes in the short time slots that it lasts into.
     """
-    sources = samples.withColumnRenamed("sample_ts", "source_ts")
-    sources = with_next(sources, _GAUGE, "source_ts", "next_ts", slot_of("source_ts", HOUR))
+    link = partial(scan, order=["sample_ts"], next_ts=next_of(F.col("sample_ts")))
+    sources = per_key(samples, _GAUGE, link).withColumnRenamed("sample_ts", "source_ts")
     sources = sources.withColumn("until", F.least("next_ts", shifted("source_ts", look_back)))
     reach = explode_range(
         sources, "slot", slot_of("source_ts", _MATCH_SLOT), slot_of("until", _MATCH_SLOT)

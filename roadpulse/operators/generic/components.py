@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.generic.keyed import lookup
@@ -11,7 +11,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected ``(node, other)`` links.
 
     A component is named after one of its nodes. Each pass merges every node into the
-    lowest-ranked among itself and its neighbours, under a fresh ranking by hash. That removes a
+    lowest-ranked one within two links of it, under a fresh ranking by hash. That removes a
     constant share of the nodes whatever the graph's shape, so even a long chain takes a
     logarithmic number of passes, each smaller than the one before.
     """
@@ -35,14 +35,13 @@ def link_to_lowest(members: DataFrame, group: list[str], node: str) -> DataFrame
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(name, F.lit(seed)).alias("rank"), F.col(name).alias("id"))
-
-    offers = links.select(
-        F.explode(F.array("node", "other")).alias("node"),
-        F.least(ranked("node"), ranked("other")).alias("offer"),
-    )
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+    """Each node's ``leader``. Looking two links far lets a hub and all its spokes merge at once."""
+    # Each node is within reach of itself and of its neighbours.
+    ends = links.select(F.array("node", "other").alias("ends"))
+    reach = ends.withColumn("node", F.explode("ends")).select("node", F.explode("ends").alias("to"))
+    ranked = F.struct(F.xxhash64("to", F.lit(seed)), F.col("to").alias("id"))
+    nearby = reach.groupBy("node").agg(F.min(ranked).alias("best")).withColumnRenamed("node", "to")
+    return lookup(reach, nearby, ["to"]).groupBy("node").agg(F.min("best")["id"].alias("leader"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:

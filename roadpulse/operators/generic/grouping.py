@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from roadpulse.session import shuffle_partitions
+
 PIECE = "_piece"
 
 # The session setting for the most rows that a key may have and stay whole. Without it, the limit
@@ -45,7 +47,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     hash buckets, so next to nothing is shuffled or collected however many keys there are. Keys
     that share a bucket with a hot key count as hot.
     """
-    partitions = _shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
     sizes = dict(rows.groupBy(bucket).count().collect())
     fair_share = max(_ALWAYS_WHOLE, sum(sizes.values()) // partitions)
@@ -84,7 +86,7 @@ def cut_into_pieces(
 
 def one_task_per_piece(pieces: DataFrame) -> DataFrame:
     """``pieces`` ready for ``Grouping.window``. Hashing them would pile up some in one task."""
-    return pieces.repartitionById(_shuffle_partitions(pieces), PIECE)
+    return pieces.repartitionById(shuffle_partitions(pieces.sparkSession), PIECE)
 
 
 def drop_copies(rows: DataFrame, grouping: Grouping, order: Sequence[str]) -> DataFrame:
@@ -97,7 +99,3 @@ def drop_copies(rows: DataFrame, grouping: Grouping, order: Sequence[str]) -> Da
         return rows.distinct()
     is_copy = F.lag(order[-1]).over(grouping.window(order)).eqNullSafe(F.col(order[-1]))
     return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

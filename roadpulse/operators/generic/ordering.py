@@ -19,17 +19,6 @@ from roadpulse.operators.generic.grouping import (
 from roadpulse.operators.generic.keyed import lookup
 from roadpulse.session import materialize
 
-PIECE = "_piece"
-
-
-def in_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """``rows`` with a ``PIECE`` number that never falls along a key's order.
-
-    The cuts follow the data, so they also split a busy hour or a frozen clock. They are drawn
-    anew for every use of the result: read it once, or materialize it.
-    """
-    return rows.repartitionByRange(*keys, *order).withColumn(PIECE, F.spark_partition_id())
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -110,22 +99,3 @@ def scan(
         .withColumns({name: how.combine(within[name], F.col(name)) for name, how in scans.items()})
         .drop(PIECE)
     )
-
-
-def with_next(
-    rows: DataFrame, keys: Sequence[str], position: str, name: str, piece: Column
-) -> DataFrame:
-    """``rows`` with the key's next ``position`` in column ``name``.
-
-    This is a cheaper ``next_of`` for rows on a regular grid, where ``piece``, a rising function
-    of the unique ``position``, is known to give small pieces. Only the first and last row of
-    each piece are shuffled a second time.
-    """
-    within = Window.partitionBy(*keys, piece).orderBy(position)
-    linked = rows.withColumns(
-        {name: F.lead(position).over(within), "_previous": F.lag(position).over(within)}
-    )
-    at_edge = F.col(name).isNull() | F.col("_previous").isNull()
-    across = Window.partitionBy(*keys).orderBy(position)
-    edges = linked.where(at_edge).withColumn(name, F.coalesce(name, F.lead(position).over(across)))
-    return linked.where(~at_edge).unionByName(edges).drop("_previous")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators.generic.grouping import Grouping, per_key
-from roadpulse.operators.generic.keyed import lookup
+from roadpulse.operators.generic.keyed import broadcast_if_small, lookup
 from roadpulse.operators.generic.ordering import key_total, scan, sum_before
 from roadpulse.session import materialize
 
@@ -55,7 +55,8 @@ def with_percentiles(rows: DataFrame, grouping: Grouping, value: str, **percents
     rows, keys = rows.drop("n_values"), grouping.keys
     if grouping.in_pieces:
         rows = materialize(rows)
-        return lookup(rows, exact_percentiles(rows, keys, value, **percents), keys)
+        percentiles = broadcast_if_small(exact_percentiles(rows, keys, value, **percents))
+        return lookup(rows, percentiles, keys)
     key = Window.partitionBy(*keys)
     picked = {name: percentile(value, percent).over(key) for name, percent in percents.items()}
     return rank_values(rows, grouping, [value]).withColumns(picked).drop("_rank")

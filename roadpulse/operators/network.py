@@ -8,7 +8,7 @@ from roadpulse.operators.generic.components import connected_components, link_to
 from roadpulse.operators.generic.keyed import explode_range, lookup
 from roadpulse.operators.history import congested_readings
 from roadpulse.operators.readings import timed
-from roadpulse.session import materialize
+from roadpulse.session import materialize, shuffle_partitions
 
 _ROADS_PER_TILE = 256
 
@@ -125,12 +125,15 @@ def co_congested_roads(readings: DataFrame, min_shared: int = 3) -> DataFrame:
 
 def _pairs_sharing_a_quarter(cells: DataFrame) -> DataFrame:
     """The distinct pairs among ``cells``; a crowded quarter is paired in tiles of bounded size."""
+    tile = ["zone_name", "quarter", "tile_a", "tile_b"]
     n_tiles = F.ceil(F.col("crowd") / _ROADS_PER_TILE)
 
     def side(own: str, other: str) -> DataFrame:
         placed = cells.withColumn(f"tile_{own}", F.pmod(F.xxhash64("road_id"), n_tiles))
         offered = explode_range(placed, f"tile_{other}", F.lit(0).cast("bigint"), n_tiles - 1)
-        return offered.withColumnRenamed("road_id", f"road_{own}").drop("crowd")
+        # The join's output far exceeds its input, so Spark must not merge its partitions by size.
+        spread = offered.repartition(shuffle_partitions(cells.sparkSession), *tile)
+        return spread.withColumnRenamed("road_id", f"road_{own}").drop("crowd")
 
-    pairs = side("a", "b").join(side("b", "a"), ["zone_name", "quarter", "tile_a", "tile_b"])
+    pairs = side("a", "b").join(side("b", "a"), tile)
     return pairs.where("road_a < road_b").select("zone_name", "road_a", "road_b").distinct()

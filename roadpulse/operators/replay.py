@@ -6,22 +6,23 @@ each reading is given the range of ticks for which it stays current.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import CONGESTION
-from roadpulse.functions.times import HOUR, first_slot_from, floor_div, shifted, slot_of, slot_start
+from roadpulse.functions.times import HOUR, first_slot_from, shifted, slot_of, slot_start
 from roadpulse.operators.gauges import DASHBOARD_SPAN
+from roadpulse.operators.generic.grouping import Grouping, per_key
 from roadpulse.operators.generic.keyed import explode_range, latest, overall
-from roadpulse.operators.generic.ordering import with_next
-from roadpulse.operators.readings import timed
+from roadpulse.operators.generic.ordering import next_of, scan
+from roadpulse.operators.readings import per_timeline, timed
 from roadpulse.schema import MEASURES, SERIES, TIME_ORDER
+from roadpulse.session import materialize
 
 SCRAPE_STEP = timedelta(seconds=2)
 
-_TICKS_PER_PIECE = 4096
-
 
 def sample_and_hold(
     readings: DataFrame,
@@ -71,12 +72,13 @@ def held_series_summary(readings: DataFrame, step: timedelta = SCRAPE_STEP) -> D
     """
     n_ticks = F.col("last_tick") - F.col("first_tick") + 1
 
-    def held_mean(measure: str):
+    def held_mean(measure: str) -> Column:
         ticks_with_value = F.sum(F.when(F.col(measure).isNotNull(), n_ticks))
         return F.sum(F.col(measure).cast("double") * n_ticks) / ticks_with_value
 
+    hold = partial(_hold, step=step, end=overall(timed(readings), F.max("event_ts")))
     return (
-        _held_readings(readings, step)
+        per_timeline(readings, SERIES, ["vehicle_count", "average_speed"], hold)
         .groupBy(*SERIES)
         .agg(
             F.sum(n_ticks).alias("n_ticks"),
@@ -94,20 +96,26 @@ def _held_readings(
     span: timedelta | None = None,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """The readings that are current at some tick, each with its ``first_tick`` and ``last_tick``.
+    """``_hold`` for when ticks are far fewer than readings.
 
-    Only the last reading before a tick survives the first aggregation, so however busy a series
-    is, no more than one row per tick is left to be put in order.
+    Only a series' last reading before each tick is shuffled, and all history before the span
+    comes down to one.
     """
     rows = timed(readings, as_of)
     end = F.lit(as_of) if as_of else overall(rows, F.max("event_ts"))
-    final_tick = slot_of(end, step)
-    first_tick = first_slot_from("event_ts", step)
+    tick = first_slot_from("event_ts", step)
     if span is not None:
-        first_tick = F.greatest(first_tick, first_slot_from(shifted(end, -span), step))
-
-    due = rows.withColumn("first_tick", first_tick).where(F.col("first_tick") <= final_tick)
-    current = latest(due, [*SERIES, "first_tick"], TIME_ORDER, MEASURES)
-    piece = floor_div(F.col("first_tick"), _TICKS_PER_PIECE)
-    held = with_next(current, SERIES, "first_tick", "next_tick", piece)
-    return held.withColumn("last_tick", F.coalesce(F.col("next_tick") - 1, final_tick))
+        tick = F.greatest(tick, first_slot_from(shifted(end, -span), step))
+    current = latest(rows.withColumn("tick", tick), [*SERIES, "tick"], TIME_ORDER, MEASURES)
+    held = per_key(materialize(current), SERIES, partial(_hold, step=step, end=end))
+    return held.drop("first_tick").withColumnRenamed("tick", "first_tick")
+
+
+def _hold(rows: DataFrame, by_series: Grouping, step: timedelta, end: Column) -> DataFrame:
+    """The ``rows`` that are current at some tick, with their ``first_tick`` and ``last_tick``."""
+    linked = scan(rows, by_series, TIME_ORDER, next_ts=next_of(F.col("event_ts")))
+    ticks = {
+        "first_tick": first_slot_from("event_ts", step),
+        "last_tick": F.coalesce(first_slot_from("next_ts", step) - 1, slot_of(end, step)),
+    }
+    return linked.withColumns(ticks).where("first_tick <= last_tick")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.times import DAY, floor_time
 from roadpulse.jobs import analytics, end_to_end, incremental, raw_maintenance, scheduled
-from roadpulse.operators import raw_files
+from roadpulse.operators import batches, raw_files
 from roadpulse.operators.generic.keyed import overall
 from roadpulse.schema import MEASURES, SERIES
-from roadpulse.session import new_run_folder
+from roadpulse.session import materialize, new_run_folder
 from roadpulse.sources import raw_zone
 from roadpulse.sources.folders import Load
 from roadpulse.sources.tables import read_table
@@ -32,14 +32,15 @@ def land_raw_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the raw zone with each sensor's measurements, ten to an array; the arrays."""
-    measurements = read_table(spark, data_dir, "sensor_measures")
-    return raw_maintenance.backfill_arrays(measurements, new_run_folder(spark), Load("backfill"))
+    arrays = materialize(batches.pack_measurements(read_table(spark, data_dir, "sensor_measures")))
+    raw_zone.land_arrays(arrays, new_run_folder(spark), Load("backfill"))
+    return arrays
 
 
 def scan_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw files as typed rows, with each bad file and bad element flagged on its own."""
     files = read_table(spark, data_dir, "raw_files")
-    return raw_maintenance.scan_files(files, new_run_folder(spark))
+    return raw_maintenance.scan_files(files, new_run_folder(spark)).drop("rejected_text")
 
 
 def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:

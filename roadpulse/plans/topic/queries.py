@@ -57,7 +57,7 @@ def ingest_ten_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark)
     topic = stream_table(spark, data_dir, "topic_messages")
     ingest.land_topic_in_arrays(topic, f"{run}/raw", f"{run}/job").awaitTermination()
-    return read_log(spark, f"{run}/job")
+    return read_log(spark, f"{run}/job").drop("checksum")
 
 
 def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

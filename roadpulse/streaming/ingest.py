@@ -26,6 +26,7 @@ _MANIFEST_COLUMNS = (
     "last_offset",
     "total_vehicles",
     "batch_name",
+    "checksum",
 )
 
 
@@ -76,9 +77,10 @@ def land_topic_in_arrays(
 ) -> StreamingQuery:
     """Land every ``size`` consecutive readings of a partition as one JSON array.
 
-    The job's log is the manifest of the arrays' names. Its table holds the last batch of each
-    partition: a short one waits there for more readings, and a full one marks where to go on
-    counting. The table is written last, so a failed write is simply done again.
+    Each array is one line. The job's log is the manifest, which names the arrays and identifies
+    their lines by ``checksum``. The job's table holds the last batch of each partition: a short
+    one waits there for more readings, and a full one marks where to go on counting. The table is
+    written last, so a failed write is simply done again.
     """
     spark = messages.sparkSession
     manifest, last_batches = Folder(spark, log_path(job_dir)), result_table(spark, job_dir)

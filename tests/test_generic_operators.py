@@ -74,13 +74,6 @@ def test_scans_match_their_definitions(rows, sequences, grouping):
     assert_same_rows(scanned.drop("time", "value"), expected)
 
 
-def test_the_next_position_is_found_across_empty_and_single_pieces(spark):
-    positions = [0, 1, 2, 15, 40, 41, 59, 60]
-    rows = spark.createDataFrame([(None, p) for p in positions], "key string, position int")
-    linked = ordering.with_next(rows, ["key"], "position", "next", F.expr("position div 10"))
-    assert_same_rows(linked.drop("key"), itertools.zip_longest(positions, positions[1:]))
-
-
 @pytest.mark.parametrize(("max_gap", "min_rows"), [(None, 1), (timedelta(seconds=59), 4)])
 def test_runs_match_itertools(rows, sequences, grouping, max_gap, min_rows):
     order = ["time", "position"]

@@ -8,10 +8,11 @@ import pytest
 
 from roadpulse.jobs import analytics, dashboard, incremental, quality, raw_maintenance, scheduled
 from roadpulse.jobs.end_to_end import ReadingsLost, run_end_to_end
+from roadpulse.operators.batches import pack_measurements
 from roadpulse.operators.snapshots import series_snapshot
 from roadpulse.sources.folders import Folder, Load
 from roadpulse.sources.published import read_published
-from roadpulse.sources.raw_zone import read_raw_files
+from roadpulse.sources.raw_zone import land_arrays, read_raw_files
 from roadpulse.sources.tables import read_table
 from tests.building import START, array_text, at, frame, jammed, measurement, raw_file, reading, utc
 from tests.comparing import assert_same_rows
@@ -129,12 +130,17 @@ class TestRawMaintenance:
         rows = [measurement(n, vehicle_count=n) for n in range(23)]
         queue = frame(spark, rows, "sensor_measures")
         for _ in range(2):
-            raw_maintenance.backfill_arrays(queue, str(tmp_path), Load("history"))
+            land_arrays(pack_measurements(queue), str(tmp_path), Load("history"))
         lines = read_raw_files(spark, str(tmp_path)).collect()
         arrays = [json.loads(line.file_text) for line in lines]
         counts = sorted([item["vehicleCount"] for item in array] for array in arrays)
         assert counts == [list(range(10)), list(range(10, 20)), [20, 21, 22]]
 
+    def test_a_scan_keeps_the_text_of_what_it_rejects(self, spark, raw, out):
+        elements = raw_maintenance.scan_files(read_raw_files(spark, raw), out)
+        expected = [(True, "17"), (True, '[{"zone":'), *[(False, None)] * 3]
+        assert_same_rows(elements.select("rejected", "rejected_text"), expected)
+
     def test_compacting_again_changes_nothing(self, spark, raw, out):
         for _ in range(2):
             report = raw_maintenance.compact_raw_zone(read_raw_files(spark, raw), out)

@@ -14,11 +14,15 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 # The queries that take another route when one key is too large for a task.
 ORDER_DEPENDENT = [
     "congestion_episodes",
+    "fill_missed_scrapes",
+    "held_series_summary",
     "ingest_ten_reading_files",
     "late_arrivals",
     "pack_json_batches",
+    "replay_hourly_zone_kpis",
     "road_speed_percentiles",
     "rolling_road_speed",
+    "sample_and_hold",
     "sensor_label_history",
     "series_rank",
     "speed_anomalies",

@@ -4,6 +4,7 @@ import itertools
 import json
 from collections.abc import Callable
 from datetime import timedelta
+from hashlib import md5
 from pathlib import Path
 from typing import NamedTuple
 from unittest.mock import patch
@@ -144,14 +145,18 @@ def test_a_failed_write_loses_no_waiting_reading(spark, tmp_path, job, failing_s
     deliver(range(20, 39))
 
     files = read_raw_files(spark, f"{job}/raw").collect()
-    counts = sorted([item["vehicleCount"] for item in json.loads(row.file_text)] for row in files)
-    assert counts == [list(range(first, first + 10)) for first in (0, 10, 20)]
-    assert len({row.file_name for row in files}) == 3
-    assert sorted(row.batch_name for row in read_log(spark, job).collect()) == [
-        "traffic_20260105_080009_0-0.json",
-        "traffic_20260105_080019_0-1.json",
-        "traffic_20260105_080029_0-2.json",
-    ]
+    assert len({row.file_name for row in files}) == len(files) == 3
+    names = {row.checksum: row.batch_name for row in read_log(spark, job).collect()}
+    counts = {
+        names[md5(text.encode()).hexdigest()]: [item["vehicleCount"] for item in json.loads(text)]
+        for _, text, _ in files
+    }
+    assert counts == {
+        "traffic_20260105_080009_0-0.json": list(range(10)),
+        "traffic_20260105_080019_0-1.json": list(range(10, 20)),
+        "traffic_20260105_080029_0-2.json": list(range(20, 30)),
+    }
+    assert read_log(spark, job).count() == 3
 
 
 def test_a_takeover_records_positions_and_ignores_later_commits(spark, tmp_path, job):
