@@ -165,3 +165,9 @@ def test_components_of_a_chain_a_star_a_ring_and_a_loner(spark):
     components = connected_components(spark.createDataFrame(links, "node int, other int"))
     found = components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in found) == [list(group) for group in groups]
+
+
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(200_000).selectExpr("id AS node", "id + 1 AS other")
+    sizes = connected_components(chain).groupBy("component").count()
+    assert_same_rows(sizes.select("count"), [(200_001,)])
