@@ -39,6 +39,7 @@ _ANY_OBJECT = "map<string, variant>"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "corrupt",
 }
 

@@ -1,8 +1,9 @@
 """Estimates of speed for readings that came without one.
 
 Speed is modelled as a product: an overall level, times a factor for the type of road, for how
-loaded the road is, for the road itself, and for that road at that load. Each factor is fitted to
-what the ones before it leave unexplained, and is 1 for a label that training never saw.
+loaded the road is, for the road itself, for the sensor, and for that road at that load. Each
+factor is fitted to what the ones before it leave unexplained, and is 1 for a label that training
+never saw.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from roadpulse.operators.readings import timed, timed_once
 from roadpulse.schema import MEASURES
 from roadpulse.session import materialize
 
-_FACTORS = (["road_type"], ["load"], ["road_id"], ["road_id", "load"])
+_LABELS = ("road_id", "road_type", "sensor_id")
+_FACTORS = (["road_type"], ["load"], ["road_id"], ["sensor_id"], ["road_id", "load"])
 # A factor is pulled towards 1 as if this many more readings had said so.
 _SHRINKAGE = 2
 _OCCUPANCY_STEP = 5
@@ -28,7 +30,7 @@ def estimate_speeds(readings: DataFrame) -> DataFrame:
     Without any training rows the estimates are null.
     """
     is_tested = utc_date("event_ts") == overall(timed(readings), F.max(utc_date("event_ts")))
-    rows = timed_once(readings, "road_id", "road_type", *MEASURES).withColumn(
+    rows = timed_once(readings, *_LABELS, *MEASURES).withColumn(
         "known_speed", F.when(F.col("average_speed") > 0, F.col("average_speed"))
     )
     is_target = is_tested | F.col("known_speed").isNull()
@@ -37,7 +39,7 @@ def estimate_speeds(readings: DataFrame) -> DataFrame:
     cells = materialize(
         rows.where(~is_target)
         .withColumn("load", F.explode(F.array(*_loads())))
-        .groupBy("road_id", "road_type", "load")
+        .groupBy(*_LABELS, "load")
         .agg(F.count("*").alias("n"), F.avg(F.log("known_speed")).alias("observed"))
     )
     level, lowest, highest = cells.agg(

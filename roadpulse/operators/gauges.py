@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.bands import OCCUPANCY_BANDS, SPEED_BANDS, VEHICLE_BANDS, Bands
 from roadpulse.functions.labels import occupancy_legend, speed_legend, vehicle_legend
-from roadpulse.functions.measures import CONGESTION, finite
+from roadpulse.functions.measures import CONGESTION, CongestionRule, finite
 from roadpulse.functions.times import MINUTE, floor_time, shifted, slot_of
 from roadpulse.operators.generic.grouping import Grouping, per_key
 from roadpulse.operators.generic.keyed import broadcast_if_small, explode_range, lookup, overall
@@ -107,21 +107,21 @@ def occupancy_dials(samples: DataFrame) -> DataFrame:
     return dials.withColumn("band", OCCUPANCY_BANDS.of("occupancy"))
 
 
-def slow_samples(samples: DataFrame) -> DataFrame:
+def slow_samples(samples: DataFrame, rule: CongestionRule = CONGESTION) -> DataFrame:
     """The speed samples under the congestion bound, which keep their value as ``speed``."""
-    return gauge(samples.where(CONGESTION.is_slow("sample_value")), "speed")
+    return gauge(samples.where(rule.is_slow("sample_value")), "speed")
 
 
-def congested_samples(samples: DataFrame) -> DataFrame:
+def congested_samples(samples: DataFrame, rule: CongestionRule = CONGESTION) -> DataFrame:
     """The ``slow_samples`` whose series has a high occupancy at the same instant."""
-    dense = gauge(samples.where(CONGESTION.is_dense("sample_value")), "occupancy")
-    return lookup(slow_samples(samples), dense, SERIES_INSTANT, "semi")
+    dense = gauge(samples.where(rule.is_dense("sample_value")), "occupancy")
+    return lookup(slow_samples(samples, rule), dense, SERIES_INSTANT, "semi")
 
 
-def status_over_time(samples: DataFrame) -> DataFrame:
+def status_over_time(samples: DataFrame, rule: CongestionRule = CONGESTION) -> DataFrame:
     """The number of congested series and its status at every scrape, 0 included."""
     scrapes = samples.select("sample_ts", F.lit(0).alias("congested"))
-    hits = congested_samples(samples).select("sample_ts", F.lit(1).alias("congested"))
+    hits = congested_samples(samples, rule).select("sample_ts", F.lit(1).alias("congested"))
     counts = scrapes.unionByName(hits).groupBy("sample_ts")
     return with_status(counts.agg(F.sum("congested").alias("congested")))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.bands import STATUS_BANDS, STATUS_WORDS, TOP_ROAD_BANDS
-from roadpulse.functions.measures import CONGESTION
+from roadpulse.functions.measures import CONGESTION, CongestionRule
 from roadpulse.operators.readings import with_event_ts, with_finite_measures
 from roadpulse.operators.totals import add_up, total_up, with_indicators
 from roadpulse.schema import SERIES, TIME_ORDER
@@ -27,9 +27,9 @@ TOP_ROAD_HEADINGS = {
 }
 
 
-def congested_count(snapshot: DataFrame) -> DataFrame:
+def congested_count(snapshot: DataFrame, rule: CongestionRule = CONGESTION) -> DataFrame:
     """One row with the number of congested series, which is 0 for an empty snapshot."""
-    return snapshot.agg(F.count_if(CONGESTION.matches()).alias("congested"))
+    return snapshot.agg(F.count_if(rule.matches()).alias("congested"))
 
 
 def with_status(counts: DataFrame) -> DataFrame:
@@ -39,10 +39,10 @@ def with_status(counts: DataFrame) -> DataFrame:
     )
 
 
-def congestion_status(snapshot: DataFrame) -> DataFrame:
+def congestion_status(snapshot: DataFrame, rule: CongestionRule = CONGESTION) -> DataFrame:
     """Congested series and their status, for each zone and for the network."""
     zones = snapshot.groupBy("zone_name").agg(
-        F.count("*").alias("n_series"), F.count_if(CONGESTION.matches()).alias("congested")
+        F.count("*").alias("n_series"), F.count_if(rule.matches()).alias("congested")
     )
     network = zones.agg(
         F.lit("network").alias("coverage"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.measures import finite
 from roadpulse.functions.times import parse_event_time, utc_clock_text
 from roadpulse.operators.generic.grouping import Grouping, drop_copies, per_key
-from roadpulse.schema import LABELS, TIME_ORDER
+from roadpulse.schema import LABELS, MEASURE_METRICS, TIME_ORDER
 
 # The columns of the ``sensor_measures`` table that go by another name in a reading.
 MEASUREMENT_COLUMNS = {
@@ -38,6 +38,12 @@ def conform_readings(
     )
 
 
+def one_row_per_metric(rows: DataFrame, keys: Sequence[str], value_name: str) -> DataFrame:
+    """The ``keys`` of each row three times, with the ``metric_name`` and value of one measure."""
+    metrics = [F.col(measure).alias(metric) for measure, metric in MEASURE_METRICS.items()]
+    return rows.unpivot(list(keys), metrics, "metric_name", value_name)
+
+
 def with_finite_measures(readings: DataFrame) -> DataFrame:
     """``readings`` with null in place of non-finite speeds and occupancies."""
     return readings.withColumns(

@@ -17,7 +17,7 @@ from roadpulse.operators.gauges import DASHBOARD_SPAN
 from roadpulse.operators.generic.grouping import Grouping, per_key
 from roadpulse.operators.generic.keyed import explode_range, latest, overall
 from roadpulse.operators.generic.ordering import next_of, scan
-from roadpulse.operators.readings import per_timeline, timed
+from roadpulse.operators.readings import one_row_per_metric, per_timeline, timed
 from roadpulse.schema import MEASURES, SERIES, TIME_ORDER
 from roadpulse.session import materialize
 
@@ -41,6 +41,12 @@ def sample_and_hold(
     return samples.select(*SERIES, sample_ts, "seq", *MEASURES)
 
 
+def as_gauge_samples(held: DataFrame, exporter: str = "replay") -> DataFrame:
+    """The result of ``sample_and_hold`` as scraped gauges, for the operators in ``gauges``."""
+    samples = one_row_per_metric(held, [*SERIES, "sample_ts"], "sample_value")
+    return samples.withColumn("exporter", F.lit(exporter))
+
+
 def replay_zone_kpis(readings: DataFrame, step: timedelta = HOUR) -> DataFrame:
     """Each zone's live series count, vehicles, mean speed and congested series at every tick."""
     sums = ("n_series", "vehicles", "speed_sum", "n_speeds", "congested")

@@ -13,16 +13,8 @@ from roadpulse.functions.bands import OCCUPANCY_BANDS, SPEED_BANDS, VEHICLE_BAND
 from roadpulse.functions.labels import holder_key
 from roadpulse.functions.measures import CONGESTION
 from roadpulse.operators.generic.keyed import latest, lookup
-from roadpulse.operators.readings import timed
-from roadpulse.schema import (
-    HOLDER,
-    MEASURES,
-    OCCUPANCY_METRIC,
-    SERIES,
-    SPEED_METRIC,
-    TIME_ORDER,
-    VEHICLES_METRIC,
-)
+from roadpulse.operators.readings import one_row_per_metric, timed
+from roadpulse.schema import HOLDER, MEASURES, SERIES, TIME_ORDER
 from roadpulse.session import materialize
 
 
@@ -77,12 +69,7 @@ def hidden_holders(readings: DataFrame, as_of: datetime | None = None) -> DataFr
 
 def as_gauges(snapshot: DataFrame) -> DataFrame:
     """Three rows per series, each a ``metric_name`` with its ``gauge_value``."""
-    metrics = [
-        F.col("average_speed").alias(SPEED_METRIC),
-        F.col("occupancy_rate").alias(OCCUPANCY_METRIC),
-        F.col("vehicle_count").alias(VEHICLES_METRIC),
-    ]
-    gauges = snapshot.unpivot([*SERIES, "sensor_id"], metrics, "metric_name", "gauge_value")
+    gauges = one_row_per_metric(snapshot, [*SERIES, "sensor_id"], "gauge_value")
     return gauges.select(*SERIES, "metric_name", "sensor_id", "gauge_value")
 
 

@@ -42,7 +42,7 @@ def cluster_road_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_missing_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A speed for each reading that lacks one, estimated from its load and its road."""
+    """A speed for each reading that lacks one, estimated from its load and its labels."""
     readings = read_table(spark, data_dir, "readings")
     return learning.publish_speed_estimates(readings, new_run_folder(spark))
 

@@ -4,7 +4,8 @@ WITH weighted AS (
 )
 SELECT road_id, zone_name, road_type,
     sum(ticks)::BIGINT AS n_ticks,
-    sum(vehicle_count * ticks) / sum(ticks) FILTER (vehicle_count IS NOT NULL) AS mean_vehicles,
+    sum(vehicle_count::HUGEINT * ticks) / sum(ticks) FILTER (vehicle_count IS NOT NULL)
+        AS mean_vehicles,
     max(vehicle_count) AS max_vehicles,
     sum(average_speed * ticks) / sum(ticks) FILTER (average_speed IS NOT NULL) AS mean_speed,
     min(average_speed) AS min_speed

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.jobs import dashboard
-from roadpulse.operators import live, replay, snapshots
+from roadpulse.operators import gauges, live, replay, snapshots
 from roadpulse.session import new_run_folder
 from roadpulse.sources.tables import read_table
 
@@ -73,6 +73,12 @@ def sample_and_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.sample_and_hold(read_table(spark, data_dir, "readings"))
 
 
+def replay_congestion_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The congestion counter every two seconds of the last five minutes, without any scraper."""
+    held = replay.sample_and_hold(read_table(spark, data_dir, "readings"))
+    return gauges.status_over_time(replay.as_gauge_samples(held))
+
+
 def replay_hourly_zone_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live view would have shown for each zone at every whole hour of history."""
     return replay.replay_zone_kpis(read_table(spark, data_dir, "readings"))

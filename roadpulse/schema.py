@@ -18,6 +18,11 @@ POSITION = ("partition_id", "msg_offset")
 SPEED_METRIC = "traffic_speed"
 OCCUPANCY_METRIC = "traffic_occupancy"
 VEHICLES_METRIC = "traffic_vehicles"
+MEASURE_METRICS = {
+    "average_speed": SPEED_METRIC,
+    "occupancy_rate": OCCUPANCY_METRIC,
+    "vehicle_count": VEHICLES_METRIC,
+}
 
 _LABELS_SCHEMA = "sensor_id string, road_id string, road_type string, zone_name string"
 

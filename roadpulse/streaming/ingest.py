@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.operators import offsets
 from roadpulse.operators.batches import BATCH_SIZE, count_batches, pack_messages
 from roadpulse.operators.generic.grouping import per_key
-from roadpulse.operators.generic.keyed import lookup
+from roadpulse.operators.generic.keyed import broadcast_if_small, lookup
 from roadpulse.operators.messages import as_readings, decode_messages, message_readings
 from roadpulse.schema import POSITION, READING_FIELDS
 from roadpulse.session import cached
@@ -95,7 +95,8 @@ def land_topic_in_arrays(
             land_arrays(filled, raw_dir, load, arrays_per_file)
             manifest.add_load(load, filled.select(*_MANIFEST_COLUMNS).write.parquet)
             last = batched.groupBy("partition_id").agg(F.max("batch_no").alias("batch_no"))
-            last_batches.replace(batched.join(last, last.columns, "semi").drop("is_new"), load)
+            in_last = batched.join(broadcast_if_small(last), last.columns, "semi")
+            last_batches.replace(in_last.drop("is_new"), load)
 
     return for_each_load(messages, handle, job_dir, every)
 

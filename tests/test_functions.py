@@ -69,6 +69,14 @@ def test_bad_elements_keep_their_text_and_spare_their_neighbours(spark):
     assert decoded[1]["reading"]["vehicle_count"] == 1
 
 
+def test_a_huge_field_does_not_cost_its_file(spark):
+    def zone_lengths(size):
+        text = F.concat(F.lit('[{"zone":"'), F.repeat(F.lit("x"), size), F.lit('"},{"zone":"a"}]'))
+        return F.transform(wire.decode_array(text), lambda item: F.length(item.reading.zone_name))
+
+    assert evaluate(spark, zone_lengths, [21_000_000], "int") == [[21_000_000, 1]]
+
+
 def test_clock_text_is_cut_to_microseconds(spark):
     texts = ["2026-03-08T02:30:00.123456789", "2026-12-31T23:59:59.9999999", "2026-02-29T00:00:00"]
     assert evaluate(spark, times.parse_event_time, texts) == [

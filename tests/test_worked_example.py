@@ -5,8 +5,8 @@ from datetime import timedelta
 import pytest
 
 from roadpulse.functions.measures import CongestionRule
-from roadpulse.operators import history, live, replay, snapshots
-from roadpulse.schema import LABELS, MEASURES
+from roadpulse.operators import gauges, history, live, replay, snapshots
+from roadpulse.schema import LABELS, MEASURES, SERIES
 from tests.building import at, frame, reading, utc
 from tests.comparing import assert_same_rows, rows_of
 
@@ -58,9 +58,10 @@ def test_both_congestion_bounds_are_strict(readings):
     assert seqs(history.congested_readings(readings)) == [0, 2, 5, 7]
 
 
-def test_congestion_bounds_can_be_changed(readings):
+def test_congestion_bounds_can_be_changed(readings, snapshot):
     rule = CongestionRule(speed_below=31, occupancy_above=49)
     assert seqs(history.congested_readings(readings, rule)) == [0, 2, 3, 4, 5, 7]
+    assert_same_rows(live.congested_count(snapshot, rule), [(4,)])
 
 
 def test_a_late_reading_does_not_replace_a_newer_one(snapshot):
@@ -104,9 +105,10 @@ def test_the_top_roads_table_breaks_ties_by_label(snapshot):
 def test_replayed_samples_pass_through_every_status(readings):
     samples = replay.sample_and_hold(readings)
     assert samples.count() == 45
-    congested = [row[3] for row in rows_of(history.congested_readings(samples))]
-    counts = [congested.count(at(seconds=second)) for second in range(0, 20, 2)]
-    assert counts == [1, 0, 1, 1, 1, 2, 2, 2, 3, 3]
+    status = gauges.status_over_time(replay.as_gauge_samples(samples)).orderBy("sample_ts")
+    counts, words = zip(*status.select("congested", "status_text").collect(), strict=True)
+    assert counts == (1, 0, 1, 1, 1, 2, 2, 2, 3, 3)
+    assert (words[1], words[2], words[-1]) == ("Fluide", "Modéré", "Critique")
 
 
 def test_a_replay_holds_values_from_before_its_span(readings):
@@ -118,3 +120,11 @@ def test_a_replay_holds_values_from_before_its_span(readings):
 def test_held_means_weigh_readings_by_their_ticks(readings):
     summary = replay.held_series_summary(readings).where("road_id = 'r4' AND zone_name = 'works'")
     assert_same_rows(summary.select("n_ticks", "mean_vehicles", "max_vehicles"), [(9, 370 / 9, 50)])
+
+
+def test_held_means_equal_the_legend_of_the_replayed_chart(readings):
+    chart = gauges.speed_chart(replay.as_gauge_samples(replay.sample_and_hold(readings, span=None)))
+    assert_same_rows(
+        chart.select(*SERIES, "series_mean", "series_min").distinct(),
+        replay.held_series_summary(readings).select(*SERIES, "mean_speed", "min_speed"),
+    )
