@@ -19,61 +19,90 @@ from roadpulse.functions.times import (
     slot_start,
     utc_date,
 )
-from roadpulse.operators.generic.grouping import find_hot_keys
-from roadpulse.operators.generic.keyed import explode_range, lookup
-from roadpulse.operators.generic.ordering import next_of, scan
+from roadpulse.operators.generic.grouping import Grouping, drop_copies, per_key
+from roadpulse.operators.generic.keyed import broadcast_if_small, explode_range, lookup
+from roadpulse.operators.generic.ordering import next_of, scan, sum_before
 from roadpulse.operators.readings import per_sensor, timed
 from roadpulse.schema import TIME_ORDER
 
-_ROLLING_SUMS = ("n_readings", "vehicles", "speed_sum", "n_speeds")
+_ROLLING_SUMS = ("n_readings", "vehicles", "n_counts", "speed_sum", "n_speeds")
 
 
 def rolling_road_speed(readings: DataFrame, span: timedelta = timedelta(minutes=5)) -> DataFrame:
     """For every reading, its road's readings, vehicles and mean speed over the trailing ``span``.
 
     A sliding frame would add up each range anew, in one task per road. Instead, time is cut into
-    slots of one ``span``. A range is then the end of the previous slot plus the start of its own,
-    which are two running sums in a window of one road and two slots.
+    slots of one ``span``, and each reading stands in its own slot and, at the same offset, in the
+    next. A range is then two running sums within one slot: over the slot's own readings up to
+    an offset, and over the previous slot's from that offset on.
     """
-    road_instant = ["road_id", "event_ts"]
-    rows = timed(readings.dropna(subset="road_id")).select(
-        "seq",
-        *road_instant,
-        F.col("vehicle_count").alias("vehicles"),
-        F.col("average_speed").alias("speed_sum"),
+    placed = (
+        timed(readings.dropna(subset="road_id"))
+        .select("seq", "road_id", "event_ts", "vehicle_count", "average_speed")
+        .withColumn("is_own", F.explode(F.lit([True, False])))
+        .withColumn("slot", slot_of("event_ts", span) + (~F.col("is_own")).cast("int"))
+        .withColumn("offset", F.pmod(F.unix_micros("event_ts"), F.lit(micros(span))))
     )
-    singles = rows.distinct().withColumns(
-        {"n_readings": F.lit(1), "n_speeds": F.isnotnull("speed_sum").cast("int")}
+
+    def roll(rows: DataFrame, by_slot: Grouping) -> DataFrame:
+        add_sums = _roll_hot_slots if by_slot.in_pieces else _roll_whole_slots
+        rolled = add_sums(drop_copies(rows, by_slot, ["offset", "seq"]), by_slot)
+        return rolled.where("is_own").select("seq", "road_id", "event_ts", *_ROLLING_SUMS)
+
+    return per_key(placed, ["slot", "road_id"], roll).select(
+        "seq",
+        "road_id",
+        "event_ts",
+        "n_readings",
+        F.when(F.col("n_counts") > 0, F.col("vehicles")).alias("vehicles"),
+        F.try_divide("speed_sum", "n_speeds").alias("avg_speed"),
     )
-    if find_hot_keys(rows, road_instant) is not None:
-        # Slots can't spread a storm of readings with one time, so it enters them as one row.
-        instants = singles.groupBy(*road_instant).agg(*[F.sum(n).alias(n) for n in _ROLLING_SUMS])
-        rolled = lookup(singles.drop(*_ROLLING_SUMS), _roll(instants, span), road_instant)
-    else:
-        rolled = _roll(singles, span)
-    avg_speed = F.try_divide("speed_sum", "n_speeds").alias("avg_speed")
-    return rolled.select("seq", *road_instant, "n_readings", "vehicles", avg_speed)
-
-
-def _roll(rows: DataFrame, span: timedelta) -> DataFrame:
-    """``rows`` with each of the ``_ROLLING_SUMS`` summed over the road's trailing ``span``."""
-    # Each row stands in its own slot, and at the same offset in the next one.
-    placed = rows.withColumn("age", F.explode(F.lit([0, 1]))).withColumns(
+
+
+def _terms(counts: Column) -> dict[str, Column]:
+    """What a reading adds to each of the ``_ROLLING_SUMS`` if it ``counts``, and else 0."""
+    terms = {
+        "n_readings": F.lit(1),
+        "vehicles": F.col("vehicle_count"),
+        "n_counts": F.isnotnull("vehicle_count").cast("int"),
+        "speed_sum": F.col("average_speed"),
+        "n_speeds": F.isnotnull("average_speed").cast("int"),
+    }
+    return {name: F.zeroifnull(F.when(counts, term)) for name, term in terms.items()}
+
+
+def _roll_whole_slots(rows: DataFrame, by_slot: Grouping) -> DataFrame:
+    own, older = _terms(F.col("is_own")), _terms(~F.col("is_own"))
+    up_to_here, from_here_on = by_slot.window(["offset"]), by_slot.window([F.desc("offset")])
+    return rows.withColumns(
         {
-            "slot": slot_of("event_ts", span) + F.col("age"),
-            "offset": F.pmod(F.unix_micros("event_ts"), F.lit(micros(span))),
+            name: F.sum(own[name]).over(up_to_here) + F.sum(older[name]).over(from_here_on)
+            for name in _ROLLING_SUMS
         }
     )
-    up_to_here = Window.partitionBy("slot", "road_id").orderBy("offset")
-    from_here_on = up_to_here.orderBy(F.desc("offset"))
 
-    def in_range(name: str) -> Column:
-        own = F.sum(F.when(F.col("age") == 0, F.col(name))).over(up_to_here)
-        older = F.sum(F.when(F.col("age") == 1, F.col(name))).over(from_here_on)
-        return F.coalesce(own + older, own, older)
 
-    rolled = placed.withColumns({name: in_range(name) for name in _ROLLING_SUMS})
-    return rolled.where("age = 0").select(*rows.columns)
+def _roll_hot_slots(rows: DataFrame, by_slot: Grouping) -> DataFrame:
+    """The same sums over one row per offset, since a cut can't part readings of equal time."""
+    place = [*by_slot.keys, "offset"]
+    sides = {"own": F.col("is_own"), "older": ~F.col("is_own")}
+    offsets = rows.groupBy(*place).agg(
+        *[
+            F.sum(term).alias(f"{side}_{name}")
+            for side, counts in sides.items()
+            for name, term in _terms(counts).items()
+        ]
+    )
+
+    def accumulate(sums: DataFrame, side: str, order: Column) -> DataFrame:
+        names = [f"{side}_{name}" for name in _ROLLING_SUMS]
+        earlier = {f"before_{name}": sum_before(F.col(name)) for name in names}
+        running = {name: F.col(name) + F.col(f"before_{name}") for name in names}
+        return scan(sums, by_slot, [order], **earlier).withColumns(running).drop(*earlier)
+
+    offsets = accumulate(accumulate(offsets, "own", F.asc("offset")), "older", F.desc("offset"))
+    both = [(F.col(f"own_{name}") + F.col(f"older_{name}")).alias(name) for name in _ROLLING_SUMS]
+    return lookup(rows, broadcast_if_small(offsets.select(*place, *both)), place)
 
 
 def time_in_speed_band(

@@ -64,6 +64,7 @@ class KafkaTopic:
 
     servers: str
     name: str = DEFAULT_TOPIC
+    connector: str = "kafka"
     # Bounds that split a busy partition over several tasks, and a backlog over micro-batches.
     messages_per_task: int = 1_000_000
     messages_per_batch: int = 1_000_000_000
@@ -71,7 +72,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send ``messages``, keyed by sensor."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        to_kafka_records(messages).write.format("kafka").options(**options).save()
+        _to_kafka_records(messages).write.save(format=self.connector, mode="append", **options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages."""
@@ -88,7 +89,7 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             "maxRecordsPerPartition": self.messages_per_task,
         }
-        return from_kafka_records(reader.format("kafka").options(**options).load())
+        return _from_kafka_records(reader.load(format=self.connector, **options))
 
 
 Topic = FolderTopic | KafkaTopic
@@ -102,7 +103,7 @@ def open_topic(address: str) -> Topic:
     return KafkaTopic(servers, name or DEFAULT_TOPIC)
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
+def _to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the Kafka sink takes them.
 
     Kafka keeps a key's order only if one producer sends all of it, so a sensor stays in one task.
@@ -111,7 +112,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return ordered.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def _from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of the Kafka source as messages."""
     return records.select(
         F.col("partition").cast("bigint").alias("partition_id"),

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from roadpulse import session
 from roadpulse.functions.wire import WIRE_FIELDS
-from roadpulse.operators.messages import encode_measurements
+from roadpulse.operators.messages import encode_measurements, message_readings
 from roadpulse.operators.raw_files import file_elements, file_readings
 from roadpulse.sources import raw_zone, topic
 from roadpulse.sources.folders import Folder, Load
 from roadpulse.sources.published import PublishedTable, publish, read_published
-from tests.building import START, array_text, at, frame, measurement, payload, reading, utc
+from tests.building import array_text, at, frame, measurement, payload, reading, utc
 from tests.comparing import assert_same_rows
+from tests.kafka_stand_in import kafka_stand_in
 
 MONDAY, TUESDAY = date(2026, 1, 5), date(2026, 1, 6)
 
@@ -187,21 +188,17 @@ class TestTopic:
     def test_addresses(self, address, expected):
         assert topic.open_topic(address) == expected
 
-    def test_messages_pass_through_kafkas_record_shapes_in_order(self, spark):
+    def test_a_kafka_topic_round_trips_through_a_stand_in_connector(self, spark, tmp_path):
+        spark.dataSource.register(kafka_stand_in(tmp_path))
+        kafka = topic.KafkaTopic("broker.invalid:9092", "roads", connector="kafka_stand_in")
         queue = [measurement(n, sensor_id="é", vehicle_count=n) for n in (3, 1, 2)]
-        sent = topic.to_kafka_records(encode_measurements(frame(spark, queue, "sensor_measures")))
-        brokered = spark.createDataFrame(
-            [
-                (record.key.encode(), record.value.encode(), 4, offset, utc(START))
-                for offset, record in enumerate(sent.collect())
-            ],
-            "key binary, value binary, partition int, offset bigint, timestamp timestamp",
-        )
-        received = topic.from_kafka_records(brokered)
+        kafka.publish(encode_measurements(frame(spark, queue, "sensor_measures")))
+
+        received = kafka.read(spark)
         assert received.dtypes == frame(spark, [], "topic_messages").dtypes
-        count = F.get_json_object("payload", "$.vehicleCount")
-        expected = [("é", 0, "1"), ("é", 1, "2"), ("é", 2, "3")]
-        assert_same_rows(received.select("msg_key", "msg_offset", count), expected)
+        decoded = message_readings(received).select("msg_key", "msg_offset", "vehicle_count")
+        assert_same_rows(decoded, [("é", 0, 1), ("é", 1, 2), ("é", 2, 3)])
+        assert kafka.subscribe(spark).isStreaming
 
 
 class TestSharedFolder:
