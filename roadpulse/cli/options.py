@@ -46,6 +46,7 @@ _OPTIONS = {
     "since": {"type": _instant, "help": "don't open raw files written before this ISO time"},
     "scheduled_at": {"type": _instant, "help": "ISO time for which the run was scheduled"},
     "retry_delay": {"type": _seconds, "help": "seconds to wait before retrying a step"},
+    "within": {"type": _seconds, "help": "seconds to remember a reading; by default for good"},
     "every": {"type": _interval, "help": "seconds between micro-batches, or 'once' to catch up"},
     "by_time": {"action": "store_true", "help": "land in folders by date and hour"},
     "first_registered": {

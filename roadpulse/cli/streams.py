@@ -62,9 +62,19 @@ def resume(
     consumers.resume_group(messages, log, job, every, group).awaitTermination()
 
 
-def drop_retries(spark: SparkSession, topic: str, job: str, every: Interval = _EVERY) -> None:
+def drop_retries(
+    spark: SparkSession,
+    topic: str,
+    job: str,
+    every: Interval = _EVERY,
+    within: timedelta | None = None,
+) -> None:
     """Log each distinct reading of the topic once."""
-    consumers.drop_retries(open_topic(topic).subscribe(spark), job, every).awaitTermination()
+    messages = open_topic(topic).subscribe(spark)
+    if within is None:
+        consumers.drop_retries(messages, job, every).awaitTermination()
+    else:
+        consumers.drop_recent_retries(messages, job, within, every).awaitTermination()
 
 
 def keep_latest(spark: SparkSession, topic: str, job: str, every: Interval = _EVERY) -> None:

@@ -23,6 +23,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """``span`` in the words that triggers and watermarks take."""
+    return f"{span // timedelta(milliseconds=1)} milliseconds"
+
+
 def parse_event_time(text: Column, clock_zone: str = "Z") -> Column:
     """The instant named by a clock set to ``clock_zone``, cut to microseconds.
 

@@ -4,9 +4,10 @@ A road is jammed in a quarter hour if one of its sensors finds it dense and far
 normal speed, which suits a lane as well as a motorway. Each jam is then given a cause:
 
 ``incident``
-    It lasts for some time, at hours when the road is seldom busy on other days of the same kind.
+    It lasts for some time, at hours when the road is seldom busy, or far less so, on other days
+    of the same kind.
 ``recurring``
-    The road is often busy at those hours.
+    The road is often about as busy at those hours.
 ``sensor_fault``
     Only frozen sensors report it, or it is unusual and as many other sensors see free flow.
 ``unexplained``
@@ -33,8 +34,10 @@ _FREE_SHARE = 0.8
 # A road counts as busy from this occupancy, up to this many quarters before and after.
 _BUSY_OCCUPANCY = 35
 _BUSY_REACH = 2
-# Being busy at a time of day is a habit if it happens on this share of the other days.
+# Being busy at a time of day is a habit if it happens on this share of the other days, unless
+# the occupancy exceeds their usual peak by this many points.
 _HABIT_SHARE = 0.4
+_UNUSUAL_EXCESS = 30
 # In quarters: the longest step between a jam's quarters, and the least that an incident lasts.
 _LONGEST_STEP = 2
 _LEAST_DURATION = 2
@@ -137,25 +140,32 @@ def _road_quarters(readings: DataFrame) -> DataFrame:
 
 
 def _with_habit(quarters: DataFrame) -> DataFrame:
-    """``quarters`` with ``habit``: the share of other like days that were busy around that time."""
+    """``quarters`` with ``is_habit``: whether other like days were about as busy at that time.
+
+    It is null if there is no other such day.
+    """
     in_order = Window.partitionBy("road_id").orderBy("quarter")
-    around = in_order.rangeBetween(-_BUSY_REACH, _BUSY_REACH)
-    was_busy = F.zeroifnull((F.max("occupancy").over(around) >= _BUSY_OCCUPANCY).cast("int"))
+    peak = F.max("occupancy").over(in_order.rangeBetween(-_BUSY_REACH, _BUSY_REACH))
     like_days = Window.partitionBy(
         "road_id",
         is_weekend(slot_start(F.col("quarter"), QUARTER_HOUR)),
         F.pmod("quarter", F.lit(DAY // QUARTER_HOUR)),
     )
-    busy_others = F.sum("was_busy").over(like_days) - F.col("was_busy")
-    habit = F.try_divide(busy_others, F.count("*").over(like_days) - 1)
-    return quarters.withColumn("was_busy", was_busy).withColumn("habit", habit)
+
+    def mean_of_other_days(value: Column) -> Column:
+        n_other_days = F.count(value).over(like_days) - 1
+        return F.try_divide(F.sum(value).over(like_days) - value, n_other_days)
+
+    often_busy = mean_of_other_days((F.col("peak") >= _BUSY_OCCUPANCY).cast("int")) >= _HABIT_SHARE
+    no_worse = F.col("occupancy") < mean_of_other_days(F.col("peak")) + _UNUSUAL_EXCESS
+    return quarters.withColumn("peak", peak).withColumn("is_habit", often_busy & no_worse)
 
 
 def _jams(jammed: DataFrame) -> DataFrame:
     """Jammed quarters joined into jams, each with its ``cause``."""
     in_order = Window.partitionBy("road_id").orderBy("quarter")
     opens = F.col("quarter") - F.lag("quarter").over(in_order) > _LONGEST_STEP
-    is_habit = F.col("habit") >= _HABIT_SHARE
+    is_habit = F.col("is_habit")
     cause = (
         F.when(~F.bool_or("is_witnessed"), "sensor_fault")
         .when(F.count_if(F.col("is_confirmed") & ~is_habit) >= _LEAST_DURATION, "incident")

@@ -4,7 +4,7 @@ Each takes a streaming DataFrame and a folder of its own, and returns the starte
 folder holds the job's checkpoint and tables; starting a job on the same folder resumes it, and
 nothing is lost or repeated. With ``every=None`` a job handles what has arrived and then stops.
 
-No job drops a reading for being late, so none has a watermark. State that grows with time, such
-as windows and sessions, therefore lies in date-partitioned tables rather than in the state store,
-and a micro-batch rewrites only the partitions that it touches.
+No job drops a reading for being late, so none has a watermark on event time. Windows and sessions
+can thus never be closed. They lie in date-partitioned tables rather than in the state store, and
+a micro-batch rewrites only the partitions that it touches.
 """

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadpulse.functions.times import interval_text
 from roadpulse.operators import offsets
 from roadpulse.operators.batches import BATCH_SIZE, count_batches, pack_messages
 from roadpulse.operators.generic.grouping import per_key
@@ -174,3 +175,19 @@ def drop_retries(
         log.add_load(load, batch.where("is_new").drop("is_new").write.parquet)
 
     return for_each_load(sightings, handle, job_dir, every, mode="update")
+
+
+def drop_recent_retries(
+    messages: DataFrame, job_dir: str, within: timedelta, every: timedelta | None = None
+) -> StreamingQuery:
+    """``drop_retries`` with bounded state, for copies that arrive ``within`` a span of each other.
+
+    The span is measured on the job's own clock, so no message is ever too late to be logged.
+    """
+    readings = (
+        message_readings(messages)
+        .select(*READING_FIELDS, F.current_timestamp().alias("batch_at"))
+        .withWatermark("batch_at", interval_text(within))
+        .dropDuplicatesWithinWatermark(list(READING_FIELDS))
+    )
+    return append_to_log(readings.drop("batch_at"), job_dir, every)

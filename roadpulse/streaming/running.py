@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roadpulse.functions.times import interval_text
 from roadpulse.sources.folders import Load
 from roadpulse.sources.published import PublishedTable
 
@@ -59,5 +60,5 @@ def _start(writer: DataStreamWriter, job_dir: str, every: timedelta | None) -> S
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
+        writer = writer.trigger(processingTime=interval_text(every))
     return writer.option("checkpointLocation", f"{job_dir}/checkpoint").start()

@@ -26,6 +26,7 @@ COMMAND_LINES = {
     "ingest-arrays": ("--topic {topic} --raw {out}/raw --job {out} --every once", "raw"),
     "resume": ("--topic {topic} --commits {commits} --job {out} --every once", "log"),
     "drop-retries": ("--topic {topic} --job {out} --every once", "log"),
+    "drop-retries --within 60": ("--topic {topic} --job {out} --every once", "log"),
     "keep-latest": ("--topic {topic} --job {out} --every once", "table"),
     "live-kpis": ("--readings {readings} --job {out} --every once", "table"),
     "zone-windows": ("--readings {readings} --job {out} --every once", "table"),

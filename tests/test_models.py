@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadpulse.functions.times import QUARTER_HOUR, slot_of
 from roadpulse.jobs import learning
 from roadpulse.models import congestion_outlook, incidents, speed_estimates, volume_forecast
 from roadpulse.models.road_profiles import cluster_roads
@@ -34,13 +35,16 @@ def last_date(sample):
     return timed(sample).agg(F.max(F.left("event_time", F.lit(10)))).first()[0]
 
 
-def changed_from(readings, clock_text, **values):
-    is_changed = F.col("event_time") >= clock_text
+def changed_where(readings, is_changed, **values):
     return readings.withColumns(
         {name: F.when(is_changed, value).otherwise(F.col(name)) for name, value in values.items()}
     )
 
 
+def changed_from(readings, clock_text, **values):
+    return changed_where(readings, F.col("event_time") >= clock_text, **values)
+
+
 class TestVolumeForecast:
     def test_it_beats_the_baseline(self, spark, sample, tmp_path):
         tested = learning.publish_volume_forecast(sample, str(tmp_path)).dropna().collect()
@@ -217,3 +221,22 @@ def test_incidents_are_told_from_rush_hours_and_sensor_faults(spark, either_grou
             ("blip", "unexplained", None, None),
         ],
     )
+
+
+def test_blockages_planted_in_the_sample_network_are_found(sample):
+    # Each road is blocked for one hour of a Tuesday; which hour depends on the road.
+    hour = F.pmod(F.xxhash64("road_id"), F.lit(24))
+    is_blocked = F.col("event_time").startswith(F.format_string("2026-03-31T%02d", hour))
+    noise = F.pmod("seq", F.lit(100)) / 100
+    standstill = {"average_speed": 5 + noise, "occupancy_rate": 90 + noise}
+    blocked = changed_where(sample, is_blocked, **standstill)
+
+    quarters_seen = F.count_distinct(slot_of("event_ts", QUARTER_HOUR)).alias("quarters")
+    planted = timed(sample.where(is_blocked).dropna()).groupBy("road_id")
+    planted = planted.agg(F.max("event_ts").alias("at"), quarters_seen).where("quarters >= 2")
+
+    jams = planted.join(incidents.explain_jams(blocked), "road_id")
+    causes = [row.cause for row in jams.where("at BETWEEN started_at AND last_at").collect()]
+    assert len(causes) >= 0.95 * planted.count() > 20
+    # A blockage during a standstill that the road has every day can't be told from it.
+    assert causes.count("incident") >= 0.9 * len(causes)

@@ -175,6 +175,15 @@ def test_a_takeover_records_positions_and_ignores_later_commits(spark, tmp_path,
     assert_same_rows(table_of(spark, job), [(0, 9), (1, 3), (2, 30)])
 
 
+@pytest.mark.parametrize(("within", "n_logged"), [(timedelta(hours=1), 1), (timedelta(0), 2)])
+def test_a_bounded_memory_lets_only_distant_retries_through(spark, tmp_path, job, within, n_logged):
+    feed = Feed(spark, tmp_path, "topic_messages")
+    for offsets in ([1, 1], [2], [3], [1]):
+        feed.deliver(readings_as_messages(offsets))
+        ingest.drop_recent_retries(feed.stream(), job, within).awaitTermination()
+    assert_same_rows(read_log(spark, job).select("vehicle_count"), [(2,), (3,), *[(1,)] * n_logged])
+
+
 def test_a_late_reading_fuses_sessions_across_midnight(spark, tmp_path, job):
     feed = Feed(spark, tmp_path)
     before, midnight, after = (at(hours=16, minutes=minutes) for minutes in (-15, 0, 15))
