@@ -5,6 +5,8 @@ import time
 from collections.abc import Callable
 from contextlib import ExitStack
 from datetime import datetime, timedelta
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ _FIGURES = {
     "failure": ("string", None),
 }
 
+_Result = TypeVar("_Result")
 _log = logging.getLogger(__name__)
 
 
@@ -53,20 +56,13 @@ def scheduled_run(
     has the ``run_status`` FAILED and says why in ``failure``.
     """
     figures: dict[str, object] = {}
-
-    def attempt(step: str, action: Callable):
-        for retries_left in range(RETRIES, -1, -1):
-            try:
-                return action()
-            except Exception as error:
-                if not retries_left:
-                    raise StepFailed(f"{step}: {error}") from error
-                _log.warning("The %s failed and will be retried: %s", step, error)
-                time.sleep(retry_delay.total_seconds())
+    attempt = partial(_with_retries, delay=retry_delay)
 
     with ExitStack() as caches:
 
         def check_input() -> DataFrame:
+            # Spark would answer a new read of the same folder from an earlier attempt's cache.
+            caches.close()
             files = open_files()
             elements = caches.enter_context(cached(file_elements(files).drop("rejected_text")))
             figures.update(_input_figures(files, elements))
@@ -86,6 +82,19 @@ def scheduled_run(
     return attempt("report", lambda: _write_report(spark, figures, out_dir, scheduled_at))
 
 
+def _with_retries(step: str, action: Callable[[], _Result], delay: timedelta) -> _Result:
+    for _ in range(RETRIES):
+        try:
+            return action()
+        except Exception as error:
+            _log.warning("The %s failed and will be retried: %s", step, error)
+            time.sleep(delay.total_seconds())
+    try:
+        return action()
+    except Exception as error:
+        raise StepFailed(f"{step}: {error}") from error
+
+
 def _input_figures(files: DataFrame, elements: DataFrame) -> dict[str, object]:
     counts = {
         "n_files": files.agg(F.count_distinct("file_name")).scalar(),

@@ -8,7 +8,7 @@ from roadpulse.functions.wire import decode_reading, encode_reading
 from roadpulse.operators.readings import conform_readings
 from roadpulse.schema import MEASURES, READING_FIELDS
 
-_MAX_PARTITIONS = 10_000
+_OFFSET_BITS = 48
 
 
 def encode_measurements(measurements: DataFrame) -> DataFrame:
@@ -34,12 +34,10 @@ def message_readings(messages: DataFrame) -> DataFrame:
 def as_readings(messages: DataFrame) -> DataFrame:
     """The readings among ``messages``, with the columns of the ``readings`` table.
 
-    ``seq`` is made of offset and partition, so it is unique and rises within a partition.
+    ``seq`` holds the partition in its high bits and the offset in the others, so it rises within
+    a partition. It is unique for up to 32,768 partitions of up to 2^48 messages each.
     """
-    partition = F.col("partition_id")
-    seq = F.when(
-        partition.between(0, _MAX_PARTITIONS - 1), F.col("msg_offset") * _MAX_PARTITIONS + partition
-    ).otherwise(F.raise_error(f"Partitions must be numbered from 0 to {_MAX_PARTITIONS - 1}."))
+    seq = F.shiftleft("partition_id", _OFFSET_BITS).bitwiseXOR(F.col("msg_offset"))
     return message_readings(messages).select(
         seq.alias("seq"), *READING_FIELDS, F.col("appended_at").alias("received_at")
     )

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 class Load(NamedTuple):
@@ -30,6 +31,12 @@ def _hadoop(spark: SparkSession, path: str) -> tuple:
     return path_class, path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def watch_files(spark: SparkSession) -> DataStreamReader:
+    """A reader for a stream of files that takes every new one, whatever its modification time."""
+    # By default Spark silently skips a file that is a week older than the newest it has seen.
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing file rather than a folder."""
     path_class, files = _hadoop(spark, path)

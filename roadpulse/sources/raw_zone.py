@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.times import parse_event_time, utc_date, utc_hour
 from roadpulse.functions.wire import KEEP_NULLS, WIRE_FIELDS, WIRE_SCHEMA, wire_columns
-from roadpulse.sources.folders import Folder, Load
+from roadpulse.sources.folders import Folder, Load, watch_files
 
 TIME_FOLDERS = ("event_date", "event_hour")
 
@@ -29,7 +29,7 @@ def read_raw_files(spark: SparkSession, path: str, since: datetime | None = None
 
 def stream_raw_files(spark: SparkSession, path: str) -> DataFrame:
     """``read_raw_files`` as a stream that picks up new files."""
-    return _as_raw_files(spark.readStream.text(path, recursiveFileLookup=True))
+    return _as_raw_files(watch_files(spark).text(path, recursiveFileLookup=True))
 
 
 def _as_raw_files(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.schema import TABLE_SCHEMAS
-from roadpulse.sources.folders import is_file
+from roadpulse.sources.folders import is_file, watch_files
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -17,7 +17,7 @@ def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
         # A file stream insists on a folder unless its path is a pattern, hence the braces.
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return watch_files(spark).schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

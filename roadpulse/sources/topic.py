@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.schema import POSITION, TABLE_SCHEMAS
-from roadpulse.sources.folders import Folder
+from roadpulse.sources.folders import Folder, watch_files
 
 DEFAULT_TOPIC = "traffic-events"
 _KAFKA_SCHEME = "kafka://"
@@ -51,7 +51,7 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """A stream of messages, from the earliest on."""
-        return self._load(spark.readStream)
+        return self._load(watch_files(spark))
 
     def _load(self, reader) -> DataFrame:
         reader = reader.schema(TABLE_SCHEMAS["topic_messages"])

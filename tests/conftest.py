@@ -20,6 +20,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # A zone with an odd offset and summer time exposes any reliance on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -63,6 +63,7 @@ def test_nan_means_null_however_it_is_spelt(spark):
 
 
 def test_bad_elements_keep_their_text_and_spare_their_neighbours(spark):
+    # Deliberately bad elements, made up for this test.
     elements = ['{"vehicleCount":"37"}', '{"vehicleCount":1}', "null", '"{}"', '"[x]"', "[1]"]
     (decoded,) = evaluate(spark, wire.decode_array, [f"[{','.join(elements)}]"])
     assert [element["rejected_text"] for element in decoded] == [elements[0], None, *elements[2:]]

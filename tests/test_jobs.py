@@ -14,7 +14,18 @@ from roadpulse.sources.folders import Folder, Load
 from roadpulse.sources.published import read_published
 from roadpulse.sources.raw_zone import land_arrays, read_raw_files
 from roadpulse.sources.tables import read_table
-from tests.building import START, array_text, at, frame, jammed, measurement, raw_file, reading, utc
+from tests.building import (
+    START,
+    Feed,
+    array_text,
+    at,
+    frame,
+    jammed,
+    measurement,
+    raw_file,
+    reading,
+    utc,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -65,9 +76,11 @@ class TestRefresh:
             [("zone_total", None, 10, 0), ("zone_total", "south", 0, 10)],
         )
 
-    def test_missing_folders_fail_their_checks(self, spark, out):
+    @pytest.mark.parametrize("folder", ["", "nowhere"], ids=["empty", "missing"])
+    def test_folders_without_files_fail_their_checks(self, spark, tmp_path, folder):
+        path = str(tmp_path / folder)
         assert_same_rows(
-            failed_checks(analytics.validate_folders(spark, f"{out}/nowhere", out)),
+            failed_checks(analytics.validate_folders(spark, path, path)),
             [("raw_has_rows", None, 1, 0), ("table_has_rows", None, 1, 0)],
         )
 
@@ -83,6 +96,17 @@ class TestScheduledRun:
         assert (report.run_status, report.failure) == ("SUCCESS", None)
         assert (report.n_files, report.rejected, report.n_readings, report.zones) == (3, 2, 3, 2)
 
+    def test_a_retry_finds_files_that_arrived_meanwhile(self, spark, tmp_path, out):
+        feed = Feed(spark, tmp_path, "raw_files")
+        deliveries = iter([[raw_file("a", "[]")], [raw_file("b", array_text(reading(1)))], []])
+
+        def open_files():
+            feed.deliver(next(deliveries))
+            return read_table(spark, str(tmp_path), "raw_files")
+
+        report = self.run(spark, open_files, out)
+        assert (report.run_status, report.n_files, report.n_readings) == ("SUCCESS", 2, 1)
+
     def test_a_third_failure_stops_the_run(self, spark, out):
         open_files = Mock(side_effect=OSError("no such folder"))
         report = self.run(spark, open_files, out)

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 from collections.abc import Callable
 from datetime import timedelta
 from hashlib import md5
@@ -223,10 +224,13 @@ def test_each_refresh_of_a_running_dashboard_covers_unchanged_series(spark, tmp_
         running.stop()
 
 
-def test_a_watched_folder_counts_each_file_once(spark, tmp_path, job):
+def test_a_watched_folder_counts_each_file_once_however_old(spark, tmp_path, job):
     raw = tmp_path / "raw"
     raw.mkdir()
-    for name, text in [("a", array_text(reading(1))), ("b", array_text(reading(1), jammed(2)))]:
-        (raw / f"{name}.json").write_text(text)
-        current.keep_road_speed(stream_raw_files(spark, str(raw)), job).awaitTermination()
+    (raw / "new.json").write_text(array_text(reading(1)))
+    current.keep_road_speed(stream_raw_files(spark, str(raw)), job).awaitTermination()
+
+    (raw / "restored.json").write_text(array_text(reading(1), jammed(2)))
+    os.utime(raw / "restored.json", (0, 1_000_000_000))
+    current.keep_road_speed(stream_raw_files(spark, str(raw)), job).awaitTermination()
     assert_same_rows(table_of(spark, job), [("r1", 130 / 3, 3)])
