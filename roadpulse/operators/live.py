@@ -100,7 +100,8 @@ def top_roads(snapshot: DataFrame, k: int = TOP_ROADS) -> DataFrame:
 
 def top_roads_display(top: DataFrame) -> DataFrame:
     """``top_roads`` as the dashboard prints it: in order, and under its four headings only."""
-    return top.orderBy("place").select(*TOP_ROAD_HEADINGS).withColumnsRenamed(TOP_ROAD_HEADINGS)
+    in_order = top.coalesce(1).sortWithinPartitions("place")
+    return in_order.select(*TOP_ROAD_HEADINGS).withColumnsRenamed(TOP_ROAD_HEADINGS)
 
 
 def _every_series(snapshot: DataFrame) -> DataFrame:

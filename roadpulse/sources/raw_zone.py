@@ -34,7 +34,8 @@ def stream_raw_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _as_raw_files(lines: DataFrame) -> DataFrame:
     line = F.col("value")
-    as_array = F.when(line.startswith("{"), F.concat(F.lit("["), line, F.lit("]"))).otherwise(line)
+    is_object = F.ltrim(line).startswith("{")
+    as_array = F.when(is_object, F.concat(F.lit("["), line, F.lit("]"))).otherwise(line)
     return lines.select(
         F.col("_metadata.file_path").alias("file_name"),
         as_array.alias("file_text"),

@@ -4,15 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.schema import TABLE_SCHEMAS
 from roadpulse.sources.folders import is_file, watch_files
+from roadpulse.sources.published import PublishedTable
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet data at ``path``, with the declared schema of the input table ``name``."""
+    """The Parquet data at ``path``, with the declared schema of the input table ``name``.
+
+    ``path`` may also be a table that a job published, such as the clean readings.
+    """
+    published = PublishedTable(spark, path)
+    if not is_file(spark, path) and published.exists():
+        return published.read()
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """``read_as`` as a stream of the files that are there now and that appear later."""
+    """The Parquet files at ``path`` as a stream: those there now and those that appear later."""
     if is_file(spark, path):
         # A file stream insists on a folder unless its path is a pattern, hence the braces.
         folder, slash, file_name = path.rpartition("/")
@@ -26,5 +33,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` as a stream."""
+    """The input table ``<name>.parquet`` of a data folder, as a stream."""
     return stream_as(spark, f"{data_dir}/{name}.parquet", name)

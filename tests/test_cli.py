@@ -100,6 +100,13 @@ def test_the_dashboards_options(spark, run, tmp_path, options, congested):
     assert_same_rows(read_published(spark, f"{data}/top_roads"), [("r1", "street", "north", 10)])
 
 
+def test_a_published_table_can_be_the_next_jobs_input(spark, run, tmp_path):
+    data = write_tables(tmp_path, readings=[reading(1), reading(2, vehicle_count=-1)])
+    run(f"screen --readings {data}/readings.parquet --out {data}")
+    run(f"upsert-sensors --readings {data}/clean_readings --out {data}")
+    assert_same_rows(read_published(spark, f"{data}/sensor_state").select("seq"), [(1,)])
+
+
 @pytest.mark.parametrize("command", COMMAND_LINES)
 def test_a_command_writes_its_output(spark, run, awkward_dir, tmp_path, command):
     tables = {

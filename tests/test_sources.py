@@ -144,7 +144,7 @@ class TestRawZone:
     def test_one_folder_may_mix_all_layouts(self, spark, tmp_path):
         raw_zone.land_lines_by_time(frame(spark, [reading(1)]), str(tmp_path), Load("a"), ["seq"])
         (tmp_path / "array.json").write_text(array_text(reading(2), "17", reading(3)))
-        (tmp_path / "lines.json").write_text(f"{payload(reading(4))}\n{payload(reading(5))}\n")
+        (tmp_path / "lines.json").write_text(f"{payload(reading(4))}\n {payload(reading(5))}\n")
         # A file that is deliberately cut off, made up for this test.
         (tmp_path / "cut.json").write_text(array_text(reading(6))[:-5])
         elements = file_elements(raw_zone.read_raw_files(spark, str(tmp_path)))
