@@ -8,6 +8,7 @@ Each subpackage builds on the ones before it:
 - ``models``: transforms that learn from history.
 - ``jobs`` and ``streaming``: batch and streaming jobs that write their results.
 - ``plans``: ready-made queries over a folder of input tables.
+- ``cli``: the command line.
 """
 
 __version__ = "0.1.0"

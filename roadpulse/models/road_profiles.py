@@ -18,7 +18,8 @@ from roadpulse.session import materialize
 # The starting clusters: roads that peak at night, in the morning, at midday or in the evening.
 _PEAK_PERIODS = ((*range(21, 24), *range(5)), range(5, 11), range(11, 15), range(15, 21))
 _HOURS = range(24)
-# Fitting stops when no mean moves further than this.
+# Fitting stops when no mean moves further than this. No road is then nearer to another cluster's
+# mean than to its own by more than twice as much.
 _SETTLED = 1e-4
 # Profiles closer than this differ only by rounding.
 _SAME_PROFILE = 1e-12

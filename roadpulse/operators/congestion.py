@@ -9,7 +9,7 @@ from roadpulse.functions.measures import CONGESTION
 from roadpulse.functions.times import QUARTER_HOUR, shifted, slot_of, utc_date
 from roadpulse.operators.generic.grouping import Grouping
 from roadpulse.operators.generic.ordering import next_of, scan, sum_before
-from roadpulse.operators.generic.runs import find_runs
+from roadpulse.operators.generic.runs import Runs
 from roadpulse.operators.history import congested_readings
 from roadpulse.operators.readings import per_sensor, timed
 from roadpulse.operators.totals import totals_by
@@ -57,17 +57,12 @@ def episodes(readings: DataFrame, max_gap: timedelta = timedelta(minutes=30)) ->
     Any other reading ends an episode, as does a pause of more than ``max_gap``. ``cleared_at``
     is the time of the reading that ended it, and null if the sensor fell silent instead.
     """
+    stretches = Runs(
+        TIME_ORDER, ["congested"], max_gap, lowest=["average_speed"], highest=["occupancy_rate"]
+    )
 
     def number_runs(rows: DataFrame, by_sensor: Grouping) -> DataFrame:
-        runs = find_runs(
-            rows.withColumn("congested", CONGESTION.matches()),
-            by_sensor,
-            TIME_ORDER,
-            ["congested"],
-            max_gap=max_gap,
-            lowest=["average_speed"],
-            highest=["occupancy_rate"],
-        )
+        runs = stretches.find(rows.withColumn("congested", CONGESTION.matches()), by_sensor)
         n_earlier, next_at = sum_before(F.col("congested").cast("int")), next_of(F.col("event_ts"))
         return scan(runs, by_sensor, TIME_ORDER, n_earlier=n_earlier, next_at=next_at)
 

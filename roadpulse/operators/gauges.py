@@ -14,7 +14,7 @@ from roadpulse.functions.times import MINUTE, floor_time, shifted, slot_of
 from roadpulse.operators.generic.grouping import Grouping, per_key
 from roadpulse.operators.generic.keyed import broadcast_if_small, explode_range, lookup, overall
 from roadpulse.operators.generic.ordering import next_of, rows_before, scan
-from roadpulse.operators.generic.runs import find_runs
+from roadpulse.operators.generic.runs import Runs
 from roadpulse.operators.live import with_status
 from roadpulse.schema import GAUGE_SERIES, OCCUPANCY_METRIC, SERIES, SPEED_METRIC, VEHICLES_METRIC
 
@@ -197,10 +197,8 @@ def sustained_congestion(
 
     def stretches(rows: DataFrame, by_series: Grouping) -> DataFrame:
         instants = join_gauges(rows).select(*SERIES_INSTANT, "congested", "speed")
-        runs = find_runs(
-            instants, by_series, ["sample_ts"], ["congested"], max_gap=max_gap, lowest=["speed"]
-        )
-        return runs.where("congested")
+        runs = Runs(["sample_ts"], ["congested"], max_gap, lowest=["speed"])
+        return runs.find(instants, by_series).where("congested")
 
     alerts = per_key(samples, GAUGE_SERIES, stretches).select(
         *GAUGE_SERIES,

@@ -1,9 +1,10 @@
 """Runs of consecutive rows in the same state."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import micros, micros_between
@@ -15,72 +16,74 @@ from roadpulse.operators.generic.grouping import (
 )
 
 
-def find_runs(
-    rows: DataFrame,
-    grouping: Grouping,
-    order: Sequence[str],
-    state: Sequence[str],
-    *,
-    max_gap: timedelta | None = None,
-    min_rows: int = 1,
-    lowest: Sequence[str] = (),
-    highest: Sequence[str] = (),
-) -> DataFrame:
-    """One row per longest stretch of a key's rows with equal ``state`` columns.
+@dataclass(frozen=True)
+class Runs:
+    """The longest stretches of a key's rows with equal ``state`` columns.
 
     ``order`` is unique within a key and starts with a timestamp; a pause of more than ``max_gap``
-    also ends a run. A run has its keys and state, the ``order`` columns of its first row, its
-    last time as ``last_at``, ``n_rows``, and the extremes of the ``lowest`` and ``highest``
-    columns under their own names. Runs of fewer than ``min_rows`` rows are left out.
-
-    Rows in pieces are first fused into runs inside each piece. The runs at the edges of the
-    pieces are then fused in the same way.
+    also ends a run. Runs of fewer than ``min_rows`` rows are left out.
     """
 
-    def fuse(parts: DataFrame, *scope: str, across_cuts: bool = False) -> DataFrame:
-        window = Window.partitionBy(*grouping.keys, *scope).orderBy(*order)
+    order: Sequence[str]
+    state: Sequence[str]
+    max_gap: timedelta | None = None
+    min_rows: int = 1
+    lowest: Sequence[str] = ()
+    highest: Sequence[str] = ()
 
-        def previous(name: str) -> Column:
-            return F.lag(name).over(window)
+    def find(self, rows: DataFrame, grouping: Grouping) -> DataFrame:
+        """One row per run.
 
-        continues = previous("last_at").isNotNull()
-        at_edge = ~continues | F.lead("last_at").over(window).isNull()
-        for name in state:
-            continues &= previous(name).eqNullSafe(F.col(name))
-        if max_gap is not None:
-            continues &= micros_between(previous("last_at"), order[0]) <= micros(max_gap)
-        if across_cuts:
-            # A piece's two edge runs look adjacent here, but were already found to be apart.
-            continues &= previous("_from_piece") != F.col("_from_piece")
+        It has the keys and the state, the ``order`` columns of the run's first row, its last time
+        as ``last_at``, ``n_rows``, and the extremes of the ``lowest`` and ``highest`` columns under
+        their own names.
+        """
+        if grouping.in_pieces:
+            rows = one_task_per_piece(cut_into_pieces(rows, grouping, self.order))
+        runs_of_one = rows.withColumns(
+            {"last_at": F.col(self.order[0]), "n_rows": F.lit(1), "_settled_in": F.lit(None)}
+        )
+        runs = self._fuse(runs_of_one, grouping)
 
+        long_enough = F.col("n_rows") >= self.min_rows
+        if grouping.in_pieces:
+            # Only the runs at the edges of a piece can go on in another. A key's edge runs meet
+            # under a null piece to be fused in turn, while its finished runs stay spread out.
+            regrouped = runs.where(F.col("_at_edge") | long_enough).withColumns(
+                {"_settled_in": F.col(PIECE), PIECE: F.when(~F.col("_at_edge"), F.col(PIECE))}
+            )
+            runs = self._fuse(regrouped, grouping)
+        identity = (*grouping.keys, *self.state, *self.order)
+        return runs.where(long_enough).select(
+            *identity, "last_at", "n_rows", *self.lowest, *self.highest
+        )
+
+    def _fuse(self, parts: DataFrame, grouping: Grouping) -> DataFrame:
+        """Join each run to the one before it, if it continues that."""
+        window = grouping.window(self.order)
+        is_first, is_last = (near("last_at").over(window).isNull() for near in (F.lag, F.lead))
+        marks = {"_opens": is_first | ~self._continues(window), "_at_edge": is_first | is_last}
         so_far = window.rowsBetween(Window.unboundedPreceding, 0)
         return (
-            parts.withColumns({"_opens": ~continues, "_at_edge": at_edge})
+            parts.withColumns(marks)
             .withColumn("_run", F.count_if("_opens").over(so_far))
-            .groupBy(*grouping.keys, *scope, "_run", *state)
+            .groupBy(*grouping.scope, "_run", *self.state)
             .agg(
-                *[F.max(F.when(F.col("_opens"), F.col(name))).alias(name) for name in order],
-                *[F.min(name).alias(name) for name in (*lowest, "_from_piece")],
-                *[F.max(name).alias(name) for name in (*highest, "last_at", "_at_edge")],
+                *[F.max(F.when(F.col("_opens"), F.col(name))).alias(name) for name in self.order],
+                *[F.min(name).alias(name) for name in self.lowest],
+                *[F.max(name).alias(name) for name in (*self.highest, "last_at", "_at_edge")],
                 F.sum("n_rows").alias("n_rows"),
             )
         )
 
-    def as_runs_of_one(single_rows: DataFrame, piece: Column) -> DataFrame:
-        return single_rows.withColumns(
-            {"last_at": F.col(order[0]), "n_rows": F.lit(1), "_from_piece": piece}
-        )
+    def _continues(self, window: WindowSpec) -> Column:
+        def previous(name: str) -> Column:
+            return F.lag(name).over(window)
 
-    long_enough = F.col("n_rows") >= min_rows
-    if grouping.in_pieces:
-        pieces = one_task_per_piece(cut_into_pieces(rows, grouping, order))
-        partial = fuse(as_runs_of_one(pieces, F.col(PIECE)), PIECE)
-        # A key's edge runs meet under a null piece; its finished runs stay spread out.
-        partial = partial.where(F.col("_at_edge") | long_enough).withColumn(
-            PIECE, F.when(~F.col("_at_edge"), F.col(PIECE))
-        )
-        runs = fuse(partial, PIECE, across_cuts=True)
-    else:
-        runs = fuse(as_runs_of_one(rows, F.lit(0)))
-    shown = (*grouping.keys, *state, *order, "last_at", "n_rows", *lowest, *highest)
-    return runs.where(long_enough).select(*shown)
+        # Two runs of one piece may look adjacent, but were already found to be apart there.
+        continues = F.coalesce(previous("_settled_in") != F.col("_settled_in"), F.lit(True))
+        for name in self.state:
+            continues &= previous(name).eqNullSafe(F.col(name))
+        if self.max_gap is not None:
+            continues &= micros_between(previous("last_at"), self.order[0]) <= micros(self.max_gap)
+        return continues

@@ -13,7 +13,7 @@ from roadpulse.operators.generic.grouping import Grouping
 from roadpulse.operators.generic.keyed import latest, overall
 from roadpulse.operators.generic.ordering import max_before, next_of, rows_before, scan
 from roadpulse.operators.generic.percentiles import percentile, rank_values
-from roadpulse.operators.generic.runs import find_runs
+from roadpulse.operators.generic.runs import Runs
 from roadpulse.operators.readings import per_sensor, timed
 from roadpulse.schema import MEASURES, SERIES, TIME_ORDER
 from roadpulse.session import materialize
@@ -53,7 +53,7 @@ def label_history(readings: DataFrame) -> DataFrame:
     """
 
     def versions(rows: DataFrame, by_sensor: Grouping) -> DataFrame:
-        runs = find_runs(rows, by_sensor, TIME_ORDER, SERIES)
+        runs = Runs(TIME_ORDER, SERIES).find(rows, by_sensor)
         valid_to = next_of(F.col("event_ts"))
         return scan(runs, by_sensor, TIME_ORDER, n_earlier=rows_before(), valid_to=valid_to)
 
@@ -118,11 +118,7 @@ def outages(readings: DataFrame, longer_than: timedelta = timedelta(hours=2)) ->
 
 def frozen_stretches(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """The stretches of at least ``min_readings`` in which a sensor repeated all three measures."""
-
-    def repeats(rows: DataFrame, by_sensor: Grouping) -> DataFrame:
-        return find_runs(rows, by_sensor, TIME_ORDER, MEASURES, min_rows=min_readings)
-
-    runs = per_sensor(readings, MEASURES, repeats)
+    runs = per_sensor(readings, MEASURES, Runs(TIME_ORDER, MEASURES, min_rows=min_readings).find)
     return runs.dropna(subset=list(MEASURES)).select(
         "sensor_id",
         F.col("seq").alias("first_seq"),

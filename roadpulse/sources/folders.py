@@ -44,7 +44,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 class Folder:
-    """A folder on a local disk, on HDFS or in an object store."""
+    """A folder on a local disk, on HDFS or on another file system with atomic renames."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")

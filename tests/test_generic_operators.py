@@ -20,7 +20,7 @@ from roadpulse.operators.generic.grouping import (
 )
 from roadpulse.operators.generic.keyed import broadcast_if_small, explode_range, lookup
 from roadpulse.operators.generic.percentiles import exact_percentiles, with_percentiles
-from roadpulse.operators.generic.runs import find_runs
+from roadpulse.operators.generic.runs import Runs
 from tests.building import at, settings, utc
 from tests.comparing import assert_same_rows
 
@@ -78,7 +78,7 @@ def test_scans_match_their_definitions(rows, sequences, grouping):
 def test_runs_match_itertools(rows, sequences, grouping, max_gap, min_rows):
     order = ["time", "position"]
     once = drop_copies(rows.union(rows), grouping, order)
-    runs = find_runs(once, grouping, order, ["value"], max_gap=max_gap, min_rows=min_rows)
+    runs = Runs(order, ["value"], max_gap, min_rows).find(once, grouping)
 
     expected = []
     for key, values in sequences.items():
@@ -91,7 +91,7 @@ def test_runs_match_itertools(rows, sequences, grouping, max_gap, min_rows):
 
 
 def test_a_run_may_span_many_pieces(rows, sequences, grouping):
-    runs = find_runs(rows, grouping, ["time", "position"], [], highest=["value"])
+    runs = Runs(["time", "position"], state=[], highest=["value"]).find(rows, grouping)
     expected = [(key, len(values), max(values)) for key, values in sequences.items()]
     assert_same_rows(runs.select("key", "n_rows", "value"), expected)
 
