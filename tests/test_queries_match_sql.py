@@ -56,6 +56,11 @@ def test_on_awkward_rows_with_hot_keys(spark, in_pieces, awkward_dir, name, key_
         assert check(spark, name, awkward_dir) > 0
 
 
+def test_crowded_quarters_are_paired_across_tiles(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("roadpulse.operators.network._ROADS_PER_TILE", 1)
+    assert check(spark, "co_congested_roads", awkward_dir) > 0
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_without_rows(spark, empty_dir, name):
     check(spark, name, empty_dir)

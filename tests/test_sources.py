@@ -214,3 +214,11 @@ class TestSharedFolder:
     def test_a_cluster_must_name_one(self):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             session.shared_folder(self.cluster_session())
+
+    def test_a_local_session_without_one_gets_a_temporary_folder(self):
+        context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+        context.setCheckpointDir = lambda path: setattr(context, "getCheckpointDir", lambda: path)
+        spark = SimpleNamespace(conf={}, sparkContext=context)
+        folder = session.shared_folder(spark)
+        assert os.path.isdir(folder)
+        assert session.shared_folder(spark) == folder

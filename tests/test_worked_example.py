@@ -117,6 +117,12 @@ def test_a_replay_holds_values_from_before_its_span(readings):
     assert_same_rows(held, [(at(seconds=8), 10), (at(seconds=10), 5)])
 
 
+def test_a_range_as_of_a_time_includes_both_ends(readings):
+    samples = replay.as_gauge_samples(replay.sample_and_hold(readings))
+    recent = gauges.trailing_range(samples, timedelta(seconds=4), as_of=utc(at(seconds=10)))
+    assert_same_rows(recent.select("sample_ts").distinct(), [(at(seconds=s),) for s in (6, 8, 10)])
+
+
 def test_held_means_weigh_readings_by_their_ticks(readings):
     summary = replay.held_series_summary(readings).where("road_id = 'r4' AND zone_name = 'works'")
     assert_same_rows(summary.select("n_ticks", "mean_vehicles", "max_vehicles"), [(9, 370 / 9, 50)])
