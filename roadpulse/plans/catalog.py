@@ -31,7 +31,10 @@ def sql_of(query: Query) -> str | None:
 
     In the files, ``{{name}}`` stands for the subquery in ``shared_sql/name.sql``.
     """
-    file = resources.files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
+    package = inspect.getmodule(query).__package__
+    if not package:
+        return None
+    file = resources.files(package) / f"{query.__name__}.sql"
     return _with_shared_sql(file) if file.is_file() else None
 
 
