@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.batches import map_texts
 from roadpulse.llm.kernels.edit_search import LONGEST_PASSAGE, PassageIndex
 from roadpulse.llm.kernels.tokens import Tokens
-from roadpulse.llm.rows import packed, row_key
+from roadpulse.llm.rows import packed, row_key, unpacked
 from roadpulse.session import materialize
 
 _LEAKS = "array<struct<item_id: bigint, words: int, edits: int, start: int, end: int>>"
@@ -90,8 +90,7 @@ def find_leaks(
     The benchmark is broadcast in blocks of about ``block_bytes`` of text, each of which costs
     a scan of the corpus. With a single block nothing is shuffled.
     """
-    searched = _search(docs, benchmark, rule, block_bytes)
-    return searched.select(F.inline(F.array(F.col("row").withField("leaks", F.col("leaks")))))
+    return unpacked(_search(docs, benchmark, rule, block_bytes), leaks=F.col("leaks"))
 
 
 def drop_contaminated(
@@ -101,7 +100,7 @@ def drop_contaminated(
     block_bytes: int = 2_000_000,
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_leaks`` finds nothing, with their columns unchanged."""
-    return _search(docs, benchmark, rule, block_bytes).where(F.size("leaks") == 0).select("row.*")
+    return unpacked(_search(docs, benchmark, rule, block_bytes).where(F.size("leaks") == 0))
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_bytes: int) -> DataFrame:

@@ -10,7 +10,7 @@ exactly where a passage meets the text around it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.llm.rows import packed, row_key
+from roadpulse.llm.rows import packed, row_key, unpacked
 from roadpulse.operators.generic.keyed import lookup
 from roadpulse.session import materialize
 
@@ -30,22 +30,21 @@ def dedup_lines(
     copies becomes empty. Rows that are equal in all columns count as one document and get the
     same result. Other columns pass through, except one called ``lines_removed``.
     """
-    rewritten = _rewrite(docs, min_characters, paragraph_words)
-    row = F.col("row").withField("lines_removed", F.col("lines_removed"))
-    return rewritten.select(F.inline(F.array(row)))
+    rows = _with_removals(docs, min_characters, paragraph_words)
+    return unpacked(rows, text=_remaining_text(), lines_removed=_n_removed())
 
 
 def drop_repeated_chunks(
     docs: DataFrame, min_characters: int = 50, paragraph_words: int | None = 50
 ) -> DataFrame:
-    """As ``dedup_lines``, but with the columns of ``docs``, and without rows that lost all text."""
-    rewritten = _rewrite(docs, min_characters, paragraph_words)
-    emptied = (F.col("lines_removed") > 0) & (F.col("row.text") == "")
-    return rewritten.select(F.inline(F.when(~emptied, F.array("row"))))
+    """As ``dedup_lines``, but with the columns of ``docs``, and without rows that lose all lines."""
+    rows = _with_removals(docs, min_characters, paragraph_words)
+    emptied = _n_removed().eqNullSafe(F.array_size("lines"))
+    return unpacked(rows.where(~emptied), text=_remaining_text())
 
 
-def _rewrite(docs: DataFrame, min_characters: int, paragraph_words: int | None) -> DataFrame:
-    """Each ``row`` with its new text, and ``lines_removed``.
+def _with_removals(docs: DataFrame, min_characters: int, paragraph_words: int | None) -> DataFrame:
+    """Each packed row, with its ``lines`` and the numbers of those ``removed`` if there are any.
 
     Both joins compute the key from whole rows. Their shuffles of the corpus are therefore the
     same, and Spark runs only one.
@@ -57,12 +56,7 @@ def _rewrite(docs: DataFrame, min_characters: int, paragraph_words: int | None)
     removals = _later_copies(chunks.where(weighty))
 
     joined = rows.join(removals, row_key() == F.col("key"), "left")
-    lines = joined.select("row", "removed", _lines().alias("lines"))
-    text = F.when(F.col("removed").isNotNull(), _remaining_text()).otherwise(F.col("row.text"))
-    return lines.select(
-        F.col("row").withField("text", text).alias("row"),
-        F.coalesce(F.array_size("removed"), F.lit(0)).alias("lines_removed"),
-    )
+    return joined.withColumn("lines", F.when(F.col("removed").isNotNull(), _lines()))
 
 
 def _lines() -> Column:
@@ -140,9 +134,13 @@ def _later_copies(chunks: DataFrame) -> DataFrame:
     return copies.groupBy("key").agg(removed.alias("removed"))
 
 
+def _n_removed() -> Column:
+    return F.zeroifnull(F.array_size("removed"))
+
+
 def _remaining_text() -> Column:
     """The stretches of ``lines`` between the ``removed`` ones, joined again."""
     after = F.concat(F.array(F.lit(0)), "removed")
     before = F.concat("removed", F.array(F.size("lines") + 1))
     stretches = F.zip_with(after, before, lambda a, b: F.slice("lines", a + 1, b - a - 1))
-    return F.array_join(F.flatten(stretches), "\n")
+    return F.coalesce(F.array_join(F.flatten(stretches), "\n"), "row.text")

@@ -9,6 +9,14 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"))
 
 
+def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
+    """The columns of ``packed`` rows again, with ``results`` added or in place of their namesakes."""
+    row = F.col("row")
+    for name, value in results.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def row_key() -> Column:
     """A key of a ``packed`` row that is never null, and equal only for repeats of the row.
 

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from roadpulse.llm.batches import map_arrays
 from roadpulse.llm.groups import TILE, split_into_tiles, with_component_summary
 from roadpulse.llm.kernels.arrays import Forest
-from roadpulse.llm.rows import packed, row_key
+from roadpulse.llm.rows import packed, row_key, unpacked
 from roadpulse.session import materialize
 
 _BITS = 64
@@ -76,7 +76,7 @@ def drop_near_duplicates(
     links = _links(prints, max_distance, slice_rows)
     groups = with_component_summary(prints, links, F.min("key").alias("first"))
     firsts = groups.where(F.col("key") == F.col("first"))
-    return keyed.dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("row.*")
+    return unpacked(keyed.dropDuplicates(["key"]).join(firsts, "key", "left_semi"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.lexical import entropy, matches, rate
-from roadpulse.llm.rows import packed
+from roadpulse.llm.rows import packed, unpacked
 from roadpulse.llm.training import bounded_sample
 from roadpulse.llm.trees import Ensemble, fit_boosted_trees
 from roadpulse.operators.generic.keyed import broadcast_if_small
@@ -82,17 +82,14 @@ def judge_urls(
         {"best": _best_rule(rules), "score": model.trees.probability()}
     )
     guess = F.when(F.col("score") > block_above, BLOCK).otherwise(ALLOW)
-    results = {
-        "host": F.col("host"),
-        "path": F.col("path"),
-        "rule": F.col("best.rule"),
-        "verdict": F.coalesce("best.verdict", guess),
-        "score": F.col("score"),
-    }
-    row = F.col("row")
-    for name, value in results.items():
-        row = row.withField(name, value)
-    return scored.select(F.inline(F.array(row)))
+    return unpacked(
+        scored,
+        host=F.col("host"),
+        path=F.col("path"),
+        rule=F.col("best.rule"),
+        verdict=F.coalesce("best.verdict", guess),
+        score=F.col("score"),
+    )
 
 
 def _with_parts(rows: DataFrame, url: str) -> DataFrame:
