@@ -21,10 +21,11 @@ def dedup_lines(
     """``docs`` without later copies of chunks in ``text``, and with their number ``lines_removed``.
 
     Lines end at a line feed. A chunk goes if it has several lines, has ``min_characters`` that
-    aren't white space, and equals an earlier chunk byte for byte. Earlier means a smaller
-    ``doc_id`` (null last), then a lower line, so the corpus keeps every line at least once. A
-    line of over ``paragraph_words`` words is a paragraph that merely isn't wrapped, and also
-    counts as a chunk by itself; ``None`` turns that off. Other single lines stay.
+    aren't white space, and has the same bytes as an earlier chunk, or as the lines at the earliest
+    place of its first joint. Earlier means a smaller ``doc_id`` (null last), then a lower line, so
+    the corpus keeps every line at least once. A line of over ``paragraph_words`` words is a
+    paragraph that merely isn't wrapped, and also counts as a chunk by itself; ``None`` turns that
+    off. Other single lines stay.
 
     Every row is returned. Null and empty texts stay as they are, and a text that is nothing but
     copies becomes empty. Rows that are equal in all columns count as one document and get the
@@ -63,8 +64,12 @@ def _lines() -> Column:
     return F.split("row.text", "\n")
 
 
+def _place() -> Column:
+    return F.struct("key", "first_line")
+
+
 def _repeated_marks(rows: DataFrame, paragraph_words: int | None) -> DataFrame:
-    """The joints (``n_lines`` 2) and paragraphs (1) whose ``hash`` occurs in several places."""
+    """The joints (``n_lines`` 2) and paragraphs (1) whose ``hash`` recurs, and its first place."""
 
     def mark(number: Column, n_lines: int, hashed: Column) -> Column:
         first_line = (number + 1).alias("first_line")
@@ -88,13 +93,14 @@ def _repeated_marks(rows: DataFrame, paragraph_words: int | None) -> DataFrame:
         .select("key", F.inline(F.concat(*kinds)))
         .where(F.col("hash").isNotNull())
     )
-    place = F.xxhash64("key", "first_line")
-    spread = marks.groupBy("hash").agg((F.min(place) != F.max(place)).alias("repeated"))
-    return lookup(marks, spread.where("repeated"), ["hash"], "left_semi").distinct()
+    spread = marks.groupBy("hash").agg(
+        F.min(_place()).alias("earliest"), F.max(_place()).alias("latest")
+    )
+    return lookup(marks, spread.where("earliest != latest").drop("latest"), ["hash"]).distinct()
 
 
 def _chunk_spans(marks: DataFrame) -> DataFrame:
-    """Each document's ``spans``: its chunks of several lines, and its repeated paragraphs."""
+    """Each document's ``spans``: its own chunks, and the lines that later chunks may repeat."""
     in_order = Window.partitionBy("key", "n_lines").orderBy("first_line")
     line, hashed = F.col("first_line"), F.col("hash")
     inner = F.lead(line).over(in_order) - F.lag(line).over(in_order) == 2
@@ -107,12 +113,22 @@ def _chunk_spans(marks: DataFrame) -> DataFrame:
     )
     # Consecutive joints share this number, and each paragraph has its own.
     chunk = F.when(is_joint, line - F.row_number().over(in_order)).otherwise(line)
-    span = F.struct(
-        F.min(line).alias("first_line"),
-        (F.max(line) - F.min(line) + F.col("n_lines")).alias("n_lines"),
+    chunks = (
+        uncut.withColumn("chunk", chunk)
+        .groupBy("key", "n_lines", "chunk")
+        .agg(
+            F.min(line).alias("first_line"),
+            F.min_by("earliest", line).alias("earliest"),
+            (F.max(line) - F.min(line) + F.col("n_lines")).alias("size"),
+        )
     )
-    spans = uncut.withColumn("chunk", chunk).groupBy("key", "n_lines", "chunk")
-    return spans.agg(span.alias("span")).groupBy("key").agg(F.collect_list("span").alias("spans"))
+
+    def span_at(place: Column, is_chunk: bool) -> Column:
+        return place.withField("n_lines", F.col("size")).withField("is_chunk", F.lit(is_chunk))
+
+    both = F.array(span_at(_place(), True), span_at(F.col("earliest"), False))
+    spans = F.collect_set(F.struct("first_line", "n_lines", "is_chunk")).alias("spans")
+    return chunks.select(F.inline(both)).groupBy("key").agg(spans)
 
 
 def _chunk_texts(rows_with_spans: DataFrame) -> DataFrame:
@@ -126,9 +142,9 @@ def _chunk_texts(rows_with_spans: DataFrame) -> DataFrame:
 
 def _later_copies(chunks: DataFrame) -> DataFrame:
     """Each document's ``removed`` line numbers, ascending. Chunks are compared by their bytes."""
-    place = F.struct("key", "first_line")
-    originals = chunks.groupBy("content").agg(F.min(place).alias("original"))
-    copies = lookup(chunks, originals, ["content"]).where(place != F.col("original"))
+    originals = chunks.groupBy("content").agg(F.min(_place()).alias("original"))
+    compared = lookup(chunks.where("is_chunk"), originals, ["content"])
+    copies = compared.where(_place() != F.col("original"))
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
     removed = F.array_sort(F.array_distinct(F.flatten(F.collect_set(numbers))))
     return copies.groupBy("key").agg(removed.alias("removed"))
