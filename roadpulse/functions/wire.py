@@ -6,6 +6,7 @@ or absent, and unknown fields are ignored.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,12 +30,27 @@ WIRE_SCHEMA = (
 )
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+
+class _Shape(NamedTuple):
+    """A type to parse, a JSON value of it that carries a number, and how to get that back."""
+
+    type: str
+    carrier: str
+    carried: Callable[[Column], Column]
+
+    def in_array(self) -> "_Shape":
+        return _Shape(
+            f"array<{self.type}>", f"[{self.carrier}]", lambda items: self.carried(F.get(items, 0))
+        )
+
+
 _READING = f"struct<{READING_SCHEMA}>"
-_PLAIN_OBJECT = f"struct<{WIRE_SCHEMA}>"
+_TEXT = _Shape("string", '"#"', lambda text: text)
+_PLAIN_OBJECT = _Shape(f"struct<{WIRE_SCHEMA}>", '{"zone":"#"}', lambda fields: fields["zone"])
 # Leaves speed and occupancy untyped, so that "NaN" can be told from other text.
-_LOOSE_OBJECT = _PLAIN_OBJECT.replace("double", "variant")
+_LOOSE_OBJECT = _PLAIN_OBJECT._replace(type=_PLAIN_OBJECT.type.replace("double", "variant"))
 _LOOSE_FIELDS = ("averageSpeed", "occupancyRate")
-_ANY_OBJECT = "map<string, variant>"
+_ANY_OBJECT = _PLAIN_OBJECT._replace(type="map<string, string>")
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -79,19 +95,50 @@ def decode_array(text: Column) -> Column:
     def decode_alone(element: Column) -> Column:
         return _once(decode_reading(element), lambda reading: outcome(reading, element))
 
-    plain = _parse_array(text, _PLAIN_OBJECT)
+    plain = _parse_value(text, _PLAIN_OBJECT.in_array())
     return F.coalesce(
         F.transform(plain, lambda item: outcome(item.cast(_READING), F.lit("null"))),
         F.transform(_element_texts(text), decode_alone),
     )
 
 
-def array_objects(text: Column) -> Column:
-    """The elements of a JSON array as maps of untyped values; null where one isn't an object."""
-    return F.coalesce(
-        _parse_array(text, _ANY_OBJECT),
-        F.transform(_element_texts(text), lambda element: _parse_value(element, _ANY_OBJECT)),
-    )
+def array_fields(text: Column) -> Column:
+    """The ``(name, kind)`` of each field of each object in a JSON array; null if it is none.
+
+    ``kind`` is the column type that the value calls for, and null for JSON's null. Where an
+    object repeats a name, the last value counts.
+    """
+
+    def alone(element: Column) -> Column:
+        return _fields(*(_parse_value(form, _ANY_OBJECT) for form in (element, _spaced(element))))
+
+    objects = (_parse_value(form, _ANY_OBJECT.in_array()) for form in (text, _spaced(text)))
+    fields = F.coalesce(F.zip_with(*objects, _fields), F.transform(_element_texts(text), alone))
+    return F.flatten(F.array_compact(fields))
+
+
+def _fields(values: Column, spaced_values: Column) -> Column:
+    def describe(entry: Column, spaced: Column) -> Column:
+        value = entry["value"]
+        kind = (
+            F.when(spaced.startswith(" "), "string")
+            .when(value.startswith("{"), "struct")
+            .when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value.rlike(r"^-?\d+$") & value.try_cast("bigint").isNotNull(), "bigint")
+            .when(value.isNotNull(), "double")
+        )
+        return F.struct(entry["key"].alias("name"), kind.alias("kind"))
+
+    def last_of_each(fields: Column) -> Column:
+        names, size = fields["name"], F.size(fields)
+        lasts = F.filter(
+            fields, lambda field, n: ~F.array_contains(F.slice(names, n + 2, size), field["name"])
+        )
+        return F.when(F.size(F.array_distinct(names)) < size, lasts).otherwise(fields)
+
+    described = F.zip_with(F.map_entries(values), F.map_values(spaced_values), describe)
+    return _once(described, last_of_each)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -99,21 +146,31 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _parse_array(text: Column, item_type: str) -> Column:
-    """The array in ``text``, or null unless it is well formed and all items are of the type."""
-    # Spark ignores whatever follows a complete value. Inside an envelope, that is an error.
-    envelope = F.concat(F.lit('{"items":'), text, F.lit(',"closed":true}'))
-    schema = f"items array<{item_type}>, closed boolean, corrupt string"
-    return _once(
-        F.from_json(envelope, schema, _STANDARD_JSON),
-        lambda parsed: F.when(parsed["closed"] & parsed["corrupt"].isNull(), parsed["items"]),
+def _parse_value(text: Column, shape: _Shape) -> Column:
+    """The one value in ``text``, or null unless it is well formed and of the shape's type.
+
+    Spark ignores whatever follows a complete value. So the text goes between two seals in an array
+    that must come out with exactly three items. A seal is the text's hash, which it can't supply.
+    """
+    seal = F.xxhash64(text).cast("string")
+    opening, closing = shape.carrier.split("#")
+    envelope = F.concat(
+        F.lit('{"items":[' + opening),
+        seal,
+        F.lit(closing + ","),
+        text,
+        F.lit("," + opening),
+        seal,
+        F.lit(closing + "]}"),
     )
 
+    def content(parsed: Column) -> Column:
+        first, value, last = (F.get(parsed["items"], place) for place in range(3))
+        is_sealed = (shape.carried(first) == seal) & (shape.carried(last) == shape.carried(first))
+        return F.when(parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 3) & is_sealed, value)
 
-def _parse_value(text: Column, value_type: str) -> Column:
-    """The one value in ``text``, or null unless it is well formed and of the type."""
-    items = _parse_array(F.concat(F.lit("["), text, F.lit("]")), value_type)
-    return _once(items, lambda parsed: F.when(F.size(parsed) == 1, F.get(parsed, 0)))
+    schema = f"items array<{shape.type}>, corrupt string"
+    return _once(F.from_json(envelope, schema, _STANDARD_JSON), content)
 
 
 def _tighten(loose: Column) -> Column:
@@ -122,19 +179,29 @@ def _tighten(loose: Column) -> Column:
     is_reading = loose.isNotNull()
     for field in _LOOSE_FIELDS:
         literal = F.coalesce(F.to_json(loose[field]), F.lit("null"))
-        fields[field] = literal.try_cast("double")
+        # A number beyond the range of a double is infinite, and no longer prints as a number.
+        is_double = F.schema_of_variant(loose[field]) == "DOUBLE"
+        fields[field] = F.when(is_double, loose[field].cast("double")).otherwise(
+            literal.try_cast("double")
+        )
         is_reading &= literal.isin("null", '"NaN"') | fields[field].isNotNull()
     return F.when(is_reading, F.struct(*[value.alias(field) for field, value in fields.items()]))
 
 
+def _spaced(text: Column) -> Column:
+    """``text`` with a space after every quote, which keeps it valid and starts exactly the strings.
+
+    Spark strips the quotes from what it reads as text, so a string could pass for any other value.
+    """
+    return F.replace(text, F.lit('"'), F.lit('" '))
+
+
 def _element_texts(text: Column) -> Column:
     """The JSON text of each element of the array in ``text``."""
 
-    # Spark strips the quotes from string elements, so a string that spells an object would pass
-    # for one. A space after every quote keeps the JSON valid and starts exactly the strings.
     def requote(element: Column, spaced: Column) -> Column:
         quoted = F.btrim(F.to_json(F.array(element)), F.lit("[]"))
         return F.when(spaced.startswith(" "), quoted).otherwise(F.coalesce(element, F.lit("null")))
 
-    spaced_text = F.replace(text, F.lit('"'), F.lit('" '))
-    return F.zip_with(_parse_array(text, "string"), _parse_array(spaced_text, "string"), requote)
+    elements = (_parse_value(form, _TEXT.in_array()) for form in (text, _spaced(text)))
+    return F.zip_with(*elements, requote)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from roadpulse.functions.measures import CONGESTION
 from roadpulse.functions.wire import decode_reading, encode_reading
 from roadpulse.operators.readings import conform_readings
-from roadpulse.schema import MEASURES, READING_FIELDS
+from roadpulse.schema import MEASURES, POSITION, READING_FIELDS
 
-_OFFSET_BITS = 48
+OFFSET_BITS = 48
 
 
 def encode_measurements(measurements: DataFrame) -> DataFrame:
@@ -31,15 +31,22 @@ def message_readings(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).where(~F.col("rejected")).drop("rejected", "payload")
 
 
-def as_readings(messages: DataFrame) -> DataFrame:
-    """The readings among ``messages``, with the columns of the ``readings`` table.
+def as_readings(messages: DataFrame, offset_bits: int = OFFSET_BITS) -> DataFrame:
+    """The readings among ``messages``: the columns of the ``readings`` table, and their position.
 
-    ``seq`` holds the partition in its high bits and the offset in the others, so it rises within
-    a partition. It is unique for up to 32,768 partitions of up to 2^48 messages each.
+    ``seq`` holds the offset in its low ``offset_bits`` and the partition above them, so it rises
+    within a partition. A position that doesn't fit raises rather than share another one's ``seq``.
     """
-    seq = F.shiftleft("partition_id", _OFFSET_BITS).bitwiseXOR(F.col("msg_offset"))
+    if not 0 < offset_bits < 64:
+        raise ValueError("offset_bits must be between 1 and 63.")
+    partition, offset = map(F.col, POSITION)
+    fits = partition.between(0, 2 ** (63 - offset_bits) - 1) & offset.between(0, 2**offset_bits - 1)
+    complaint = f"Partition %d, offset %d doesn't fit a seq with offset_bits={offset_bits}."
+    seq = F.when(fits, F.shiftleft(partition, offset_bits) + offset).otherwise(
+        F.raise_error(F.format_string(complaint, partition, offset))
+    )
     return message_readings(messages).select(
-        seq.alias("seq"), *READING_FIELDS, F.col("appended_at").alias("received_at")
+        seq.alias("seq"), *READING_FIELDS, F.col("appended_at").alias("received_at"), *POSITION
     )
 
 

@@ -1,11 +1,17 @@
 """What the raw zone's files hold. The input has the columns of the ``raw_files`` table."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.wire import array_objects, decode_array
+from roadpulse.functions.wire import array_fields, decode_array
+from roadpulse.operators.generic.grouping import per_key
+from roadpulse.operators.generic.keyed import lookup
+from roadpulse.operators.generic.ordering import rows_before, scan
 from roadpulse.operators.messages import message_readings
-from roadpulse.schema import READING_FIELDS
+from roadpulse.schema import POSITION, READING_FIELDS
+from roadpulse.session import materialize
 
 WHOLE_FILE = -1
 
@@ -51,30 +57,18 @@ def infer_schema(files: DataFrame) -> DataFrame:
     Integers widen to ``double`` next to other numbers. Any other mix, or only nulls, is
     ``string``. Unlike Spark's own inference the result is a table, however many fields occur.
     """
-    objects = files.select(F.explode(array_objects(F.col("file_text"))).alias("object"))
-    fields = objects.select(F.explode("object").alias("field_name", "value"))
-    variant_types = fields.groupBy("field_name", F.schema_of_variant("value").alias("type")).count()
-
-    kinds = F.sort_array(F.collect_set(_json_kind(F.col("type"))))
+    fields = files.select(F.inline(array_fields(F.col("file_text"))))
+    kinds = F.sort_array(F.collect_set("kind"))
     field_type = (
         F.when(F.size(kinds) == 1, F.get(kinds, 0))
         .when(kinds == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    return variant_types.groupBy("field_name").agg(
+    counts = fields.groupBy(F.col("name").alias("field_name"), "kind").count()
+    return counts.groupBy("field_name").agg(
         field_type.alias("field_type"),
         F.sum("count").alias("n_present"),
-        F.sum(F.when(F.col("type") == "VOID", F.col("count")).otherwise(0)).alias("n_null"),
-    )
-
-
-def _json_kind(variant_type: Column) -> Column:
-    """The column type that a JSON value calls for; null for JSON's null."""
-    return (
-        F.when(variant_type.startswith("DECIMAL"), "double")
-        .when(variant_type.startswith("OBJECT"), "struct")
-        .when(variant_type.startswith("ARRAY"), "array")
-        .when(variant_type != "VOID", F.lower(variant_type))
+        F.sum(F.nvl2("kind", F.lit(0), "count")).alias("n_null"),
     )
 
 
@@ -95,3 +89,22 @@ def reconcile(messages: DataFrame, files: DataFrame) -> DataFrame:
     )
     verdict = F.when(F.col("in_raw") < F.col("in_topic"), "missing").otherwise("surplus")
     return counts.where("in_topic > 0 AND in_topic != in_raw").withColumn("verdict", verdict)
+
+
+def lost_readings(consumed: DataFrame, files: DataFrame) -> DataFrame:
+    """The position and reading of each ``consumed`` message that ``files`` have no copy for.
+
+    Readings are equal if all their fields are. A reading's copies in the files stand for its first
+    messages by position, so only readings that are short of copies have to be put in order.
+    """
+    sent = materialize(message_readings(consumed).select(*POSITION, *READING_FIELDS))
+    is_sent = F.col("msg_offset").isNotNull()
+    short = (
+        sent.unionByName(file_readings(files).drop("file_name"), allowMissingColumns=True)
+        .groupBy(*READING_FIELDS)
+        .agg(F.count_if(is_sent).alias("n_sent"), F.count_if(~is_sent).alias("n_landed"))
+        .where("n_landed < n_sent")
+    )
+    number = partial(scan, order=POSITION, n_earlier=rows_before())
+    numbered = per_key(materialize(lookup(sent, short, READING_FIELDS)), READING_FIELDS, number)
+    return numbered.where("n_earlier >= n_landed").select(*sent.columns)

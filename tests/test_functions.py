@@ -48,10 +48,27 @@ def test_text_that_is_not_exactly_one_well_typed_object_is_rejected(spark):
         '{"vehicleCount":"NaN"}',
         '{"vehicleCount":1e2}',
         '{"vehicleCount":01}',
+        '{"zone":"a","vehicleCount":5}],"x":[1',
+        '{"zone":"a"}],"closed":true} junk',
+        '{"zone":"a"},{"zone":"b"}]} junk',
+        '{}],"items":[{},{"zone":"a"}',
     ]
     assert evaluate(spark, wire.decode_reading, texts) == [None] * len(texts)
 
 
+def test_an_array_cannot_be_followed_by_anything(spark):
+    # Deliberately corrupted files, made up for this test.
+    texts = ['[{"zone":"a"}],"count":1', '[{"zone":"a"}],[{}]]}', '[17],["0"]]}', "[][]", "[1],[2]"]
+    assert evaluate(spark, wire.decode_array, texts) == [None] * len(texts)
+
+
+def test_a_number_means_the_same_beside_a_nan(spark):
+    numbers = ["1e999", "-1e999", "0.1", "12345678901234567890123", "5e-324"]
+    texts = [f'{{"averageSpeed":{s},"occupancyRate":{n}}}' for s in ("1", '"NaN"') for n in numbers]
+    decoded = evaluate(spark, wire.decode_reading, texts)
+    assert [row["occupancy_rate"] for row in decoded] == list(map(float, numbers)) * 2
+
+
 def test_nan_means_null_however_it_is_spelt(spark):
     texts = [
         '{"averageSpeed":"NaN","occupancyRate":7}',
