@@ -10,6 +10,7 @@ normal speed, which suits a lane as well as a motorway. Each jam is then given a
     The road is often about as busy at those hours.
 ``sensor_fault``
     Only frozen sensors report it, or it is unusual and as many other sensors see free flow.
+    Sensors that agree on a standstill confirm each other, however flat their readings are.
 ``unexplained``
     It is too brief to tell, or there is no other day to compare it with.
 """
@@ -31,6 +32,11 @@ _TOP_SPEED = 250
 # Shares of a road's normal speed under which it is jammed, and over which it flows freely.
 _JAMMED_SHARE = 0.5
 _FREE_SHARE = 0.8
+# Traffic stands still up to this speed and from this occupancy.
+_STANDSTILL_SPEED = 5
+_STANDSTILL_OCCUPANCY = 85
+# The normal speed of a road that is never calm is this percentile of all its speeds.
+_NORMAL_PERCENTILE = 0.85
 # A road counts as busy from this occupancy, up to this many quarters before and after.
 _BUSY_OCCUPANCY = 35
 _BUSY_REACH = 2
@@ -52,22 +58,16 @@ def explain_jams(readings: DataFrame) -> DataFrame:
     """One row per jam on a road, with its extent, its depth and its ``cause``.
 
     An incident names the ``origin_road`` where it began and its start there (``origin_at``). The
-    readings don't say which roads meet, so that is taken to be the zone's earliest incident that
-    had only just begun.
+    readings don't say which roads meet, so incidents of a zone that each begin shortly after
+    another form one chain, whose first is the origin of all.
     """
     quarters = _with_habit(_road_quarters(readings))
     jams = materialize(_jams(quarters.dropna(subset="first_at")))
-    jams = jams.withColumn("onset", slot_of("started_at", _ONSET_SLOT))
-
-    neighbours = ["cause", "zone_name", "onset"]
-    spreading_until = F.col("onset") + _SPREADING_TIME // _ONSET_SLOT
-    origin = F.struct(F.col("started_at").alias("origin_at"), F.col("road_id").alias("origin_road"))
-    origins = (
-        explode_range(jams.where("cause = 'incident'"), "onset", F.col("onset"), spreading_until)
-        .groupBy(*neighbours)
-        .agg(F.min(origin).alias("origin"))
-    )
-    return lookup(jams, origins, neighbours, "left").select(
+    # Nothing is known about the neighbours of a road without a zone.
+    area = F.struct("zone_name", F.when(F.col("zone_name").isNull(), F.col("road_id")))
+    jams = jams.withColumns({"area": area, "onset": slot_of("started_at", _ONSET_SLOT)})
+    origins = _origins(jams.where("cause = 'incident'"))
+    return lookup(jams, origins, ["cause", "area", "onset"], "left").select(
         "road_id",
         "zone_name",
         "started_at",
@@ -80,12 +80,22 @@ def explain_jams(readings: DataFrame) -> DataFrame:
     )
 
 
+def _origins(incidents: DataFrame) -> DataFrame:
+    """The ``origin`` of the chain that each area's onset slots belong to."""
+    start = F.struct(F.col("started_at").alias("origin_at"), F.col("road_id").alias("origin_road"))
+    onsets = incidents.groupBy("cause", "area", "onset").agg(F.min(start).alias("origin"))
+    in_order = Window.partitionBy("area").orderBy("onset")
+    follows = F.col("onset") - F.lag("onset").over(in_order) <= _SPREADING_TIME // _ONSET_SLOT
+    firsts = onsets.withColumn("origin", F.when(follows, None).otherwise(F.col("origin")))
+    return firsts.withColumn("origin", F.last("origin", ignorenulls=True).over(in_order))
+
+
 def _sensor_quarters(readings: DataFrame) -> DataFrame:
     """What each sensor saw on a road in each quarter, and whether it ``is_frozen`` then."""
     speed, occupancy = F.col("average_speed"), F.col("occupancy_rate")
     dense_at = F.when(CONGESTION.is_dense(), F.col("event_ts"))
     seen = (
-        timed(readings.dropna(subset=["sensor_id", "road_id", "zone_name"]))
+        timed(readings.dropna(subset="road_id"))
         .where(speed.between(0, _TOP_SPEED) & occupancy.between(0, 100))
         .withColumn("quarter", slot_of("event_ts", QUARTER_HOUR))
         .groupBy("sensor_id", "zone_name", *_ROAD_QUARTER)
@@ -112,14 +122,28 @@ def _road_quarters(readings: DataFrame) -> DataFrame:
     sensors = materialize(_sensor_quarters(readings))
     is_working = ~F.col("is_frozen")
     sees_calm = is_working & (F.col("occupancy") < _BUSY_OCCUPANCY)
+    normal_speed = F.coalesce(
+        F.avg(F.when(sees_calm, F.col("speed"))),
+        # Whole speeds bound what the percentile has to remember.
+        F.percentile(F.rint("speed"), _NORMAL_PERCENTILE),
+    )
     normal_speeds = broadcast_if_small(
-        sensors.where(sees_calm).groupBy("road_id").agg(F.avg("speed").alias("normal_speed"))
+        sensors.groupBy("road_id").agg(normal_speed.alias("normal_speed"))
     )
 
     share = F.try_divide("speed", "normal_speed")
-    sees_jam = (share < _JAMMED_SHARE) & CONGESTION.is_dense("occupancy")
-    for_jam = F.count_if(is_working & sees_jam)
+    stands = (F.col("speed") <= _STANDSTILL_SPEED) & (F.col("occupancy") >= _STANDSTILL_OCCUPANCY)
+    sees_jam = stands | ((share < _JAMMED_SHARE) & CONGESTION.is_dense("occupancy"))
+    standing = F.when(stands, F.col("sensor_id"))
+    agreeing = F.when(F.min(standing) != F.max(standing), F.count(standing))
+    for_jam = F.greatest(F.count_if(is_working & sees_jam), agreeing)
     against_jam = F.count_if(sees_calm & (share > _FREE_SHARE))
+    # Frozen sensors only speak for a road that has no others, and never alone for a jam.
+    occupancy = F.coalesce(
+        F.when(agreeing.isNotNull(), F.avg(F.when(stands, F.col("occupancy")))),
+        F.avg(F.when(is_working, F.col("occupancy"))),
+        F.avg(F.when(~sees_jam, F.col("occupancy"))),
+    )
 
     def in_jam(value: Column) -> Column:
         return F.when(sees_jam, value)
@@ -134,7 +158,7 @@ def _road_quarters(readings: DataFrame) -> DataFrame:
             F.max(in_jam(F.struct("n_readings", "zone_name"))).alias("main_zone"),
             (for_jam > 0).alias("is_witnessed"),
             (for_jam > against_jam).alias("is_confirmed"),
-            F.avg(F.when(is_working, F.col("occupancy"))).alias("occupancy"),
+            occupancy.alias("occupancy"),
         )
     )
 

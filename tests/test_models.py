@@ -14,6 +14,7 @@ from roadpulse.jobs import learning
 from roadpulse.models import congestion_outlook, incidents, speed_estimates, volume_forecast
 from roadpulse.models.road_profiles import cluster_roads
 from roadpulse.operators.readings import timed
+from roadpulse.schema import MEASURES
 from roadpulse.sources.published import read_published
 from roadpulse.sources.tables import read_table
 from tests.building import at, frame, jammed, reading
@@ -223,6 +224,52 @@ def test_incidents_are_told_from_rush_hours_and_sensor_faults(spark, either_grou
     )
 
 
+def test_standstills_busy_roads_and_chains_of_incidents(spark):
+    flat, crawling = (0, 0.0, 100.0), (4, 3.0, 92.0)
+    # For each sensor: its road and zone, its usual occupancy, and what it reads from which minute.
+    sensors = {
+        **{f"blocked {n}": ("blocked", "z1", 20, flat, 60) for n in range(3)},
+        "lone": ("broken", "z2", 20, flat, 60),
+        "busy": ("always busy", "z3", 40, crawling, 60),
+        **{road: (road, "z4", 20, crawling, 60 + 15 * n) for n, road in enumerate("ABC")},
+        None: ("unlabelled", None, 20, crawling, 60),
+    }
+    random, rows = Random(6), []
+    for sensor, (road, zone, usual, jam, onset) in sensors.items():
+        for day, minute in ((day, minute) for day in range(4) for minute in range(0, 240, 5)):
+            measures = jam if day == 2 and onset <= minute < onset + 60 else (20, 60, usual)
+            if measures != flat:
+                measures = (measures[0], measures[1] + random.random(), measures[2])
+            labels = {"sensor_id": sensor, "road_id": road, "zone_name": zone}
+            row = reading(len(rows), at(days=day, minutes=minute), **labels)
+            rows.append(row | dict(zip(MEASURES, measures, strict=True)))
+
+    assert_same_rows(
+        incidents.explain_jams(frame(spark, rows)).select("road_id", "cause", "origin_road"),
+        [
+            *[(road, "incident", road) for road in ("blocked", "always busy", "unlabelled")],
+            *[(road, "incident", "A") for road in "ABC"],
+            ("broken", "sensor_fault", None),
+        ],
+    )
+
+
+def test_rush_hours_that_vary_from_day_to_day_raise_few_false_alarms(spark):
+    random, rows = Random(7), []
+    for road in range(40):
+        peak_at, peak = random.uniform(90, 270), random.uniform(40, 90)
+        for day in range(5):
+            centre, height = random.gauss(peak_at, 15), peak * random.uniform(0.8, 1.1)
+            for minute in range(0, 360, 5):
+                load = height * math.exp(-(((minute - centre) / 50) ** 2)) + random.uniform(5, 15)
+                measures = {"occupancy_rate": min(load, 100), "average_speed": max(80 - load, 3)}
+                labels = {"sensor_id": f"s{road}", "road_id": f"r{road}"}
+                rows.append(reading(len(rows), at(days=day, minutes=minute), **labels, **measures))
+    causes = [row.cause for row in incidents.explain_jams(frame(spark, rows)).collect()]
+    assert causes.count("incident") <= 0.02 * len(causes)
+    assert causes.count("recurring") > 120
+
+
 def test_blockages_planted_in_the_sample_network_are_found(sample):
     # Each road is blocked for one hour of a Tuesday; which hour depends on the road.
     hour = F.pmod(F.xxhash64("road_id"), F.lit(24))
