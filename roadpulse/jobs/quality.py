@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from roadpulse.operators import coverage, quality
+from roadpulse.session import materialize
 from roadpulse.sources.published import publish
 
 CLEAN_TABLE = "clean_readings"
@@ -23,7 +24,7 @@ class Screening(NamedTuple):
 
 def screen_readings(readings: DataFrame, out_dir: str) -> Screening:
     """Split the distinct readings into a clean table and a quarantine, and count the failures."""
-    flagged = quality.flag_readings(readings)
+    flagged = materialize(quality.flag_readings(readings))
     clean = flagged.where(~quality.is_flagged()).drop(*quality.FLAGS)
     quarantine = publish(flagged.where(quality.is_flagged()), f"{out_dir}/{QUARANTINE_TABLE}")
     return Screening(

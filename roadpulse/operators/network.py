@@ -86,54 +86,47 @@ def co_congested_roads(readings: DataFrame, min_shared: int = 3) -> DataFrame:
     """The pairs of roads in a zone that were congested in at least ``min_shared`` same quarters.
 
     ``similarity`` is the Jaccard index of their congested quarters. Candidates come from prefix
-    filtering, which is exact: two such roads still share a quarter after each has left out its
+    filtering, which is exact: two such roads still share a quarter after one has left out its
     ``min_shared - 1`` most crowded ones. So roads that are never congested together are never
-    compared, and neither are roads that only share a city-wide standstill.
+    compared, and neither are roads that only share a city-wide standstill. Shared quarters are
+    counted as the roads meet, and only those left out are looked up afterwards.
     """
     cells = materialize(congested_cells(readings))
     crowds = cells.groupBy("zone_name", "quarter").agg(F.count("*").alias("crowd"))
-    # A road's list grows with the period covered, by at most 96 entries a day.
-    rarest_first = F.sort_array(F.collect_list(F.struct("crowd", "quarter")))
-    roads = materialize(
+    road = ["zone_name", "road_id"]
+    # A road has at most 96 cells a day in a zone.
+    of_road = Window.partitionBy(*road)
+    crowdedness = F.row_number().over(of_road.orderBy(F.desc("crowd"), "quarter"))
+    ranked = materialize(
         lookup(cells, crowds, ["zone_name", "quarter"])
-        .groupBy("zone_name", "road_id")
-        .agg(rarest_first.alias("slots"))
-        .where(F.size("slots") >= min_shared)
-    )
-    prefix = F.slice("slots", 1, F.size("slots") - (min_shared - 1))
-    pairs = _pairs_sharing_a_quarter(roads.select("zone_name", "road_id", F.inline(prefix)))
-
-    for side in ("a", "b"):
-        quarters = roads.select(
-            "zone_name",
-            F.col("road_id").alias(f"road_{side}"),
-            F.col("slots.quarter").alias(f"quarters_{side}"),
-        )
-        pairs = lookup(pairs, quarters, ["zone_name", f"road_{side}"])
-    counted = pairs.select(
-        "zone_name",
-        "road_a",
-        "road_b",
-        F.size("quarters_a").cast("bigint").alias("slots_a"),
-        F.size("quarters_b").cast("bigint").alias("slots_b"),
-        F.size(F.array_intersect("quarters_a", "quarters_b")).cast("bigint").alias("shared_slots"),
+        .withColumns({"slots": F.count("*").over(of_road), "in_prefix": crowdedness >= min_shared})
+        .where(F.col("slots") >= min_shared)
     )
+
+    pair = ["zone_name", "road_a", "road_b", "slots_a", "slots_b"]
+    candidates = _meetings(ranked.where("in_prefix"), ranked).groupBy(*pair).count()
+    left_out = ranked.where("NOT in_prefix").select(*road, "quarter")
+    probes = lookup(candidates, left_out.withColumnRenamed("road_id", "road_a"), pair[:2])
+    partners = cells.withColumnRenamed("road_id", "road_b")
+    hits = lookup(probes, partners, partners.columns, "semi").select(*pair, F.lit(1))
+    counted = candidates.union(hits).groupBy(*pair).agg(F.sum("count").alias("shared_slots"))
+
     shared = F.col("shared_slots")
     similarity = shared / (F.col("slots_a") + F.col("slots_b") - shared)
     return counted.where(shared >= min_shared).withColumn("similarity", similarity)
 
 
-def _pairs_sharing_a_quarter(cells: DataFrame) -> DataFrame:
-    """The distinct pairs among ``cells``; a crowded quarter is paired in tiles of bounded size."""
+def _meetings(cells_a: DataFrame, cells_b: DataFrame) -> DataFrame:
+    """One row per pair of roads and shared quarter; a crowded one is paired in bounded tiles."""
     tile = ["zone_name", "quarter", "tile_a", "tile_b"]
     n_tiles = F.ceil(F.col("crowd") / _ROADS_PER_TILE)
 
-    def side(own: str, other: str) -> DataFrame:
+    def side(cells: DataFrame, own: str, other: str) -> DataFrame:
         placed = cells.withColumn(f"tile_{own}", F.pmod(F.xxhash64("road_id"), n_tiles))
         offered = explode_range(placed, f"tile_{other}", F.lit(0).cast("bigint"), n_tiles - 1)
         # The join's output far exceeds its input, so Spark must not merge its partitions by size.
         spread = offered.repartition(shuffle_partitions(cells.sparkSession), *tile)
-        return spread.withColumnRenamed("road_id", f"road_{own}").drop("crowd")
+        names = {"road_id": f"road_{own}", "slots": f"slots_{own}"}
+        return spread.select(*tile, *names).withColumnsRenamed(names)
 
-    pairs = side("a", "b").join(side("b", "a"), tile)
-    return pairs.where("road_a < road_b").select("zone_name", "road_a", "road_b").distinct()
+    return side(cells_a, "a", "b").join(side(cells_b, "b", "a"), tile).where("road_a < road_b")

@@ -1,16 +1,16 @@
 """Where consumer groups stand in the topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import floor_div, micros_between
 from roadpulse.operators.generic.keyed import broadcast_if_small, explode_range, latest, lookup
+from roadpulse.session import materialize, shuffle_partitions
 
 LANDING_GROUP = "raw-lander"
 
 _CONSUMER = ("group_name", "partition_id")
 _OFFSETS_PER_BLOCK = 4096
-_GROUP_BUCKETS = 64
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:
@@ -26,6 +26,14 @@ def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     return placed.where(is_due).select(*messages.columns)
 
 
+def consumed_by(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """The messages before the position of ``group``; none in a partition without a commit."""
+    positions = committed_positions(commits.where(F.col("group_name") == group))
+    # One row for each partition of the topic.
+    placed = messages.join(F.broadcast(positions), "partition_id")
+    return placed.where("msg_offset < next_offset").select(*messages.columns)
+
+
 def positions_after(messages: DataFrame) -> DataFrame:
     """Each partition's ``next_offset`` once ``messages`` have been consumed."""
     return messages.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("next_offset"))
@@ -35,32 +43,49 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """For every group and partition, how many messages are ``pending`` and since when.
 
     ``lag_us`` runs from the oldest pending message to the partition's newest. Offsets have gaps,
-    so messages must be counted. They are counted once, in blocks; only the block that a position
-    falls in is looked at again, so the work doesn't multiply with the number of groups.
+    so messages must be counted. They are counted in blocks, which are summed up from the newest.
+    A position then looks up the sum after its own block, and counts the rest of that block.
     """
+    block = ["partition_id", "block"]
     messages = messages.withColumn("block", floor_div(F.col("msg_offset"), _OFFSETS_PER_BLOCK))
-    blocks = messages.groupBy("partition_id", "block").agg(
-        F.count("*").alias("n_messages"), F.min("appended_at").alias("appended_at")
-    )
     positions = broadcast_if_small(committed_positions(commits))
-    own_block = floor_div(F.col("next_offset"), _OFFSETS_PER_BLOCK)
+    placed = positions.withColumn("block", floor_div(F.col("next_offset"), _OFFSETS_PER_BLOCK))
+    # A position's block gets a row even if it holds no message.
+    blocks = materialize(
+        messages.select(*block, "appended_at")
+        .union(placed.select(*block, F.lit(None)))
+        .groupBy(*block)
+        .agg(
+            F.count("appended_at").alias("n_messages"),
+            F.min("appended_at").alias("oldest_at"),
+            F.max("appended_at").alias("newest_at"),
+        )
+    )
 
-    later_blocks = lookup(blocks, positions, ["partition_id"]).where(F.col("block") > own_block)
-    rest_of_block = (
-        lookup(messages, positions.withColumn("block", own_block), ["partition_id", "block"])
-        .where("msg_offset >= next_offset")
-        .withColumn("n_messages", F.lit(1))
+    newest_first = Window.partitionBy("partition_id").orderBy(F.desc("block"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    after_block = blocks.select(
+        *block,
+        F.sum("n_messages").over(later).alias("pending"),
+        F.min("oldest_at").over(later).alias("pending_since"),
     )
+    in_block = lookup(messages, placed, block).where("msg_offset >= next_offset")
     backlog = (
-        later_blocks.unionByName(rest_of_block.select(*later_blocks.columns))
+        lookup(after_block, placed, block)
+        .select(*_CONSUMER, "pending", "pending_since")
+        .union(in_block.select(*_CONSUMER, F.lit(1), "appended_at"))
         .groupBy(*_CONSUMER)
-        .agg(F.sum("n_messages").alias("pending"), F.min("appended_at").alias("pending_since"))
+        .agg(F.sum("pending").alias("pending"), F.min("pending_since").alias("pending_since"))
     )
 
-    partitions = messages.groupBy("partition_id").agg(
-        F.count("*").alias("n_retained"),
-        F.min("appended_at").alias("oldest_at"),
-        F.max("appended_at").alias("newest_at"),
+    partitions = (
+        blocks.where("n_messages > 0")
+        .groupBy("partition_id")
+        .agg(
+            F.sum("n_messages").alias("n_retained"),
+            F.min("oldest_at").alias("oldest_at"),
+            F.max("newest_at").alias("newest_at"),
+        )
     )
     consumers = lookup(_for_every_group(partitions, commits), positions, _CONSUMER, "left")
     oldest_pending_at = F.nvl2("next_offset", "pending_since", "oldest_at")
@@ -74,8 +99,9 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def _for_every_group(partitions: DataFrame, commits: DataFrame) -> DataFrame:
-    """The rows of the report, one per partition and group, built in buckets of groups."""
-    bucket = F.pmod(F.hash("group_name"), F.lit(_GROUP_BUCKETS)).alias("bucket")
-    groups = commits.select("group_name", bucket).distinct()
-    offered = explode_range(partitions, "bucket", F.lit(0), F.lit(_GROUP_BUCKETS - 1))
-    return offered.join(groups, "bucket").drop("bucket")
+    """The rows of the report, one per partition and group, built in buckets of partitions."""
+    n_buckets = shuffle_partitions(commits.sparkSession)
+    groups = commits.select("group_name").distinct()
+    offered = explode_range(groups, "bucket", F.lit(0), F.lit(n_buckets - 1))
+    bucket = F.pmod(F.hash("partition_id"), F.lit(n_buckets))
+    return partitions.withColumn("bucket", bucket).join(offered, "bucket").drop("bucket")
