@@ -1,13 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.generic.keyed import lookup
-from roadpulse.session import materialize, shared_folder
-from roadpulse.sources.folders import Folder
+from roadpulse.operators.generic.passes import Scratch
+from roadpulse.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,23 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     constant share of the nodes whatever the graph's shape, so even a long chain takes a
     logarithmic number of passes, each smaller than the one before.
     """
-    spark = links.sparkSession
-    scratch = Folder(spark, shared_folder(spark))
-
-    # A checkpoint would inherit Spark's size estimate, which joins multiply: it gains several
-    # times as many digits in each pass, until planning stalls. Files have a real size.
-    def store(rows: DataFrame) -> DataFrame:
-        name = f"roadpulse-links-{uuid.uuid4().hex}"
-        scratch.create_in_place(name, rows.write.parquet)
-        scratch.discard_own(keep={name})
-        return spark.read.schema(rows.schema).parquet(f"{scratch.path}/{name}")
-
+    scratch = Scratch(links.sparkSession)
     merges: list[DataFrame] = []
-    links = store(links.select("node", "other"))
+    links = scratch.store(links.select("node", "other"))
     while not merges or not links.isEmpty():
         merges.append(materialize(_choose_leaders(links, seed=len(merges))))
-        links = store(_contract(links, merges[-1]))
-    scratch.discard_own(keep=set())
+        links = scratch.store(_contract(links, merges[-1]))
+    scratch.clear()
 
     components = merges.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(merges):

@@ -48,4 +48,8 @@ TABLE_SCHEMAS = {
         "sample_ts timestamp, metric_name string, exporter string, road_id string, "
         "zone_name string, road_type string, sample_value double"
     ),
+    "road_links": "link_id bigint, from_road string, to_road string, length_m int",
+    "incident_reports": (
+        "report_id bigint, road_id string, opened_at timestamp, closed_at timestamp"
+    ),
 }

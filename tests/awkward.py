@@ -64,7 +64,7 @@ _METRICS = ["traffic_speed", "traffic_occupancy", "traffic_vehicles"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all six input tables."""
+    """The rows of all input tables."""
     random = Random(seed)
     readings = _readings(random)
     texts = [_json_text(random, row) for row in random.choices(readings, k=150)]
@@ -75,6 +75,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "offset_commits": _commits(random),
         "raw_files": _files(random, texts),
         "gauge_samples": _samples(random),
+        "road_links": _links(random),
+        "incident_reports": _reports(random),
     }
 
 
@@ -213,3 +215,33 @@ def _samples(random: Random) -> list[dict]:
                     key = series | {"sample_ts": sample_ts, "metric_name": metric}
                     rows[tuple(key.values())] = key | {"sample_value": value}
     return random.sample(list(rows.values()), len(rows))
+
+
+def _links(random: Random) -> list[dict]:
+    """Cycles, loops, repeated pairs and roads without sensors."""
+    roads = [*_ROADS, "unmeasured", "also unmeasured"]
+    return [
+        {
+            "link_id": link_id,
+            "from_road": random.choice(roads),
+            "to_road": random.choice([*roads, "dead end"]),
+            "length_m": random.choice([100, 100, 250, 4000, 2**31 - 1, 0, -5, None]),
+        }
+        for link_id in range(45)
+    ]
+
+
+def _reports(random: Random) -> list[dict]:
+    starts = [
+        _FIRST_TIME + timedelta(days=random.choice([0, 2, 2, 30]), minutes=5 * random.randrange(48))
+        for _ in range(60)
+    ]
+    return [
+        {
+            "report_id": report_id,
+            "road_id": random.choice([*_ROADS, "unmeasured"]),
+            "opened_at": start if report_id % 17 else None,
+            "closed_at": start + timedelta(seconds=random.choice([-60, 0, 1, 900, 3600, 10**9])),
+        }
+        for report_id, start in enumerate(starts)
+    ]

@@ -79,6 +79,23 @@ def measurement(measure_id: int, **fields) -> dict:
     return reading(measure_id) | row | fields
 
 
+def gauge_sample(metric: str, value: float | None, time: datetime = START, **labels) -> dict:
+    """A row of ``gauge_samples``; ``metric`` is speed, occupancy or vehicles."""
+    sample = {"sample_ts": time, "metric_name": f"traffic_{metric}", "sample_value": value}
+    return reading(0) | sample | {"exporter": "e1"} | labels
+
+
+def commit(commit_id: int, next_offset: int, partition: int = 0, group: str = "raw-lander") -> dict:
+    """A row of ``offset_commits``."""
+    return {
+        "commit_id": commit_id,
+        "group_name": group,
+        "partition_id": partition,
+        "next_offset": next_offset,
+        "committed_at": START,
+    }
+
+
 def array_text(*rows: Mapping | str) -> str:
     """A JSON array of readings, and of any other elements given as text."""
     return f"[{','.join(row if isinstance(row, str) else payload(row) for row in rows)}]"
@@ -89,6 +106,11 @@ def raw_file(name: str, text: str, written_at: datetime = START) -> dict:
     return {"file_name": name, "file_text": text, "written_at": written_at}
 
 
+def rows_on_disk(folder: Path | str) -> dict[Path, int]:
+    """The number of rows in each Parquet file under ``folder``."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet")}
+
+
 def frame(spark: SparkSession, rows: list[dict], table: str = "readings") -> DataFrame:
     """``rows`` with the schema of an input table."""
     return spark.createDataFrame(_arrow_table(rows, table))
