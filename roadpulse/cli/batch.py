@@ -1,15 +1,27 @@
 """The commands that run a batch job. Those that can fail a check return 1 when it does."""
 
 from datetime import datetime, timedelta
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
-from roadpulse.jobs import analytics, incremental, learning, quality, raw_maintenance, scheduled
+from roadpulse.jobs import (
+    analytics,
+    incident_review,
+    incremental,
+    learning,
+    quality,
+    raw_maintenance,
+    recovery,
+    scheduled,
+)
 from roadpulse.jobs import dashboard as dashboard_jobs
 from roadpulse.jobs.end_to_end import run_end_to_end
-from roadpulse.operators import snapshots
+from roadpulse.operators import routes, snapshots
 from roadpulse.operators.batches import BATCH_SIZE, pack_measurements
+from roadpulse.operators.gauge_rules import DASHBOARD_RULES, Threshold
 from roadpulse.operators.messages import encode_measurements
+from roadpulse.operators.offsets import LANDING_GROUP
 from roadpulse.plans.catalog import all_queries
 from roadpulse.session import materialize
 from roadpulse.sources import published
@@ -102,9 +114,61 @@ def compact(spark: SparkSession, raw: str, out: str, since: datetime | None = No
     raw_maintenance.compact_raw_zone(read_raw_files(spark, raw, since), out).show()
 
 
-def merge_files(spark: SparkSession, raw: str, out: str, since: datetime | None = None) -> None:
+def merge_files(spark: SparkSession, raw: str, out: str) -> None:
     """Add the raw files that weren't merged before to the running zone statistics."""
-    incremental.merge_new_files(read_raw_files(spark, raw, since), out)
+    incremental.merge_new_folder_files(spark, raw, out)
+
+
+def export_zones(spark: SparkSession, raw: str, out: str) -> None:
+    """Replace the zone table as one plain Parquet folder, for other tools to read."""
+    analytics.export_zone_stats(read_raw_files(spark, raw), out).show()
+
+
+def repair(
+    spark: SparkSession, topic: str, commits: str, raw: str, group: str = LANDING_GROUP
+) -> None:
+    """Land again the readings that the consumer committed but lost."""
+    messages, log = open_topic(topic).read(spark), read_as(spark, commits, "offset_commits")
+    print(f"Recovered {recovery.repair_raw_zone(messages, log, raw, group=group).count()} readings.")
+
+
+def fetch(spark: SparkSession, raw: str, names: list[str], out: str) -> int:
+    """Publish the readings of the named batches, and list the names that aren't found."""
+    wanted = spark.createDataFrame([(name,) for name in names], "batch_name string")
+    fetched = recovery.fetch_batches(wanted, raw)
+    published.publish(fetched.readings, f"{out}/fetched_readings")
+    missing = fetched.missing.collect()
+    for row in missing:
+        print(f"Not found: {row.batch_name}")
+    return 1 if missing else 0
+
+
+def evaluate_rules(
+    spark: SparkSession,
+    samples: str,
+    out: str,
+    rule: list[tuple[str, list[Threshold]]] | None = None,
+    as_of: datetime | None = None,
+) -> None:
+    """Publish the samples of the last five minutes that pass threshold rules, and count them."""
+    rules = dict(rule or DASHBOARD_RULES)
+    dashboard_jobs.evaluate_rules(read_as(spark, samples, "gauge_samples"), out, rules, as_of).show()
+
+
+def review_incidents(
+    spark: SparkSession, reports: str, readings: str, links: str, out: str
+) -> None:
+    """Publish what each reported incident did to traffic, and set unusable reports aside."""
+    network = read_as(spark, readings, "readings"), read_as(spark, links, "road_links")
+    incident_review.review_incidents(read_as(spark, reports, "incident_reports"), *network, out)
+
+
+def travel_times(
+    spark: SparkSession, readings: str, links: str, out: str, destination: str | None = None
+) -> None:
+    """Publish the fastest journey from every road to a destination, for each hour of the day."""
+    network = read_as(spark, readings, "readings"), read_as(spark, links, "road_links")
+    published.publish(routes.travel_times(*network, destination), f"{out}/travel_times")
 
 
 def upsert_sensors(spark: SparkSession, readings: str, out: str) -> None:
@@ -157,6 +221,17 @@ def show(spark: SparkSession, table: str, rows: int = 20) -> None:
     stored.show(rows)
 
 
+def locate(spark: SparkSession, table: str) -> None:
+    """Print the plain Parquet folders that hold a published table's current rows."""
+    for path in published.PublishedTable(spark, table).current_folders():
+        print(path)
+
+
+def export(spark: SparkSession, table: str, out: str) -> None:
+    """Copy a published table into a plain Parquet folder of the same name."""
+    published.export(published.read_published(spark, table), out, PurePosixPath(table).name)
+
+
 def superseded(spark: SparkSession, table: str) -> None:
     """List the old data folders of a published table; run it while no job writes the table."""
     for path in published.PublishedTable(spark, table).superseded():
@@ -176,6 +251,12 @@ COMMANDS = (
     pack,
     compact,
     merge_files,
+    export_zones,
+    repair,
+    fetch,
+    evaluate_rules,
+    review_incidents,
+    travel_times,
     upsert_sensors,
     restate_days,
     backfill_runs,
@@ -184,5 +265,7 @@ COMMANDS = (
     queries,
     query,
     show,
+    locate,
+    export,
     superseded,
 )

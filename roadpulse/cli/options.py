@@ -5,10 +5,12 @@ parameter without a default is required, and one named ``spark`` is given the se
 """
 
 import inspect
+import re
 from argparse import ArgumentParser
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 
+from roadpulse.operators.gauge_rules import Threshold
 from roadpulse.plans.catalog import all_queries
 
 
@@ -25,12 +27,20 @@ def _interval(text: str) -> timedelta | None:
     return None if text == "once" else _seconds(text)
 
 
+def _rule(text: str) -> tuple[str, list[Threshold]]:
+    name, conditions = text.split(":", 1)
+    parts = (re.split("([<>!=]=|[<>])", condition) for condition in conditions.split(","))
+    return name, [Threshold(metric.strip(), sign, float(bound)) for metric, sign, bound in parts]
+
+
 _OPTIONS = {
     "data": {"help": "folder that holds the input tables as <name>.parquet"},
     "readings": {"help": "Parquet table of decoded readings"},
     "measurements": {"help": "Parquet table of queued measurements"},
     "samples": {"help": "Parquet table of gauge samples"},
     "commits": {"help": "Parquet table of offset commits"},
+    "links": {"help": "Parquet table of the links between roads"},
+    "reports": {"help": "Parquet table of reported incidents"},
     "topic": {"help": "kafka://host:port[/topic], or a folder that stands in for the topic"},
     "raw": {"help": "folder of the raw zone"},
     "out": {"help": "folder in which the job publishes its tables"},
@@ -38,7 +48,15 @@ _OPTIONS = {
     "table": {"help": "folder of a published table"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "as listed by `queries`"},
     "load": {"help": "name of this load; a name that was used before is skipped"},
-    "group": {"help": "consumer group to take over from"},
+    "group": {"help": "consumer group whose commits count"},
+    "names": {"nargs": "+", "help": "names of batches in the raw zone's manifest"},
+    "destination": {"help": "road to travel to; by default the one with the most readings"},
+    "rule": {
+        "type": _rule,
+        "action": "append",
+        "help": "such as 'jam:traffic_speed<30,traffic_occupancy>50'; by default the dashboard's",
+    },
+    "offset_bits": {"type": int, "help": "bits of seq for the offset; the partition has the rest"},
     "rows": {"type": int, "help": "number of rows to print"},
     "size": {"type": int, "help": "readings per JSON array"},
     "arrays_per_file": {"type": int, "help": "most arrays in one file; 0 for no limit"},

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from roadpulse.operators.batches import BATCH_SIZE
+from roadpulse.operators.messages import OFFSET_BITS
 from roadpulse.operators.offsets import LANDING_GROUP
 from roadpulse.sources.raw_zone import stream_raw_files
 from roadpulse.sources.tables import read_as, stream_as
@@ -16,9 +17,16 @@ Interval = timedelta | None
 _EVERY = current.REFRESH_INTERVAL
 
 
-def subscribe(spark: SparkSession, topic: str, job: str, every: Interval = _EVERY) -> None:
+def subscribe(
+    spark: SparkSession,
+    topic: str,
+    job: str,
+    every: Interval = _EVERY,
+    offset_bits: int = OFFSET_BITS,
+) -> None:
     """Decode the topic into a table of readings, kept in the job's log folder."""
-    consumers.log_readings(open_topic(topic).subscribe(spark), job, every).awaitTermination()
+    messages = open_topic(topic).subscribe(spark)
+    consumers.log_readings(messages, job, every, offset_bits).awaitTermination()
 
 
 def ingest(
@@ -111,8 +119,8 @@ def sessions(spark: SparkSession, readings: str, job: str, every: Interval = _EV
 
 def join_gauges(spark: SparkSession, samples: str, job: str, every: Interval = _EVERY) -> None:
     """Join the three gauge streams into one row per series and instant."""
-    streams = windows.split_by_metric(stream_as(spark, samples, "gauge_samples"))
-    windows.join_gauge_streams(streams, job, every).awaitTermination()
+    stream = stream_as(spark, samples, "gauge_samples")
+    windows.join_gauge_streams([stream], job, every).awaitTermination()
 
 
 def congestion_alerts(spark: SparkSession, topic: str, job: str, every: Interval = _EVERY) -> None:

@@ -11,7 +11,7 @@ from roadpulse.operators.raw_files import file_readings
 from roadpulse.schema import READING_FIELDS, READING_SCHEMA
 from roadpulse.session import cached, materialize
 from roadpulse.sources.folders import Folder
-from roadpulse.sources.published import PublishedTable, publish
+from roadpulse.sources.published import PublishedTable, export, publish
 from roadpulse.sources.raw_zone import read_raw_files
 
 ZONE_TABLE = "traffic_zone_stats"
@@ -41,6 +41,12 @@ def write_zone_stats(readings: DataFrame, out_dir: str) -> DataFrame:
     return zone_table(readings.sparkSession, out_dir).replace(history.zone_stats(readings))
 
 
+def export_zone_stats(files: DataFrame, export_dir: str) -> DataFrame:
+    """Replace the plain Parquet zone table that other tools read, and return it as they find it."""
+    zones = history.zone_stats(file_readings(files)).withColumnRenamed("zone_name", "zone")
+    return export(zones.select("zone", "total_vehicles", "avg_occupancy"), export_dir, ZONE_TABLE)
+
+
 def refresh_analytics(files: DataFrame, out_dir: str) -> Refresh:
     """Recompute the analytics zone from all raw ``files``, parsing them only once."""
     with cached(file_readings(files).select(*READING_FIELDS)) as readings:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from roadpulse.functions.times import utc_date
-from roadpulse.operators import gauges, live, snapshots
+from roadpulse.operators import gauge_rules, gauges, live, snapshots
 from roadpulse.schema import GAUGE_SERIES
 from roadpulse.session import cached, materialize
 from roadpulse.sources.published import PublishedTable, publish
@@ -14,6 +14,7 @@ PANELS_TABLE = "dashboard_panels"
 TOP_ROADS_TABLE = "top_roads"
 GAUGES_TABLE = "exported_gauges"
 MINUTE_TABLE = "gauge_minutes"
+PASSING_TABLE = "passing_samples"
 
 DASHBOARD_PANELS = (
     "vehicles",
@@ -58,3 +59,15 @@ def retain_minutes(samples: DataFrame, out_dir: str) -> DataFrame:
     minutes = gauges.downsample(samples).withColumn("day", utc_date("minute_ts"))
     table.upsert(minutes, [*GAUGE_SERIES, "metric_name", "minute_ts"])
     return table.read().drop("day")
+
+
+def evaluate_rules(
+    samples: DataFrame,
+    out_dir: str,
+    rules: gauge_rules.Rules = gauge_rules.DASHBOARD_RULES,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Publish the samples that pass ``rules`` in the dashboard's range; return the counters."""
+    recent = gauges.trailing_range(samples, as_of=as_of)
+    passing = publish(gauge_rules.passing_samples(recent, rules), f"{out_dir}/{PASSING_TABLE}")
+    return gauge_rules.rule_counters(recent, passing, rules)

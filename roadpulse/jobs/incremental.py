@@ -3,19 +3,22 @@
 A load that stops halfway leaves the previous table readable, and can simply be offered again.
 """
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import utc_date
+from roadpulse.operators.generic.keyed import broadcast_if_small
 from roadpulse.operators.patterns import zone_stats_by_run
 from roadpulse.operators.raw_files import file_readings
 from roadpulse.operators.readings import timed
 from roadpulse.operators.sensors import sensor_states, upsert_states
 from roadpulse.operators.totals import add_up, combine_totals, totals_by, with_indicators
-from roadpulse.sources.folders import Folder, Load
+from roadpulse.session import materialize
+from roadpulse.sources.folders import Load
 from roadpulse.sources.published import PublishedTable
+from roadpulse.sources.raw_zone import list_raw_files, open_raw_files, read_raw_files
 
 RUNNING_ZONE_TABLE = "running_zone_stats"
 MERGED_FILES = "merged_files"
@@ -27,26 +30,51 @@ RUN_HISTORY_TABLE = "zone_stats_history"
 def merge_new_files(files: DataFrame, out_dir: str) -> DataFrame:
     """Add the raw ``files`` that weren't merged before to the zone statistics, and return those.
 
-    ``new_readings`` counts what the last merge that found new files brought. The files' names are
-    recorded before the merge, but only count as merged once the table includes their load.
+    ``new_readings`` counts what the last merge that found new files brought.
     """
-    spark = files.sparkSession
-    table = PublishedTable(spark, f"{out_dir}/{RUNNING_ZONE_TABLE}")
-    ledger = Folder(spark, f"{out_dir}/{MERGED_FILES}")
-    read_names = spark.read.schema("file_name string").parquet
-
-    merged = read_names(*[f"{ledger.path}/{load.folder_name}" for load in table.loads()])
-    new_files = files.join(merged, "file_name", "anti")
-    if table.exists() and new_files.isEmpty():
+    return _merge(files.select("file_name"), lambda new: _only(files, new), out_dir)
+
+
+def merge_new_folder_files(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """``merge_new_files`` for a raw folder, of which only the new files are opened."""
+
+    def open_files(new: DataFrame) -> DataFrame:
+        if PublishedTable(spark, f"{out_dir}/{RUNNING_ZONE_TABLE}").exists():
+            return open_raw_files(spark, raw_dir, new)
+        # At first every file is new, and one listing is cheaper than finding each by its name.
+        return _only(read_raw_files(spark, raw_dir), new)
+
+    return _merge(list_raw_files(spark, raw_dir), open_files, out_dir)
+
+
+def _only(files: DataFrame, names: DataFrame) -> DataFrame:
+    return files.join(broadcast_if_small(names), "file_name", "semi")
+
+
+def _merge(
+    names: DataFrame, open_files: Callable[[DataFrame], DataFrame], out_dir: str
+) -> DataFrame:
+    """The ledger is written first, and its entries count once the table includes their merge."""
+    table = PublishedTable(names.sparkSession, f"{out_dir}/{RUNNING_ZONE_TABLE}")
+    ledger = PublishedTable(names.sparkSession, f"{out_dir}/{MERGED_FILES}")
+    load = Load("merges", max((done.number + 1 for done in table.loads()), default=0))
+    if ledger.exists():
+        completed = ledger.read().where(F.col("merge_no") < load.number)
+        if not ledger.read().where(F.col("merge_no") == load.number).isEmpty():
+            completed = ledger.replace(completed)
+        names = names.join(completed, "file_name", "anti")
+    elif table.exists():
+        raise FileNotFoundError(f"The zone statistics in {out_dir} have no ledger of their files.")
+    new = materialize(names.distinct())
+    if table.exists() and new.isEmpty():
         return table.read()
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.withColumn("new_readings", F.lit(0)).unionByName(new)
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        both = stored.withColumn("new_readings", F.lit(0)).unionByName(changes)
         return with_indicators(both.groupBy("zone_name").agg(*add_up("new_readings")))
 
-    load = Load(uuid.uuid4().hex)
-    ledger.add_load(load, new_files.select("file_name").distinct().write.parquet)
-    totals = totals_by(file_readings(new_files), "zone_name")
+    ledger.append(new.withColumn("merge_no", F.lit(load.number)))
+    totals = totals_by(file_readings(open_files(new)), "zone_name")
     table.merge(totals.withColumn("new_readings", F.col("n_readings")), combine, load)
     return table.read()
 

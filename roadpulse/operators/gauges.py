@@ -23,6 +23,14 @@ LOOK_BACK = timedelta(minutes=5)
 
 SERIES_INSTANT = (*GAUGE_SERIES, "sample_ts")
 GAUGE_COLUMNS = {"speed": SPEED_METRIC, "occupancy": OCCUPANCY_METRIC, "vehicles": VEHICLES_METRIC}
+# How the partial rows of a series and instant combine, as SQL aggregates that a table can store.
+JOINING_SQL = {name: f"max({name})" for name in GAUGE_COLUMNS} | {
+    "n_metrics": "int(sum(n_metrics))",
+    "congested": (
+        f"coalesce(max(speed) < {CONGESTION.speed_below} "
+        f"AND max(occupancy) > {CONGESTION.occupancy_above}, false)"
+    ),
+}
 
 _GAUGE = (*GAUGE_SERIES, "metric_name")
 _MATCH_SLOT = timedelta(seconds=10)
@@ -54,16 +62,8 @@ def join_gauges(samples: DataFrame) -> DataFrame:
         for name, metric_name in GAUGE_COLUMNS.items()
     }
     n_metrics = metric.isin(*GAUGE_COLUMNS.values()).cast("int")
-    return complete_joined(samples.withColumns({**values, "n_metrics": n_metrics}))
-
-
-def complete_joined(parts: DataFrame) -> DataFrame:
-    """Rows of ``join_gauges`` that come from different samples, merged by series and instant."""
-    joined = parts.groupBy(*SERIES_INSTANT).agg(
-        *[F.max(name).alias(name) for name in GAUGE_COLUMNS],
-        F.sum("n_metrics").cast("int").alias("n_metrics"),
-    )
-    return joined.withColumn("congested", CONGESTION.matches("speed", "occupancy"))
+    parts = samples.withColumns({**values, "n_metrics": n_metrics}).groupBy(*SERIES_INSTANT)
+    return parts.agg(*[F.expr(sql).alias(name) for name, sql in JOINING_SQL.items()])
 
 
 def last_not_null(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -139,6 +139,14 @@ def kpis_over_time(samples: DataFrame) -> DataFrame:
     return groups.agg(value.alias("kpi_value")).select("sample_ts", kpi, "group_label", "kpi_value")
 
 
+def last_known_kpis(samples: DataFrame) -> DataFrame:
+    """The latest of the ``kpis_over_time`` and of the congestion counter, and when it was."""
+    counter = status_over_time(samples).select(
+        "sample_ts", F.lit("congested"), F.lit(None), F.col("congested").cast("double")
+    )
+    return last_not_null(kpis_over_time(samples).union(counter), ["kpi", "group_label"], "kpi_value")
+
+
 def rank_series(samples: DataFrame) -> DataFrame:
     """Each vehicle and speed sample's ``place`` among all series at its instant, highest first."""
     scrape = ["sample_ts", "metric_name"]

@@ -20,6 +20,13 @@ TOTALS = (
     "occupancy_sum",
     "n_occupancies",
 )
+# Each indicator is one total divided by another.
+INDICATORS = {
+    "avg_vehicles": ("total_vehicles", "n_counts"),
+    "avg_speed": ("speed_sum", "n_speeds"),
+    "avg_occupancy": ("occupancy_sum", "n_occupancies"),
+    "congestion_rate": ("congested", "n_readings"),
+}
 
 
 def total_up() -> list[Column]:
@@ -43,14 +50,13 @@ def add_up(*more: str) -> list[Column]:
 
 def with_indicators(totals: DataFrame) -> DataFrame:
     """``totals`` with the mean of each measure and the share of congested readings."""
-    return totals.withColumns(
-        {
-            "avg_vehicles": F.try_divide("total_vehicles", "n_counts"),
-            "avg_speed": F.try_divide("speed_sum", "n_speeds"),
-            "avg_occupancy": F.try_divide("occupancy_sum", "n_occupancies"),
-            "congestion_rate": F.try_divide("congested", "n_readings"),
-        }
-    )
+    return totals.withColumns({name: F.try_divide(*ratio) for name, ratio in INDICATORS.items()})
+
+
+def adding_up_sql(*more: str) -> dict[str, str]:
+    """``add_up`` and then ``with_indicators``, as SQL aggregates that a table can store."""
+    sums = {name: f"sum({name})" for name in (*TOTALS, *more)}
+    return sums | {name: f"try_divide({sums[a]}, {sums[b]})" for name, (a, b) in INDICATORS.items()}
 
 
 def totals_by(readings: DataFrame, *keys: Column | str, **more: Column) -> DataFrame:

@@ -35,12 +35,14 @@ def sql_of(query: Query) -> str | None:
     if not package:
         return None
     file = resources.files(package) / f"{query.__name__}.sql"
-    return _with_shared_sql(file) if file.is_file() else None
+    return read_sql(file) if file.is_file() else None
 
 
-def _with_shared_sql(file: Traversable) -> str:
+def read_sql(file: Traversable) -> str:
+    """The SQL in ``file``, with its shared subqueries written out."""
+
     def subquery(mention: re.Match) -> str:
         shared = resources.files(plans) / "shared_sql" / f"{mention[1]}.sql"
-        return f"(\n{_with_shared_sql(shared)})"
+        return f"(\n{read_sql(shared)})"
 
     return re.sub(r"\{\{(\w+)\}\}", subquery, file.read_text(encoding="utf-8"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.jobs import dashboard
-from roadpulse.operators import gauges
+from roadpulse.operators import gauge_rules, gauges
 from roadpulse.session import new_run_folder
 from roadpulse.sources.tables import read_table
 
@@ -30,7 +30,15 @@ def occupancy_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed samples under the congestion bound, whatever the occupancy was."""
-    return gauges.slow_samples(read_table(spark, data_dir, "gauge_samples"))
+    samples = read_table(spark, data_dir, "gauge_samples")
+    slow = gauge_rules.series_threshold(samples, gauge_rules.SLOW)
+    return slow.withColumnRenamed("sample_value", "speed")
+
+
+def evaluate_gauge_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many series pass each threshold rule now, and at its peak of the last five minutes."""
+    samples = read_table(spark, data_dir, "gauge_samples")
+    return dashboard.evaluate_rules(samples, new_run_folder(spark))
 
 
 def congested_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +57,8 @@ def live_kpis_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_known_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last value that each zone's volume and each road type's speed had, and when."""
-    kpis = gauges.kpis_over_time(read_table(spark, data_dir, "gauge_samples"))
-    return gauges.last_not_null(kpis, ["kpi", "group_label"], "kpi_value")
+    """The last zone volumes, road type speeds and congestion counter within five minutes."""
+    return gauges.last_known_kpis(_recent_samples(spark, data_dir))
 
 
 def series_rank(spark: SparkSession, data_dir: str) -> DataFrame:

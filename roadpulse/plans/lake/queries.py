@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import DAY, floor_time
-from roadpulse.jobs import analytics, end_to_end, incremental, raw_maintenance, scheduled
+from roadpulse.jobs import analytics, end_to_end, incremental, raw_maintenance, recovery, scheduled
 from roadpulse.operators import batches, raw_files
 from roadpulse.operators.generic.keyed import overall
 from roadpulse.schema import MEASURES, SERIES
 from roadpulse.session import materialize, new_run_folder
 from roadpulse.sources import raw_zone
 from roadpulse.sources.folders import Load
-from roadpulse.sources.tables import read_table
+from roadpulse.sources.tables import read_table, stream_table
+from roadpulse.streaming import ingest
 
 
 def land_raw_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,38 @@ def reconcile_topic_and_raw_zone(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def repair_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land again the readings that the consumer committed but lost; those readings."""
+    return recovery.repair_raw_zone(
+        read_table(spark, data_dir, "topic_messages"),
+        read_table(spark, data_dir, "offset_commits"),
+        new_run_folder(spark),
+        archived=read_table(spark, data_dir, "raw_files"),
+    )
+
+
+def fetch_batches_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic in arrays of ten, then get each back by its name; the readings fetched."""
+    run = new_run_folder(spark)
+    topic = stream_table(spark, data_dir, "topic_messages")
+    ingest.land_topic_in_arrays(topic, f"{run}/raw", f"{run}/job").awaitTermination()
+    names = raw_zone.read_manifest(spark, f"{run}/raw").select("batch_name")
+    return recovery.fetch_batches(names, f"{run}/raw").readings
+
+
+def export_zone_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What other tools find in the exported zone table before and after the last day's files."""
+    files, export_dir = read_table(spark, data_dir, "raw_files"), new_run_folder(spark)
+    is_earlier = F.col("written_at") < overall(files, floor_time(F.max("written_at"), DAY))
+
+    def export(number: int, offered: DataFrame) -> DataFrame:
+        found = analytics.export_zone_stats(offered, export_dir)
+        return materialize(found.select(F.lit(number).alias("export_no"), "*"))
+
+    exports = export(1, files.where(is_earlier)).union(export(2, files))
+    return exports.withColumnRenamed("zone", "zone_name")
+
+
 def refresh_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the analytics zone from the raw files; the zone table as written."""
     files = read_table(spark, data_dir, "raw_files")

@@ -56,8 +56,8 @@ def stream_congestion_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_join_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three gauge streams joined into one row per series and instant, complete or not."""
     job = new_run_folder(spark)
-    streams = windows.split_by_metric(stream_table(spark, data_dir, "gauge_samples"))
-    windows.join_gauge_streams(streams, job).awaitTermination()
+    samples = stream_table(spark, data_dir, "gauge_samples")
+    windows.join_gauge_streams([samples], job).awaitTermination()
     return result_table(spark, job).read().drop("slot")
 
 

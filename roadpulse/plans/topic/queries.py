@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import messages, offsets, readings
 from roadpulse.schema import POSITION, POSITION_SCHEMA, READING_FIELDS
 from roadpulse.session import new_run_folder
-from roadpulse.sources.raw_zone import read_lines
+from roadpulse.sources.raw_zone import read_lines, read_manifest
 from roadpulse.sources.tables import read_table, stream_table
 from roadpulse.sources.topic import FolderTopic
 from roadpulse.streaming import ingest
@@ -57,7 +57,7 @@ def ingest_ten_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark)
     topic = stream_table(spark, data_dir, "topic_messages")
     ingest.land_topic_in_arrays(topic, f"{run}/raw", f"{run}/job").awaitTermination()
-    return read_log(spark, f"{run}/job").drop("checksum")
+    return read_manifest(spark, f"{run}/raw").drop("checksum", "location")
 
 
 def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,25 @@
 """The few file operations that DataFrame writers lack, on any file system that Spark reaches."""
 
+import re
+import time
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from roadpulse.session import shuffle_partitions
+
+# The session setting for the most input that one micro-batch takes from a backlog of files.
+BATCH_BYTES_SETTING = "spark.roadpulse.maxBytesPerBatch"
+LOAD_PATTERN = "load=*"
+
+_BATCH_BYTES_PER_PARTITION = 128 * 2**20
+_PATTERN_CHARACTER = re.compile(r"[\\{}\[\]*?]")
+
 
 class Load(NamedTuple):
     """Identifies one delivery of data, so that a second attempt at it can be recognised.
@@ -32,9 +44,46 @@ def _hadoop(spark: SparkSession, path: str) -> tuple:
 
 
 def watch_files(spark: SparkSession) -> DataStreamReader:
-    """A reader for a stream of files that takes every new one, whatever its modification time."""
+    """A reader for a stream of files that takes every new one, whatever its modification time.
+
+    A backlog is worked off oldest first, by default 128 MB per shuffle partition at a time.
+    """
+    usual_pace = str(shuffle_partitions(spark) * _BATCH_BYTES_PER_PARTITION)
     # By default Spark silently skips a file that is a week older than the newest it has seen.
-    return spark.readStream.option("maxFileAge", "36500d")
+    return spark.readStream.options(
+        maxFileAge="36500d", maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, usual_pace)
+    )
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed for ``scan``, with the empty ones that it skips."""
+    spark = scan.sparkSession
+    # The names stay in the JVM; Python would fetch them one call at a time.
+    arrays = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = arrays.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
+def base_folder(spark: SparkSession, path: str) -> str:
+    """The full name of ``path`` if it is a folder, or of the one that a file or pattern lies in."""
+    path_class, files = _hadoop(spark, path)
+    folder = files.makeQualified(path_class(path))
+    while _PATTERN_CHARACTER.search(folder.toUri().getPath()) or files.isFile(folder):
+        folder = folder.getParent()
+    return folder.toString().rstrip("/")
+
+
+def relative_name(uri: Column, base: str) -> Column:
+    """What follows a ``base_folder`` in the ``uri`` of a file, so that the folder may be moved."""
+    origin = r"^[^:/]+:(?://[^/]*)?"
+    depth = re.sub(origin, "", base).count("/")
+    return F.regexp_replace(uri, rf"{origin}(?:/[^/]+){{{depth}}}/", "")
+
+
+def exact_path(base: str, name: str) -> str:
+    """The path under which Spark opens the file with a ``relative_name``, and no other."""
+    return base + "/" + _PATTERN_CHARACTER.sub(r"\\\g<0>", unquote(name))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -66,6 +115,16 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def count(self, pattern: str) -> int:
+        """The number of entries whose names match a glob ``pattern``."""
+        return len(self._files.globStatus(self._child(pattern)) or ())
+
+    def stamp_in_order(self) -> None:
+        """Give the entries modification times that rise with their names, as streams read them."""
+        names, now = self.names(), int(time.time() * 1000)
+        for millis, name in enumerate(names, now - len(names)):
+            self._files.setTimes(self._child(name), millis, -1)
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._child(name))
@@ -93,10 +152,16 @@ class Folder:
         """
         draft = f"_draft-{uuid.uuid4().hex}"
         write(f"{self.path}/{draft}")
-        if self.exists(name) or not self._files.rename(self._child(draft), self._child(name)):
-            raise FileExistsError(f"Another writer has created {self.path}/{name}.")
+        self.rename(draft, name)
         self._created.add(name)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that no other has, which may lie in a new subfolder."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"Another writer has created {self.path}/{new_name}.")
+
     def create_in_place(self, name: str, write: Callable[[str], None]) -> None:
         """Add an entry that no reader looks for yet, sparing the rename."""
         if self.exists(name):

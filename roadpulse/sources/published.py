@@ -8,14 +8,16 @@ folder, and a small version file then says which folders make up the table::
         data-<id>/[<partition>=<value>/]part-*.parquet
         _versions/0000000001.json
 
-A table has one writer at a time and any number of readers.
+A table has one writer at a time and any number of readers. One that changes every few seconds is
+only appended to, and its ``Fold`` tells readers how a key's rows combine.
 """
 
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,35 @@ from roadpulse.sources.folders import Folder, Load
 _DATA_PREFIX = "data-"
 _WHOLE_TABLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# So many appended folders of one generation are rewritten as one of the next.
+_GENERATION_SIZE = 8
+_EXPORT_MARK = "_exported"
+
+
+@dataclass(frozen=True)
+class Fold:
+    """How the rows that were appended for the same ``keys`` become one.
+
+    A column takes its SQL expression from ``aggregates``, or else its newest value. Keys whose
+    row fails the SQL condition ``keep`` count as deleted.
+    """
+
+    keys: Sequence[str]
+    aggregates: dict[str, str] = field(default_factory=dict)
+    keep: str = "true"
+
+    def apply(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """One row per key of ``layers``, which are oldest first and hold each key once."""
+        if len(layers) == 1:
+            return layers[0]
+        columns = layers[0].columns
+        values = [
+            F.expr(self.aggregates.get(name, f"max_by(`{name}`, _layer)")).alias(name)
+            for name in columns
+            if name not in self.keys
+        ]
+        numbered = (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
+        return _union(numbered).groupBy(*self.keys).agg(*values).select(*columns)
 
 
 @dataclass(frozen=True)
@@ -37,6 +68,13 @@ class _Version:
     folders: dict[str, str] = field(default_factory=dict)
     # For each source, the number of its last load that the table includes.
     loads: dict[str, int] = field(default_factory=dict)
+    # The data folders that were appended, oldest first, each with its generation.
+    appended: dict[str, int] = field(default_factory=dict)
+    fold: dict | None = None
+
+    @property
+    def data_folders(self) -> set[str]:
+        return {*self.folders.values(), *self.appended}
 
     @property
     def file_name(self) -> str:
@@ -82,9 +120,16 @@ class PublishedTable:
         """Whether ``load`` has already been applied."""
         return self._current().loads.get(load.source, -1) >= load.number
 
+    def current_folders(self) -> list[str]:
+        """The folders whose Parquet files together are the current rows, for other tools."""
+        version = self._current()
+        if version.fold:
+            raise ValueError("This table's files hold changes, not rows. Export it instead.")
+        return self._paths(version) + [f"{self._data.path}/{data}" for data in version.appended]
+
     def superseded(self) -> list[str]:
         """The data folders that the current version doesn't use, for a retention job to remove."""
-        in_use = set(self._current().folders.values())
+        in_use = self._current().data_folders
         names = (name for name in self._data.names() if name.startswith(_DATA_PREFIX))
         return [f"{self._data.path}/{name}" for name in names if name not in in_use]
 
@@ -92,6 +137,26 @@ class PublishedTable:
         """Make ``rows`` the whole table, and return them as read back."""
         return self._read(self._publish(self._current(), rows, {}, load))
 
+    def append(self, rows: DataFrame, fold: Fold | None = None, load: Load | None = None) -> None:
+        """Add ``rows``, which hold each key of ``fold`` once, unless ``load`` is included already.
+
+        Stored rows are neither read nor rewritten, except when a generation is full. A row is thus
+        written, and a reader opens folders, only a logarithmic number of times.
+        """
+        if load and self.includes(load):
+            return
+        base = self._current()
+        kept, layers, generation = dict(base.appended), [rows], 0
+        while list(kept.values()).count(generation) == _GENERATION_SIZE - 1:
+            for _ in range(_GENERATION_SIZE - 1):
+                layers.insert(0, self._scan(base, [f"{self._data.path}/{kept.popitem()[0]}"]))
+            generation += 1
+        rows = fold.apply(layers) if fold else _union(layers)
+        if fold and not kept and not base.folders:
+            rows = rows.where(fold.keep)
+        appended = kept | {self._write(rows): generation}
+        self._commit(replace(base, appended=appended, fold=fold and asdict(fold)), rows, load)
+
     def rewrite_partitions(
         self,
         values: Collection,
@@ -146,42 +211,60 @@ class PublishedTable:
         names = self._versions.names()
         return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
 
-    def _read(self, version: _Version) -> DataFrame:
+    def _paths(self, version: _Version) -> list[str]:
+        folders = version.folders.items()
+        return [f"{self._data.path}/{data}/{name}".rstrip("/") for name, data in folders]
+
+    def _scan(self, version: _Version, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         reader = self._spark.read.schema(schema)
         if version.folders and _WHOLE_TABLE not in version.folders:
             reader = reader.options(basePath=self._data.path, ignoreInvalidPartitionPaths=True)
-        paths = [f"{self._data.path}/{data}/{name}" for name, data in version.folders.items()]
         return reader.parquet(*paths).select(*schema.names)
 
-    def _publish(
-        self, base: _Version, rows: DataFrame, kept: dict[str, str], load: Load | None
-    ) -> _Version:
-        data = f"{_DATA_PREFIX}{uuid.uuid4().hex}"
+    def _read(self, version: _Version) -> DataFrame:
+        layers = [self._scan(version, [f"{self._data.path}/{data}"]) for data in version.appended]
+        if version.folders or not layers:
+            layers.insert(0, self._scan(version, self._paths(version)))
+        if not version.fold:
+            return _union(layers)
+        fold = Fold(**version.fold)
+        return fold.apply(layers).where(fold.keep)
+
+    def _write(self, rows: DataFrame) -> str:
+        data, writer = f"{_DATA_PREFIX}{uuid.uuid4().hex}", rows.write
         if self._partition_by:
             # Rebalancing gives each partition few large files, and a large one several writers.
             writer = rows.hint("rebalance", self._partition_by).write
-            self._data.create_in_place(data, writer.partitionBy(self._partition_by).parquet)
-            written = self._data.names(data)
-        else:
-            self._data.create_in_place(data, rows.write.parquet)
-            written = [_WHOLE_TABLE]
+            writer = writer.partitionBy(self._partition_by)
+        self._data.create_in_place(data, writer.parquet)
+        return data
+
+    def _publish(
+        self, base: _Version, rows: DataFrame, kept: dict[str, str], load: Load | None
+    ) -> _Version:
+        data = self._write(rows)
+        written = self._data.names(data) if self._partition_by else [_WHOLE_TABLE]
         if strays := kept.keys() & written:
             raise ValueError(f"Rows fall into partitions that weren't being rewritten: {strays}")
-        version = _Version(
-            number=base.number + 1,
-            schema=rows.schema.jsonValue(),
-            folders=kept | dict.fromkeys(written, data),
-            loads=base.loads | ({load.source: load.number} if load else {}),
-        )
+        folders = kept | dict.fromkeys(written, data)
+        return self._commit(replace(base, folders=folders, appended={}, fold=None), rows, load)
+
+    def _commit(self, draft: _Version, rows: DataFrame, load: Load | None) -> _Version:
+        loads = draft.loads | ({load.source: load.number} if load else {})
+        version = replace(draft, number=draft.number + 1, schema=rows.schema.jsonValue(), loads=loads)
         self._versions.create_text(version.file_name, json.dumps(asdict(version)))
 
         self._recent.append(version)
         self._versions.discard_own(keep={recent.file_name for recent in self._recent})
-        self._data.discard_own(keep={d for recent in self._recent for d in recent.folders.values()})
+        self._data.discard_own(keep={d for recent in self._recent for d in recent.data_folders})
         return version
 
 
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda merged, part: merged.unionByName(part), parts)
+
+
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Make ``rows`` the table at ``path``, and return them as read back."""
     return PublishedTable(rows.sparkSession, path, partition_by).replace(rows)
@@ -190,3 +273,24 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at ``path``."""
     return PublishedTable(spark, path).read()
+
+
+def export(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Make ``rows`` the plain Parquet folder ``name`` in ``folder``, and return them as read back.
+
+    Any tool can read it by its path. It is absent only between two renames: an earlier export
+    moves to ``_earlier/`` beside it and is kept there. A folder that no export made raises.
+    """
+    spark = rows.sparkSession
+    exports = Folder(spark, folder)
+    if exports.count(f"{name}/*") and not exports.exists(f"{name}/{_EXPORT_MARK}"):
+        raise FileExistsError(f"{exports.path}/{name} holds something other than an export.")
+
+    def write(draft: str) -> None:
+        rows.write.parquet(draft)
+        Folder(spark, draft).create_text(_EXPORT_MARK, "")
+        if exports.exists(name):
+            exports.rename(name, f"_earlier/{name}-{uuid.uuid4().hex}")
+
+    exports.create(name, write)
+    return spark.read.parquet(f"{exports.path}/{name}")

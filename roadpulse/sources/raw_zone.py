@@ -1,46 +1,116 @@
-"""The raw zone: an append-only folder of JSON text, with one subfolder for each load.
+"""The raw zone: an append-only folder of JSON text.
 
-A line holds either one reading or an array of readings, always under the wire's field names.
-Writing a load that is already there changes nothing, so every writer can be retried.
+This library writes one subfolder for each load, in which a line holds either one reading or an
+array of readings. Writing a load that is already there changes nothing, so every writer can be
+retried. A file outside the loads comes from another writer, and must be one array as a whole.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import parse_event_time, utc_date, utc_hour
 from roadpulse.functions.wire import KEEP_NULLS, WIRE_FIELDS, WIRE_SCHEMA, wire_columns
-from roadpulse.sources.folders import Folder, Load, watch_files
+from roadpulse.sources.folders import (
+    LOAD_PATTERN,
+    Folder,
+    Load,
+    base_folder,
+    exact_path,
+    listed_files,
+    relative_name,
+    watch_files,
+)
 
 TIME_FOLDERS = ("event_date", "event_hour")
 
+# Readers of the zone pass over names that start with an underscore.
+_MANIFEST = "_manifest"
+_MANIFEST_SCHEMA = (
+    "partition_id bigint, batch_no bigint, first_offset bigint, last_offset bigint, "
+    "total_vehicles bigint, batch_name string, checksum string, location string"
+)
+_IN_A_LOAD = r"/load=[^/]*-\d{8,}/"
+
 
 def read_raw_files(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
     """A raw folder of any layout, with the columns of the ``raw_files`` table.
 
-    There is one row per line, so a file of length zero gives none. Files written before ``since``
-    aren't opened. A missing folder raises.
+    A load gives one row per line, and every other file exactly one, even if it is empty. Names are
+    relative to the folder. With ``since``, only files that got content from then on are opened.
+    A missing folder raises.
     """
-    files = _as_raw_files(spark.read.text(path, recursiveFileLookup=True))
+    base, folder = base_folder(spark, path), Folder(spark, path)
+    files = _from_lines(spark.read.text(path, recursiveFileLookup=True), base)
+    if not 0 < folder.count(LOAD_PATTERN) == folder.count("[^_.]*"):
+        files = files.union(_from_whole(spark.read.text(path, True, recursiveFileLookup=True), base))
+        files = files.union(_empty_files(spark, path, base))
     return files.where(F.col("written_at") >= since) if since else files
 
 
 def stream_raw_files(spark: SparkSession, path: str) -> DataFrame:
-    """``read_raw_files`` as a stream that picks up new files."""
-    return _as_raw_files(watch_files(spark).text(path, recursiveFileLookup=True))
+    """``read_raw_files`` as a stream that picks up new files; it passes over empty ones."""
+    base = base_folder(spark, path)
+    lines = watch_files(spark).text(path, recursiveFileLookup=True)
+    whole = watch_files(spark).text(path, True, recursiveFileLookup=True)
+    return _from_lines(lines, base).union(_from_whole(whole, base))
+
+
+def list_raw_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of each file that has content, without opening any."""
+    return _listing(spark, path).select(_file_name(base_folder(spark, path)))
+
+
+def open_raw_files(spark: SparkSession, path: str, names: DataFrame) -> DataFrame:
+    """``read_raw_files`` for the files in the only column of ``names``; no other is touched.
+
+    The distinct names are collected, as they are for any scan that Spark plans.
+    """
+    base = base_folder(spark, path)
+    paths = [exact_path(base, name) for (name,) in names.distinct().collect()]
+    in_loads = [file for file in paths if re.search(_IN_A_LOAD, file)]
+    lines = spark.read.text(in_loads, recursiveFileLookup=True)
+    whole = spark.read.text(sorted(set(paths) - set(in_loads)), True, recursiveFileLookup=True)
+    return _from_lines(lines, base).union(_from_whole(whole, base))
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+
+
+def _file_name(base: str, uri: str = "_metadata.file_path") -> Column:
+    return relative_name(F.col(uri), base).alias("file_name")
+
+
+def _in_a_load(uri: str = "_metadata.file_path") -> Column:
+    """Spark applies a test on a file's metadata to its listing, before it opens anything."""
+    return F.col(uri).rlike(_IN_A_LOAD)
 
 
-def _as_raw_files(lines: DataFrame) -> DataFrame:
+def _as_files(scan: DataFrame, base: str, text: Column) -> DataFrame:
+    written_at = F.col("_metadata.file_modification_time").alias("written_at")
+    return scan.select(_file_name(base), text.alias("file_text"), written_at)
+
+
+def _from_lines(lines: DataFrame, base: str) -> DataFrame:
     line = F.col("value")
-    is_object = F.ltrim(line).startswith("{")
-    as_array = F.when(is_object, F.concat(F.lit("["), line, F.lit("]"))).otherwise(line)
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        as_array.alias("file_text"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-    )
+    as_array = F.when(line.startswith("{"), F.concat(F.lit("["), line, F.lit("]"))).otherwise(line)
+    return _as_files(lines.where(_in_a_load()), base, as_array)
+
+
+def _from_whole(texts: DataFrame, base: str) -> DataFrame:
+    without_mark = F.regexp_replace("value", "\\A\ufeff", "")
+    return _as_files(texts.where(~_in_a_load()), base, without_mark)
+
+
+def _empty_files(spark: SparkSession, path: str, base: str) -> DataFrame:
+    listing = _listing(spark, path)
+    listed = listed_files(listing).where(~_in_a_load("uri")).select(_file_name(base, "uri"))
+    empty = listed.join(listing.where(~_in_a_load()).select(_file_name(base)), "file_name", "anti")
+    return empty.select("file_name", F.lit(""), F.lit(None).cast("timestamp"))
 
 
 def land_lines(readings: DataFrame, path: str, load: Load, origin: Sequence[str]) -> None:
@@ -65,10 +135,31 @@ def land_lines_by_time(readings: DataFrame, path: str, load: Load, origin: Seque
     Folder(readings.sparkSession, path).add_load(load, writer.options(**KEEP_NULLS).json)
 
 
-def land_arrays(batches: DataFrame, path: str, load: Load, arrays_per_file: int = 0) -> None:
-    """Append each batch's ``file_text`` as one line; ``arrays_per_file`` 0 means no limit."""
+def land_arrays(batches: DataFrame, path: str, load: Load, arrays_per_file: int = 0) -> str:
+    """Append each batch's ``file_text`` as one line, and return the load's folder.
+
+    ``arrays_per_file`` 0 means no limit.
+    """
     writer = batches.select("file_text").write.option("maxRecordsPerFile", arrays_per_file)
-    Folder(batches.sparkSession, path).add_load(load, writer.text)
+    return Folder(batches.sparkSession, path).add_load(load, writer.text)
+
+
+def land_named_arrays(batches: DataFrame, path: str, load: Load, arrays_per_file: int = 0) -> None:
+    """``land_arrays`` for packed messages, and enter them in the zone's manifest."""
+    spark = batches.sparkSession
+    lines = spark.read.text(land_arrays(batches, path, load, arrays_per_file))
+    location = relative_name(F.min("_metadata.file_path"), base_folder(spark, path))
+    places = lines.groupBy(F.md5("value").alias("checksum")).agg(location.alias("location"))
+    columns = [column.split()[0] for column in _MANIFEST_SCHEMA.split(", ")]
+    entries = batches.join(places, "checksum").select(*columns)
+    Folder(spark, f"{path}/{_MANIFEST}").add_load(load, entries.write.parquet)
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Each named batch, with the ``location`` of its file and the ``checksum`` of its line."""
+    manifest = Folder(spark, f"{path}/{_MANIFEST}")
+    loads = [f"{manifest.path}/{LOAD_PATTERN}"] if manifest.count(LOAD_PATTERN) else []
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(*loads)
 
 
 def read_lines(spark: SparkSession, path: str, origin_schema: str) -> DataFrame:

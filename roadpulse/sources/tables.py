@@ -19,7 +19,12 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files at ``path`` as a stream: those there now and those that appear later."""
+    """The Parquet files at ``path`` as a stream: those there now and those that appear later.
+
+    A published table is replaced rather than appended to, so it can't be streamed and raises.
+    """
+    if not is_file(spark, path) and PublishedTable(spark, path).exists():
+        raise ValueError(f"{path} is a published table. Stream a folder that only gains files.")
     if is_file(spark, path):
         # A file stream insists on a folder unless its path is a pattern, hence the braces.
         folder, slash, file_name = path.rpartition("/")

@@ -38,8 +38,12 @@ class FolderTopic:
             F.current_timestamp().alias("appended_at"),
         )
         ordered = records.repartitionByRange(*POSITION).sortWithinPartitions(*POSITION)
-        segment = f"segment-{uuid.uuid4().hex}"
-        Folder(messages.sparkSession, self.path).create(segment, ordered.write.parquet)
+
+        def write(path: str) -> None:
+            ordered.write.parquet(path)
+            Folder(messages.sparkSession, path).stamp_in_order()
+
+        Folder(messages.sparkSession, self.path).create(f"segment-{uuid.uuid4().hex}", write)
 
     def has_messages(self, spark: SparkSession) -> bool:
         """Whether anything has been published yet."""
@@ -107,8 +111,10 @@ def _to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the Kafka sink takes them.
 
     Kafka keeps a key's order only if one producer sends all of it, so a sensor stays in one task.
+    Messages without a key belong to no sensor, and are spread evenly.
     """
-    ordered = messages.repartition("msg_key").sortWithinPartitions("measure_id")
+    spread = F.when(F.col("msg_key").isNull(), F.col("measure_id"))
+    ordered = messages.repartition("msg_key", spread).sortWithinPartitions("measure_id")
     return ordered.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
 

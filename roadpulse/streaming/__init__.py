@@ -6,5 +6,5 @@ nothing is lost or repeated. With ``every=None`` a job handles what has arrived
 
 No job drops a reading for being late, so none has a watermark on event time. Windows and sessions
 can thus never be closed. They lie in date-partitioned tables rather than in the state store, and
-a micro-batch rewrites only the partitions that it touches.
+a micro-batch appends only what it changes.
 """

@@ -14,7 +14,7 @@ from roadpulse.operators.readings import timed
 from roadpulse.operators.snapshots import series_snapshot
 from roadpulse.schema import HOLDER, MEASURES, POSITION, SERIES
 from roadpulse.sources.folders import Load
-from roadpulse.sources.published import PublishedTable
+from roadpulse.sources.published import Fold, PublishedTable
 from roadpulse.streaming.running import for_each_load, result_table
 
 REFRESH_INTERVAL = timedelta(seconds=5)
@@ -61,11 +61,9 @@ def refresh_live_kpis(
 
 
 def _upserting(table: PublishedTable, keys: Sequence[str]) -> Callable[[DataFrame, Load], None]:
-    """A sink for the changed rows of an aggregation; storing them twice does no harm."""
+    """A sink that appends the changed rows of an aggregation, of which the newest counts.
 
-    def store(changed: DataFrame, _: Load) -> None:
-        # The upsert caches the rows and reads them twice, which Spark 4.1 fails to plan while
-        # they still carry the aggregation's sort order. Repartitioning drops it.
-        table.upsert(changed.repartition(*keys), keys)
-
-    return store
+    A replayed micro-batch is stored again: that does no harm, and it has to be computed anyway
+    for its state to be saved.
+    """
+    return lambda changed, _: table.append(changed.hint("rebalance"), Fold(keys))

@@ -11,31 +11,24 @@ from roadpulse.functions.times import interval_text
 from roadpulse.operators import offsets
 from roadpulse.operators.batches import BATCH_SIZE, count_batches, pack_messages
 from roadpulse.operators.generic.grouping import per_key
-from roadpulse.operators.generic.keyed import broadcast_if_small, lookup
-from roadpulse.operators.messages import as_readings, decode_messages, message_readings
+from roadpulse.operators.generic.keyed import lookup
+from roadpulse.operators.messages import OFFSET_BITS, as_readings, decode_messages, message_readings
 from roadpulse.schema import POSITION, READING_FIELDS
 from roadpulse.session import cached
 from roadpulse.sources.folders import Folder, Load
 from roadpulse.sources.published import PublishedTable
-from roadpulse.sources.raw_zone import land_arrays, land_lines, land_lines_by_time
+from roadpulse.sources.raw_zone import land_lines, land_lines_by_time, land_named_arrays
 from roadpulse.streaming.running import append_to_log, for_each_load, log_path, result_table
 
-_MANIFEST_COLUMNS = (
-    "partition_id",
-    "batch_no",
-    "first_offset",
-    "last_offset",
-    "total_vehicles",
-    "batch_name",
-    "checksum",
-)
-
 
 def log_readings(
-    messages: DataFrame, job_dir: str, every: timedelta | None = None
+    messages: DataFrame,
+    job_dir: str,
+    every: timedelta | None = None,
+    offset_bits: int = OFFSET_BITS,
 ) -> StreamingQuery:
     """Decode the topic into a log that other jobs can read or stream as their ``readings``."""
-    return append_to_log(as_readings(messages), job_dir, every)
+    return append_to_log(as_readings(messages, offset_bits), job_dir, every)
 
 
 def land_topic(
@@ -78,13 +71,12 @@ def land_topic_in_arrays(
 ) -> StreamingQuery:
     """Land every ``size`` consecutive readings of a partition as one JSON array.
 
-    Each array is one line. The job's log is the manifest, which names the arrays and identifies
-    their lines by ``checksum``. The job's table holds the last batch of each partition: a short
-    one waits there for more readings, and a full one marks where to go on counting. The table is
-    written last, so a failed write is simply done again.
+    Each array is one line, and the zone's manifest says under which name it lies where. The job's
+    table holds the last batch of each partition: a short one waits there for more readings, and a
+    full one marks where to go on counting. The table is written last, so a failed write is simply
+    done again.
     """
-    spark = messages.sparkSession
-    manifest, last_batches = Folder(spark, log_path(job_dir)), result_table(spark, job_dir)
+    last_batches = result_table(messages.sparkSession, job_dir)
 
     def handle(batch: DataFrame, load: Load) -> None:
         if last_batches.includes(load):
@@ -92,11 +84,11 @@ def land_topic_in_arrays(
         kept = last_batches.read() if last_batches.exists() else None
         with cached(_continue_batches(batch, kept, size)) as batched:
             batches = pack_messages(batched, F.bool_or("is_new").alias("is_new"))
-            filled = batches.where(F.col("is_new") & (F.col("n_readings") == size))
-            land_arrays(filled, raw_dir, load, arrays_per_file)
-            manifest.add_load(load, filled.select(*_MANIFEST_COLUMNS).write.parquet)
+            with cached(batches.where(F.col("is_new") & (F.col("n_readings") == size))) as filled:
+                land_named_arrays(filled, raw_dir, load, arrays_per_file)
+            # One row for each partition of the topic.
             last = batched.groupBy("partition_id").agg(F.max("batch_no").alias("batch_no"))
-            in_last = batched.join(broadcast_if_small(last), last.columns, "semi")
+            in_last = batched.join(F.broadcast(last), last.columns, "semi")
             last_batches.replace(in_last.drop("is_new"), load)
 
     return for_each_load(messages, handle, job_dir, every)

@@ -18,12 +18,13 @@ from roadpulse.functions.times import (
     utc_date,
 )
 from roadpulse.operators import congestion, gauges, history
-from roadpulse.operators.generic.keyed import explode_range, overall
+from roadpulse.operators.generic.keyed import explode_range, lookup, overall
 from roadpulse.operators.readings import timed
-from roadpulse.operators.totals import add_up, combine_totals, totals_by, with_indicators
+from roadpulse.operators.totals import add_up, adding_up_sql, totals_by, with_indicators
 from roadpulse.schema import MEASURES
 from roadpulse.session import cached
 from roadpulse.sources.folders import Folder, Load
+from roadpulse.sources.published import Fold
 from roadpulse.streaming.running import for_each_load, log_path, result_table
 
 _GAUGE_PARTITION = timedelta(minutes=10)
@@ -45,9 +46,6 @@ def zone_windows(
     table, late_log = result_table(spark, job_dir, "day"), Folder(spark, log_path(job_dir))
     keys = ("zone_name", "window_start", "day")
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return with_indicators(stored.unionByName(new).groupBy(*keys).agg(*add_up("n_late")))
-
     def handle(batch: DataFrame, load: Load) -> None:
         rows = timed(batch).withColumn("window_start", floor_time("event_ts", width))
         is_late = F.col("received_at") > shifted("window_start", width + deadline)
@@ -58,7 +56,7 @@ def zone_windows(
             blanked.withColumn("day", utc_date("window_start")), *keys, n_late=F.count_if(is_late)
         )
         on_time = windows.withColumn("n_readings", F.col("n_readings") - F.col("n_late"))
-        table.merge(with_indicators(on_time), combine, load)
+        table.append(with_indicators(on_time), Fold(keys, adding_up_sql("n_late")), load)
 
     return for_each_load(readings, handle, job_dir, every)
 
@@ -88,9 +86,7 @@ def sliding_road_speed(
             .groupBy(*keys)
             .agg(*add_up())
         )
-        table.merge(
-            with_indicators(windows), lambda stored, new: combine_totals(stored, new, *keys), load
-        )
+        table.append(with_indicators(windows), Fold(keys, adding_up_sql()), load)
 
     measured = readings.select("road_id", "event_time", *MEASURES)
     return for_each_load(measured, handle, job_dir, every)
@@ -102,40 +98,39 @@ def congestion_sessions(
     every: timedelta | None = None,
     gap: timedelta = congestion.SESSION_GAP,
 ) -> StreamingQuery:
-    """Keep each road's jams, fusing the stored ones that new readings extend or connect."""
+    """Keep each road's jams, fusing the stored ones that new readings extend or connect.
+
+    A jam is filed under the ``day`` of its last reading, so a micro-batch opens no day before its
+    own readings. It appends the jams that it changed, and empties those that they replace.
+    """
     table = result_table(readings.sparkSession, job_dir, "day")
+    fold = Fold(("road_id", "last_at", "day"), keep="n_readings > 0")
 
     def dated(sessions: DataFrame) -> DataFrame:
-        return sessions.withColumn("day", utc_date("started_at"))
+        return sessions.withColumn("day", utc_date("last_at"))
 
-    def days_in_reach(new: DataFrame) -> list:
-        nearby = table.read().where(
-            (F.col("last_at") >= overall(new, shifted(F.min("started_at"), -gap)))
-            & (F.col("started_at") <= overall(new, shifted(F.max("last_at"), gap)))
+    def stored_near(new: DataFrame) -> DataFrame:
+        reach = new.groupBy("road_id").agg(
+            shifted(F.min("started_at"), -gap).alias("from_at"),
+            shifted(F.max("last_at"), gap).alias("until_at"),
         )
-        return [row.day for row in nearby.unionByName(new).select("day").distinct().collect()]
+        recent = table.read().where(F.col("day") >= overall(reach, utc_date(F.min("from_at"))))
+        near = lookup(recent, reach, ["road_id"])
+        return near.where("last_at >= from_at AND started_at <= until_at").select(*new.columns)
 
     def handle(batch: DataFrame, load: Load) -> None:
         new = dated(congestion.sessions(batch, gap))
         if not table.exists():
-            table.replace(new, load)
+            table.append(new, fold, load)
         elif not table.includes(load):
-            with cached(new):
-                table.rewrite_partitions(
-                    days_in_reach(new),
-                    lambda stored: dated(congestion.fuse_sessions(stored.unionByName(new), gap)),
-                    load,
-                )
+            with cached(new), cached(stored_near(new)) as near:
+                fused = dated(congestion.fuse_sessions(near.unionByName(new), gap))
+                emptied = near.withColumn("n_readings", F.lit(0))
+                table.append(fold.apply([emptied, fused]), fold, load)
 
     return for_each_load(history.congested_readings(readings), handle, job_dir, every)
 
 
-def split_by_metric(samples: DataFrame) -> list[DataFrame]:
-    """The speed, occupancy and vehicle streams within a stream of samples."""
-    metrics = gauges.GAUGE_COLUMNS.values()
-    return [samples.where(F.col("metric_name") == metric) for metric in metrics]
-
-
 def join_gauge_streams(
     streams: Sequence[DataFrame], job_dir: str, every: timedelta | None = None
 ) -> StreamingQuery:
@@ -143,18 +138,15 @@ def join_gauge_streams(
 
     An outer join of streams needs a watermark, and would give up on a partner that comes after
     it. Here an incomplete row is stored at once and completed whenever the partner turns up.
+    The gauges may come in separate ``streams`` or mixed in one; other metrics are ignored.
     """
     samples = reduce(lambda merged, stream: merged.unionByName(stream), streams)
     table = result_table(samples.sparkSession, job_dir, "slot")
-
-    def slotted(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("slot", slot_of("sample_ts", _GAUGE_PARTITION))
+    fold = Fold((*gauges.SERIES_INSTANT, "slot"), gauges.JOINING_SQL)
 
     def handle(batch: DataFrame, load: Load) -> None:
-        table.merge(
-            slotted(gauges.join_gauges(batch)),
-            lambda stored, new: slotted(gauges.complete_joined(stored.unionByName(new))),
-            load,
-        )
+        slot = slot_of("sample_ts", _GAUGE_PARTITION)
+        table.append(gauges.join_gauges(batch).withColumn("slot", slot), fold, load)
 
-    return for_each_load(samples, handle, job_dir, every)
+    is_gauge = F.col("metric_name").isin(*gauges.GAUGE_COLUMNS.values())
+    return for_each_load(samples.where(is_gauge), handle, job_dir, every)

@@ -1,11 +1,13 @@
 """The command line, run on folders as an operator would."""
 
+import duckdb
 import pytest
 
 from roadpulse.cli import batch, main, streams
 from roadpulse.plans.catalog import all_queries
 from roadpulse.sources.published import read_published
 from roadpulse.sources.raw_zone import read_raw_files
+from roadpulse.sources.tables import read_table
 from roadpulse.streaming.running import read_log
 from tests.building import at, jammed, measurement, reading, write_tables
 from tests.comparing import assert_same_rows
@@ -17,6 +19,19 @@ COMMAND_LINES = {
     "downsample": ("--samples {samples} --out {out}", "gauge_minutes"),
     "land": ("--readings {readings} --raw {out}/raw --load monday", "raw"),
     "pack": ("--measurements {measurements} --raw {out}/raw --load past --size 3", "raw"),
+    "repair": ("--topic {topic} --commits {commits} --raw {out}/raw", "raw"),
+    "evaluate-rules --rule mid:traffic_speed>=5,traffic_speed<30": (
+        "--samples {samples} --out {out}",
+        "passing_samples",
+    ),
+    "review-incidents": (
+        "--reports {reports} --readings {readings} --links {links} --out {out}",
+        "unusable_reports",
+    ),
+    "travel-times": (
+        "--readings {readings} --links {links} --out {out} --destination r2",
+        "travel_times",
+    ),
     "upsert-sensors": ("--readings {readings} --out {out}", "sensor_state"),
     "restate-days": ("--readings {readings} --out {out} --load monday", "daily_zone_stats"),
     "backfill-runs": ("--readings {readings} --out {out}", "zone_stats_history"),
@@ -60,8 +75,8 @@ def test_from_measurements_to_a_validated_report(spark, run, tmp_path, capsys):
         f"refresh {zones}",
         f"validate {zones}",
         schedule,
-        f"compact {zones}",
-        f"merge-files {zones} --since 2000-01-01",
+        f"compact {zones} --since 2000-01-01",
+        f"merge-files {zones}",
         f"subscribe --topic {data}/topic --job {data}/decoded --every once",
         f"live-kpis --readings {data}/decoded/log --job {data}/live --every once",
         f"keep-road-speed --raw {data}/raw --job {data}/roads --every once",
@@ -81,6 +96,38 @@ def test_from_measurements_to_a_validated_report(spark, run, tmp_path, capsys):
     in_use = read_published(spark, f"{data}/out/traffic_zone_stats").inputFiles()
     assert not any(first_refresh in file for file in in_use)
 
+    run(f"locate --table {data}/out/traffic_zone_stats")
+    (current,) = capsys.readouterr().out.split()
+    run(f"export --table {data}/out/traffic_zone_stats --out {data}/copied")
+    run(f"export-zones --raw {data}/raw --out {data}/plain")
+    for folder in (current, f"{data}/copied/traffic_zone_stats", f"{data}/plain/traffic_zone_stats"):
+        assert duckdb.sql(f"SELECT total_vehicles FROM '{folder}/**/*.parquet'").fetchall() == [(40,)]
+        assert_same_rows(spark.read.parquet(folder).select("total_vehicles"), [(40,)])
+
+
+def test_real_files_give_the_same_answers_as_the_table_of_their_texts(spark, run, sample_dir, tmp_path):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    for number, row in enumerate(read_table(spark, sample_dir, "raw_files").collect()):
+        text = row.file_text.replace("},{", "},\n{") if number % 2 else row.file_text
+        (raw / row.file_name).write_bytes(text.encode())
+
+    zones = f"--raw {raw} --out {tmp_path}"
+    assert run(f"scheduled-run {zones} --scheduled-at 2026-01-05T09:00") == 0
+    assert run(f"validate {zones}") == run(f"compact {zones}") == 0
+    assert run(f"keep-road-speed --raw {raw} --job {tmp_path} --every once") == 0
+    for table, query in {
+        "run_reports": "scheduled_run_report",
+        "traffic_zone_stats": "refresh_analytics",
+        "table": "stream_raw_road_speed",
+    }.items():
+        expected = all_queries()[query](spark, sample_dir)
+        found = read_published(spark, f"{tmp_path}/{table}")
+        assert_same_rows(found.select(*expected.columns), expected)
+    compacted = read_published(spark, f"{tmp_path}/compacted_readings").groupBy("event_date")
+    expected = all_queries()["compact_raw_zone"](spark, sample_dir)
+    assert_same_rows(compacted.count(), expected.select("event_date", "n_kept"))
+
 
 @pytest.mark.parametrize(
     ("options", "congested"),
@@ -114,6 +161,8 @@ def test_a_command_writes_its_output(spark, run, awkward_dir, tmp_path, command)
         "measurements": "sensor_measures",
         "samples": "gauge_samples",
         "commits": "offset_commits",
+        "links": "road_links",
+        "reports": "incident_reports",
     }
     paths = {option: f"{awkward_dir}/{name}.parquet" for option, name in tables.items()}
     paths |= {"topic": f"{awkward_dir}/topic_*", "data": awkward_dir, "out": tmp_path}

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
@@ -11,7 +12,7 @@ from roadpulse.jobs.end_to_end import ReadingsLost, run_end_to_end
 from roadpulse.operators.batches import pack_measurements
 from roadpulse.operators.snapshots import series_snapshot
 from roadpulse.sources.folders import Folder, Load
-from roadpulse.sources.published import read_published
+from roadpulse.sources.published import PublishedTable, read_published
 from roadpulse.sources.raw_zone import land_arrays, read_raw_files
 from roadpulse.sources.tables import read_table
 from tests.building import (
@@ -191,6 +192,28 @@ class TestIncrementalTables:
             shown = table.select("n_readings", "new_readings", "avg_occupancy")
             assert_same_rows(shown, [(4, 3, 55.0)])
 
+    def test_a_merge_opens_only_new_files_even_after_the_folder_has_moved(self, spark, raw, out):
+        land_arrays(self.files(spark, a=array_text(reading(1))), raw, Load("old"))
+        assert incremental.merge_new_folder_files(spark, raw, out).count() == 2
+        moved = Path(raw).rename(f"{raw} moved")
+        (moved / "new [1]*.json").write_text(array_text(reading(3)).replace(",", ",\n"))
+        land_arrays(self.files(spark, a=array_text(reading(1))), str(moved), Load("a/b"))
+
+        with patch.object(incremental, "file_readings", wraps=incremental.file_readings) as parse:
+            for _ in range(2):
+                table = incremental.merge_new_folder_files(spark, str(moved), out)
+        (((opened,), _),) = parse.call_args_list
+        assert len(opened.inputFiles()) == 2
+        assert_same_rows(table.select("n_readings", "new_readings"), [(5, 2), (1, 0)])
+
+    def test_the_ledger_does_not_gain_a_folder_with_every_merge(self, spark, out, monkeypatch):
+        monkeypatch.setattr("roadpulse.sources.published._GENERATION_SIZE", 2)
+        for name in "abcd":
+            incremental.merge_new_files(self.files(spark, **{name: "[]"}), out)
+        ledger = PublishedTable(spark, f"{out}/merged_files")
+        assert (len(ledger.current_folders()), ledger.read().count()) == (1, 4)
+        assert len(PublishedTable(spark, f"{out}/running_zone_stats").loads()) == 1
+
     def test_late_readings_leave_a_sensors_state_alone(self, spark, out):
         first = [reading(1, sensor_id="late"), reading(2, sensor_id="newer")]
         second = [

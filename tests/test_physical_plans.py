@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from roadpulse.jobs.quality import screen_readings
 from roadpulse.plans.catalog import all_queries
+from tests.building import frame, reading
 
 
 @pytest.fixture
@@ -71,3 +73,32 @@ def test_a_time_is_parsed_once(plan_of):
 
 def test_rankings_are_cut_before_the_shuffle(plan_of):
     assert count_nodes(plan_of("top_congested_roads"), "WindowGroupLimit") == 2
+
+
+def test_road_pairs_carry_no_lists(plan_of):
+    assert not re.search("collect_list|array_intersect", plan_of("co_congested_roads"))
+
+
+def test_a_position_meets_only_its_own_block(plan_of):
+    plan = plan_of("consumer_lag")
+    assert plan.count("topic_messages.parquet") == 1
+    for keys in re.findall(r"Left keys.*partition_id.*", plan):
+        assert re.search("block|group_name", keys)
+
+
+def test_a_threshold_reaches_the_scan(plan_of):
+    (pushed,) = re.findall(r"PushedFilters: (.*)", plan_of("series_threshold"))
+    assert "LessThan(sample_value,30.0)" in pushed
+
+
+def test_screening_scans_the_readings_once(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    readings = frame(spark, [reading(1), reading(2, road_id=None)])
+    screen_readings(readings.mapInArrow(counting, readings.schema), str(tmp_path))
+    assert n_read.value == 2

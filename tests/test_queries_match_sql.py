@@ -1,9 +1,11 @@
 """Every ready-made query agrees with the SQL beside it."""
 
+from importlib import resources
+
 import pytest
 
 from roadpulse.operators.generic.grouping import KEY_LIMIT_SETTING
-from roadpulse.plans.catalog import all_queries, sql_of
+from roadpulse.plans.catalog import all_queries, read_sql, sql_of
 from tests.building import settings
 from tests.comparing import assert_matches_sql
 
@@ -56,6 +58,14 @@ def test_on_awkward_rows_with_hot_keys(spark, in_pieces, awkward_dir, name, key_
         assert check(spark, name, awkward_dir) > 0
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_fetched_batches_apart_from_their_location(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    fetched = QUERIES["fetch_batches_by_name"](spark, data_dir).dropna(subset="location")
+    sql = read_sql(resources.files("roadpulse.plans.lake") / "batch_readings.sql")
+    assert assert_matches_sql(fetched.drop("location"), sql, data_dir) > 0
+
+
 def test_crowded_quarters_are_paired_across_tiles(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("roadpulse.operators.network._ROADS_PER_TILE", 1)
     assert check(spark, "co_congested_roads", awkward_dir) > 0

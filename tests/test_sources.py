@@ -4,7 +4,9 @@ import json
 import os
 from datetime import date
 from types import SimpleNamespace
+from urllib.parse import quote
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -16,8 +18,9 @@ from roadpulse.operators.messages import encode_measurements, message_readings
 from roadpulse.operators.raw_files import file_elements, file_readings
 from roadpulse.sources import raw_zone, topic
 from roadpulse.sources.folders import Folder, Load
-from roadpulse.sources.published import PublishedTable, publish, read_published
-from tests.building import array_text, at, frame, measurement, payload, reading, utc
+from roadpulse.sources.published import Fold, PublishedTable, export, publish, read_published
+from roadpulse.sources.tables import stream_as
+from tests.building import array_text, at, frame, measurement, payload, reading, rows_on_disk, utc
 from tests.comparing import assert_same_rows
 from tests.kafka_stand_in import kafka_stand_in
 
@@ -108,6 +111,40 @@ class TestPublishedTable:
         assert earlier_files <= files_in(tmp_path)
         assert len(list(tmp_path.glob("data-*"))) == 3
 
+    def test_appends_are_folded_by_readers_and_in_generations(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr("roadpulse.sources.published._GENERATION_SIZE", 3)
+        table = PublishedTable(spark, str(tmp_path), partition_by="day")
+        fold = Fold(["day", "key"], {"n": "sum(n)"}, keep="n != 0")
+        for number in [*range(10), 9]:
+            changes = days(spark, (MONDAY, None, 1), (None, "a", (-1) ** number))
+            table.append(changes, fold, Load("x", number))
+        assert_same_rows(read_published(spark, str(tmp_path)), [(MONDAY, None, 10)])
+        assert len({file.split("/day=")[0] for file in table.read().inputFiles()}) == 2
+        assert sum(rows_on_disk(tmp_path).values()) == 20
+        with pytest.raises(ValueError, match="Export"):
+            table.current_folders()
+
+    def test_a_published_table_cannot_be_streamed(self, spark, tmp_path):
+        publish(frame(spark, [reading(1)]), str(tmp_path))
+        with pytest.raises(ValueError, match="published table"):
+            stream_as(spark, str(tmp_path), "readings")
+
+
+class TestExport:
+    def test_any_reader_finds_only_the_latest_complete_export(self, spark, tmp_path):
+        export(spark.range(3), str(tmp_path), "table")
+        export(spark.range(7, 8), str(tmp_path), "table")
+        with pytest.raises(PySparkException):
+            export(spark.range(9).select(F.expr("1 div (id - 8) AS id")), str(tmp_path), "table")
+        assert duckdb.read_parquet(f"{tmp_path}/table/**/*.parquet").fetchall() == [(7,)]
+        assert sum(rows_on_disk(tmp_path / "_earlier").values()) == 3
+
+    def test_someone_elses_folder_is_left_alone(self, spark, tmp_path):
+        spark.range(2).write.parquet(f"{tmp_path}/table")
+        with pytest.raises(FileExistsError):
+            export(spark.range(1), str(tmp_path), "table")
+        assert spark.read.parquet(f"{tmp_path}/table").count() == 2
+
 
 class TestRawZone:
     def test_a_load_that_fails_is_invisible_and_can_be_repeated(self, spark, tmp_path):
@@ -144,11 +181,22 @@ class TestRawZone:
     def test_one_folder_may_mix_all_layouts(self, spark, tmp_path):
         raw_zone.land_lines_by_time(frame(spark, [reading(1)]), str(tmp_path), Load("a"), ["seq"])
         (tmp_path / "array.json").write_text(array_text(reading(2), "17", reading(3)))
-        (tmp_path / "lines.json").write_text(f"{payload(reading(4))}\n {payload(reading(5))}\n")
-        # A file that is deliberately cut off, made up for this test.
-        (tmp_path / "cut.json").write_text(array_text(reading(6))[:-5])
+        (tmp_path / "pretty é%.json").write_text(f"[\n{payload(reading(4))},\r\n{{}}\n]\n")
+        # Files that are deliberately no arrays, made up for this test.
+        bad = {"object": payload(reading(5)), "cut": array_text(reading(6))[:-5], "em pty": ""}
+        for name, text in bad.items():
+            (tmp_path / name).write_text(text)
         elements = file_elements(raw_zone.read_raw_files(spark, str(tmp_path)))
-        assert_same_rows(elements.groupBy("rejected").count(), [(False, 5), (True, 2)])
+        assert_same_rows(elements.groupBy("rejected").count(), [(False, 5), (True, 4)])
+        unreadable = elements.where("element_no < 0").select("file_name", "rejected_text")
+        assert_same_rows(unreadable, [(quote(name), text) for name, text in bad.items()])
+
+    @pytest.mark.parametrize("path", ["a b", "a b/", "a b/x.json", "a b/*.json"])
+    def test_names_are_relative_however_the_folder_is_given(self, spark, tmp_path, path):
+        (tmp_path / "a b").mkdir()
+        (tmp_path / "a b" / "x.json").write_text("[]")
+        files = raw_zone.read_raw_files(spark, f"{tmp_path}/{path}")
+        assert_same_rows(files.drop("written_at"), [("x.json", "[]")])
 
     def test_older_files_can_be_left_unopened(self, spark, tmp_path):
         for name, hours in {"old": 0, "new": 2}.items():
@@ -188,6 +236,12 @@ class TestTopic:
     def test_addresses(self, address, expected):
         assert topic.open_topic(address) == expected
 
+    def test_only_messages_with_a_key_share_a_task_on_their_way_to_kafka(self, spark, in_pieces):
+        queue = [measurement(n, sensor_id=["a", None][n % 2]) for n in range(200)]
+        records = topic._to_kafka_records(encode_measurements(frame(spark, queue, "sensor_measures")))
+        tasks = records.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+        assert_same_rows(tasks, [("a", 1), (None, 8)])
+
     def test_a_kafka_topic_round_trips_through_a_stand_in_connector(self, spark, tmp_path):
         spark.dataSource.register(kafka_stand_in(tmp_path))
         kafka = topic.KafkaTopic("broker.invalid:9092", "roads", connector="kafka_stand_in")

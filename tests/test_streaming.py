@@ -13,14 +13,30 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadpulse.operators.messages import encode_measurements
 from roadpulse.plans.catalog import all_queries
-from roadpulse.schema import POSITION, POSITION_SCHEMA
-from roadpulse.sources.folders import Folder
-from roadpulse.sources.raw_zone import read_lines, read_raw_files, stream_raw_files
+from roadpulse.schema import MEASURE_METRICS, POSITION, POSITION_SCHEMA
+from roadpulse.sources.folders import BATCH_BYTES_SETTING, Folder
+from roadpulse.sources.raw_zone import read_lines, read_manifest, read_raw_files, stream_raw_files
 from roadpulse.sources.tables import read_table
+from roadpulse.sources.topic import FolderTopic
 from roadpulse.streaming import alerts, current, ingest, windows
 from roadpulse.streaming.running import read_log, result_table
-from tests.building import Feed, array_text, at, frame, jammed, message, payload, reading
+from tests.building import (
+    Feed,
+    array_text,
+    at,
+    frame,
+    gauge_sample,
+    jammed,
+    measurement,
+    message,
+    payload,
+    raw_file,
+    reading,
+    rows_on_disk,
+    settings,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -48,7 +64,7 @@ CASES = {
     "ingest_ten_reading_files": Case(
         "topic_messages",
         lambda stream, job: ingest.land_topic_in_arrays(stream, f"{job}/raw", job),
-        read_log,
+        lambda spark, job: read_manifest(spark, f"{job}/raw"),
         arrival_order="msg_offset",
     ),
     "resume_from_committed_offsets": Case(
@@ -65,7 +81,9 @@ CASES = {
     "stream_congestion_sessions": Case("readings", windows.congestion_sessions),
     "stream_join_gauges": Case(
         "gauge_samples",
-        lambda stream, job: windows.join_gauge_streams(windows.split_by_metric(stream), job),
+        lambda stream, job: windows.join_gauge_streams(
+            [stream.where(stream.metric_name == name) for name in MEASURE_METRICS.values()], job
+        ),
     ),
     "stream_congestion_alerts": Case("topic_messages", alerts.alert_on_congestion, read_log),
     "stream_slowdown_alerts": Case(
@@ -114,6 +132,56 @@ def test_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, job,
     assert_same_rows(case.result(spark, job).select(*in_one_go.columns), in_one_go)
 
 
+@pytest.mark.parametrize(
+    ("name", "most_rows"),
+    [
+        ("stream_latest", 1),
+        ("stream_raw_road_speed", 1),
+        ("stream_live_kpis", 10),
+        ("stream_zone_windows", 1),
+        ("stream_sliding_road_speed", 4),
+        ("stream_congestion_sessions", 2),
+        ("stream_join_gauges", 1),
+    ],
+)
+def test_a_micro_batch_writes_only_what_it_changes(spark, tmp_path, job, name, most_rows):
+    case = CASES[name]
+
+    def row(number, road, time):
+        jam = jammed(number, time, road_id=f"r{road}")
+        return {
+            "readings": jam,
+            "topic_messages": message(number, payload(jam)),
+            "raw_files": raw_file(str(number), array_text(jam)),
+            "gauge_samples": gauge_sample("speed", 9.0, time, road_id=f"r{road}"),
+        }[case.table]
+
+    feed = Feed(spark, tmp_path, case.table)
+    feed.deliver([row(n, n % 50, at(hours=5 * (n // 50))) for n in range(500)])
+    case.start(feed.stream(), job).awaitTermination()
+    before = rows_on_disk(job)
+    feed.deliver([row(500, 7, at(hours=10, minutes=1))])
+    case.start(feed.stream(), job).awaitTermination()
+    assert 0 < sum(n for file, n in rows_on_disk(job).items() if file not in before) <= most_rows
+
+
+def test_a_backlog_is_worked_off_in_order_over_several_micro_batches(spark, tmp_path, job):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    queue = frame(spark, [measurement(n) for n in range(45)], "sensor_measures")
+    file_by_file = {
+        BATCH_BYTES_SETTING: "1",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, file_by_file):
+        topic.publish(encode_measurements(queue))
+        running = ingest.land_topic_in_arrays(topic.subscribe(spark), f"{job}/raw", job)
+        running.awaitTermination()
+    assert len(running.recentProgress) == 4
+    batches = read_manifest(spark, f"{job}/raw").select("batch_no", "first_offset", "last_offset")
+    assert_same_rows(batches, [(n, 10 * n, 10 * n + 9) for n in range(4)])
+
+
 def test_every_message_is_landed_or_quarantined(spark, awkward_dir, tmp_path, job):
     messages = read_table(spark, awkward_dir, "topic_messages")
     feed = Feed(spark, tmp_path, "topic_messages")
@@ -147,7 +215,8 @@ def test_a_failed_write_loses_no_waiting_reading(spark, tmp_path, job, failing_s
 
     files = read_raw_files(spark, f"{job}/raw").collect()
     assert len({row.file_name for row in files}) == len(files) == 3
-    names = {row.checksum: row.batch_name for row in read_log(spark, job).collect()}
+    manifest = read_manifest(spark, f"{job}/raw").collect()
+    names = {row.checksum: row.batch_name for row in manifest}
     counts = {
         names[md5(text.encode()).hexdigest()]: [item["vehicleCount"] for item in json.loads(text)]
         for _, text, _ in files
@@ -157,7 +226,7 @@ def test_a_failed_write_loses_no_waiting_reading(spark, tmp_path, job, failing_s
         "traffic_20260105_080019_0-1.json": list(range(10, 20)),
         "traffic_20260105_080029_0-2.json": list(range(20, 30)),
     }
-    assert read_log(spark, job).count() == 3
+    assert sorted(row.location for row in manifest) == sorted(row.file_name for row in files)
 
 
 def test_a_takeover_records_positions_and_ignores_later_commits(spark, tmp_path, job):
@@ -194,7 +263,7 @@ def test_a_late_reading_fuses_sessions_across_midnight(spark, tmp_path, job):
 
     feed.deliver([jammed(3, midnight, average_speed=4.0)])
     windows.congestion_sessions(feed.stream(), job).awaitTermination()
-    assert_same_rows(table_of(spark, job), [("r1", before, after, 3, 4.0, before.date())])
+    assert_same_rows(table_of(spark, job), [("r1", before, after, 3, 4.0, after.date())])
 
 
 def test_readings_past_the_deadline_go_to_the_side_table(spark, tmp_path, job):
