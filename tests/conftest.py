@@ -48,6 +48,8 @@ def either_grouping(request):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Nine days of a small sensor network."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
