@@ -14,6 +14,7 @@ from roadpulse.llm.batches import map_texts
 from roadpulse.llm.kernels.html_tree import (
     BLOCKS,
     CELLS,
+    DECLARATION,
     HEADINGS,
     LISTS,
     ROW_GROUPS,
@@ -31,7 +32,6 @@ _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 _OWN_LINE = BLOCKS | CELLS | {"caption", "option", "tr"}
 _INDENTED = frozenset({"blockquote", "dd"})
 
-_DECLARATION = re.compile(r"(?:^|;)\s*+([\w-]++)\s*+:\s*+([\w-]++)")
 _WHITE_SPACE = re.compile(r"[ \t\n\f]+")
 _COLUMN_GAP = 2
 # A wider cell overflows its column, rather than have every other row padded to match it.
@@ -57,7 +57,8 @@ def render(html: str) -> str:
 
     Blocks start a new line, and paragraphs, headings, lists and tables stand between blank lines.
     List items get bullets or numbers and hanging indents, and table cells are padded into columns.
-    Visibility follows the elements, the ``hidden`` attribute and inline styles, not style sheets.
+    Visibility follows the elements, the ``hidden`` attribute, inline styles and the page's own
+    style rules for a single tag, class or id. Scripts don't run and no other file is loaded.
     """
     return "\n".join(_lines(parse(html).children, _Style()))
 
@@ -166,13 +167,14 @@ def _lines(nodes: Iterable[Element | str], style: _Style) -> list[str]:
 def _appearance(element: Element, inherited: _Style) -> tuple[int, _Style | None]:
     """The line breaks around an element, and its style, which is ``None`` if it has no box."""
     tag, attributes = element.tag, element.attributes
-    if tag in _INVISIBLE or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+    is_closed = tag == "dialog" and "open" not in attributes
+    if tag in _INVISIBLE or "hidden" in attributes or is_closed:
         return 0, None
     breaks = 2 if tag in _SPACED else int(tag in _OWN_LINE)
     style = inherited._replace(preformatted=True) if tag in _PREFORMATTED else inherited
     if "style" not in attributes:
         return breaks, style
-    declared = dict(_DECLARATION.findall(attributes["style"].lower()))
+    declared = dict(DECLARATION.findall(attributes["style"].lower()))
     if "visibility" in declared:
         style = style._replace(shown=declared["visibility"] not in ("hidden", "collapse"))
     if "white-space" in declared:
@@ -185,7 +187,8 @@ def _appearance(element: Element, inherited: _Style) -> tuple[int, _Style | None
 def _shown_children(element: Element) -> list[Element | str]:
     children = element.children
     if element.tag == "details" and "open" not in element.attributes:
-        return [node for node in children if isinstance(node, Element) and node.tag == "summary"][:1]
+        elements = (node for node in children if isinstance(node, Element))
+        return [node for node in elements if node.tag == "summary"][:1]
     if element.tag in _PREFORMATTED and children and isinstance(children[0], str):
         return [children[0].removeprefix("\n"), *children[1:]]
     return children

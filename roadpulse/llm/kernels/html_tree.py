@@ -1,7 +1,8 @@
 """A tree of elements from real-world HTML, with the tags that browsers imply."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -16,7 +17,10 @@ BLOCKS = HEADINGS | LISTS | frozenset(
     "table xmp".split()
 )
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
-_VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
+_VOID = frozenset(
+    "area base br col embed frame hr img input link meta param source track wbr".split()
+)
+_FORMATTING = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title xmp".split()
 _SCOPE = frozenset("applet button caption marquee object table td template th".split())
 _TABLE_SCOPE = frozenset({"table", "template"})
@@ -48,6 +52,11 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _OVERLONG_NUMBER = re.compile(r"&#\d{64,};?")
 
+# The style properties that bear on a page's text.
+DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([\w-]++)")
+_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+_UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
+
 
 @dataclass(slots=True)
 class Element:
@@ -65,10 +74,11 @@ class _Builder:
         self.root = Element("body", {})
         self._stack = [self.root]
         self._open = Counter()
+        self.elements: list[Element] = []
 
     def text(self, source: str) -> None:
         if "&" in source:
-            source = unescape(_OVERLONG_NUMBER.sub("�", source))
+            source = unescape(_OVERLONG_NUMBER.sub("\ufffd", source))
         self._stack[-1].children.append(source)
 
     def start(self, tag: str, source: str = "") -> None:
@@ -88,6 +98,7 @@ class _Builder:
         pairs = reversed(_ATTRIBUTE.findall(source))
         element = Element(tag, {name.lower(): "".join(value) for name, *value in pairs})
         self._stack[-1].children.append(element)
+        self.elements.append(element)
         foreign = tag in ("svg", "math") or self._open["svg"] or self._open["math"]
         if tag not in _VOID and not (foreign and source.endswith("/")):
             self._stack.append(element)
@@ -95,8 +106,12 @@ class _Builder:
 
     def end(self, tag: str) -> None:
         scope = _TABLE_SCOPE if tag == "table" or tag in _TABLE_PARTS else _SCOPE
-        depth = self._find(HEADINGS if tag in HEADINGS else (tag,), () if tag == "template" else scope)
-        if depth and tag not in ("html", "body"):
+        names = HEADINGS if tag in HEADINGS else (tag,)
+        depth = self._find(names, () if tag == "template" else scope)
+        if depth and tag in _FORMATTING and self._find(BLOCKS, names):
+            # A block that began inside the element goes on after it.
+            self._open[self._stack.pop(depth).tag] -= 1
+        elif depth:
             self._end_from(depth)
         elif tag in ("p", "br"):
             self._stack[-1].children.append(Element(tag, {}))
@@ -124,7 +139,7 @@ class _Builder:
 
 def parse(html: str) -> Element:
     """The page's body. Any text is accepted, in time proportional to its length."""
-    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿")
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
     builder, position = _Builder(), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -140,4 +155,30 @@ def parse(html: str) -> Element:
                 builder.text(html[position:end])
                 position = end
     builder.text(html[position:])
+    _apply_style_sheets(builder.elements)
     return builder.root
+
+
+def _apply_style_sheets(elements: list[Element]) -> None:
+    """Put the rules for a single tag, class or id before each element's own ``style``."""
+    sheets = (text for element in elements if element.tag == "style" for text in element.children)
+    rules = defaultdict(dict)
+    for number, (selector, name, value) in enumerate(_layout_rules(" ".join(sheets))):
+        rules[selector][name] = selector.startswith("#"), selector.startswith("."), number, value
+    for element in elements if rules else ():
+        attributes = element.attributes
+        classes = (f".{name}" for name in attributes.get("class", "").split())
+        selectors = [element.tag, *classes, f"#{attributes.get('id', '')}"]
+        fitting = sorted((rule, name) for key in selectors for name, rule in rules[key].items())
+        declarations = (f"{name}:{rule[-1]};" for rule, name in fitting)
+        attributes["style"] = "".join(declarations) + attributes.get("style", "")
+
+
+def _layout_rules(sheet: str) -> Iterator[tuple[str, str, str]]:
+    """Each selector with a ``DECLARATION``'s name and value; nested rules are conditional."""
+    depth, selectors = 0, ""
+    for text, brace in _UP_TO_BRACE.findall(_CSS_COMMENT.sub("", sheet)):
+        if brace == "}" and depth == 1:
+            for name, value in dict(DECLARATION.findall(text.lower())).items():
+                yield from ((selector.strip(), name, value) for selector in selectors.split(","))
+        depth, selectors = max(depth + (1 if brace == "{" else -1), 0), text.rpartition(";")[2]

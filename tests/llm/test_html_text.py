@@ -17,6 +17,7 @@ SPACING = {
     "a&nbsp;&nbsp;b &amp; &#x41;&copy &unknown; 1 < 2": "a  b & A© &unknown; 1 < 2",
     "a<span style='display: block'>b</span><div style=display:inline>c</div>d": "a\nb\ncd",
     "<blockquote>a<br>b</blockquote>": "  a\n  b",
+    "<b><p>a</b>b</p>c": "ab\n\nc",
     "<h1>a<h2>b</h1>c": "a\n\nb\n\nc",
 }
 VISIBILITY = {
@@ -28,6 +29,8 @@ VISIBILITY = {
     "<template><table><td>a</template><dialog>b</dialog><img alt=c hidden>d": "d",
     "<details><summary>a</summary>b</details><details open>c</details>": "a\nc",
     "<a title='a > b' aria-hidden=true>c</a><svg><title/><desc>d</desc></svg>e": "ce",
+    "<style>#b{display:block}/*}*/.a,i{display:none}</style><p class='x a'>a<p class=a id=b>b<i>c": "b",
+    "<style>@media print{p{display:none}} div p{display:none}</style><p>a": "a",
     "a<p>b<a href='cut": "a\n\nb",
 }
 LISTS = {
