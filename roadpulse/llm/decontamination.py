@@ -59,11 +59,13 @@ class _Benchmark:
         self._index = PassageIndex(self._passages, rule.max_edit_share, rule.recall)
 
     def leaks(self, texts: list[str]) -> pa.Array:
-        """For each text and item, the match with the most unchanged words; the earliest on a tie."""
+        """For each text and item, the earliest of the matches with the most unchanged words."""
         tokens = Tokens(texts)
         matches = sorted(
             self._index.search(tokens.hashes, tokens.row_starts),
-            key=lambda match: (match.edits - len(self._passages[match.passage]), match.first, match),
+            key=lambda match: (
+                match.edits - len(self._passages[match.passage]), match.first, match
+            ),
         )
         found = [{} for _ in texts]
         for passage, edits, first, last in matches:

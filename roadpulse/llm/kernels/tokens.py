@@ -66,7 +66,7 @@ class Tokens:
         return (first >= ord("0")) & (first <= ord("9"))
 
     def span(self, first: int, last: int) -> tuple[int, int]:
-        """The half-open range of characters that tokens ``first`` to ``last`` take in their text."""
+        """The half-open range of characters of tokens ``first`` to ``last`` in their text."""
         origin = self._text_starts[self.rows[first]]
         end = self._starts[last] + self.lengths[last]
         return int(self._starts[first] - origin), int(end - origin)

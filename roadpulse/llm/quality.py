@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import map_texts
 from roadpulse.llm.kernels.arrays import as_lists, count_pairs, mix

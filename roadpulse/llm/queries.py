@@ -45,7 +45,7 @@ def held_out() -> Column:
 
 
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``(doc_id, label)`` from the column ``name`` of the labels, without the held-out documents."""
+    """``(doc_id, label)`` from the column ``name`` of the labels, without held-out documents."""
     labels = read_corpus_table(spark, data_dir, "labels")
     return labels.where(~held_out()).select("doc_id", F.col(name).alias("label"))
 
@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed: by a rule, or else by trees that learned from the ruled URLs."""
+    """Whether each page is allowed: by a rule, or by trees that learned from the ruled URLs."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     model = fit_url_model(label_by_rules(pages, URL_RULES))
     return judge_urls(pages, URL_RULES, model).drop("url")

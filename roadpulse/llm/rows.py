@@ -1,16 +1,16 @@
-"""Telling the rows of a corpus apart without relying on their ids, and keeping their columns safe."""
+"""Telling rows apart without relying on their ids, and keeping their columns safe."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """``docs`` as the single struct column ``row``, where no working column can clash with theirs."""
+    """``docs`` as the one struct column ``row``, so that no working column clashes with theirs."""
     return docs.select(F.struct("*").alias("row"))
 
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
-    """The columns of ``packed`` rows again, with ``results`` added or in place of their namesakes."""
+    """The columns of ``packed`` rows, with ``results`` added or in place of their namesakes."""
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)

@@ -32,7 +32,7 @@ _EVIDENCE = "array<struct<example_id: bigint, label: int, similarity: double>>"
 
 @dataclass(frozen=True)
 class TfIdf:
-    """A vector space: one dimension for each term of ``vocabulary``, and a last one for all words."""
+    """A vector space: one dimension per term of ``vocabulary``, and a last one for all words."""
 
     vocabulary: HashSet
     idf: np.ndarray

@@ -42,14 +42,20 @@ def test_bit_vectors_agree_with_the_table():
 def test_recall_at_the_edit_limit_and_nothing_beyond_it(spark):
     random = Random(2)
     items = [words(random, size) for size in (5, 9, 10, 15, 24, 35, 50, 64)]
-    cases = [(n, len(item) // 5 + over) for n, item in enumerate(items) for over in [0] * 60 + [2] * 9]
+    cases = [
+        (n, len(item) // 5 + over) for n, item in enumerate(items) for over in [0] * 60 + [2] * 9
+    ]
     texts = [
-        words(random, random.choice([0, 20])) + edited(random, items[n], edits) + words(random, n % 2 * 9)
+        words(random, random.choice([0, 20])) + edited(random, items[n], edits) + words(
+            random, n % 2 * 9
+        )
         for n, edits in cases
     ]
     docs, known = documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items))
     due = found = 0
-    for (n, _), text, leaks in zip(cases, texts, by_id(find_leaks(docs, known), "leaks"), strict=True):
+    for (n, _), text, leaks in zip(
+        cases, texts, by_id(find_leaks(docs, known), "leaks"), strict=True
+    ):
         distance = closest(items[n], text)
         expected = [(n, distance)] if distance <= len(items[n]) // 5 else []
         assert [(leak.item_id, leak.edits) for leak in leaks] in (expected, [])
@@ -62,7 +68,9 @@ def test_the_span_is_found_whatever_the_case_and_punctuation(spark):
     item = words(random, 20)
     copy = ",\n".join(item).upper()
     text = f"🙂 {prose(random, 90_000)} {copy}!! The end."
-    ((leak,),) = by_id(find_leaks(documents(spark, [text]), benchmark(spark, [" ".join(item)])), "leaks")
+    ((leak,),) = by_id(
+        find_leaks(documents(spark, [text]), benchmark(spark, [" ".join(item)])), "leaks"
+    )
     assert (text[leak.start : leak.end], leak.words, leak.edits) == (copy, 20, 0)
 
 
@@ -72,7 +80,9 @@ def test_parts_of_long_items_and_long_lines_leak_but_not_across_documents(spark)
     items = [" ".join(essay), f"{' '.join(question)}\n{' '.join(answer)}", " ".join(plain)]
     texts = [essay, essay[100:250], question, plain[:15], plain[15:]]
     found = find_leaks(documents(spark, map(" ".join, texts)).coalesce(1), benchmark(spark, items))
-    assert [[leak.item_id for leak in leaks] for leaks in by_id(found, "leaks")] == [[0], [0], [1], [], []]
+    assert [[leak.item_id for leak in leaks] for leaks in by_id(found, "leaks")] == [
+        [0], [0], [1], [], []
+    ]
 
 
 @pytest.mark.parametrize("block_bytes", [10**6, 150])

@@ -29,12 +29,16 @@ VISIBILITY = {
     "<template><table><td>a</template><dialog>b</dialog><img alt=c hidden>d": "d",
     "<details><summary>a</summary>b</details><details open>c</details>": "a\nc",
     "<a title='a > b' aria-hidden=true>c</a><svg><title/><desc>d</desc></svg>e": "ce",
-    "<style>#b{display:block}/*}*/.a,i{display:none}</style><p class='x a'>a<p class=a id=b>b<i>c": "b",
+    "<style>#b{display:block}/*}*/.a,i{display:none}</style><p class='x a'>a<i id=b>b<i>c": (
+        "b"
+    ),
     "<style>@media print{p{display:none}} div p{display:none}</style><p>a": "a",
     "a<p>b<a href='cut": "a\n\nb",
 }
 LISTS = {
-    "<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol><li>f</ul>g": "* a\n* b\n  9. c\n  10. d\n      e\n* f\n\ng",
+    "<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol><li>f</ul>g": (
+        "* a\n* b\n  9. c\n  10. d\n      e\n* f\n\ng"
+    ),
     "<ol><li>a<li hidden>b<li>c<li value=7>d<li>e": "1. a\n2. c\n7. d\n8. e",
     "<dl><dt>a<dd>b<dt>c<dd>d</dl>": "a\n  b\nc\n  d",
 }
@@ -43,7 +47,9 @@ TABLES = {
     "<table><tr><td><td>b<tr><td>日本<td>c": "      b\n日本  c",
     "<table><tr><td colspan=2>wide<td>x<tr><td>aaa<td>bbb<td>y": "wide      x\naaa  bbb  y",
     "<table><tr><td rowspan=2>a<td>b<tr><td>c": "a  b\n   c",
-    "<table>stray<caption>Cap</caption><thead><tr hidden><td>h<tbody><td>a<br>bb<td>c": "stray\nCap\na   c\nbb",
+    "<table>stray<caption>Cap</caption><thead><tr hidden><td>h<tbody><td>a<br>bb<td>c": (
+        "stray\nCap\na   c\nbb"
+    ),
     "<table><td>a<td><table><td>b<td>c<tr><td>dd</table><td>e</table>f": "a  b   c  e\n   dd\n\nf",
     "<table><form><tr><td>a</div><td>b</form></table>": "a  b",
 }

@@ -10,6 +10,7 @@ import pytest
 from roadpulse.llm import queries
 from roadpulse.plans.catalog import sql_of
 from tests.comparing import assert_same_rows
+from tests.test_executor_loss import lose_half_of_the_shuffle_output
 
 
 @pytest.fixture(scope="module")
@@ -37,14 +38,18 @@ def test_held_out_labels_never_reach_a_model(spark, sample_dir):
 def test_token_digests(spark, sample_dir, sample):
     encoded = queries.multilingual_codec(spark).encode(sample("documents"))
     for row in queries.token_digests(spark, sample_dir).join(encoded, "doc_id").collect():
-        assert row.ids_sha256 == sha256(struct.pack(f"<{row.n_tokens}I", *row.token_ids)).hexdigest()
+        assert row.ids_sha256 == sha256(
+            struct.pack(f"<{row.n_tokens}I", *row.token_ids)
+        ).hexdigest()
         assert row.decoded_sha256 == sha256(row.text.encode()).hexdigest()
 
 
 def test_every_verbatim_benchmark_item_is_found(spark, sample_dir, sample):
     items = sample("benchmark").collect()
     rows = queries.benchmark_leaks(spark, sample_dir).join(sample("documents"), "doc_id").collect()
-    verbatim = {(row.doc_id, item.item_id) for row in rows for item in items if item.text in row.text}
+    verbatim = {
+        (row.doc_id, item.item_id) for row in rows for item in items if item.text in row.text
+    }
     found = {(row.doc_id, leak.item_id) for row in rows if row.contaminated for leak in row.leaks}
     assert verbatim <= found
     assert 0 < len(found) <= 1.2 * len(verbatim)
@@ -61,3 +66,12 @@ def test_page_texts_hold_no_markup_or_scripts(spark, sample_dir, sample):
     texts = [row.text for row in queries.page_texts(spark, sample_dir).collect()]
     assert len(texts) == sample("pages").count()
     assert all(text and "</" not in text and "margin:" not in text for text in texts)
+
+
+@pytest.mark.parametrize("query", [queries.deduplicated_lines, queries.simhash_groups])
+def test_results_survive_the_loss_of_shuffle_output(spark, sample_dir, query):
+    first_shuffle = spark._jsc.sc().newShuffleId()
+    rows = query(spark, sample_dir).rdd
+    before = rows.collect()
+    assert lose_half_of_the_shuffle_output(spark, first_shuffle) > 0
+    assert sorted(rows.collect()) == sorted(before)

@@ -15,7 +15,7 @@ FINDINGS = "candidate string, before string, after string, path string, label in
 
 
 def finding(random, kind):
-    """A secret, and look-alikes that differ from it in their words, their path or their spelling."""
+    """A secret, and look-alikes that differ from it in their words, path or spelling."""
     noise = "".join(random.choices(string.ascii_letters + string.digits, k=random.randint(20, 30)))
     name = "".join(word.title() for word in random.sample(DICTIONARY, 3))
     value, lead, path = [
@@ -38,7 +38,9 @@ def test_unseen_secrets_are_found_and_look_alikes_are_not(spark, model, capsys):
     random = Random(2)
     findings = [finding(random, n % 4) for n in range(200)]
     rows = [(n, f[1] + f[0] + f[2], f[3]) for n, f in enumerate(findings)]
-    found = secret_scan.scan_secrets(table(spark, "doc_id bigint, text string, file string", rows), model, "file")
+    found = secret_scan.scan_secrets(
+        table(spark, "doc_id bigint, text string, file string", rows), model, "file"
+    )
     secrets = {row.doc_id: rows[row.doc_id][1][row.start : row.end] for row in found.collect()}
     assert secrets == {n: f[0] for n, f in enumerate(findings) if f[4]}
     found.explain()
@@ -80,4 +82,6 @@ def test_odd_rows_and_clashing_columns(spark, model):
 
 def test_without_examples_every_candidate_is_reported(spark):
     model = secret_scan.fit_secret_model(table(spark, FINDINGS, []), [])
-    assert secret_scan.scan_secrets(documents(spark, ["a" * 16]), model).collect() == [(0, 0, 16, 0.5)]
+    assert secret_scan.scan_secrets(documents(spark, ["a" * 16]), model).collect() == [
+        (0, 0, 16, 0.5)
+    ]

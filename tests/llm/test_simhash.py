@@ -62,7 +62,9 @@ def test_no_link_is_missed_however_buckets_and_batches_are_cut(spark, max_distan
 
 
 def test_a_hot_bucket_is_cut_into_bounded_tiles(spark):
-    members = spark.range(3000).select(F.col("id").alias("node"), F.greatest("id", F.lit(999)).alias("b"))
+    members = spark.range(3000).select(
+        F.col("id").alias("node"), F.greatest("id", F.lit(999)).alias("b")
+    )
     tiles = split_into_tiles(members, ["b"], slice_rows=100).groupBy("b", *TILE).count()
     assert max(row["count"] for row in tiles.collect()) < 300
 
@@ -77,7 +79,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 def test_null_and_repeated_ids(spark):
-    docs = with_ids(spark, [(None, "a"), (3, "a"), (3, "a"), (None, "b")]).withColumn("node", F.lit(1))
+    docs = with_ids(spark, [(None, "a"), (3, "a"), (3, "a"), (None, "b")]).withColumn(
+        "node", F.lit(1)
+    )
     groups = simhash.near_duplicate_groups(docs).select("doc_id", "component_id").collect()
     assert sorted(map(tuple, groups), key=str) == [(3, 3), (3, 3), (None, 3), (None, None)]
 

@@ -73,5 +73,7 @@ def test_a_sample_keeps_its_limits_and_takes_near_copies_once(spark):
 def test_a_sample_settles_null_and_repeated_rows(spark):
     docs = with_ids(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (4, "d"), (None, "e")])
     marks = [(1, 0), (1, 1), (2, 0), (3, None), (4, 7), (5, 1), (None, 1)]
-    sample = labelled_sample(docs, table(spark, "doc_id bigint, label int", marks), SampleLimits(9, 9))
+    sample = labelled_sample(
+        docs, table(spark, "doc_id bigint, label int", marks), SampleLimits(9, 9)
+    )
     assert sorted(map(tuple, sample.collect())) == [(1, 1, "b"), (2, 0, "")]

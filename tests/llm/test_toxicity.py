@@ -25,7 +25,9 @@ def unit_rows(random, count, n_terms, density):
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
 
 
-@pytest.mark.parametrize(("n_examples", "n_terms", "density"), [(700, 6, 0.3), (500, 90, 0.1), (3, 4, 0.5)])
+@pytest.mark.parametrize(
+    ("n_examples", "n_terms", "density"), [(700, 6, 0.3), (500, 90, 0.1), (3, 4, 0.5)]
+)
 def test_the_index_agrees_with_brute_force_ties_included(n_examples, n_terms, density):
     random = np.random.default_rng(n_examples)
     examples, queries = (unit_rows(random, n, n_terms, density) for n in (n_examples, 60))

@@ -25,7 +25,9 @@ CASES = {
     "example.com/de/": ("", "", None),
     "": ("", "", None),
     None: ("", "", None),
-    "a://example.com/de/" + "ab/" * 50_000: ("example.com", "/de/" + "ab/" * 50_000, "example.com/de/"),
+    "a://example.com/de/" + "ab/" * 50_000: (
+        "example.com", "/de/" + "ab/" * 50_000, "example.com/de/"
+    ),
 }
 
 
