@@ -11,7 +11,6 @@ from roadpulse.jobs import (
     incremental,
     learning,
     quality,
-    raw_maintenance,
     recovery,
     scheduled,
 )
@@ -109,9 +108,9 @@ def pack(
     land_arrays(pack_measurements(queue, size), raw, Load(load))
 
 
-def compact(spark: SparkSession, raw: str, out: str, since: datetime | None = None) -> None:
-    """Compact the raw zone into Parquet by day, without repeated readings."""
-    raw_maintenance.compact_raw_zone(read_raw_files(spark, raw, since), out).show()
+def compact(spark: SparkSession, raw: str, out: str) -> None:
+    """Compact the raw zone's new files into Parquet by day, without repeated readings."""
+    incremental.compact_new_folder_files(spark, raw, out).show()
 
 
 def merge_files(spark: SparkSession, raw: str, out: str) -> None:
@@ -129,7 +128,8 @@ def repair(
 ) -> None:
     """Land again the readings that the consumer committed but lost."""
     messages, log = open_topic(topic).read(spark), read_as(spark, commits, "offset_commits")
-    print(f"Recovered {recovery.repair_raw_zone(messages, log, raw, group=group).count()} readings.")
+    recovered = recovery.repair_raw_zone(messages, log, raw, group=group)
+    print(f"Recovered {recovered.count()} readings.")
 
 
 def fetch(spark: SparkSession, raw: str, names: list[str], out: str) -> int:
@@ -151,8 +151,8 @@ def evaluate_rules(
     as_of: datetime | None = None,
 ) -> None:
     """Publish the samples of the last five minutes that pass threshold rules, and count them."""
-    rules = dict(rule or DASHBOARD_RULES)
-    dashboard_jobs.evaluate_rules(read_as(spark, samples, "gauge_samples"), out, rules, as_of).show()
+    scraped = read_as(spark, samples, "gauge_samples")
+    dashboard_jobs.evaluate_rules(scraped, out, dict(rule or DASHBOARD_RULES), as_of).show()
 
 
 def review_incidents(

@@ -61,7 +61,6 @@ _OPTIONS = {
     "size": {"type": int, "help": "readings per JSON array"},
     "arrays_per_file": {"type": int, "help": "most arrays in one file; 0 for no limit"},
     "as_of": {"type": _instant, "help": "ignore readings after this ISO time, by default in UTC"},
-    "since": {"type": _instant, "help": "don't open raw files written before this ISO time"},
     "scheduled_at": {"type": _instant, "help": "ISO time for which the run was scheduled"},
     "retry_delay": {"type": _seconds, "help": "seconds to wait before retrying a step"},
     "within": {"type": _seconds, "help": "seconds to remember a reading; by default for good"},

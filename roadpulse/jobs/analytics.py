@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import history
+from roadpulse.operators.generic.passes import staged
 from roadpulse.operators.raw_files import file_readings
 from roadpulse.schema import READING_FIELDS, READING_SCHEMA
-from roadpulse.session import cached, materialize
+from roadpulse.session import materialize
 from roadpulse.sources.folders import Folder
 from roadpulse.sources.published import PublishedTable, export, publish
 from roadpulse.sources.raw_zone import read_raw_files
@@ -49,7 +50,7 @@ def export_zone_stats(files: DataFrame, export_dir: str) -> DataFrame:
 
 def refresh_analytics(files: DataFrame, out_dir: str) -> Refresh:
     """Recompute the analytics zone from all raw ``files``, parsing them only once."""
-    with cached(file_readings(files).select(*READING_FIELDS)) as readings:
+    with staged(file_readings(files).select(*READING_FIELDS)) as readings:
         return publish_analytics(readings, out_dir)
 
 

@@ -1,6 +1,6 @@
 """The whole system in one run: from queued measurements to the zone table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadpulse.jobs.analytics import refresh_analytics
@@ -26,13 +26,14 @@ def run_end_to_end(measurements: DataFrame, out_dir: str) -> DataFrame:
     if not topic.has_messages(spark):
         topic.publish(encode_measurements(measurements))
     land_topic(topic.subscribe(spark), raw_dir, f"{out_dir}/ingest").awaitTermination()
-    files = read_raw_files(spark, raw_dir)
+    scanned = Observation()
+    files = read_raw_files(spark, raw_dir).observe(scanned, F.count("*").alias("lines"))
     zone_stats = refresh_analytics(files, f"{out_dir}/analytics").zone_stats
 
     counts = {
         "source": measurements.count(),
         "topic": topic.read(spark).count(),
-        "raw zone": files.count(),
+        "raw zone": scanned.get["lines"],
         "zone table": zone_stats.agg(F.zeroifnull(F.sum("n_readings"))).first()[0],
     }
     if len(set(counts.values())) > 1:

@@ -4,11 +4,13 @@ A load that stops halfway leaves the previous table readable, and can simply be
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.times import utc_date
+from roadpulse.jobs.raw_maintenance import compact_raw_zone
 from roadpulse.operators.generic.keyed import broadcast_if_small
 from roadpulse.operators.patterns import zone_stats_by_run
 from roadpulse.operators.raw_files import file_readings
@@ -22,6 +24,7 @@ from roadpulse.sources.raw_zone import list_raw_files, open_raw_files, read_raw_
 
 RUNNING_ZONE_TABLE = "running_zone_stats"
 MERGED_FILES = "merged_files"
+COMPACTED_FILES = "compacted_files"
 SENSOR_TABLE = "sensor_state"
 DAILY_ZONE_TABLE = "daily_zone_stats"
 RUN_HISTORY_TABLE = "zone_stats_history"
@@ -37,14 +40,25 @@ def merge_new_files(files: DataFrame, out_dir: str) -> DataFrame:
 
 def merge_new_folder_files(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """``merge_new_files`` for a raw folder, of which only the new files are opened."""
+    is_first = not PublishedTable(spark, f"{out_dir}/{RUNNING_ZONE_TABLE}").exists()
+    return _merge(list_raw_files(spark, raw_dir), partial(_open, raw_dir, is_first), out_dir)
 
-    def open_files(new: DataFrame) -> DataFrame:
-        if PublishedTable(spark, f"{out_dir}/{RUNNING_ZONE_TABLE}").exists():
-            return open_raw_files(spark, raw_dir, new)
-        # At first every file is new, and one listing is cheaper than finding each by its name.
-        return _only(read_raw_files(spark, raw_dir), new)
 
-    return _merge(list_raw_files(spark, raw_dir), open_files, out_dir)
+def compact_new_folder_files(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """``compact_raw_zone`` for the files of a raw folder that weren't compacted before."""
+    ledger = PublishedTable(spark, f"{out_dir}/{COMPACTED_FILES}")
+    names, is_first = list_raw_files(spark, raw_dir), not ledger.exists()
+    new = materialize(names if is_first else names.join(ledger.read(), "file_name", "anti"))
+    report = compact_raw_zone(_open(raw_dir, is_first, new), out_dir)
+    ledger.append(new)
+    return report
+
+
+def _open(raw_dir: str, is_first: bool, names: DataFrame) -> DataFrame:
+    # At first every file is new, and one listing is cheaper than finding each by its name.
+    if is_first:
+        return _only(read_raw_files(names.sparkSession, raw_dir), names)
+    return open_raw_files(names.sparkSession, raw_dir, names)
 
 
 def _only(files: DataFrame, names: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.jobs.analytics import publish_analytics, validate_zones
+from roadpulse.operators.generic.passes import staged
 from roadpulse.operators.history import network_summary
 from roadpulse.operators.raw_files import accepted, file_elements
-from roadpulse.session import cached
 from roadpulse.sources.published import PublishedTable
 
 REPORT_TABLE = "run_reports"
@@ -58,13 +58,12 @@ def scheduled_run(
     figures: dict[str, object] = {}
     attempt = partial(_with_retries, delay=retry_delay)
 
-    with ExitStack() as caches:
+    with ExitStack() as stages:
 
         def check_input() -> DataFrame:
-            # Spark would answer a new read of the same folder from an earlier attempt's cache.
-            caches.close()
+            stages.close()
             files = open_files()
-            elements = caches.enter_context(cached(file_elements(files).drop("rejected_text")))
+            elements = stages.enter_context(staged(file_elements(files).drop("rejected_text")))
             figures.update(_input_figures(files, elements))
             if not figures["n_readings"]:
                 raise ValueError("the raw zone holds no readings")

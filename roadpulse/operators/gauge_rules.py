@@ -64,7 +64,9 @@ def passing_samples(samples: DataFrame, rules: Rules) -> DataFrame:
     """
     if not rules or not all(rules.values()):
         raise ValueError("Give at least one rule, and at least one condition for each.")
-    conditions = dict.fromkeys(Threshold(*condition) for rule in rules.values() for condition in rule)
+    conditions = dict.fromkeys(
+        Threshold(*condition) for rule in rules.values() for condition in rule
+    )
     names = {condition: f"value_{number}" for number, condition in enumerate(conditions)}
     instants = (
         samples.where(F.greatest(F.lit(False), *[condition.is_met() for condition in names]))

@@ -144,7 +144,9 @@ def last_known_kpis(samples: DataFrame) -> DataFrame:
     counter = status_over_time(samples).select(
         "sample_ts", F.lit("congested"), F.lit(None), F.col("congested").cast("double")
     )
-    return last_not_null(kpis_over_time(samples).union(counter), ["kpi", "group_label"], "kpi_value")
+    return last_not_null(
+        kpis_over_time(samples).union(counter), ["kpi", "group_label"], "kpi_value"
+    )
 
 
 def rank_series(samples: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Computations that go over a table again and again until it stops changing."""
+"""Computations that go over a table several times, or until it stops changing."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,19 @@ class Scratch:
         self._folder.discard_own(keep=set())
 
 
-def spread_lowest(seeds: DataFrame, value: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` as Parquet while several actions read them, if they're too many to cache."""
+    scratch = Scratch(rows.sparkSession)
+    try:
+        yield scratch.store(rows)
+    finally:
+        scratch.clear()
+
+
+def spread_lowest(
+    seeds: DataFrame, value: str, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The lowest ``value`` that reaches each key, which is all the other columns of ``seeds``.
 
     ``step`` turns rows into what they offer their neighbours. Each pass takes a step from the rows

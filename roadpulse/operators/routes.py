@@ -84,7 +84,9 @@ def rank_bottlenecks(readings: DataFrame, links: DataFrame) -> DataFrame:
     return ranked.select("road_id", (F.col("n_worse") + 1).alias("place"), *roads.columns[1:])
 
 
-def travel_times(readings: DataFrame, links: DataFrame, destination: str | None = None) -> DataFrame:
+def travel_times(
+    readings: DataFrame, links: DataFrame, destination: str | None = None
+) -> DataFrame:
     """The least ``travel_seconds`` from each linked road to ``destination``, by hour of the day.
 
     A link is driven at the mean speed of its first road in that hour, or at the network's where

@@ -56,7 +56,7 @@ def watch_files(spark: SparkSession) -> DataStreamReader:
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of each file that Spark listed for ``scan``, with the empty ones that it skips."""
+    """The ``uri`` of each file that Spark listed for ``scan``, even the empty ones it skips."""
     spark = scan.sparkSession
     # The names stay in the JVM; Python would fetch them one call at a time.
     arrays = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")

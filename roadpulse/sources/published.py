@@ -252,7 +252,9 @@ class PublishedTable:
 
     def _commit(self, draft: _Version, rows: DataFrame, load: Load | None) -> _Version:
         loads = draft.loads | ({load.source: load.number} if load else {})
-        version = replace(draft, number=draft.number + 1, schema=rows.schema.jsonValue(), loads=loads)
+        version = replace(
+            draft, number=draft.number + 1, schema=rows.schema.jsonValue(), loads=loads
+        )
         self._versions.create_text(version.file_name, json.dumps(asdict(version)))
 
         self._recent.append(version)

@@ -7,7 +7,7 @@ retried. A file outside the loads comes from another writer, and must be one arr
 
 import re
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,29 +33,28 @@ _MANIFEST_SCHEMA = (
     "partition_id bigint, batch_no bigint, first_offset bigint, last_offset bigint, "
     "total_vehicles bigint, batch_name string, checksum string, location string"
 )
-_IN_A_LOAD = r"/load=[^/]*-\d{8,}/"
+_IN_A_LOAD = r"/load=[^/]*-\d{8,}/(?:.*/)?part-[^/]*$"
 
 
-def read_raw_files(spark: SparkSession, path: str, since: datetime | None = None) -> DataFrame:
+def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
     """A raw folder of any layout, with the columns of the ``raw_files`` table.
 
-    A load gives one row per line, and every other file exactly one, even if it is empty. Names are
-    relative to the folder. With ``since``, only files that got content from then on are opened.
-    A missing folder raises.
+    A load gives one row per line, and every other file exactly one. An empty file has no time.
+    Names are relative to the folder, and a missing folder raises.
     """
     base, folder = base_folder(spark, path), Folder(spark, path)
-    files = _from_lines(spark.read.text(path, recursiveFileLookup=True), base)
-    if not 0 < folder.count(LOAD_PATTERN) == folder.count("[^_.]*"):
-        files = files.union(_from_whole(spark.read.text(path, True, recursiveFileLookup=True), base))
-        files = files.union(_empty_files(spark, path, base))
-    return files.where(F.col("written_at") >= since) if since else files
+    lines = _from_lines(spark.read.text(path, recursiveFileLookup=True), base)
+    if 0 < folder.count(LOAD_PATTERN) == folder.count("[^_.]*"):
+        return lines
+    whole = _from_whole(spark.read.text(path, wholetext=True, recursiveFileLookup=True), base)
+    return lines.union(whole).union(_empty_files(spark, path, base))
 
 
 def stream_raw_files(spark: SparkSession, path: str) -> DataFrame:
     """``read_raw_files`` as a stream that picks up new files; it passes over empty ones."""
     base = base_folder(spark, path)
-    lines = watch_files(spark).text(path, recursiveFileLookup=True)
-    whole = watch_files(spark).text(path, True, recursiveFileLookup=True)
+    lines = watch_files(spark).text(path, pathGlobFilter="part-*", recursiveFileLookup=True)
+    whole = watch_files(spark).text(path, wholetext=True, recursiveFileLookup=True)
     return _from_lines(lines, base).union(_from_whole(whole, base))
 
 
@@ -73,7 +72,8 @@ def open_raw_files(spark: SparkSession, path: str, names: DataFrame) -> DataFram
     paths = [exact_path(base, name) for (name,) in names.distinct().collect()]
     in_loads = [file for file in paths if re.search(_IN_A_LOAD, file)]
     lines = spark.read.text(in_loads, recursiveFileLookup=True)
-    whole = spark.read.text(sorted(set(paths) - set(in_loads)), True, recursiveFileLookup=True)
+    others = sorted(set(paths) - set(in_loads))
+    whole = spark.read.text(others, wholetext=True, recursiveFileLookup=True)
     return _from_lines(lines, base).union(_from_whole(whole, base))
 
 

@@ -75,7 +75,7 @@ def test_from_measurements_to_a_validated_report(spark, run, tmp_path, capsys):
         f"refresh {zones}",
         f"validate {zones}",
         schedule,
-        f"compact {zones} --since 2000-01-01",
+        f"compact {zones}",
         f"merge-files {zones}",
         f"subscribe --topic {data}/topic --job {data}/decoded --every once",
         f"live-kpis --readings {data}/decoded/log --job {data}/live --every once",
@@ -100,16 +100,22 @@ def test_from_measurements_to_a_validated_report(spark, run, tmp_path, capsys):
     (current,) = capsys.readouterr().out.split()
     run(f"export --table {data}/out/traffic_zone_stats --out {data}/copied")
     run(f"export-zones --raw {data}/raw --out {data}/plain")
-    for folder in (current, f"{data}/copied/traffic_zone_stats", f"{data}/plain/traffic_zone_stats"):
-        assert duckdb.sql(f"SELECT total_vehicles FROM '{folder}/**/*.parquet'").fetchall() == [(40,)]
+    for folder in (
+        current, f"{data}/copied/traffic_zone_stats", f"{data}/plain/traffic_zone_stats"
+    ):
+        assert duckdb.sql(
+            f"SELECT total_vehicles FROM '{folder}/**/*.parquet'"
+        ).fetchall() == [(40,)]
         assert_same_rows(spark.read.parquet(folder).select("total_vehicles"), [(40,)])
 
 
-def test_real_files_give_the_same_answers_as_the_table_of_their_texts(spark, run, sample_dir, tmp_path):
+def test_real_files_give_the_same_answers_as_the_table_of_their_texts(
+    spark, run, sample_dir, tmp_path
+):
     raw = tmp_path / "raw"
     raw.mkdir()
     for number, row in enumerate(read_table(spark, sample_dir, "raw_files").collect()):
-        text = row.file_text.replace("},{", "},\n{") if number % 2 else row.file_text
+        text = row.file_text.replace("[{", "[\n{\r\n", 1) if number % 2 else row.file_text
         (raw / row.file_name).write_bytes(text.encode())
 
     zones = f"--raw {raw} --out {tmp_path}"

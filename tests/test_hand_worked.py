@@ -205,12 +205,16 @@ def test_reconcile_topic_and_raw_zone(query):
         topic_messages=[message(n, payload(row)) for n, row in enumerate([lost, fine, twice])],
         raw_files=[raw_file("a", array_text(fine, twice, twice, old))],
     )
-    assert_same_rows(differences.drop("event_time"), [("a", 1, 0, "missing"), ("c", 1, 2, "surplus")])
+    assert_same_rows(
+        differences.drop("event_time"), [("a", 1, 0, "missing"), ("c", 1, 2, "surplus")]
+    )
 
 
 def test_decode_zero_filled(query):
     texts = [payload(reading(1)), '{"zone":"north","occupancyRate":70}', "17"]
-    result = query("decode_zero_filled", topic_messages=[message(*pair) for pair in enumerate(texts)])
+    result = query(
+        "decode_zero_filled", topic_messages=[message(*pair) for pair in enumerate(texts)]
+    )
     assert_same_rows(result, [("north", 2, 1, 60.0, 30.0, 0, 1)])
 
 
@@ -233,7 +237,9 @@ def test_consumer_lag(query):
 
 @pytest.mark.parametrize(("partition", "offset"), [(65_536, 1), (0, 2**48), (0, -1)])
 def test_a_position_that_does_not_fit_its_seq_raises(spark, partition, offset):
-    messages = frame(spark, [message(1, "{}", partition) | {"msg_offset": offset}], "topic_messages")
+    messages = frame(
+        spark, [message(1, "{}", partition) | {"msg_offset": offset}], "topic_messages"
+    )
     with pytest.raises(PySparkException, match="doesn't fit"):
         as_readings(messages).collect()
 
@@ -248,13 +254,19 @@ def test_time_in_speed_band(query):
     tuesday = at(days=1).date()
     assert_same_rows(
         query("time_in_speed_band", readings=rows).drop("road_id"),
-        [(MONDAY, "green", 600.0, 1.0), (tuesday, "green", 600.0, 0.25), (tuesday, "red", 1800.0, 0.75)],
+        [
+            (MONDAY, "green", 600.0, 1.0),
+            (tuesday, "green", 600.0, 0.25),
+            (tuesday, "red", 1800.0, 0.75),
+        ],
     )
 
 
 def test_learn_congestion_thresholds(query):
     rows = [reading(1, occupancy_rate=41.5)] * 5 + [jammed(2)] * 6 + [jammed(3, road_id="r2")]
-    assert_same_rows(query("learn_congestion_thresholds", readings=rows), [("r1", 11, 42, 60.0, 10.0)])
+    assert_same_rows(
+        query("learn_congestion_thresholds", readings=rows), [("r1", 11, 42, 60.0, 10.0)]
+    )
 
 
 def test_speed_occupancy_fit(query):

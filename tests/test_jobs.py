@@ -1,6 +1,7 @@
 """Batch jobs: what they publish, and how they behave when repeated or when something fails."""
 
 import json
+import os
 from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import Mock, patch
@@ -174,6 +175,14 @@ class TestRawMaintenance:
         assert_same_rows(rejects, [(2, "17"), (-1, '[{"zone":')])
         assert read_raw_files(spark, raw).count() == 3
 
+    def test_a_folders_files_are_compacted_once_however_old_they_look(self, spark, raw, out):
+        incremental.compact_new_folder_files(spark, raw, out)
+        Path(raw, "restored.json").write_text(array_text(reading(1), reading(2, road_id="r2")))
+        os.utime(Path(raw, "restored.json"), (0, 0))
+        report = incremental.compact_new_folder_files(spark, raw, out)
+        assert_same_rows(report, [(START.date(), 1, 2, 3, 30)])
+        assert incremental.compact_new_folder_files(spark, raw, out).isEmpty()
+
 
 class TestIncrementalTables:
     @staticmethod

@@ -26,7 +26,9 @@ class TestRepair:
         commits = frame(spark, [commit(1, 5), commit(2, 4)], "offset_commits")
         return lambda: recovery.repair_raw_zone(messages, commits, str(tmp_path))
 
-    def test_lost_copies_land_once_even_after_a_stop(self, spark, either_grouping, tmp_path, repair):
+    def test_lost_copies_land_once_even_after_a_stop(
+        self, spark, either_grouping, tmp_path, repair
+    ):
         with patch.object(Folder, "rename", side_effect=OSError), pytest.raises(OSError):
             repair()
         assert_same_rows(repair().select("msg_offset", "vehicle_count"), [(1, 1), (2, 1), (3, 2)])

@@ -31,7 +31,11 @@ def test_the_fastest_route_depends_on_the_hour(spark):
     expected = {"a": (30, 100), "b": (20, 370), "c": (10, 10), "z": (0, 0), "y": (None, None)}
     assert_same_rows(
         times.withColumn("travel_seconds", times.travel_seconds.cast("int")),
-        [(road, 8 + n, seconds) for road, both in expected.items() for n, seconds in enumerate(both)],
+        [
+            (road, 8 + n, seconds)
+            for road, both in expected.items()
+            for n, seconds in enumerate(both)
+        ],
     )
 
 
@@ -39,13 +43,22 @@ def test_an_incidents_queue_stops_at_the_first_road_that_flows(spark):
     def on(road, minute, speed):
         return jammed(minute, at(minutes=minute), road_id=road, average_speed=speed)
 
-    own = [on("a", *pair) for pair in [(-61, 9), (-60, 80), (-1, 60), (-1, 60), (0, 4), (20, 29), (700, 30)]]
+    own = [
+        on("a", *pair)
+        for pair in [(-61, 9), (-60, 80), (-1, 60), (-1, 60), (0, 4), (20, 29), (700, 30)]
+    ]
     others = [on("b", 0, 5), on("c", 19, 5), on("d", 20, 5), on("e", 5, 5), on("f", 5, 5)]
     report = {"report_id": 1, "road_id": "a", "opened_at": at(), "closed_at": at(minutes=20)}
-    reports = [report, report | {"report_id": 2, "road_id": "x"}, report | {"report_id": 3, "closed_at": at()}]
+    reports = [
+        report,
+        report | {"report_id": 2, "road_id": "x"},
+        report | {"report_id": 3, "closed_at": at()},
+    ]
     result = impact.incident_impact(
         frame(spark, reports, "incident_reports"),
         frame(spark, own + others),
         links(spark, ba=1, cb=1, ac=1, dc=1, ed=1, af=1),
     )
-    assert_same_rows(result, [(1, "a", 70.0, 4.0, 2, at(minutes=700)), (2, "x", None, None, 0, None)])
+    assert_same_rows(
+        result, [(1, "a", 70.0, 4.0, 2, at(minutes=700)), (2, "x", None, None, 0, None)]
+    )

@@ -20,7 +20,7 @@ from roadpulse.sources import raw_zone, topic
 from roadpulse.sources.folders import Folder, Load
 from roadpulse.sources.published import Fold, PublishedTable, export, publish, read_published
 from roadpulse.sources.tables import stream_as
-from tests.building import array_text, at, frame, measurement, payload, reading, rows_on_disk, utc
+from tests.building import array_text, at, frame, measurement, payload, reading, rows_on_disk
 from tests.comparing import assert_same_rows
 from tests.kafka_stand_in import kafka_stand_in
 
@@ -198,12 +198,13 @@ class TestRawZone:
         files = raw_zone.read_raw_files(spark, f"{tmp_path}/{path}")
         assert_same_rows(files.drop("written_at"), [("x.json", "[]")])
 
-    def test_older_files_can_be_left_unopened(self, spark, tmp_path):
-        for name, hours in {"old": 0, "new": 2}.items():
+    def test_other_files_can_be_left_unopened(self, spark, tmp_path):
+        for name in ("old", "new"):
             (tmp_path / name).write_text(array_text(reading(1, road_id=name)))
-            os.utime(tmp_path / name, (0, utc(at(hours=hours)).timestamp()))
-        files = raw_zone.read_raw_files(spark, str(tmp_path), since=utc(at(hours=1)))
+        names = raw_zone.list_raw_files(spark, str(tmp_path)).where("file_name = 'new'")
+        files = raw_zone.open_raw_files(spark, str(tmp_path), names)
         assert_same_rows(file_readings(files).select("road_id"), [("new",)])
+        assert len(files.inputFiles()) == 1
 
     def test_a_missing_folder_raises(self, spark, tmp_path):
         with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
@@ -238,7 +239,9 @@ class TestTopic:
 
     def test_only_messages_with_a_key_share_a_task_on_their_way_to_kafka(self, spark, in_pieces):
         queue = [measurement(n, sensor_id=["a", None][n % 2]) for n in range(200)]
-        records = topic._to_kafka_records(encode_measurements(frame(spark, queue, "sensor_measures")))
+        records = topic._to_kafka_records(
+            encode_measurements(frame(spark, queue, "sensor_measures"))
+        )
         tasks = records.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
         assert_same_rows(tasks, [("a", 1), (None, 8)])
 
