@@ -9,6 +9,8 @@ Each subpackage builds on the ones before it:
 - ``jobs`` and ``streaming``: batch and streaming jobs that write their results.
 - ``plans``: ready-made queries over a folder of input tables.
 - ``cli``: the command line.
+
+The optional ``llm`` subpackage prepares text corpora, and none of the others depends on it.
 """
 
 __version__ = "0.1.0"

@@ -5,6 +5,7 @@ and whose speed and occupancy are numbers or ``"NaN"``, which means null. Any fi
 or absent, and unknown fields are ignored.
 """
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -65,9 +66,13 @@ def wire_columns() -> list[Column]:
     return [F.col(column).alias(field) for field, column in WIRE_FIELDS.items()]
 
 
-def encode_reading() -> Column:
-    """The current row as a compact JSON object, null fields included."""
-    return F.to_json(F.struct(*wire_columns()), KEEP_NULLS)
+def encode_reading(*origin: str) -> Column:
+    """The current row as a compact JSON object, with null fields and the ``origin`` columns."""
+    text = F.to_json(F.struct(*wire_columns(), *origin), KEEP_NULLS)
+    # JSON has no infinity, but a number beyond the range of a double decodes to it.
+    is_infinite = (F.abs("average_speed") == math.inf) | (F.abs("occupancy_rate") == math.inf)
+    quoted = f'("(?:{"|".join(_LOOSE_FIELDS)})":)"(-?)Infinity"'
+    return F.when(is_infinite, F.regexp_replace(text, quoted, r"$1$2\1e999")).otherwise(text)
 
 
 def decode_reading(text: Column) -> Column:

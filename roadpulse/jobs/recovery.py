@@ -10,10 +10,16 @@ from roadpulse.functions.times import floor_div
 from roadpulse.operators import offsets
 from roadpulse.operators.batches import BATCH_SIZE, pack_batches
 from roadpulse.operators.raw_files import file_elements, lost_readings
-from roadpulse.schema import READING_FIELDS, TABLE_SCHEMAS
+from roadpulse.schema import POSITION, POSITION_SCHEMA, READING_FIELDS, TABLE_SCHEMAS
 from roadpulse.session import materialize
 from roadpulse.sources.folders import Folder, Load
-from roadpulse.sources.raw_zone import land_arrays, open_raw_files, read_manifest, read_raw_files
+from roadpulse.sources.raw_zone import (
+    land_arrays,
+    open_raw_files,
+    read_lines,
+    read_manifest,
+    read_raw_files,
+)
 
 
 class RepairIncomplete(RuntimeError):
@@ -34,7 +40,7 @@ def repair_raw_zone(
     archived: DataFrame | None = None,
     group: str = offsets.LANDING_GROUP,
 ) -> DataFrame:
-    """Land the readings that ``group`` committed but the raw zone lacks; return them by position.
+    """Land the readings that ``group`` committed but the raw zone lacks; return them as read back.
 
     ``archived`` are raw files that count as landed but are kept outside ``raw_dir``. The readings
     appear as one new load, whole or not at all, so a repair can be stopped or repeated at will.
@@ -42,21 +48,22 @@ def repair_raw_zone(
     """
     spark = messages.sparkSession
     consumed = offsets.consumed_by(messages, commits, group)
+    if archived is None:
+        archived = spark.createDataFrame([], TABLE_SCHEMAS["raw_files"]).limit(0)
 
     def landed() -> DataFrame:
-        files = archived or spark.createDataFrame([], TABLE_SCHEMAS["raw_files"])
         has_folder = Folder(spark, raw_dir).exists()
-        return files.unionByName(read_raw_files(spark, raw_dir)) if has_folder else files
+        return archived.unionByName(read_raw_files(spark, raw_dir)) if has_folder else archived
 
     lost = materialize(lost_readings(consumed, landed()))
     if lost.isEmpty():
         return lost
     batched = lost.withColumn("batch_no", floor_div(F.col("msg_offset"), BATCH_SIZE))
-    arrays = pack_batches(batched, "partition_id", "msg_offset")
-    land_arrays(arrays, raw_dir, Load(f"repair-{uuid.uuid4().hex}"))
+    arrays = pack_batches(batched, *POSITION, origin=POSITION)
+    folder = land_arrays(arrays, raw_dir, Load(f"repair-{uuid.uuid4().hex}"))
     if n_missing := lost_readings(consumed, landed()).count():
         raise RepairIncomplete(f"{n_missing} consumed readings are still missing from {raw_dir}.")
-    return lost
+    return read_lines(spark, folder, POSITION_SCHEMA)
 
 
 def fetch_batches(names: DataFrame, raw_dir: str) -> Fetched:

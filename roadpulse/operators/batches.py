@@ -1,5 +1,7 @@
 """The raw zone's array layout: a fixed number of consecutive readings per JSON array."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,15 @@ def count_batches(
     return numbered.withColumn("batch_no", floor_div(F.col("batch_no"), size))
 
 
-def pack_batches(batched: DataFrame, key: str, order: str, *more: Column) -> DataFrame:
-    """One row per batch: ``n_readings``, the array as ``file_text``, and ``more`` aggregates."""
-    objects = F.sort_array(F.collect_list(F.struct(order, encode_reading().alias("json"))))["json"]
+def pack_batches(
+    batched: DataFrame, key: str, order: str, *more: Column, origin: Sequence[str] = ()
+) -> DataFrame:
+    """One row per batch: ``n_readings``, the array as ``file_text``, and ``more`` aggregates.
+
+    The ``origin`` columns become further fields of each reading.
+    """
+    entry = F.struct(order, encode_reading(*origin).alias("json"))
+    objects = F.sort_array(F.collect_list(entry))["json"]
     return batched.groupBy(key, "batch_no").agg(
         F.count("*").cast("int").alias("n_readings"),
         F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]")).alias("file_text"),

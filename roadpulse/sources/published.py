@@ -165,6 +165,8 @@ class PublishedTable:
     ) -> None:
         """Replace the partitions ``values`` by ``rewrite(their rows)``, leaving the others."""
         base = self._current()
+        if base.appended:
+            raise ValueError("A table that is appended to can only be replaced as a whole.")
         names = {f"{self._partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
         touched = {name: data for name, data in base.folders.items() if name in names}
         kept = {name: data for name, data in base.folders.items() if name not in names}

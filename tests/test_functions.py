@@ -1,5 +1,6 @@
 """Column expressions: the wire format, clock text and colour bands."""
 
+import math
 from datetime import date, datetime
 
 import pytest
@@ -21,6 +22,7 @@ def test_decoding_undoes_encoding(spark):
         reading(1, road_id='a "b" \\ \n\t\x01 →', zone_name="Pré ", sensor_id=""),
         reading(2, vehicle_count=-(2**31), average_speed=1e-7, occupancy_rate=1e21),
         reading(3) | dict.fromkeys(READING_FIELDS),
+        reading(4, average_speed=-math.inf, road_id='"averageSpeed":"Infinity"'),
     ]
     readings = frame(spark, rows).select(*READING_FIELDS)
     decoded = readings.select(wire.decode_reading(wire.encode_reading()).alias("reading"))

@@ -112,7 +112,8 @@ def readings_as_messages(offsets):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, job, name):
+def test_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, job, monkeypatch, name):
+    monkeypatch.setattr("roadpulse.sources.published._GENERATION_SIZE", 3)
     case = CASES[name]
     rows = read_table(spark, awkward_dir, case.table).toArrow().to_pylist()
     if case.arrival_order:
