@@ -171,10 +171,9 @@ def _parse_value(text: Column, shape: _Shape) -> Column:
 
     def content(parsed: Column) -> Column:
         first, value, last = (F.get(parsed["items"], place) for place in range(3))
-        is_sealed = (shape.carried(first) == seal) & (shape.carried(last) == shape.carried(first))
-        return F.when(
-            parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 3) & is_sealed, value
-        )
+        is_whole = parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 3)
+        is_sealed = (shape.carried(first) == seal) & (shape.carried(last) == seal)
+        return F.when(is_whole & is_sealed, value)
 
     schema = f"items array<{shape.type}>, corrupt string"
     return _once(F.from_json(envelope, schema, _STANDARD_JSON), content)

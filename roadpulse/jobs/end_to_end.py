@@ -1,10 +1,12 @@
 """The whole system in one run: from queued measurements to the zone table."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.jobs.analytics import refresh_analytics
+from roadpulse.jobs.analytics import publish_analytics
+from roadpulse.operators.generic.passes import staged
 from roadpulse.operators.messages import encode_measurements
+from roadpulse.operators.raw_files import file_readings
 from roadpulse.sources.raw_zone import read_raw_files
 from roadpulse.sources.topic import FolderTopic
 from roadpulse.streaming.ingest import land_topic
@@ -26,14 +28,15 @@ def run_end_to_end(measurements: DataFrame, out_dir: str) -> DataFrame:
     if not topic.has_messages(spark):
         topic.publish(encode_measurements(measurements))
     land_topic(topic.subscribe(spark), raw_dir, f"{out_dir}/ingest").awaitTermination()
-    scanned = Observation()
-    files = read_raw_files(spark, raw_dir).observe(scanned, F.count("*").alias("lines"))
-    zone_stats = refresh_analytics(files, f"{out_dir}/analytics").zone_stats
+    landed = file_readings(read_raw_files(spark, raw_dir)).drop("file_name")
+    with staged(landed) as readings:
+        zone_stats = publish_analytics(readings, f"{out_dir}/analytics").zone_stats
+        n_landed = readings.count()
 
     counts = {
         "source": measurements.count(),
         "topic": topic.read(spark).count(),
-        "raw zone": scanned.get["lines"],
+        "raw zone": n_landed,
         "zone table": zone_stats.agg(F.zeroifnull(F.sum("n_readings"))).first()[0],
     }
     if len(set(counts.values())) > 1:

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.session import materialize, shared_folder
@@ -59,12 +59,12 @@ def spread_lowest(
         lowest = rows.groupBy(*keys).agg(
             F.min(value).alias(value), (~F.min(value).eqNullSafe(F.min("_before"))).alias("_is_new")
         )
-        progress = Observation()
-        stored = scratch.store(lowest.observe(progress, F.count_if("_is_new").alias("improved")))
+        stored = scratch.store(lowest)
         known = stored.select(*seeds.columns)
-        if not progress.get["improved"]:
+        improved = stored.where("_is_new").select(*seeds.columns)
+        if improved.isEmpty():
             break
-        offers = step(stored.where("_is_new").select(*seeds.columns)).select(*seeds.columns)
+        offers = step(improved).select(*seeds.columns)
     known = materialize(known)
     scratch.clear()
     return known

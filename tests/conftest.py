@@ -17,6 +17,12 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain nothing from the optimising compiler or from checksums.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             # A zone with an odd offset and summer time exposes any reliance on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
