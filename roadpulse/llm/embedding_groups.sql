@@ -2,8 +2,8 @@ WITH RECURSIVE usable AS (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector
     FROM embeddings
     WHERE label IS NOT NULL
-      AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
-      AND len(list_filter(embedding, x -> x <> 0)) > 0
+      AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ),
 links AS MATERIALIZED (
     SELECT a.vec_id, b.vec_id AS other
