@@ -29,7 +29,9 @@ def make_importable(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*known, root])
 
 
-def map_arrays(column: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def map_arrays(
+    column: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str
+) -> Column:
     """A column of type ``returns`` that ``compute`` derives from batches of ``column``."""
 
     def apply(values: pa.Array) -> pa.Array:
@@ -39,8 +41,13 @@ def map_arrays(column: Column | str, compute: Callable[[pa.Array], pa.Array], re
     return F.arrow_udf(apply, returns)(column)
 
 
-def map_texts(text: Column | str, compute: Callable[[list[str]], pa.Array], returns: str) -> Column:
-    """As ``map_arrays``, for lists of whole texts of a few hundred kilobytes together.
+def map_texts(
+    text: Column | str,
+    compute: Callable[[list[str]], pa.Array],
+    returns: str,
+    piece_size: int = _PIECE_SIZE,
+) -> Column:
+    """As ``map_arrays``, for lists of whole texts of about ``piece_size`` bytes together.
 
     A null text is passed as an empty one, and bytes that aren't UTF-8 as replacement characters.
     """
@@ -49,7 +56,7 @@ def map_texts(text: Column | str, compute: Callable[[list[str]], pa.Array], retu
         texts = texts.fill_null(b"")
         results = [
             compute([text.decode(errors="replace") for text in piece.to_pylist()])
-            for piece in pieces(texts, pc.binary_length(texts).to_numpy())
+            for piece in pieces(texts, pc.binary_length(texts).to_numpy(), piece_size)
         ]
         return pa.concat_arrays(results)
 
@@ -57,8 +64,8 @@ def map_texts(text: Column | str, compute: Callable[[list[str]], pa.Array], retu
     return map_arrays(column.cast("binary"), in_pieces, returns)
 
 
-def pieces(values: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
-    """``values`` in consecutive slices, each of bounded size apart from its first row."""
-    numbers = np.cumsum(sizes.astype(np.int64) + _ROW_SIZE) // _PIECE_SIZE
+def pieces(values: pa.Array, sizes: np.ndarray, limit: int = _PIECE_SIZE) -> Iterator[pa.Array]:
+    """``values`` in consecutive slices, whose ``sizes`` after the first stay within ``limit``."""
+    numbers = np.cumsum(sizes.astype(np.int64) + _ROW_SIZE) // limit
     for start, end in pairwise([0, *run_starts(numbers)[1:], len(values)]):
         yield values[start:end]

@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, with the ids that the tiktoken library gives."""
 
 import base64
-from array import array
 from collections.abc import Mapping
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -10,37 +10,42 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import map_arrays, map_texts, pieces
-from roadpulse.llm.kernels.merges import merge_bytes
+from roadpulse.llm.kernels.merges import Merger
 
 # The pre-tokens of GPT-2 vocabularies: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_PRE_TOKENS = 600_000
-_LONGEST_CACHED = 32
+_CACHED_PRE_TOKENS = 500_000
+_CACHED_IDS = 4_000_000
+# Merging costs a little for each rank that occurs, which a large piece of text makes up for.
+_PIECE_BYTES = 8 * 2**20
 
 
 class _Encoder(dict):
-    """Pre-tokens and their ids as packed 32-bit integers, filled on demand up to a fixed size."""
+    """Numbers the pre-tokens as it meets them, and keeps the ids of a bounded number of them."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         super().__init__()
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
+        self._merger, self._pattern = Merger(ranks), regex.compile(pattern)
+        self._ids = self._merger.merge([])
 
-    def __missing__(self, pre_token: str) -> bytes:
-        ids = array("i", merge_bytes(pre_token.encode(), self._ranks)).tobytes()
-        if len(self) >= _CACHED_PRE_TOKENS:
-            self.clear()
-        if len(pre_token) <= _LONGEST_CACHED:
-            self[pre_token] = ids
-        return ids
+    def __missing__(self, pre_token: str) -> int:
+        number = self[pre_token] = len(self)
+        return number
 
     def encode(self, texts: list[str]) -> pa.Array:
-        split, ids_of = self._pattern.findall, self.__getitem__
-        packed = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts]
-        offsets = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        if len(self) > _CACHED_PRE_TOKENS or len(self._ids.values) > _CACHED_IDS:
+            self.clear()
+            self._ids = self._merger.merge([])
+        splits = (self._pattern.findall(text, concurrent=False) for text in texts)
+        numbers = [np.fromiter(map(self.__getitem__, split), np.int32) for split in splits]
+        new = [pre_token.encode() for pre_token in islice(self, len(self._ids), None)]
+        self._ids = pa.concat_arrays([self._ids, self._merger.merge(new)])
+        ids = [self._ids.take(own).values.to_numpy() for own in numbers]
+        return pa.array(ids, self._ids.type)
 
 
 class BytePairCodec:
@@ -52,7 +57,9 @@ class BytePairCodec:
     and other columns pass through unless they bear the result's name.
     """
 
-    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(
+        self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+    ):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every single byte.")
         by_id = {rank: token for token, rank in ranks.items()}
@@ -63,10 +70,12 @@ class BytePairCodec:
     def ids_of(self, text: Column | str) -> Column:
         """The ids of a whole text of any length; a null or empty text has none."""
         encoder = self._encoder
-        return map_texts(text, lambda texts: encoder.value.encode(texts), "array<int>")
+        return map_texts(
+            text, lambda texts: encoder.value.encode(texts), "array<int>", _PIECE_BYTES
+        )
 
     def bytes_of(self, ids: Column | str) -> Column:
-        """The bytes that ``ids`` stand for; null if the list is null or has an unknown or null id."""
+        """The bytes that ``ids`` stand for; null if they are null or one is null or unknown."""
         tokens = self._tokens
 
         def decode(lists: pa.Array) -> pa.Array:
@@ -77,7 +86,8 @@ class BytePairCodec:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the ``token_ids`` of their ``text``."""
-        return docs.withColumn("token_ids", self.ids_of("text"))
+        # Spark would repeat a projected function inside each function that reads its result.
+        return docs.withColumn("token_ids", F.explode_outer(F.array(self.ids_of("text"))))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``encoded`` with the bytes of its ``token_ids`` as ``decoded``."""

@@ -1,82 +1,134 @@
 """Byte-pair merging through a queue with one bucket per rank.
 
-Scanning a pre-token for its best pair after every merge takes quadratic time. Here a merge costs
-a few operations on a bitmap and a heap, so a pre-token of megabytes is no harder than many words.
+Scanning a pre-token for its best pair after every merge takes quadratic time. Here all pre-tokens
+of a batch lie in one linked list, and each step merges every position in the lowest rank's bucket.
+A pre-token of megabytes is therefore no harder than as many bytes of words.
 """
 
-from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+
+from roadpulse.llm.kernels.arrays import run_starts
 
 _LEAF_BITS = 8
-_LEAF_MASK = (1 << _LEAF_BITS) - 1
+# The rank of a pair that doesn't merge, and the token at a position that holds none.
+_NONE = np.iinfo(np.int32).max
 
 
 class RankQueue:
     """Positions by rank. A two-level bitmap marks the ranks whose buckets aren't empty."""
 
     def __init__(self):
-        self._buckets: dict[int, list[int]] = {}
+        self._buckets: dict[int, list[np.ndarray]] = {}
         self._leaves: dict[int, int] = {}
         self._root = 0
 
-    def push(self, rank: int, position: int) -> None:
-        """Add ``position`` to the bucket of ``rank``."""
-        if rank in self._buckets:
-            heappush(self._buckets[rank], position)
-            return
-        self._buckets[rank] = [position]
-        leaf = rank >> _LEAF_BITS
-        self._leaves[leaf] = self._leaves.get(leaf, 0) | 1 << (rank & _LEAF_MASK)
-        self._root |= 1 << leaf
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out the lowest rank's lowest position until none is left; pushes may interleave."""
-        while root := self._root:
-            # ``bits & -bits`` isolates the first set bit.
-            leaf = (root & -root).bit_length() - 1
-            bits = self._leaves[leaf]
-            rank = (leaf << _LEAF_BITS) + (bits & -bits).bit_length() - 1
-            bucket = self._buckets[rank]
-            position = heappop(bucket)
-            if not bucket:
-                del self._buckets[rank]
-                self._leaves[leaf] = bits = bits & (bits - 1)
-                if not bits:
-                    self._root = root & (root - 1)
-            yield rank, position
-
-
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The token ids of one pre-token: its own rank, or else the result of merging its bytes.
-
-    The parts form a doubly linked list in which each is known by the position of its first byte.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    # The rank of each part joined with the next. A queue entry that disagrees with it is stale.
-    pair_ranks = [ranks.get(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    queue = RankQueue()
-    for start, rank in enumerate(pair_ranks):
-        if rank is not None:
-            queue.push(rank, start)
-
-    for rank, start in queue.drain():
-        if pair_ranks[start] != rank:
-            continue
-        absorbed = following[start]
-        following[start] = end = following[absorbed]
-        preceding[end] = start
-        pair_ranks[start] = pair_ranks[absorbed] = None
-        for left, right in ((preceding[start], start), (start, end)):
-            if left >= 0 and right < size:
-                pair_ranks[left] = joined = ranks.get(piece[left : following[right]])
-                if joined is not None:
-                    queue.push(joined, left)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Add each position to the bucket of its rank."""
+        order = np.argsort(ranks)[: np.count_nonzero(ranks != _NONE)]
+        ranks, positions = ranks[order], positions[order]
+        starts = run_starts(ranks)
+        spans = pairwise([*starts.tolist(), len(ranks)])
+        for rank, (start, end) in zip(ranks[starts].tolist(), spans, strict=True):
+            if rank not in self._buckets:
+                leaf, bit = divmod(rank, 1 << _LEAF_BITS)
+                self._buckets[rank] = []
+                self._leaves[leaf] = self._leaves.get(leaf, 0) | 1 << bit
+                self._root |= 1 << leaf
+            self._buckets[rank].append(positions[start:end])
+
+    def drain(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Take out the lowest rank and its positions until none is left; pushes may interleave."""
+        while self._root:
+            leaf = _first_set(self._root)
+            bit = _first_set(self._leaves[leaf])
+            self._leaves[leaf] ^= 1 << bit
+            if not self._leaves[leaf]:
+                self._root ^= 1 << leaf
+            rank = (leaf << _LEAF_BITS) + bit
+            yield rank, np.concatenate(self._buckets.pop(rank))
+
+
+class Merger:
+    """Applies a vocabulary in which a token's id is its rank, and any split of it merges."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks = dict(ranks)
+        self._byte_ids = np.array([ranks.get(bytes([byte]), _NONE) for byte in range(256)])
+        pairs = [
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        self._pairs, self._joined = np.array([*sorted(pairs), (2**63 - 1, _NONE)]).T.copy()
+
+    def merge(self, pre_tokens: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each pre-token: its own rank, or else the result of merging its bytes.
+
+        Within a pre-token the pair of lowest rank merges first, and the leftmost on a tie.
+        """
+        tokens, gaps = self._lay_out(pre_tokens)
+        positions = np.arange(len(tokens))
+        following, preceding = positions + 1, positions - 1
+        # The rank of each token joined with the next. A queue entry that disagrees is stale.
+        pair_ranks = np.append(self._rank_of(tokens[:-1], tokens[1:]), _NONE)
+        queue = RankQueue()
+        queue.push(pair_ranks, positions)
+
+        for rank, entries in queue.drain():
+            due = np.sort(entries[pair_ranks[entries] == rank])
+            if not len(due):
+                continue
+            starts = _without_overlaps(due[run_starts(due)], following)
+            ends = following[following[starts]]
+            before = tokens[preceding[starts]]
+            before[1:][starts[1:] == ends[:-1]] = rank
+            left, right = self._rank_of(before, rank), self._rank_of(rank, tokens[ends])
+            if (urgent := np.minimum(left, right) < rank).any():
+                # A merge makes a pair of lower rank, for which the rest of the bucket has to wait.
+                now = slice(urgent.argmax() + 1)
+                starts, ends, left, right = starts[now], ends[now], left[now], right[now]
+                queue.push(pair_ranks[due], due)
+
+            tokens[following[starts]] = pair_ranks[following[starts]] = _NONE
+            tokens[starts], following[starts], preceding[ends] = rank, ends, starts
+            pair_ranks[starts] = right
+            pair_ranks[preceding[starts]] = left
+            queue.push(np.concatenate([left, right]), np.concatenate([preceding[starts], starts]))
+
+        held = np.flatnonzero(tokens != _NONE)
+        offsets = np.searchsorted(held, gaps).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, tokens[held].astype(np.int32))
+
+    def _lay_out(self, pre_tokens: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The first tokens of all pre-tokens in a row, and the empty positions around them."""
+        whole = np.array([self._ranks.get(piece, _NONE) for piece in pre_tokens], np.int64)
+        pieces = [b"?" if piece in self._ranks else piece for piece in pre_tokens]
+        tokens = self._byte_ids[np.frombuffer(b" ".join([b"", *pieces, b""]), np.uint8)]
+        gaps = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
+        tokens[gaps] = _NONE
+        tokens[gaps[:-1][whole != _NONE] + 1] = whole[whole != _NONE]
+        return tokens, gaps
+
+    def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        pairs = left << 32 | right
+        places = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[places] == pairs, self._joined[places], _NONE)
+
+
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1
+
+
+def _without_overlaps(starts: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """In a run of equal tokens the pairs overlap, and only every other one merges."""
+    overlaps = following[starts[:-1]] == starts[1:]
+    if not overlaps.any():
+        return starts
+    numbers = np.arange(len(starts))
+    run_begins = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, numbers))
+    return starts[(numbers - run_begins) % 2 == 0]
