@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 import roadpulse
 from roadpulse.llm.kernels.arrays import run_starts
 
+# Unless the session says otherwise. Spark's default is eight times this, and a worker keeps several
+# times its largest batch for as long as it lives.
+BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Small enough for a piece's working arrays to stay in the processor's cache.
 _PIECE_SIZE = 1 << 18
 # What a row counts beside its content, so that a piece of empty rows is bounded too.
 _ROW_SIZE = 256
 
 
-def make_importable(spark: SparkSession) -> None:
-    """Let Python workers find this library where it is used from a checkout, not installed."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep Python workers' batches small, and let them find this library if it isn't installed."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     environment = spark.sparkContext.environment
     root = str(Path(roadpulse.__file__).resolve().parent.parent)
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
@@ -35,9 +41,11 @@ def map_arrays(
     """A column of type ``returns`` that ``compute`` derives from batches of ``column``."""
 
     def apply(values: pa.Array) -> pa.Array:
-        return compute(values)
+        result = compute(values)
+        pa.default_memory_pool().release_unused()
+        return result
 
-    make_importable(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(apply, returns)(column)
 
 

@@ -12,16 +12,16 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.batches import map_arrays, map_texts, pieces
+from roadpulse.llm.batches import BATCH_BYTES, map_arrays, map_texts, pieces
 from roadpulse.llm.kernels.merges import Merger
 
 # The pre-tokens of GPT-2 vocabularies: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_PRE_TOKENS = 500_000
-_CACHED_IDS = 4_000_000
-# Merging costs a little for each rank that occurs, which a large piece of text makes up for.
-_PIECE_BYTES = 8 * 2**20
+_CACHED_PRE_TOKENS = 300_000
+_CACHED_IDS = 2_000_000
+# Merging costs a little for each rank that occurs, so a usual batch is taken in one piece.
+_PIECE_BYTES = 2 * BATCH_BYTES
 
 
 class _Encoder(dict):
@@ -77,12 +77,18 @@ class BytePairCodec:
     def bytes_of(self, ids: Column | str) -> Column:
         """The bytes that ``ids`` stand for; null if they are null or one is null or unknown."""
         tokens = self._tokens
+        return map_arrays(ids, lambda lists: _decode(lists, tokens.value), "binary")
 
-        def decode(lists: pa.Array) -> pa.Array:
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            return pa.concat_arrays([_join(part, tokens.value) for part in pieces(lists, sizes)])
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``token_ids`` and their ``decoded`` bytes, from a single worker."""
+        encoder, tokens = self._encoder, self._tokens
 
-        return map_arrays(ids, decode, "binary")
+        def both(texts: list[str]) -> pa.Array:
+            ids = encoder.value.encode(texts)
+            decoded = _decode(ids, tokens.value)
+            return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+        return map_texts(text, both, "struct<token_ids: array<int>, decoded: binary>", _PIECE_BYTES)
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the ``token_ids`` of their ``text``."""
@@ -100,6 +106,11 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
+def _decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return pa.concat_arrays([_join(part, tokens) for part in pieces(lists, sizes)])
+
+
 def _join(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     ids = lists.flatten()
     known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))

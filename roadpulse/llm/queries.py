@@ -7,6 +7,7 @@ embedding, label).
 
 import hashlib
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
@@ -79,14 +80,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-    codec = multilingual_codec(spark)
-    tokens = codec.decode(codec.encode(read_corpus_table(spark, data_dir, "documents")))
-    return tokens.select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        map_arrays("token_ids", _id_digests, "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    returns = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
+    digests = map_arrays(multilingual_codec(spark).round_trip("text"), _digests, returns)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return docs.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +119,14 @@ def _prediction(threshold: float) -> list[Column | str]:
     return ["doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted")]
 
 
-def _id_digests(lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+def _digests(trips: pa.Array) -> pa.Array:
+    def sha256(contents: Iterable) -> pa.Array:
+        return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
+
+    lists, decoded = trips.flatten()
+    fields = {
+        "n_tokens": lists.value_lengths().cast(pa.int64()),
+        "ids_sha256": sha256(ids.values.to_numpy().astype("<u4") for ids in lists),
+        "decoded_sha256": sha256(text.as_py() for text in decoded),
+    }
+    return pa.record_batch(fields).to_struct_array()
