@@ -40,13 +40,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty and has no tokens.
     """
-    codec = multilingual_codec(spark)
+    trip = multilingual_codec(spark).round_trip("text")
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return codec.decode(codec.encode(docs)).select(
+    return docs.select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == original).alias("round_trips"),
+        trip["token_ids"].alias("token_ids"),
+        F.size(trip["token_ids"]).cast("bigint").alias("n_tokens"),
+        (trip["decoded"] == original).alias("round_trips"),
     )
 
 
