@@ -8,7 +8,7 @@ the other cell, and each cell can be joined on its own.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import map_arrays, pieces
-from roadpulse.llm.groups import TILE, split_into_tiles, with_component_summary
+from roadpulse.llm.groups import with_component_summary, with_slices
 from roadpulse.llm.kernels.arrays import Forest, as_lists
+from roadpulse.llm.training import bounded_sample
 from roadpulse.operators.generic.keyed import lookup
 from roadpulse.session import materialize
 
+_CELL = ("label", "length", "cell")
 _MAX_PIVOT_BYTES = 32 * 2**20
 _ROWS_AT_ONCE = 256
 # Covers rounding in the distance to a cell's boundary.
@@ -33,7 +35,7 @@ def embedding_duplicates(
     min_cosine: float = 0.98,
     cell_rows: int = 512,
     max_pivots: int = 4096,
-    slice_rows: int = 2048,
+    slice_rows: int = 4096,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``(vec_id, embedding, label)``.
 
@@ -44,8 +46,9 @@ def embedding_duplicates(
     row counts as a vector, so repeats link with each other. A null id names no component and is
     never kept. Other columns are ignored.
 
-    There is one pivot for ``cell_rows`` vectors, up to ``max_pivots`` and 32 MB. Equal vectors
-    are joined as one, and cells are cut at ``slice_rows``. None of this affects the result.
+    There is one pivot for ``cell_rows`` vectors of the most common label, up to ``max_pivots``
+    and 32 MB. Equal vectors are joined as one, and cells are cut into tiles at ``slice_rows``.
+    None of this affects the result.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1.")
@@ -101,10 +104,11 @@ def _by_length(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarra
 def _choose_pivots(
     distinct: DataFrame, min_cosine: float, cell_rows: int, max_pivots: int
 ) -> dict[int, np.ndarray]:
-    """Random vectors by length, thinned out: close pivots would make whole cells visit each other."""
-    total, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    wanted = min(total // cell_rows, max_pivots, _MAX_PIVOT_BYTES // (8 * (longest or 1)))
-    drawn = distinct.orderBy("node").limit(wanted).select("embedding").toArrow()
+    """Random vectors by length, thinned out: cells of close pivots all visit each other."""
+    groups = distinct.groupBy("label", F.size("embedding").alias("length")).count()
+    most, longest = groups.agg(F.max("count"), F.max("length")).first()
+    wanted = min((most or 0) // cell_rows, max_pivots, _MAX_PIVOT_BYTES // (8 * (longest or 1)))
+    drawn = bounded_sample(distinct.select("embedding"), wanted).toArrow()
     # The cosine at twice the distance of a link.
     too_close = min(4 * min_cosine - 3, 0.999)
     pivots = {}
@@ -152,30 +156,54 @@ def _join_cells(
     members = distinct.withColumn("cells", map_arrays("embedding", cells, "array<int>")).select(
         "*", F.size("embedding").alias("length"), F.explode_outer("cells").alias("cell")
     )
-    bucket = ["label", "length", "cell"]
-    tiles = split_into_tiles(members, bucket, slice_rows).groupBy(*bucket, *TILE)
+    tiles = _into_tiles(members, slice_rows).groupBy(*_CELL, "tile")
     return tiles.applyInArrow(join, "node binary, n_links bigint, other binary")
 
 
+def _into_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
+    """Lay out each cell as a grid, with slices of its residents down and of all members across.
+
+    A member goes to each ``tile`` in which it ``is_resident`` or ``is_partner``.
+    """
+    at_home = F.col("cell") == F.get("cells", 0)
+    sized = with_slices(members, _CELL, slice_rows, down=at_home)
+    own_row, own_column = (F.pmod(F.hash("node"), size) for size in ("down", "slices"))
+
+    def tiles(size: str, place: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(size) - 1), place)
+
+    as_partner = tiles("down", lambda row: F.array(row, own_column))
+    as_resident = tiles("slices", lambda column: F.array(own_row, column))
+    visited = F.when(at_home, F.array_union(as_partner, as_resident)).otherwise(as_partner)
+    return sized.withColumn("tile", F.explode(visited)).select(
+        *members.columns,
+        "tile",
+        (at_home & (F.get("tile", 0) == own_row)).alias("is_resident"),
+        (F.get("tile", 1) == own_column).alias("is_partner"),
+    )
+
+
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Compare the cell's residents with all its members, counting each link in one tile only."""
+    """Compare the tile's residents with its partners, counting each link in one tile only."""
+    tile = tile.sort_by("node")
     units = _unit_vectors(tile["embedding"].combine_chunks())
-    copies, slices = tile["copies"].to_numpy(), tile["slice"].to_numpy()
-    cell, low_slice, high_slice = (tile[name][0].as_py() for name in ("cell", *TILE))
+    copies, cell = tile["copies"].to_numpy(), tile["cell"][0].as_py()
     cells = tile["cells"].combine_chunks()
     homes = pc.list_element(cells, 0).to_numpy()
-    memberships = (cells.value_parent_indices().to_numpy() << 32) + cells.flatten().to_numpy()
-    residents = np.flatnonzero(homes == cell)
+    owners, visited = cells.value_parent_indices().to_numpy(), cells.flatten().to_numpy()
+    visits = np.zeros((len(tile), visited.max() + 1), bool)
+    visits[owners, visited] = True
+    residents, partners = (np.flatnonzero(tile[role]) for role in ("is_resident", "is_partner"))
+    partner_units = units[partners].T
 
     n_links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
     for start in range(0, len(residents), _ROWS_AT_ONCE):
         block = residents[start : start + _ROWS_AT_ONCE]
-        rows, others = np.nonzero(units[block] @ units.T >= min_cosine)
-        rows = block[rows]
+        rows, others = np.nonzero(units[block] @ partner_units >= min_cosine)
+        rows, others = block[rows], partners[others]
         # Ends that visit each other's cells meet twice; the lower cell counts them.
-        met_earlier = (homes[others] < cell) & np.isin((rows << 32) + homes[others], memberships)
+        met_earlier = (homes[others] < cell) & visits[rows, homes[others]]
         counted = np.where(homes[others] == cell, rows < others, ~met_earlier)
-        counted &= slices[rows] + slices[others] == low_slice + high_slice
         rows, others = rows[counted], others[counted]
         np.add.at(n_links, rows, copies[others])
         np.add.at(n_links, others, copies[rows])

@@ -14,32 +14,42 @@ TILE = ("low_slice", "high_slice")
 _DRAWS_PER_SLICE = 32
 
 
-def split_into_tiles(members: DataFrame, bucket: Sequence[str], slice_rows: int) -> DataFrame:
-    """``members`` with a ``slice`` and the ``TILE`` columns; a member is known by its ``node``.
+def with_slices(
+    members: DataFrame, bucket: Sequence[str], slice_rows: int, **subsets: Column
+) -> DataFrame:
+    """``members`` with the number of ``slices`` of about ``slice_rows`` that their bucket fills.
 
-    A bucket of more than about ``slice_rows`` members is cut into slices, and each pair of slices
-    forms a tile. Any two members then meet in the tile of their slices, and no tile outgrows a
-    task. Bucket sizes are estimated from a sample, which affects the plan but never a result.
+    Each of ``subsets`` adds the same number for the members that meet its condition. Sizes are
+    estimated from a sample by ``node``, so they may shape a plan but never a result.
     """
-    every = max(slice_rows // _DRAWS_PER_SLICE, 1)
-    sizes = (
-        members.where(F.pmod(F.xxhash64("node"), F.lit(every)) == 0)
-        .groupBy(*bucket)
-        .agg(F.ceil(F.count("*") * every / slice_rows).cast("int").alias("slices"))
-    )
+    every, subsets = max(slice_rows // _DRAWS_PER_SLICE, 1), {"slices": F.lit(True), **subsets}
+
+    def slices(condition: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(condition) * every / slice_rows), F.lit(1)).cast("int")
+
+    sample = members.where(F.pmod(F.xxhash64("node"), F.lit(every)) == 0).groupBy(*bucket)
+    sizes = sample.agg(*(slices(condition).alias(name) for name, condition in subsets.items()))
     large = broadcast_if_small(sizes.where("slices > 1"))
-    slices = F.coalesce("slices", F.lit(1))
-    paired = members.join(large, list(bucket), "left").select(
+    return members.join(large, list(bucket), "left").fillna(dict.fromkeys(subsets, 1))
+
+
+def split_into_tiles(members: DataFrame, bucket: Sequence[str], slice_rows: int) -> DataFrame:
+    """``members`` with a ``slice`` and the ``TILE`` columns.
+
+    Each pair of a bucket's slices forms a tile. Any two members then meet in the tile of their
+    slices, and no tile outgrows a task.
+    """
+    paired = with_slices(members, bucket, slice_rows).select(
         *members.columns,
-        F.pmod(F.hash("node"), slices).alias("slice"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("partner"),
+        F.pmod(F.hash("node"), "slices").alias("slice"),
+        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("partner"),
     )
     ends = F.least("slice", "partner"), F.greatest("slice", "partner")
     return paired.withColumns(dict(zip(TILE, ends, strict=True))).drop("partner")
 
 
 def with_component_summary(rows: DataFrame, links: DataFrame, *summaries: Column) -> DataFrame:
-    """``rows`` with aggregates over all rows whose ``node`` the ``links`` connect with their own."""
+    """``rows`` with aggregates over all rows whose ``node`` the ``links`` connect to theirs."""
     found = lookup(rows, connected_components(links), ["node"], "left")
     members = materialize(found.withColumn("component", F.coalesce("component", "node")))
     per_component = members.groupBy("component").agg(*summaries)

@@ -14,9 +14,11 @@ SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
 @pytest.mark.parametrize(
     ("dimensions", "min_cosine", "cell_rows", "slice_rows"),
-    [(3, 0.99, 4, 2048), (5, 0.9, 30, 25), (16, 0.98, 512, 100)],
+    [(3, 0.99, 4, 2048), (5, 0.9, 40, 15), (16, 0.98, 512, 100)],
 )
-def test_links_across_cells_and_tiles_are_all_found_once(spark, dimensions, min_cosine, cell_rows, slice_rows):
+def test_links_across_cells_and_tiles_are_all_found_once(
+    spark, dimensions, min_cosine, cell_rows, slice_rows
+):
     random = np.random.default_rng(dimensions)
     vectors = random.normal(size=(900, dimensions))
     vectors[600:850] = vectors[0] + 0.1 * vectors[600:850]
