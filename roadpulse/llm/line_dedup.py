@@ -14,6 +14,9 @@ from roadpulse.llm.rows import packed, row_key, unpacked
 from roadpulse.operators.generic.keyed import lookup
 from roadpulse.session import materialize
 
+# The copies of a chunk are compared in groups of about this many.
+_COPIES_PER_SALT = 256
+
 
 def dedup_lines(
     docs: DataFrame, min_characters: int = 50, paragraph_words: int | None = 50
@@ -25,7 +28,7 @@ def dedup_lines(
     place of its first joint. Earlier means a smaller ``doc_id`` (null last), then a lower line, so
     the corpus keeps every line at least once. A line of over ``paragraph_words`` words is a
     paragraph that merely isn't wrapped, and also counts as a chunk by itself; ``None`` turns that
-    off. Other single lines stay.
+    off. Other single lines stay. A run of equal lines, whose joints all tie, is one chunk.
 
     Every row is returned. Null and empty texts stay as they are, and a text that is nothing but
     copies becomes empty. Rows that are equal in all columns count as one document and get the
@@ -38,7 +41,7 @@ def dedup_lines(
 def drop_repeated_chunks(
     docs: DataFrame, min_characters: int = 50, paragraph_words: int | None = 50
 ) -> DataFrame:
-    """As ``dedup_lines``, but with the columns of ``docs``, and without rows that lose all lines."""
+    """As ``dedup_lines``, but with the columns of ``docs`` and only the rows that keep a line."""
     rows = _with_removals(docs, min_characters, paragraph_words)
     emptied = _n_removed().eqNullSafe(F.array_size("lines"))
     return unpacked(rows.where(~emptied), text=_remaining_text())
@@ -94,7 +97,9 @@ def _repeated_marks(rows: DataFrame, paragraph_words: int | None) -> DataFrame:
         .where(F.col("hash").isNotNull())
     )
     spread = marks.groupBy("hash").agg(
-        F.min(_place()).alias("earliest"), F.max(_place()).alias("latest")
+        F.min(_place()).alias("earliest"),
+        F.max(_place()).alias("latest"),
+        F.ceil(F.count("*") / _COPIES_PER_SALT).alias("salts"),
     )
     return lookup(marks, spread.where("earliest != latest").drop("latest"), ["hash"]).distinct()
 
@@ -118,17 +123,22 @@ def _chunk_spans(marks: DataFrame) -> DataFrame:
         .groupBy("key", "n_lines", "chunk")
         .agg(
             F.min(line).alias("first_line"),
-            F.min_by("earliest", line).alias("earliest"),
+            *(F.min_by(name, line).alias(name) for name in ("earliest", "salts")),
             (F.max(line) - F.min(line) + F.col("n_lines")).alias("size"),
         )
     )
 
     def span_at(place: Column, is_chunk: bool) -> Column:
-        return place.withField("n_lines", F.col("size")).withField("is_chunk", F.lit(is_chunk))
+        span = F.struct(
+            place["first_line"].alias("first_line"),
+            F.col("size").alias("n_lines"),
+            F.lit(is_chunk).alias("is_chunk"),
+            "salts",
+        )
+        return F.struct(place["key"].alias("key"), span.alias("span"))
 
     both = F.array(span_at(_place(), True), span_at(F.col("earliest"), False))
-    spans = F.collect_set(F.struct("first_line", "n_lines", "is_chunk")).alias("spans")
-    return chunks.select(F.inline(both)).groupBy("key").agg(spans)
+    return chunks.select(F.inline(both)).groupBy("key").agg(F.collect_set("span").alias("spans"))
 
 
 def _chunk_texts(rows_with_spans: DataFrame) -> DataFrame:
@@ -141,10 +151,23 @@ def _chunk_texts(rows_with_spans: DataFrame) -> DataFrame:
 
 
 def _later_copies(chunks: DataFrame) -> DataFrame:
-    """Each document's ``removed`` line numbers, ascending. Chunks are compared by their bytes."""
-    originals = chunks.groupBy("content").agg(F.min(_place()).alias("original"))
-    compared = lookup(chunks.where("is_chunk"), originals, ["content"])
-    copies = compared.where(_place() != F.col("original"))
+    """Each document's ``removed`` line numbers, ascending.
+
+    Chunks are grouped by their bytes, a frequent one under several salts. Only the first chunk of
+    each salt then takes its bytes along to meet the others.
+    """
+
+    def is_first_of(*group: Column | str) -> Column:
+        return F.rank().over(Window.partitionBy(*group).orderBy("key", "first_line")) == 1
+
+    salt = F.pmod(F.xxhash64("key", "first_line"), "salts")
+    copies = (
+        chunks.withColumn("is_first", is_first_of("content", salt))
+        .withColumn("content", F.when(F.col("is_first") & (F.col("salts") > 1), F.col("content")))
+        .where("content IS NOT NULL OR NOT is_first")
+        .withColumn("stays", is_first_of("content", F.when(~F.col("is_first"), _place())))
+        .where("is_chunk AND NOT (is_first AND stays)")
+    )
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
     removed = F.array_sort(F.array_distinct(F.flatten(F.collect_set(numbers))))
     return copies.groupBy("key").agg(removed.alias("removed"))
