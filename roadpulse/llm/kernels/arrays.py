@@ -51,7 +51,8 @@ class HashSet:
     """A sorted set of 64-bit hashes, behind a sieve that turns most absent ones away."""
 
     def __init__(self, hashes: np.ndarray):
-        self.hashes = np.unique(hashes)
+        ordered = np.sort(hashes)
+        self.hashes = ordered[run_starts(ordered)]
         bits = min(len(self.hashes).bit_length() + 6, 24)
         self._shift = 64 - bits
         self._sieve = np.zeros(1 << bits, bool)

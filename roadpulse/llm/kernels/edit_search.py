@@ -42,21 +42,36 @@ class Walks:
         self._steps = np.array_split(np.arange(2 * length), min(_SAMPLED_STEPS, length))
         draws = mix(self._salts + np.arange(1, 2 * length + 1, dtype=np.uint64)[:, None])
         self._coins = draws | 1
-        self._sampled = [mix(draws[steps[0]]) % len(steps) for steps in self._steps]
+        self._sampled = [mix(draws[steps[0]]).view(np.int64) % len(steps) for steps in self._steps]
 
     def signatures(self, windows: np.ndarray) -> np.ndarray:
-        """The key of each window in each table. Past its end, a window reads as zeros."""
+        """For each sampled step, window and table: the key made of the samples up to that step."""
+        return np.array([keys for _, keys in self._walk(windows, None)])
+
+    def known_keys(self, windows: np.ndarray, known: HashSet) -> tuple[np.ndarray, np.ndarray]:
+        """The windows and final keys of those ``signatures`` that are ``known`` at every step."""
+        *_, last = self._walk(windows, known)
+        return last
+
+    def _walk(self, windows: np.ndarray, known: HashSet | None) -> Iterator[tuple[np.ndarray, ...]]:
+        """Past its end, a window reads as zeros. A walk whose key isn't ``known`` is given up."""
         count, length = windows.shape
         words = np.hstack([windows, np.zeros_like(windows)]).ravel()
-        places = np.repeat(np.arange(count)[:, None] * 2 * length, len(self._salts), axis=1)
-        keys, tables = self._salts, np.arange(len(self._salts))
+        rows, tables = np.indices((count, len(self._salts)), sparse=True)
+        places, keys = rows * 2 * length + np.zeros_like(tables), self._salts
         for steps, sampled in zip(self._steps, self._sampled, strict=True):
             embedding = np.empty((len(steps), *places.shape), np.uint64)
-            for written, step in zip(embedding, steps, strict=True):
+            for written, coins in zip(embedding, self._coins[steps][:, tables], strict=True):
                 words.take(places, out=written, mode="clip")
-                places += (written * self._coins[step]).view(np.int64) < 0
-            keys = combine(keys, embedding[sampled, :, tables].T)
-        return keys
+                places -= (written * coins).view(np.int64) >> 63
+            keys = combine(keys, np.take_along_axis(embedding, sampled[tables][None], axis=0)[0])
+            if known is not None:
+                alive = np.unravel_index(known.find(keys.ravel())[0], keys.shape)
+                state = np.broadcast_arrays(rows, tables, places, keys)
+                rows, tables, places, keys = (part[alive] for part in state)
+            yield rows, keys
+            if not keys.size:
+                return
 
 
 @functools.cache
@@ -69,7 +84,7 @@ def tables_needed(length: int, edits: int, recall: float) -> int:
     tables = 0
     while not tables or len(passages) > (1 - recall) * _RECALL_TRIALS:
         walks = Walks(length, range(tables, tables + _TABLES_AT_ONCE))
-        missed = (walks.signatures(passages) != walks.signatures(copies)).all(axis=1)
+        missed = (walks.signatures(passages)[-1] != walks.signatures(copies)[-1]).all(axis=1)
         passages, copies = passages[missed], copies[missed]
         tables += _TABLES_AT_ONCE
     return tables
@@ -90,23 +105,30 @@ class _Tables:
         self.length, self.edits = passages.shape[1], edits
         self._walks = Walks(self.length, range(tables_needed(self.length, edits, recall)))
         groups = np.array_split(passages, -(-len(passages) // _WINDOWS_AT_ONCE))
-        keys = np.vstack([self._walks.signatures(group) for group in groups])
+        signatures = np.hstack([self._walks.signatures(group) for group in groups])
+        keys = signatures[-1]
         order = np.argsort(keys, axis=None)
         self._keys = keys.ravel()[order]
         self._passages = np.array(numbers, np.int32)[order // keys.shape[1]]
-        self._known = HashSet(self._keys)
+        self._known = HashSet(signatures.ravel())
 
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
         """The passages and the ``starts`` of windows that share a key in any table."""
         for offset in range(0, len(starts), _WINDOWS_AT_ONCE):
             group = starts[offset : offset + _WINDOWS_AT_ONCE]
             windows = words.take(group[:, None] + np.arange(self.length), mode="clip")
-            keys = self._walks.signatures(windows)
-            hits, _ = self._known.find(keys.ravel())
-            sides = (self._keys.searchsorted(keys.flat[hits], side) for side in ("left", "right"))
+            # Text that stutters has the same window again and again.
+            starts_of = defaultdict(list)
+            for window, start in zip(windows, group.tolist(), strict=True):
+                starts_of[window.tobytes()].append(start)
+            distinct = np.frombuffer(b"".join(starts_of), np.uint64).reshape(-1, self.length)
+            rows, keys = self._walks.known_keys(distinct, self._known)
+
+            sides = (self._keys.searchsorted(keys, side) for side in ("left", "right"))
             owners, entries = expand_ranges(*sides)
-            found_at = group[hits[owners] // keys.shape[1]]
-            yield from set(zip(self._passages[entries].tolist(), found_at.tolist(), strict=True))
+            hits = zip(self._passages[entries].tolist(), rows[owners].tolist(), strict=True)
+            for passage, row in set(hits):
+                yield from ((passage, start) for start in starts_of[distinct[row].tobytes()])
 
 
 class PassageIndex:
@@ -147,8 +169,8 @@ class PassageIndex:
                 # Windows that start within one passage length are verified together.
                 text = int(text_starts.searchsorted(start, "right")) - 1
                 first = start - start % tables.length - tables.edits
-                end = first + 2 * (tables.length + tables.edits)
-                regions.add((passage, max(first, text_starts[text]), min(end, text_starts[text + 1])))
+                end = min(first + 2 * (tables.length + tables.edits), text_starts[text + 1])
+                regions.add((passage, max(first, text_starts[text]), end))
             for passage, first, end in regions:
                 found = best_match(self._passages[passage].tolist(), words[first:end].tolist())
                 if found[0] <= tables.edits:
