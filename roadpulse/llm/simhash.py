@@ -4,9 +4,13 @@ Cut into ``max_distance // 2 + 1`` segments, two close fingerprints have a segme
 differ by at most one bit. Each fingerprint is therefore listed under 64 *variants*, a segment with
 one bit made a wildcard, and only fingerprints with an equal variant are compared (Zhang and
 others, 2013). The segments are longer than exact matching would allow, and so buckets are smaller.
+
+A bucket is still crowded around a text with thousands of near copies, and everywhere in a corpus of
+billions. Its members are listed again under each of ``max_distance + 1`` parts of their other bits,
+one of which close fingerprints share. What remains crowded after that is cut into tiles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise, repeat
 
@@ -17,10 +21,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from roadpulse.llm.batches import map_arrays
-from roadpulse.llm.groups import TILE, split_into_tiles, with_component_summary
+from roadpulse.llm.groups import TILE, split_into_tiles, with_component_summary, with_slices
 from roadpulse.llm.kernels.arrays import Forest
 from roadpulse.llm.rows import packed, row_key, unpacked
-from roadpulse.session import materialize
+from roadpulse.session import materialize, shuffle_partitions
 
 _BITS = 64
 _SEED = 42
@@ -88,18 +92,22 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(ones > len(hashes) // 2).tobytes()
 
 
-def _variant_masks(max_distance: int) -> list[int]:
-    """For each bit, the mask of the other bits of its segment."""
+def _variants(max_distance: int) -> Column:
+    """For each ``wildcard`` bit: the ``mask`` of its segment's other bits, and of the ``parts``."""
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be between 0 and {_BITS - 1}.")
-    segments = max_distance // 2 + 1
-    cuts = [_BITS * number // segments for number in range(segments + 1)]
-    masks = [
-        (1 << end) - (1 << start) - (1 << bit)
-        for start, end in pairwise(cuts)
-        for bit in range(start, end)
-    ]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+    def mask_of(bits: Iterable[int]) -> Column:
+        return F.lit(np.uint64(sum(1 << bit for bit in bits)).view(np.int64))
+
+    segments, variants = max_distance // 2 + 1, []
+    for start, end in pairwise(_BITS * number // segments for number in range(segments + 1)):
+        outside = [*range(start), *range(end, _BITS)]
+        parts = F.array(*(mask_of(outside[n :: max_distance + 1]) for n in range(max_distance + 1)))
+        for wildcard in range(start, end):
+            mask = mask_of(set(range(start, end)) - {wildcard}).alias("mask")
+            variants.append(F.struct(F.lit(wildcard).alias("wildcard"), mask, parts.alias("parts")))
+    return F.array(*variants)
 
 
 def _links(prints: DataFrame, max_distance: int, slice_rows: int) -> DataFrame:
@@ -108,16 +116,21 @@ def _links(prints: DataFrame, max_distance: int, slice_rows: int) -> DataFrame:
     This is a sort-merge self-join on the variant. The merge step is NumPy's, so that a bucket
     returns a spanning forest instead of all its pairs.
     """
-    masks = F.array(*(F.lit(mask).cast("bigint") for mask in _variant_masks(max_distance)))
-    variants = (
-        prints.select("node")
-        .distinct()
-        .select("node", F.posexplode(masks).alias("wildcard", "mask"))
-        .select("node", "wildcard", F.col("node").bitwiseAND(F.col("mask")).alias("rest"))
+    node, partitions = F.col("node"), shuffle_partitions(prints.sparkSession)
+    # Each row becomes 64, so Spark must not merge these partitions by their size.
+    nodes = prints.select(node).distinct().repartition(partitions, node)
+    variants = nodes.select(node, F.inline(_variants(max_distance)))
+    variants = variants.withColumn("rest", node.bitwiseAND(F.col("mask")))
+
+    parts = F.when(F.col("slices") > 1, F.col("parts")).otherwise(F.array(F.lit(0)))
+    refined = (
+        with_slices(variants, ["wildcard", "rest"], slice_rows)
+        .select(node, "wildcard", "mask", F.posexplode(parts).alias("part", "more"))
+        .select(node, "wildcard", "part", node.bitwiseAND(F.expr("mask | more")).alias("rest"))
     )
-    bucket = ["wildcard", "rest"]
+    bucket = ["wildcard", "part", "rest"]
     return (
-        split_into_tiles(variants, bucket, slice_rows)
+        split_into_tiles(refined, bucket, slice_rows)
         .repartition(*bucket, *TILE)
         .select(F.xxhash64(*bucket, *TILE).alias("tile"), "node")
         .sortWithinPartitions("tile")
