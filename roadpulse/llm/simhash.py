@@ -135,6 +135,7 @@ def _links(prints: DataFrame, max_distance: int, slice_rows: int) -> DataFrame:
         .select(F.xxhash64(*bucket, *TILE).alias("tile"), "node")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_merge_tiles, max_distance=max_distance), "node bigint, other bigint")
+        .distinct()
     )
 
 
@@ -158,5 +159,8 @@ def _spanning_links(tiles: np.ndarray, nodes: np.ndarray, max_distance: int) ->
         close = rows[np.bitwise_count(bits[rows] ^ bits[rows + offset]) <= max_distance]
         forest.link(close, close + offset)
         offset += 1
-    roots = nodes[forest.roots]
+    # Close fingerprints meet in many tiles. Linked to their smallest, they mostly link alike.
+    smallest = nodes.copy()
+    np.minimum.at(smallest, forest.roots, nodes)
+    roots = smallest[forest.roots]
     return pa.record_batch({"node": nodes[nodes != roots], "other": roots[nodes != roots]})
