@@ -63,8 +63,12 @@ def logistic(margins: np.ndarray) -> np.ndarray:
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct rows, chosen by their content alone, in a fixed order."""
-    return rows.distinct().orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size)
+    """At most ``size`` distinct rows, those whose content has the lowest hashes, in that order."""
+    draw = F.xxhash64(*rows.columns)
+    # Without a bound on the hash, every task would send ``size`` rows to the one that picks.
+    share = (2 * size + 100) / max(rows.agg(F.approx_count_distinct(draw)).first()[0], 1)
+    likely = rows.where(draw / 2.0**64 + 0.5 <= share)
+    return likely.distinct().orderBy(draw, *rows.columns).limit(size)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, limits: SampleLimits) -> DataFrame:

@@ -4,10 +4,17 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadpulse.llm.kernels.arrays import Forest, HashSet
 from roadpulse.llm.kernels.tokens import Tokens
-from roadpulse.llm.training import Calibration, SampleLimits, labelled_sample, logistic
+from roadpulse.llm.training import (
+    Calibration,
+    SampleLimits,
+    bounded_sample,
+    labelled_sample,
+    logistic,
+)
 from tests.llm.corpus import documents, labels, prose, smallest_reachable, table, with_ids
 
 
@@ -60,6 +67,12 @@ def test_calibration_recovers_a_known_curve():
     assert (curve.slope, curve.intercept) == pytest.approx((2, -1), abs=0.1)
 
 
+def test_a_bounded_sample_is_the_distinct_rows_of_lowest_hash(spark):
+    rows = spark.range(30_000).select((F.col("id") % 5000).alias("id"))
+    expected = rows.distinct().orderBy(F.xxhash64("id")).limit(200)
+    assert bounded_sample(rows, 200).collect() == expected.collect()
+
+
 def test_a_sample_keeps_its_limits_and_takes_near_copies_once(spark):
     random = Random(4)
     original = prose(random, 300)
