@@ -29,7 +29,7 @@ VISIBILITY = {
     "<template><table><td>a</template><dialog>b</dialog><img alt=c hidden>d": "d",
     "<details><summary>a</summary>b</details><details open>c</details>": "a\nc",
     "<a title='a > b' aria-hidden=true>c</a><svg><title/><desc>d</desc></svg>e": "ce",
-    "<style>#b{display:block}/*}*/.a,i{display:none}</style><p class='x a'>a<i id=b>b<i>c": (
+    "<style>#b{display:block}/*}*/.a,i{display:none}</style><p class='x a'>a<p class=a id=b>b<i>c": (
         "b"
     ),
     "<style>@media print{p{display:none}} div p{display:none}</style><p>a": "a",
