@@ -14,7 +14,6 @@ from roadpulse.llm.batches import map_texts
 from roadpulse.llm.kernels.html_tree import (
     BLOCKS,
     CELLS,
-    DECLARATION,
     HEADINGS,
     LISTS,
     ROW_GROUPS,
@@ -58,7 +57,8 @@ def render(html: str) -> str:
     Blocks start a new line, and paragraphs, headings, lists and tables stand between blank lines.
     List items get bullets or numbers and hanging indents, and table cells are padded into columns.
     Visibility follows the elements, the ``hidden`` attribute, inline styles and the page's own
-    style rules for a single tag, class or id. Scripts don't run and no other file is loaded.
+    style rules, as they cascade on a desktop screen. Scripts don't run and no other file is loaded.
+    A page that hides its whole body counts on a script to show it, and is rendered.
     """
     return "\n".join(_lines(parse(html).children, _Style()))
 
@@ -166,18 +166,15 @@ def _lines(nodes: Iterable[Element | str], style: _Style) -> list[str]:
 
 def _appearance(element: Element, inherited: _Style) -> tuple[int, _Style | None]:
     """The line breaks around an element, and its style, which is ``None`` if it has no box."""
-    tag, attributes = element.tag, element.attributes
-    is_closed = tag == "dialog" and "open" not in attributes
-    if tag in _INVISIBLE or "hidden" in attributes or is_closed:
+    tag, attributes, declared = element.tag, element.attributes, element.style
+    is_closed = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
+    if tag in _INVISIBLE or (is_closed and "display" not in declared):
         return 0, None
     breaks = 2 if tag in _SPACED else int(tag in _OWN_LINE)
     style = inherited._replace(preformatted=True) if tag in _PREFORMATTED else inherited
-    if "style" not in attributes:
-        return breaks, style
-    declared = dict(DECLARATION.findall(attributes["style"].lower()))
-    if "visibility" in declared:
+    if declared.get("visibility", "inherit") not in ("inherit", "unset"):
         style = style._replace(shown=declared["visibility"] not in ("hidden", "collapse"))
-    if "white-space" in declared:
+    if declared.get("white-space", "inherit") not in ("inherit", "unset"):
         style = style._replace(preformatted=declared["white-space"].startswith("pre"))
     if display := declared.get("display"):
         breaks = 0 if display.startswith("inline") else max(breaks, 1)

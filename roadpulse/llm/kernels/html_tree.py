@@ -1,11 +1,12 @@
 """A tree of elements from real-world HTML, with the tags that browsers imply."""
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+from roadpulse.llm.kernels.style_sheets import Path, StyleSheet, cascade, is_for_screen
+
 # Groups of elements, as the HTML standard has them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CELLS = frozenset({"td", "th"})
@@ -52,29 +53,26 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _OVERLONG_NUMBER = re.compile(r"&#\d{64,};?")
 
-# The style properties that bear on a page's text.
-DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([\w-]++)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
-
 
 @dataclass(slots=True)
 class Element:
-    """An element whose children are elements and decoded texts."""
+    """An element whose children are elements and decoded texts, with its own ``style`` values."""
 
     tag: str
     attributes: dict[str, str]
     children: list["Element | str"] = field(default_factory=list)
+    style: dict[str, str] = field(default_factory=dict)
 
 
 class _Builder:
     """Keeps the stack of open elements while tags and texts arrive."""
 
     def __init__(self):
-        self.root = Element("body", {})
-        self._stack = [self.root]
+        self.body = Element("body", {})
+        self.root = Element("html", {}, [self.body])
+        self.sheets: list[Element] = []
+        self._stack = [self.body]
         self._open = Counter()
-        self.elements: list[Element] = []
 
     def text(self, source: str) -> None:
         if "&" in source:
@@ -82,8 +80,14 @@ class _Builder:
         self._stack[-1].children.append(source)
 
     def start(self, tag: str, source: str = "") -> None:
+        pairs = reversed(_ATTRIBUTE.findall(source))
+        attributes = {name.lower(): "".join(value) for name, *value in pairs}
+        if tag in ("html", "body"):
+            implied = self.root if tag == "html" else self.body
+            implied.attributes = attributes | implied.attributes
+            return
         # The head needs no element: what belongs in it is invisible anywhere.
-        if tag in ("html", "head", "body") or (tag in _TABLE_PARTS and not self._open["table"]):
+        if tag == "head" or (tag in _TABLE_PARTS and not self._open["table"]):
             return
         if tag in BLOCKS and self._open["p"]:
             self._end_outermost({"p"}, _SCOPE)
@@ -95,10 +99,12 @@ class _Builder:
                 self.start("tr")
         self._end_from(_MAX_DEPTH)
 
-        pairs = reversed(_ATTRIBUTE.findall(source))
-        element = Element(tag, {name.lower(): "".join(value) for name, *value in pairs})
+        element = Element(tag, attributes)
         self._stack[-1].children.append(element)
-        self.elements.append(element)
+        if "style" in attributes:
+            element.style = cascade((), attributes["style"])
+        if tag == "style" and not self._open["template"]:
+            self.sheets.append(element)
         foreign = tag in ("svg", "math") or self._open["svg"] or self._open["math"]
         if tag not in _VOID and not (foreign and source.endswith("/")):
             self._stack.append(element)
@@ -155,30 +161,16 @@ def parse(html: str) -> Element:
                 builder.text(html[position:end])
                 position = end
     builder.text(html[position:])
-    _apply_style_sheets(builder.elements)
-    return builder.root
-
-
-def _apply_style_sheets(elements: list[Element]) -> None:
-    """Put the rules for a single tag, class or id before each element's own ``style``."""
-    sheets = (text for element in elements if element.tag == "style" for text in element.children)
-    rules = defaultdict(dict)
-    for number, (selector, name, value) in enumerate(_layout_rules(" ".join(sheets))):
-        rules[selector][name] = selector.startswith("#"), selector.startswith("."), number, value
-    for element in elements if rules else ():
-        attributes = element.attributes
-        classes = (f".{name}" for name in attributes.get("class", "").split())
-        selectors = [element.tag, *classes, f"#{attributes.get('id', '')}"]
-        fitting = sorted((rule, name) for key in selectors for name, rule in rules[key].items())
-        declarations = (f"{name}:{rule[-1]};" for rule, name in fitting)
-        attributes["style"] = "".join(declarations) + attributes.get("style", "")
-
-
-def _layout_rules(sheet: str) -> Iterator[tuple[str, str, str]]:
-    """Each selector with a ``DECLARATION``'s name and value; nested rules are conditional."""
-    depth, selectors = 0, ""
-    for text, brace in _UP_TO_BRACE.findall(_CSS_COMMENT.sub("", sheet)):
-        if brace == "}" and depth == 1:
-            for name, value in dict(DECLARATION.findall(text.lower())).items():
-                yield from ((selector.strip(), name, value) for selector in selectors.split(","))
-        depth, selectors = max(depth + (1 if brace == "{" else -1), 0), text.rpartition(";")[2]
+    in_force = (one for one in builder.sheets if is_for_screen(one.attributes.get("media", "")))
+    if sheet := StyleSheet(text for element in in_force for text in element.children):
+        _apply_rules(sheet, builder.root, ())
+    return builder.body
+
+
+def _apply_rules(sheet: StyleSheet, element: Element, ancestors: Path) -> None:
+    path = (*ancestors, sheet.traits(element.tag, element.attributes))
+    if declared := sheet.declarations(path):
+        element.style = cascade(declared, element.attributes.get("style", ""))
+    for node in element.children:
+        if isinstance(node, Element):
+            _apply_rules(sheet, node, path)
