@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.lexical import entropy, matches, rate
@@ -25,6 +25,7 @@ _SUFFIXES = {
 }
 # A suffix's block rate starts from one half, as if it had been seen this often.
 _PRIOR_URLS = 10
+_FOLDS = 10
 
 
 class Rule(NamedTuple):
@@ -49,14 +50,17 @@ def fit_url_model(
     """Learn from ``(url, label)`` rows, where 1 means block; labels other than 0 and 1 are ignored.
 
     Suffix statistics cover all distinct rows, and the trees see a sample of ``max_examples``.
-    Without examples every score is one half.
+    An example's statistics leave out its own tenth of the URLs, or a rare suffix would give its
+    label away. Without examples every score is one half.
     """
     usable = labelled.where(F.col("label").isin(0, 1)).select("url", F.col("label").cast("int"))
     usable = materialize(usable.distinct())
-    statistics = {suffix: _statistics(_with_parts(usable, "url"), suffix) for suffix in _SUFFIXES}
-    sample = _with_parts(bounded_sample(usable, max_examples), "url")
-    trees = fit_boosted_trees(_with_features(sample, statistics), list(_features()), n_trees, depth)
-    return UrlModel(trees, statistics)
+    counts = {suffix: _counts_per_fold(usable, suffix) for suffix in _SUFFIXES}
+    sample = _with_fold(_with_parts(bounded_sample(usable, max_examples), "url"))
+    unseen = {suffix: _other_folds(table, suffix) for suffix, table in counts.items()}
+    examples = _with_features(sample, unseen, "fold")
+    trees = fit_boosted_trees(examples, list(_features()), n_trees, depth)
+    return UrlModel(trees, {suffix: _all_folds(table, suffix) for suffix, table in counts.items()})
 
 
 def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -114,13 +118,29 @@ def _best_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*map(if_fitting, longest_first), none)
 
 
-def _statistics(labelled: DataFrame, suffix: str) -> DataFrame:
-    block_rate = (F.sum("label") + _PRIOR_URLS / 2) / (F.count("*") + _PRIOR_URLS)
-    return broadcast_if_small(
-        labelled.groupBy(suffix).agg(
-            F.count("*").alias(f"{suffix}_urls"), block_rate.alias(f"{suffix}_block_rate")
-        )
-    )
+def _with_fold(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fold", F.pmod(F.hash("url"), F.lit(_FOLDS)))
+
+
+def _counts_per_fold(labelled: DataFrame, suffix: str) -> DataFrame:
+    folds = _with_fold(_with_parts(labelled, "url")).groupBy(suffix, "fold")
+    return materialize(folds.agg(F.count("*").alias("urls"), F.sum("label").alias("blocked")))
+
+
+def _all_folds(counts: DataFrame, suffix: str) -> DataFrame:
+    statistics = _statistics(suffix, F.sum("urls"), F.sum("blocked"))
+    return broadcast_if_small(counts.groupBy(suffix).agg(*statistics))
+
+
+def _other_folds(counts: DataFrame, suffix: str) -> DataFrame:
+    folds = Window.partitionBy(suffix)
+    urls, blocked = (F.sum(name).over(folds) - F.col(name) for name in ("urls", "blocked"))
+    return counts.select(suffix, "fold", *_statistics(suffix, urls, blocked))
+
+
+def _statistics(suffix: str, urls: Column, blocked: Column) -> list[Column]:
+    block_rate = (blocked + _PRIOR_URLS / 2) / (urls + _PRIOR_URLS)
+    return [urls.alias(f"{suffix}_urls"), block_rate.alias(f"{suffix}_block_rate")]
 
 
 def _features() -> dict[str, Column]:
@@ -144,7 +164,7 @@ def _features() -> dict[str, Column]:
     return features
 
 
-def _with_features(parts: DataFrame, statistics: dict[str, DataFrame]) -> DataFrame:
+def _with_features(parts: DataFrame, statistics: dict[str, DataFrame], *keys: str) -> DataFrame:
     for suffix, table in statistics.items():
-        parts = parts.join(table, suffix, "left")
+        parts = parts.join(table, [suffix, *keys], "left")
     return parts.withColumns(_features())

@@ -66,6 +66,18 @@ def test_unseen_urls_are_judged_by_their_looks(spark, model):
     assert by_id(judge_urls(unseen, [], model), "verdict") == [ALLOW, BLOCK] * 100
 
 
+def test_a_rare_suffix_does_not_give_its_own_label_away(spark):
+    def url(n):
+        query = "?a=1&b=2&c=3" if n % 2 else ""
+        return f"https://shop.example/page.x{n:03d}{query}"
+
+    # Every eleventh label is wrong, so that only its own extension would explain them all.
+    rows = [(url(n), (n + (n % 11 == 0)) % 2) for n in range(400)]
+    model = fit_url_model(table(spark, "url string, label int", rows), n_trees=5, depth=1)
+    unseen = pages(spark, map(url, range(400, 500)))
+    assert by_id(judge_urls(unseen, [], model), "verdict") == [ALLOW, BLOCK] * 50
+
+
 def test_ties_repeats_and_clashing_columns(spark, model):
     rules = [Rule(BLOCK, "b.example", "/"), Rule(ALLOW, "example", "/a/")]
     rows = table(spark, "page_id bigint, url string", [(None, "x://b.example/a/")] * 2)
