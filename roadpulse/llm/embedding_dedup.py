@@ -5,6 +5,10 @@ vector lives in the cell of its nearest pivot. A link between two cells crosses
 between their pivots, so its ends' distances to that plane add up to at most ``r``: the triangle
 inequality, sharpened for Euclidean space. One end is thus within ``r / 2`` of the plane. It visits
 the other cell, and each cell can be joined on its own.
+
+The vectors within ``r / 2`` of their pivot are the cell's *core*. By the same inequality they all
+link with each other, so they are counted rather than compared. A large group of close copies draws
+a pivot to its middle, and then costs in proportion to its size instead of its square.
 """
 
 import math
@@ -62,7 +66,8 @@ def embedding_duplicates(
         )
     )
     pivots = _choose_pivots(distinct, min_cosine, cell_rows, max_pivots)
-    matches = materialize(_join_cells(distinct, pivots, min_cosine, slice_rows))
+    joined = materialize(_join_cells(distinct, pivots, min_cosine, slice_rows))
+    matches = joined.drop("core").unionByName(_links_in_cores(distinct, joined))
 
     own_copies = distinct.select("node", (F.col("copies") - 1).alias("n_links"))
     degrees = matches.select("node", "n_links").union(own_copies).groupBy("node")
@@ -104,82 +109,115 @@ def _by_length(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarra
 def _choose_pivots(
     distinct: DataFrame, min_cosine: float, cell_rows: int, max_pivots: int
 ) -> dict[int, np.ndarray]:
-    """Random vectors by length, thinned out: cells of close pivots all visit each other."""
+    """Random vectors by length. Close ones, whose cells would visit each other, are averaged."""
     groups = distinct.groupBy("label", F.size("embedding").alias("length")).count()
     most, longest = groups.agg(F.max("count"), F.max("length")).first()
     wanted = min((most or 0) // cell_rows, max_pivots, _MAX_PIVOT_BYTES // (8 * (longest or 1)))
     drawn = bounded_sample(distinct.select("embedding"), wanted).toArrow()
+    candidates = _by_length(drawn["embedding"].combine_chunks())
+    return {units.shape[1]: _thinned(units, min_cosine) for _, units in candidates}
+
+
+def _thinned(candidates: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Candidates that lie apart, the most linked first, each moved to the middle of its links."""
     # The cosine at twice the distance of a link.
     too_close = min(4 * min_cosine - 3, 0.999)
-    pivots = {}
-    for _, candidates in _by_length(drawn["embedding"].combine_chunks()):
-        apart = np.ones(len(candidates), bool)
-        for row, candidate in enumerate(candidates):
-            if apart[row]:
-                apart[row + 1 :] &= candidates[row + 1 :] @ candidate < too_close
-        pivots[candidates.shape[1]] = candidates[apart]
-    return pivots
-
-
-def _cells(embeddings: pa.ListArray, pivots: dict[int, np.ndarray], reach: float) -> pa.Array:
-    """Each vector's home cell, followed by the cells whose boundary is within ``reach`` of it."""
-    all_rows, all_cells = [], []
+    pivots, apart = [], np.ones(len(candidates), bool)
+    n_links = np.array([np.count_nonzero(candidates @ one >= min_cosine) for one in candidates])
+    for row in np.argsort(-n_links, kind="stable"):
+        if apart[row]:
+            cosines = candidates @ candidates[row]
+            middle = candidates[cosines >= min_cosine - _SLACK].sum(axis=0)
+            pivots.append(middle / np.linalg.norm(middle))
+            apart &= cosines < too_close
+    return np.array(pivots)
+
+
+def _places(embeddings: pa.ListArray, pivots: dict[int, np.ndarray], reach: float) -> pa.Array:
+    """Each vector's ``cells``, and whether it is ``central``: within ``reach`` of its pivot.
+
+    Its home cell comes first, followed by the cells whose boundary is within ``reach`` of it.
+    """
+    all_rows, all_cells, central = [], [], np.zeros(len(embeddings), bool)
     for rows, units in _by_length(embeddings):
         centres = pivots.get(units.shape[1], np.eye(1, units.shape[1]))
         cosines = units @ centres.T
-        homes = cosines.argmax(axis=1)
+        homes, nearest = cosines.argmax(axis=1), cosines.max(axis=1)
+        central[rows] = nearest >= 1 - reach**2 / 2 + _SLACK
         spacing = np.sqrt(np.maximum(2 - 2 * centres[homes] @ centres.T, 0))
-        visits = cosines.max(axis=1, keepdims=True) - cosines <= reach * spacing + _SLACK
+        visits = nearest[:, None] - cosines <= reach * spacing + _SLACK
         visits[np.arange(len(rows)), homes] = False
         visitors, visited = np.nonzero(visits)
         all_rows += [rows, rows[visitors]]
         all_cells += [homes, visited]
     rows, cells = np.concatenate(all_rows), np.concatenate(all_cells).astype(np.int32)
     order = np.argsort(rows, kind="stable")
-    return as_lists(rows[order], cells[order], len(embeddings))
+    lists = as_lists(rows[order], cells[order], len(embeddings))
+    return pa.StructArray.from_arrays([lists, central], ["cells", "central"])
 
 
 def _join_cells(
     distinct: DataFrame, pivots: dict[int, np.ndarray], min_cosine: float, slice_rows: int
 ) -> DataFrame:
-    """Per tile and vector: its links there, and the ``other`` vector that stands for its group."""
+    """Per tile and vector: its links there, and the ``other`` vector that stands for its group.
+
+    Links within a core are left out. Each vector of one has a row that names its cell as ``core``.
+    """
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
     reach = math.sqrt(2 - 2 * min_cosine) / 2
 
-    def cells(embeddings: pa.Array) -> pa.Array:
+    def places(embeddings: pa.Array) -> pa.Array:
         parts = pieces(embeddings, pc.list_value_length(embeddings).to_numpy())
-        return pa.concat_arrays([_cells(part, shared.value, reach) for part in parts])
+        return pa.concat_arrays([_places(part, shared.value, reach) for part in parts])
 
     def join(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, min_cosine)
 
-    members = distinct.withColumn("cells", map_arrays("embedding", cells, "array<int>")).select(
-        "*", F.size("embedding").alias("length"), F.explode_outer("cells").alias("cell")
+    place = map_arrays("embedding", places, "struct<cells: array<int>, central: boolean>")
+    members = distinct.withColumn("place", place).select(
+        *distinct.columns,
+        "place.*",
+        F.size("embedding").alias("length"),
+        F.explode_outer("place.cells").alias("cell"),
     )
     tiles = _into_tiles(members, slice_rows).groupBy(*_CELL, "tile")
-    return tiles.applyInArrow(join, "node binary, n_links bigint, other binary")
+    return tiles.applyInArrow(join, "node binary, n_links bigint, other binary, core int")
+
+
+def _links_in_cores(distinct: DataFrame, joined: DataFrame) -> DataFrame:
+    """Each central vector's links to the rest of its core, and the ``other`` that stands for it."""
+    outlines = distinct.select("node", "label", F.size("embedding").alias("length"), "copies")
+    members = joined.select("node", F.col("core").alias("cell")).dropna().join(outlines, "node")
+    cores = members.groupBy(*_CELL).agg(F.sum("copies").alias("size"), F.min("node").alias("other"))
+    n_links = (F.col("size") - F.col("copies")).alias("n_links")
+    return lookup(members, cores, _CELL).select("node", n_links, "other")
 
 
 def _into_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
-    """Lay out each cell as a grid, with slices of its residents down and of all members across.
+    """Lay out each cell as a grid: slices of its residents down, and of all but its core across.
 
     A member goes to each ``tile`` in which it ``is_resident`` or ``is_partner``.
     """
     at_home = F.col("cell") == F.get("cells", 0)
-    sized = with_slices(members, _CELL, slice_rows, down=at_home)
-    own_row, own_column = (F.pmod(F.hash("node"), size) for size in ("down", "slices"))
+    in_core = at_home & F.col("central")
+    sized = with_slices(members, _CELL, slice_rows, down=at_home, across=~in_core)
+    own_row, own_column = (F.pmod(F.hash("node"), size) for size in ("down", "across"))
 
     def tiles(size: str, place: Callable[[Column], Column]) -> Column:
         return F.transform(F.sequence(F.lit(0), F.col(size) - 1), place)
 
     as_partner = tiles("down", lambda row: F.array(row, own_column))
-    as_resident = tiles("slices", lambda column: F.array(own_row, column))
-    visited = F.when(at_home, F.array_union(as_partner, as_resident)).otherwise(as_partner)
+    as_resident = tiles("across", lambda column: F.array(own_row, column))
+    as_both = F.array_union(as_partner, as_resident)
+    visited = F.when(in_core, as_resident).when(at_home, as_both).otherwise(as_partner)
     return sized.withColumn("tile", F.explode(visited)).select(
-        *members.columns,
+        *members.drop("cells", "central").columns,
         "tile",
+        # Of a visitor's cells, only its home matters.
+        F.when(at_home, F.col("cells")).otherwise(F.slice("cells", 1, 1)).alias("cells"),
+        in_core.alias("in_core"),
         (at_home & (F.get("tile", 0) == own_row)).alias("is_resident"),
-        (F.get("tile", 1) == own_column).alias("is_partner"),
+        (~in_core & (F.get("tile", 1) == own_column)).alias("is_partner"),
     )
 
 
@@ -194,7 +232,7 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     visits = np.zeros((len(tile), visited.max() + 1), bool)
     visits[owners, visited] = True
     residents, partners = (np.flatnonzero(tile[role]) for role in ("is_resident", "is_partner"))
-    partner_units = units[partners].T
+    partner_units, in_core = units[partners].T, tile["in_core"].to_numpy()
 
     n_links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
     for start in range(0, len(residents), _ROWS_AT_ONCE):
@@ -203,11 +241,13 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
         rows, others = block[rows], partners[others]
         # Ends that visit each other's cells meet twice; the lower cell counts them.
         met_earlier = (homes[others] < cell) & visits[rows, homes[others]]
-        counted = np.where(homes[others] == cell, rows < others, ~met_earlier)
+        counted = np.where(homes[others] == cell, in_core[rows] | (rows < others), ~met_earlier)
         rows, others = rows[counted], others[counted]
         np.add.at(n_links, rows, copies[others])
         np.add.at(n_links, others, copies[rows])
         forest.link(rows, others)
-    nodes = tile["node"]
-    result = pa.table({"node": nodes, "n_links": n_links, "other": nodes.take(forest.roots)})
-    return result.filter(n_links > 0)
+    nodes, in_first_column = tile["node"], tile["tile"][0].as_py()[1] == 0
+    names_core = in_core & in_first_column
+    core = pa.array(np.full(len(tile), cell, np.int32), mask=~names_core)
+    result = {"node": nodes, "n_links": n_links, "other": nodes.take(forest.roots), "core": core}
+    return pa.table(result).filter((n_links > 0) | names_core)

@@ -19,17 +19,17 @@ def with_slices(
 ) -> DataFrame:
     """``members`` with the number of ``slices`` of about ``slice_rows`` that their bucket fills.
 
-    Each of ``subsets`` adds the same number for the members that meet its condition. Sizes are
-    estimated from a sample by ``node``, so they may shape a plan but never a result.
+    Given ``subsets``, it has that number for the members that meet each condition instead. Sizes
+    are estimated from a sample by ``node``, so they may shape a plan but never a result.
     """
-    every, subsets = max(slice_rows // _DRAWS_PER_SLICE, 1), {"slices": F.lit(True), **subsets}
+    every, subsets = max(slice_rows // _DRAWS_PER_SLICE, 1), subsets or {"slices": F.lit(True)}
 
     def slices(condition: Column) -> Column:
         return F.greatest(F.ceil(F.count_if(condition) * every / slice_rows), F.lit(1)).cast("int")
 
     sample = members.where(F.pmod(F.xxhash64("node"), F.lit(every)) == 0).groupBy(*bucket)
     sizes = sample.agg(*(slices(condition).alias(name) for name, condition in subsets.items()))
-    large = broadcast_if_small(sizes.where("slices > 1"))
+    large = broadcast_if_small(sizes.where(F.array_max(F.array(*subsets)) > 1))
     return members.join(large, list(bucket), "left").fillna(dict.fromkeys(subsets, 1))
 
 

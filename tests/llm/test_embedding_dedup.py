@@ -6,12 +6,25 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadpulse.llm import embedding_dedup
 from roadpulse.llm.embedding_dedup import embedding_duplicates
 from tests.llm.corpus import smallest_reachable, table
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
 
+def brute_force(vectors, labels, min_cosine):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= min_cosine) & (labels[:, None] == labels)
+    components = smallest_reachable(len(vectors), np.argwhere(linked).tolist())
+    return [(n, linked[n].sum() - 1, first, first == n) for n, first in enumerate(components)]
+
+
+def as_table(spark, vectors, labels):
+    rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True)
+    return table(spark, SCHEMA, rows)
+
+
 @pytest.mark.parametrize(
     ("dimensions", "min_cosine", "cell_rows", "slice_rows"),
     [(3, 0.99, 4, 2048), (5, 0.9, 40, 15), (16, 0.98, 512, 100)],
@@ -24,15 +37,30 @@ def test_links_across_cells_and_tiles_are_all_found_once(
     vectors[600:850] = vectors[0] + 0.1 * vectors[600:850]
     vectors[850:] = vectors[590:640]
     labels = np.arange(900) % 2
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= min_cosine) & (labels[:, None] == labels)
-    components = smallest_reachable(900, np.argwhere(linked).tolist())
 
-    rows = table(spark, SCHEMA, zip(range(900), vectors.tolist(), labels.tolist(), strict=True))
+    rows = as_table(spark, vectors, labels)
     result = embedding_duplicates(rows, min_cosine, cell_rows, slice_rows=slice_rows)
-    assert sorted(result.collect()) == [
-        (n, linked[n].sum() - 1, components[n], components[n] == n) for n in range(900)
-    ]
+    assert sorted(result.collect()) == brute_force(vectors, labels, min_cosine)
+
+
+def test_a_large_group_of_close_copies_is_counted_rather_than_compared(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(900, 16))
+    vectors[200:840] = vectors[0] + 0.03 * vectors[200:840]
+    vectors[840:880] = vectors[0] + 0.15 * vectors[840:880]
+    vectors[880:] = vectors[830:850]
+    labels = (np.arange(900) % 9 == 0).astype(int)
+    laid_out, into_tiles = [], embedding_dedup._into_tiles
+
+    def recording(*arguments):
+        laid_out.append(into_tiles(*arguments))
+        return laid_out[0]
+
+    monkeypatch.setattr(embedding_dedup, "_into_tiles", recording)
+    result = embedding_duplicates(as_table(spark, vectors, labels), cell_rows=16, slice_rows=24)
+    assert sorted(result.collect()) == brute_force(vectors, labels, 0.98)
+    # Comparing the group with itself would send each of its vectors to some fifty tiles.
+    assert laid_out[0].count() < 5 * 900
 
 
 def test_odd_rows_and_clashing_columns(spark):
