@@ -14,19 +14,31 @@ from roadpulse.llm.lexical import entropy, matches, rate
 from roadpulse.llm.training import bounded_sample
 from roadpulse.llm.trees import Ensemble, fit_random_forest
 
-# A quoted value that could be a password, or a long run from the alphabets of keys and tokens.
-CANDIDATE_PATTERN = r"""(?<=["'])[!#-&(-~]{8,64}+(?=["'])|[A-Za-z0-9_+/-]{16,}+={0,2}"""
+_CANDIDATE_FORMS = (
+    # A quoted value that could be a password.
+    r"""(?<=["'])[!#-&(-~]{8,64}+(?=["'])""",
+    # The password in a URL or a connection string.
+    r"(?<=:)[!$-&(-.0-9;=A-Z_a-z~]{8,64}+(?=@)",
+    # A bare value as shells and settings files assign it.
+    r"(?<=[A-Za-z0-9_]=)[!#-&(-~]{8,64}+(?![!-~])",
+    # A long run from the alphabets of keys and tokens.
+    r"[A-Za-z0-9_+/-]{16,}+={0,2}",
+)
+CANDIDATE_PATTERN = "|".join(_CANDIDATE_FORMS)
 FINDING_COLUMNS = ("candidate", "before", "after", "path")
 
 # Words near a value that present it as a credential, as an identifier, or as an illustration.
 _CREDENTIAL_WORDS = "auth|bearer|credential|key|passw|private|pwd|secret|token"
 _IDENTIFIER_WORDS = "checksum|commit|digest|etag|hash|md5|revision|sha[0-9]|uuid|(?<![a-z])id\\b"
 _PLACEHOLDER_WORDS = "changeme|dummy|example|placeholder|sample|xxxx|your"
+_USER_OF_A_URL = r"://[^\s/:@]*:$"
 # Parts of paths where real credentials are usually kept, and where made-up ones are.
 _SETTINGS_PATHS = "conf|credential|env|properties|secret|settings|ya?ml"
 _SAMPLE_PATHS = "docs|example|fixture|lock|readme|sample|test|vendor"
 
 _CONTEXT_CHARACTERS = 40
+# The context reaches across two other candidates, since a secret's long name is one itself.
+_CONTEXT_PIECES = 5
 _SHORTEST_WORD, _LONGEST_WORD = 3, 12
 
 
@@ -86,10 +98,14 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     )
 
     def finding(candidate: Column, number: Column) -> Column:
-        before, after = F.get("pieces", number - 1), F.get("pieces", number + 1)
+        def text_from(offset: int) -> Column:
+            offsets = range(offset, offset + _CONTEXT_PIECES)
+            return F.concat_ws("", *(F.get("pieces", number + step) for step in offsets))
+
+        before, after = text_from(-_CONTEXT_PIECES), text_from(1)
         fields = F.struct(
             number.alias("number"),
-            (F.length(before) + F.length(candidate)).alias("advance"),
+            (F.length(F.get("pieces", number - 1)) + F.length(candidate)).alias("advance"),
             candidate.alias("candidate"),
             F.right(before, F.lit(_CONTEXT_CHARACTERS)).alias("before"),
             F.left(after, F.lit(_CONTEXT_CHARACTERS)).alias("after"),
@@ -135,7 +151,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "dictionary_coverage": _coverage(dictionary),
         "placeholder_parts": matches(F.lower(candidate), _PLACEHOLDER_WORDS),
         "assigned": matches(before, r"""[=:]\s*["']?$"""),
-        "credential_words": matches(before, _CREDENTIAL_WORDS),
+        "credential_words": matches(before, f"{_CREDENTIAL_WORDS}|{_USER_OF_A_URL}"),
         "identifier_words": matches(around, _IDENTIFIER_WORDS),
         "placeholder_words": matches(around, _PLACEHOLDER_WORDS),
         "settings_path": matches(path, _SETTINGS_PATHS),

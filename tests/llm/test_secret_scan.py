@@ -59,6 +59,16 @@ def test_candidates_are_where_the_pattern_finds_them(spark):
     ]
 
 
+def test_bare_values_and_url_passwords_are_proposed_with_their_names(spark):
+    texts = ["PAYMENT_GATEWAY_TOKEN=q7!zR2#xw # old", "db://app:Zk4$w9-Lp@host/x", "a=short b:c@d"]
+    found = secret_scan.find_candidates(documents(spark, texts))
+    assert sorted(found.select("before", "candidate", "after").collect()) == [
+        ("", "PAYMENT_GATEWAY_TOKEN=", "q7!zR2#xw # old"),
+        ("PAYMENT_GATEWAY_TOKEN=", "q7!zR2#xw", " # old"),
+        ("db://app:", "Zk4$w9-Lp", "@host/x"),
+    ]
+
+
 def test_dictionary_coverage_counts_overlapping_words_once(spark):
     candidates = table(spark, "candidate string", [("TheseCats9",), ("",), ("x1y2",)]).coalesce(1)
     coverage = candidates.select(secret_scan._coverage(["the", "these", "sec", "cat"]))
