@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.times import utc_date
 from roadpulse.operators.generic.keyed import broadcast_if_small, lookup, overall
-from roadpulse.operators.readings import timed, timed_once
+from roadpulse.operators.readings import timed_once
 from roadpulse.schema import MEASURES
 from roadpulse.session import materialize
 
@@ -29,18 +29,23 @@ def estimate_speeds(readings: DataFrame) -> DataFrame:
     The newest date is left out of training, so its ``known_speed`` values test the model.
     Without any training rows the estimates are null.
     """
-    is_tested = utc_date("event_ts") == overall(timed(readings), F.max(utc_date("event_ts")))
-    rows = timed_once(readings, *_LABELS, *MEASURES).withColumn(
-        "known_speed", F.when(F.col("average_speed") > 0, F.col("average_speed"))
+    known_speed = F.when(F.col("average_speed") > 0, F.col("average_speed"))
+    rows = timed_once(readings, *_LABELS, *MEASURES).withColumns(
+        {"known_speed": known_speed, "day": utc_date("event_ts")}
     )
-    is_target = is_tested | F.col("known_speed").isNull()
 
     # Logarithms turn the product into a sum. A reading trains both ways of telling its load.
+    daily = materialize(
+        rows.withColumn("load", F.explode(F.array(*_loads())))
+        .groupBy(*_LABELS, "load", "day")
+        .agg(F.count("known_speed").alias("n"), F.sum(F.log("known_speed")).alias("total"))
+    )
+    is_tested = F.col("day") == overall(daily, F.max("day"))
+    is_target = is_tested | F.col("known_speed").isNull()
     cells = materialize(
-        rows.where(~is_target)
-        .withColumn("load", F.explode(F.array(*_loads())))
+        daily.where(~is_tested & (F.col("n") > 0))
         .groupBy(*_LABELS, "load")
-        .agg(F.count("*").alias("n"), F.avg(F.log("known_speed")).alias("observed"))
+        .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("observed"))
     )
     level, lowest, highest = cells.agg(
         F.sum(F.col("n") * F.col("observed")) / F.sum("n"), F.min("observed"), F.max("observed")

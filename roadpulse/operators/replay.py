@@ -23,6 +23,9 @@ from roadpulse.session import materialize
 
 SCRAPE_STEP = timedelta(seconds=2)
 
+# The share of the readings whose newest time tells how much history can be passed over.
+_PROBED_SHARE = 0.01
+
 
 def sample_and_hold(
     readings: DataFrame,
@@ -76,22 +79,37 @@ def held_series_summary(readings: DataFrame, step: timedelta = SCRAPE_STEP) -> D
 
     A reading weighs as many ticks as it was held for; the samples are never built.
     """
-    n_ticks = F.col("last_tick") - F.col("first_tick") + 1
+    # How long a series' last reading lasts is known only once all have been seen. Until then it
+    # stays apart, with the weight of one tick.
+    n_ticks = F.coalesce(F.col("last_tick") - F.col("first_tick") + 1, F.lit(1))
+    open_since = F.when(F.col("last_tick").isNull(), F.col("event_ts")).alias("open_since")
+    measures = ["vehicle_count", "average_speed"]
+    parts = materialize(
+        per_timeline(readings, SERIES, measures, partial(_hold, step=step))
+        .groupBy(*SERIES, open_since)
+        .agg(
+            F.sum(n_ticks).alias("n_ticks"),
+            *(F.sum(F.col(m).cast("double") * n_ticks).alias(f"{m}_sum") for m in measures),
+            *(F.sum(F.when(F.col(m).isNotNull(), n_ticks)).alias(f"{m}_ticks") for m in measures),
+            F.max("vehicle_count").alias("max_vehicles"),
+            F.min("average_speed").alias("min_speed"),
+        )
+    )
+    last_tick = slot_of(overall(parts, F.max("open_since")), step)
+    weight = F.coalesce(last_tick - first_slot_from("open_since", step) + 1, F.lit(1))
 
-    def held_mean(measure: str) -> Column:
-        ticks_with_value = F.sum(F.when(F.col(measure).isNotNull(), n_ticks))
-        return F.sum(F.col(measure).cast("double") * n_ticks) / ticks_with_value
+    def total(name: str) -> Column:
+        return F.sum(F.col(name) * weight)
 
-    hold = partial(_hold, step=step, end=overall(timed(readings), F.max("event_ts")))
     return (
-        per_timeline(readings, SERIES, ["vehicle_count", "average_speed"], hold)
+        parts.where(weight > 0)
         .groupBy(*SERIES)
         .agg(
-            F.sum(n_ticks).alias("n_ticks"),
-            held_mean("vehicle_count").alias("mean_vehicles"),
-            F.max("vehicle_count").alias("max_vehicles"),
-            held_mean("average_speed").alias("mean_speed"),
-            F.min("average_speed").alias("min_speed"),
+            total("n_ticks").alias("n_ticks"),
+            (total("vehicle_count_sum") / total("vehicle_count_ticks")).alias("mean_vehicles"),
+            F.max("max_vehicles").alias("max_vehicles"),
+            (total("average_speed_sum") / total("average_speed_ticks")).alias("mean_speed"),
+            F.min("min_speed").alias("min_speed"),
         )
     )
 
@@ -104,24 +122,37 @@ def _held_readings(
 ) -> DataFrame:
     """``_hold`` for when ticks are far fewer than readings.
 
-    Only a series' last reading before each tick is shuffled, and all history before the span
-    comes down to one.
+    Only a series' last reading before each tick is shuffled, and older history comes down to one.
+    What is older is told from a sample: the span can't end before the sample's newest time, so the
+    draw affects the work but never the result.
     """
-    rows = timed(readings, as_of)
-    end = F.lit(as_of) if as_of else overall(rows, F.max("event_ts"))
+
+    def end_of(rows: DataFrame) -> Column:
+        return F.lit(as_of) if as_of else overall(rows, F.max("event_ts"))
+
+    def within_span(tick: Column | str, end: Column) -> Column:
+        return F.greatest(tick, first_slot_from(shifted(end, -span), step))
+
     tick = first_slot_from("event_ts", step)
     if span is not None:
-        tick = F.greatest(tick, first_slot_from(shifted(end, -span), step))
-    current = latest(rows.withColumn("tick", tick), [*SERIES, "tick"], TIME_ORDER, MEASURES)
-    held = per_key(materialize(current), SERIES, partial(_hold, step=step, end=end))
-    return held.drop("first_tick").withColumnRenamed("tick", "first_tick")
+        tick = within_span(tick, end_of(timed(readings.sample(_PROBED_SHARE, seed=0))))
+    rows = timed(readings, as_of).withColumn("tick", tick)
+    current = materialize(latest(rows, [*SERIES, "tick"], TIME_ORDER, MEASURES).drop("tick"))
+
+    end = end_of(current)
+    held = per_key(current, SERIES, partial(_hold, step=step))
+    held = held.withColumn("last_tick", F.coalesce("last_tick", slot_of(end, step)))
+    return held if span is None else held.withColumn("first_tick", within_span("first_tick", end))
 
 
-def _hold(rows: DataFrame, by_series: Grouping, step: timedelta, end: Column) -> DataFrame:
-    """The ``rows`` that are current at some tick, with their ``first_tick`` and ``last_tick``."""
+def _hold(rows: DataFrame, by_series: Grouping, step: timedelta) -> DataFrame:
+    """The ``rows`` that no other replaces before a tick, with ``first_tick`` and ``last_tick``.
+
+    A series' last reading has no ``last_tick``.
+    """
     linked = scan(rows, by_series, TIME_ORDER, next_ts=next_of(F.col("event_ts")))
     ticks = {
         "first_tick": first_slot_from("event_ts", step),
-        "last_tick": F.coalesce(first_slot_from("next_ts", step) - 1, slot_of(end, step)),
+        "last_tick": first_slot_from("next_ts", step) - 1,
     }
-    return linked.withColumns(ticks).where("first_tick <= last_tick")
+    return linked.withColumns(ticks).where("last_tick IS NULL OR first_tick <= last_tick")

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from roadpulse.jobs.quality import screen_readings
+from roadpulse.models.speed_estimates import estimate_speeds
+from roadpulse.operators.replay import held_series_summary, replay_zone_kpis
 from roadpulse.plans.catalog import all_queries
 from tests.building import frame, reading
 
@@ -91,7 +93,7 @@ def test_a_threshold_reaches_the_scan(plan_of):
     assert "LessThan(sample_value,30.0)" in pushed
 
 
-def test_screening_scans_the_readings_once(spark, tmp_path):
+def scans_by(spark, work):
     n_read = spark.sparkContext.accumulator(0)
 
     def counting(batches):
@@ -100,5 +102,17 @@ def test_screening_scans_the_readings_once(spark, tmp_path):
             yield batch
 
     readings = frame(spark, [reading(1), reading(2, road_id=None)])
-    screen_readings(readings.mapInArrow(counting, readings.schema), str(tmp_path))
-    assert n_read.value == 2
+    work(readings.mapInArrow(counting, readings.schema))
+    return n_read.value / 2
+
+
+def test_screening_scans_the_readings_once(spark, tmp_path):
+    assert scans_by(spark, lambda readings: screen_readings(readings, str(tmp_path))) == 1
+
+
+# The summary's other scan reads only the labels, to find hot series.
+@pytest.mark.parametrize(
+    ("operator", "scans"), [(replay_zone_kpis, 1), (held_series_summary, 2), (estimate_speeds, 2)]
+)
+def test_no_scan_only_looks_for_the_newest_time(spark, operator, scans):
+    assert scans_by(spark, lambda readings: operator(readings).collect()) == scans

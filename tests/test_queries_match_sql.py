@@ -66,6 +66,12 @@ def test_fetched_batches_apart_from_their_location(spark, request, data):
     assert assert_matches_sql(fetched.drop("location"), sql, data_dir) > 0
 
 
+@pytest.mark.parametrize("share", [0.0, 0.1, 1.0])
+def test_held_samples_do_not_depend_on_the_probe(spark, awkward_dir, monkeypatch, share):
+    monkeypatch.setattr("roadpulse.operators.replay._PROBED_SHARE", share)
+    assert check(spark, "sample_and_hold", awkward_dir) > 0
+
+
 def test_crowded_quarters_are_paired_across_tiles(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("roadpulse.operators.network._ROADS_PER_TILE", 1)
     assert check(spark, "co_congested_roads", awkward_dir) > 0
