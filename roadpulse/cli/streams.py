@@ -95,6 +95,14 @@ def keep_road_speed(spark: SparkSession, raw: str, job: str, every: Interval = _
     current.keep_road_speed(stream_raw_files(spark, raw), job, every).awaitTermination()
 
 
+def follow_road_speed(spark: SparkSession, raw: str, job: str, every: Interval = _EVERY) -> None:
+    """Keep each road's mean speed over very many raw files, noting them in a table, not memory."""
+    if every is None:
+        current.catch_up_road_speed(spark, raw, job)
+    else:
+        current.follow_road_speed(spark, raw, job, every).awaitTermination()
+
+
 def live_kpis(spark: SparkSession, readings: str, job: str, every: Interval = _EVERY) -> None:
     """Keep refreshing the dashboard's aggregate panels."""
     current.refresh_live_kpis(stream_as(spark, readings, "readings"), job, every).awaitTermination()
@@ -150,6 +158,7 @@ COMMANDS = (
     drop_retries,
     keep_latest,
     keep_road_speed,
+    follow_road_speed,
     live_kpis,
     zone_windows,
     road_windows,

@@ -19,6 +19,7 @@ from roadpulse.operators.sensors import sensor_states, upsert_states
 from roadpulse.operators.totals import add_up, combine_totals, totals_by, with_indicators
 from roadpulse.session import materialize
 from roadpulse.sources.folders import Load
+from roadpulse.sources.ledger import new_file_loads
 from roadpulse.sources.published import PublishedTable
 from roadpulse.sources.raw_zone import list_raw_files, open_raw_files, read_raw_files
 
@@ -68,28 +69,16 @@ def _only(files: DataFrame, names: DataFrame) -> DataFrame:
 def _merge(
     names: DataFrame, open_files: Callable[[DataFrame], DataFrame], out_dir: str
 ) -> DataFrame:
-    """The ledger is written first, and its entries count once the table includes their merge."""
     table = PublishedTable(names.sparkSession, f"{out_dir}/{RUNNING_ZONE_TABLE}")
     ledger = PublishedTable(names.sparkSession, f"{out_dir}/{MERGED_FILES}")
-    load = Load("merges", max((done.number + 1 for done in table.loads()), default=0))
-    if ledger.exists():
-        completed = ledger.read().where(F.col("merge_no") < load.number)
-        if not ledger.read().where(F.col("merge_no") == load.number).isEmpty():
-            completed = ledger.replace(completed)
-        names = names.join(completed, "file_name", "anti")
-    elif table.exists():
-        raise FileNotFoundError(f"The zone statistics in {out_dir} have no ledger of their files.")
-    new = materialize(names.distinct())
-    if table.exists() and new.isEmpty():
-        return table.read()
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         both = stored.withColumn("new_readings", F.lit(0)).unionByName(changes)
         return with_indicators(both.groupBy("zone_name").agg(*add_up("new_readings")))
 
-    ledger.append(new.withColumn("merge_no", F.lit(load.number)))
-    totals = totals_by(file_readings(open_files(new)), "zone_name")
-    table.merge(totals.withColumn("new_readings", F.col("n_readings")), combine, load)
+    for new, load in new_file_loads(names, table, ledger):
+        totals = totals_by(file_readings(open_files(new)), "zone_name")
+        table.merge(totals.withColumn("new_readings", F.col("n_readings")), combine, load)
     return table.read()
 
 

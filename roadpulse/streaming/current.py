@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.operators import history, live
@@ -12,12 +14,16 @@ from roadpulse.operators.messages import message_readings
 from roadpulse.operators.raw_files import file_readings
 from roadpulse.operators.readings import timed
 from roadpulse.operators.snapshots import series_snapshot
+from roadpulse.operators.totals import adding_up_sql, totals_by
 from roadpulse.schema import HOLDER, MEASURES, POSITION, SERIES
 from roadpulse.sources.folders import Load
+from roadpulse.sources.ledger import new_file_loads
 from roadpulse.sources.published import Fold, PublishedTable
-from roadpulse.streaming.running import for_each_load, result_table
+from roadpulse.sources.raw_zone import list_raw_files, open_raw_files
+from roadpulse.streaming.running import for_each_load, repeatedly, result_table
 
 REFRESH_INTERVAL = timedelta(seconds=5)
+FILES_PER_LOAD = 100_000
 LIVE_KPIS = ("congested", "zone_vehicles", "zone_share", "road_type_speed", "top_roads")
 
 
@@ -40,6 +46,31 @@ def keep_road_speed(
     return for_each_load(roads, store, job_dir, every, mode="update")
 
 
+def follow_road_speed(
+    spark: SparkSession, raw_dir: str, job_dir: str, every: timedelta = REFRESH_INTERVAL
+) -> StreamingQuery:
+    """``keep_road_speed`` for a raw folder that gains small files without end.
+
+    A file stream holds every path that it has ever seen in memory. This job holds none between
+    triggers: at each one it calls ``catch_up_road_speed``.
+    """
+    return repeatedly(spark, partial(catch_up_road_speed, spark, raw_dir, job_dir), job_dir, every)
+
+
+def catch_up_road_speed(
+    spark: SparkSession, raw_dir: str, job_dir: str, files_per_load: int = FILES_PER_LOAD
+) -> None:
+    """Append the road totals of the files that aren't in the job's ledger, however old they are.
+
+    The table has the columns of ``history.road_speed`` among its totals.
+    """
+    table, ledger = result_table(spark, job_dir), PublishedTable(spark, f"{job_dir}/ledger")
+    for new, load in new_file_loads(list_raw_files(spark, raw_dir), table, ledger, files_per_load):
+        readings = file_readings(open_raw_files(spark, raw_dir, new))
+        roads = totals_by(readings, "road_id", event_count=F.count("road_id"))
+        table.append(roads, Fold(["road_id"], adding_up_sql("event_count")), load)
+
+
 def refresh_live_kpis(
     readings: DataFrame, job_dir: str, every: timedelta | None = REFRESH_INTERVAL
 ) -> StreamingQuery:

@@ -56,6 +56,14 @@ def for_each_load(
     return _start(rows.writeStream.outputMode(mode).foreachBatch(handle_batch), job_dir, every)
 
 
+def repeatedly(
+    spark: SparkSession, work: Callable[[], None], job_dir: str, every: timedelta
+) -> StreamingQuery:
+    """Call ``work`` at every trigger, for a job that keeps track of its input by itself."""
+    beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_load(beats, lambda *_: work(), job_dir, every)
+
+
 def _start(writer: DataStreamWriter, job_dir: str, every: timedelta | None) -> StreamingQuery:
     if every is None:
         writer = writer.trigger(availableNow=True)
