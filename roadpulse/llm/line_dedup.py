@@ -23,12 +23,13 @@ def dedup_lines(
 ) -> DataFrame:
     """``docs`` without later copies of chunks in ``text``, and with their number ``lines_removed``.
 
-    Lines end at a line feed. A chunk goes if it has several lines, has ``min_characters`` that
-    aren't white space, and has the same bytes as an earlier chunk, or as the lines at the earliest
-    place of its first joint. Earlier means a smaller ``doc_id`` (null last), then a lower line, so
-    the corpus keeps every line at least once. A line of over ``paragraph_words`` words is a
-    paragraph that merely isn't wrapped, and also counts as a chunk by itself; ``None`` turns that
-    off. Other single lines stay. A run of equal lines, whose joints all tie, is one chunk.
+    Lines end at a line feed. A chunk is a copy if it has several lines and the same bytes as an
+    earlier chunk, or as the lines at the earliest place of its first joint. Earlier means a smaller
+    ``doc_id`` (null last), then a lower line, so the corpus keeps every line at least once. A line
+    of over ``paragraph_words`` words is a paragraph that merely isn't wrapped, and also counts as
+    a chunk by itself; ``None`` turns that off. Other single lines stay. A run of equal lines, whose
+    joints all tie, is one chunk. Adjacent copies go together if between them they have
+    ``min_characters`` that aren't white space, however short each one is.
 
     Every row is returned. Null and empty texts stay as they are, and a text that is nothing but
     copies becomes empty. Rows that are equal in all columns count as one document and get the
@@ -56,8 +57,8 @@ def _with_removals(docs: DataFrame, min_characters: int, paragraph_words: int |
     rows = packed(docs)
     spans = _chunk_spans(_repeated_marks(rows, paragraph_words))
     chunks = _chunk_texts(rows.join(spans, row_key() == F.col("key")))
-    weighty = F.col("content").rlike(rf"^(?:\s*+\S){{{min_characters}}}")
-    removals = _later_copies(chunks.where(weighty))
+    copies = _later_copies(chunks.withColumn("weight", _weight(min_characters)))
+    removals = _weighty_runs(copies, min_characters)
 
     joined = rows.join(removals, row_key() == F.col("key"), "left")
     return joined.withColumn("lines", F.when(F.col("removed").isNotNull(), _lines()))
@@ -150,8 +151,14 @@ def _chunk_texts(rows_with_spans: DataFrame) -> DataFrame:
     return lines.select("key", F.inline(F.transform("spans", with_content)))
 
 
+def _weight(enough: int) -> Column:
+    """The characters of ``content`` that aren't white space, counted until there are ``enough``."""
+    has_enough = F.col("content").rlike(rf"^(?:\s*+\S){{{enough}}}")
+    return F.when(has_enough, enough).otherwise(F.length(F.regexp_replace("content", r"\s+", "")))
+
+
 def _later_copies(chunks: DataFrame) -> DataFrame:
-    """Each document's ``removed`` line numbers, ascending.
+    """The place, ``n_lines`` and ``weight`` of each chunk whose bytes came earlier.
 
     Chunks are grouped by their bytes, a frequent one under several salts. Only the first chunk of
     each salt then takes its bytes along to meet the others.
@@ -161,16 +168,35 @@ def _later_copies(chunks: DataFrame) -> DataFrame:
         return F.rank().over(Window.partitionBy(*group).orderBy("key", "first_line")) == 1
 
     salt = F.pmod(F.xxhash64("key", "first_line"), "salts")
-    copies = (
+    return (
         chunks.withColumn("is_first", is_first_of("content", salt))
         .withColumn("content", F.when(F.col("is_first") & (F.col("salts") > 1), F.col("content")))
         .where("content IS NOT NULL OR NOT is_first")
         .withColumn("stays", is_first_of("content", F.when(~F.col("is_first"), _place())))
         .where("is_chunk AND NOT (is_first AND stays)")
+        .select("key", "first_line", "n_lines", "weight")
+    )
+
+
+def _weighty_runs(copies: DataFrame, min_characters: int) -> DataFrame:
+    """Each document's ``removed`` line numbers, ascending: runs of copies that weigh enough."""
+    in_order = Window.partitionBy("key").orderBy("first_line", F.desc("n_lines"))
+    reach = F.max("last_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (
+        copies.withColumn("last_line", F.col("first_line") + F.col("n_lines") - 1)
+        .withColumn("reach", F.zeroifnull(reach))
+        # A paragraph within a copied chunk, or a chunk of a repeated row, mustn't weigh twice.
+        .where("last_line > reach")
+        .withColumn("run", F.count_if(F.col("first_line") > F.col("reach") + 1).over(in_order))
+        .groupBy("key", "run")
+        .agg(
+            F.sequence(F.min("first_line"), F.max("last_line")).alias("numbers"),
+            F.sum("weight").alias("weight"),
+        )
+        .where(F.col("weight") >= min_characters)
     )
-    numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-    removed = F.array_sort(F.array_distinct(F.flatten(F.collect_set(numbers))))
-    return copies.groupBy("key").agg(removed.alias("removed"))
+    removed = F.array_sort(F.flatten(F.collect_list("numbers")))
+    return runs.groupBy("key").agg(removed.alias("removed"))
 
 
 def _n_removed() -> Column:

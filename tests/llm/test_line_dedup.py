@@ -85,6 +85,28 @@ def test_single_lines_and_tiny_chunks_stay_but_paragraphs_go(spark, paragraph_wo
     assert deduplicated(spark, texts, paragraph_words=paragraph_words) == [texts[0], expected]
 
 
+def test_a_passage_of_short_lines_goes_whole(spark):
+    menu = [f"dish {n}" for n in range(30)]
+    texts = [["first", *menu, "one"], ["second", *menu, "two"]]
+    assert deduplicated(spark, texts) == [texts[0], ["second", "two"]]
+
+
+def test_an_exact_copy_that_ends_in_two_short_lines_goes_whole(spark):
+    texts = [[*lines(n, 5), f"Yours {n}", f"page {n}"] for n in range(12)]
+    assert deduplicated(spark, texts * 2) == texts + [[]] * 12
+
+
+def test_the_floor_counts_each_line_of_a_run_once_and_no_other_run(spark):
+    paragraph, other = "a b c d", "e f g h"
+    texts = [
+        [paragraph, "i", "1", other, "2", "j", "k", "3", "l", "m"],
+        [paragraph, "i", "4", "l", "m"],
+        [other, "j", "k", "5", "l", "m"],
+    ]
+    result = deduplicated(spark, texts, min_characters=6, paragraph_words=3)
+    assert result == [*texts[:2], ["5", "l", "m"]]
+
+
 def test_equal_hashes_are_not_enough(spark):
     texts, real_hash = [lines(1, 3), lines(2, 3), lines(2, 3)], F.xxhash64
 
