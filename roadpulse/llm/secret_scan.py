@@ -1,7 +1,8 @@
 """Finding credentials in texts, with Spark SQL alone on the executors.
 
 A broad pattern proposes *candidates*. Most are long words, checksums, ids or placeholders, so a
-random forest that has learned from labelled findings decides which are secrets.
+random forest that has learned from labelled findings decides which are secrets. A long value may
+be one secret, or a URL or list of settings that holds one, so its *parts* are proposed as well.
 """
 
 from collections.abc import Sequence
@@ -14,18 +15,26 @@ from roadpulse.llm.lexical import entropy, matches, rate
 from roadpulse.llm.training import bounded_sample
 from roadpulse.llm.trees import Ensemble, fit_random_forest
 
+# A candidate of more characters than this is also searched for parts.
+_LONG_VALUE = 64
+
 _CANDIDATE_FORMS = (
     # A quoted value that could be a password.
-    r"""(?<=["'])[!#-&(-~]{8,64}+(?=["'])""",
+    r"""(?<=["'])[!#-&(-~]{8,}+(?=["'])""",
     # The password in a URL or a connection string.
-    r"(?<=:)[!$-&(-.0-9;=A-Z_a-z~]{8,64}+(?=@)",
+    r"(?<=:)[!$-&(-.0-9;=A-Z_a-z~]{8,}+(?=@)",
     # A bare value as shells and settings files assign it.
-    r"(?<=[A-Za-z0-9_]=)[!#-&(-~]{8,64}+(?![!-~])",
+    r"(?<=[A-Za-z0-9_]=)[!#-&(-~]{8,}+(?![!-~])",
     # A long run from the alphabets of keys and tokens.
     r"[A-Za-z0-9_+/-]{16,}+={0,2}",
 )
-CANDIDATE_PATTERN = "|".join(_CANDIDATE_FORMS)
+# A long bare value counts even if a quote ends it, or it would be read anew from each "=" in it.
+_LONG_BARE_VALUE = rf"(?<=[A-Za-z0-9_]=)[!#-&(-~]{{{_LONG_VALUE + 1},}}+"
+CANDIDATE_PATTERN = "|".join([_LONG_BARE_VALUE, *_CANDIDATE_FORMS])
+# Within a long value only short ones match, so that none hides the tokens in it once more.
+_PART_PATTERN = "|".join(_CANDIDATE_FORMS).replace("{8,}", f"{{8,{_LONG_VALUE}}}")
 FINDING_COLUMNS = ("candidate", "before", "after", "path")
+_DOCUMENT = ("doc_id", "path", "digest")
 
 # Words near a value that present it as a credential, as an identifier, or as an illustration.
 _CREDENTIAL_WORDS = "auth|bearer|credential|key|passw|private|pwd|secret|token"
@@ -89,12 +98,32 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     Characters count from 0 and ``end`` is exclusive. ``path`` names the column that says where
     a text came from. Only candidates and their surroundings are shuffled.
     """
-    # One pass of the pattern leaves pieces that alternate between other text and a candidate.
-    text = F.replace("text", F.lit("\0"), F.lit(" "))
-    pieces = F.split(F.regexp_replace(text, CANDIDATE_PATTERN, "\0$0\0"), "\0")
+    return _find(docs, path, with_parts=False).select("doc_id", "start", "end", *FINDING_COLUMNS)
+
+
+def _find(docs: DataFrame, path: str | None, with_parts: bool) -> DataFrame:
+    """As ``find_candidates``, with each text's ``digest``.
+
+    For parts, a text with a long candidate is read a second time, which repeats its short ones.
+    """
+
+    def split_by(pattern: str) -> Column:
+        # One pass of the pattern leaves pieces that alternate between other text and a candidate.
+        text = F.replace("text", F.lit("\0"), F.lit(" "))
+        return F.split(F.regexp_replace(text, pattern, "\0$0\0"), "\0")
+
+    def readings(pieces: Column) -> Column:
+        long = F.filter(pieces, lambda piece, n: (n % 2 == 1) & (F.length(piece) > _LONG_VALUE))
+        both = F.array(pieces, split_by(_PART_PATTERN))
+        return F.when(F.lit(with_parts) & (F.size(long) > 0), both).otherwise(F.array(pieces))
+
     origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
+    all_readings = F.flatten(F.transform(F.array(split_by(CANDIDATE_PATTERN)), readings))
     texts = docs.select(
-        "doc_id", origin.alias("path"), F.xxhash64("text").alias("digest"), pieces.alias("pieces")
+        "doc_id",
+        origin.alias("path"),
+        F.xxhash64("text").alias("digest"),
+        F.posexplode(all_readings).alias("reading", "pieces"),
     )
 
     def finding(candidate: Column, number: Column) -> Column:
@@ -112,12 +141,12 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
         )
         return F.when(number % 2 == 1, fields)
 
-    document = ["doc_id", "path", "digest"]
+    document = [*_DOCUMENT, "reading"]
     found = texts.select(*document, F.inline(F.array_compact(F.transform("pieces", finding))))
     end = F.sum("advance").over(Window.partitionBy(*document).orderBy("number"))
     start = end - F.length("candidate")
     return found.distinct().select(
-        "doc_id", start.alias("start"), end.alias("end"), *FINDING_COLUMNS
+        "doc_id", "digest", start.alias("start"), end.alias("end"), *FINDING_COLUMNS
     )
 
 
@@ -128,12 +157,18 @@ def scan_secrets(
 
     Whole texts are scanned, and the result doesn't repeat the secrets themselves. Null and empty
     texts have none, a null path counts as empty, and a null id is reported as null. Rows with the
-    same id, path and text are reported once. Other columns are ignored.
+    same id, path and text are reported once. Other columns are ignored. A value is judged whole
+    however long it is, and its parts are reported only if it isn't.
     """
-    scored = model.score(find_candidates(docs, path))
+    scored = model.score(_find(docs, path, with_parts=True))
     # A plain filter would be pushed down, with the features repeated in every branch of the trees.
     secret = F.when(F.col("score") >= threshold, F.array("score"))
-    return scored.select("doc_id", "start", "end", F.explode(secret).alias("score"))
+    secrets = scored.select(*_DOCUMENT, "start", "end", F.explode(secret).alias("score"))
+
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start", F.desc("end"), F.desc("score"))
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    outermost = secrets.withColumn("reach", F.zeroifnull(reach)).where("`end` > reach")
+    return outermost.select("doc_id", "start", "end", "score")
 
 
 def _features(dictionary: Sequence[str]) -> dict[str, Column]:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.llm import secret_scan
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_ids
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_ids
 
 DICTIONARY = ["connection", "default", "manager", "request", "service", "timeout"]
 FINDINGS = "candidate string, before string, after string, path string, label int"
@@ -69,6 +69,38 @@ def test_bare_values_and_url_passwords_are_proposed_with_their_names(spark):
     ]
 
 
+@pytest.mark.parametrize("length", [65, 80, 5000])
+def test_long_passwords_are_proposed_whole(spark, length):
+    password = ("q7!zR2$xw*" * 500)[:length]
+    texts = [f'password = "{password}"', f"db://app:{password}@host", f"KEY={password} # old"]
+    found = secret_scan.find_candidates(documents(spark, texts))
+    assert by_id(found, "candidate") == [password] * 3
+
+
+def test_a_long_password_is_reported_once_and_whole(spark, model):
+    token, before, after, path, _ = finding(Random(5), 0)
+    password = "!$".join([token, *(finding(Random(n), 0)[0] for n in range(3))])[:80]
+    docs = documents(spark, [before + password + after]).withColumn("file", F.lit(path))
+    found = secret_scan.scan_secrets(docs, model, "file")
+    assert found.drop("score").collect() == [(0, len(before), len(before) + 80)]
+
+
+def test_a_harmless_long_value_does_not_hide_the_secret_in_it(spark):
+    class RejectingUrls:
+        def score(self, findings):
+            return findings.withColumn("score", (~F.col("candidate").contains("/")).cast("double"))
+
+    url = "db://app:Zk4$w9-Lp@" + "eu.west." * 10 + "host/x"
+    texts = [f'url = "{url}"', f"URL={url}"]
+    found = secret_scan.scan_secrets(documents(spark, texts), RejectingUrls()).collect()
+    assert [texts[row.doc_id][row.start : row.end] for row in found] == ["Zk4$w9-Lp"] * 2
+
+
+def test_a_long_chain_of_assignments_is_read_once(spark):
+    found = secret_scan.find_candidates(documents(spark, ["a=" * 100_000 + '"']))
+    assert found.select("start", "end").collect() == [(2, 200_000)]
+
+
 def test_dictionary_coverage_counts_overlapping_words_once(spark):
     candidates = table(spark, "candidate string", [("TheseCats9",), ("",), ("x1y2",)]).coalesce(1)
     coverage = candidates.select(secret_scan._coverage(["the", "these", "sec", "cat"]))
