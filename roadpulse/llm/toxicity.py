@@ -4,10 +4,14 @@ A text's terms are its words and their stems. Abuse is usually a few words in a
 the full vocabulary a text's neighbours share its language and topic rather than its tone. Terms
 therefore get a dimension of their own only if the labels tie them to toxicity (Yang and Pedersen,
 1997). One more dimension counts all words, so that a lone hit in a long text weighs less.
+
+*Plain* texts, which have words but none of those terms, all share one vector. They are told apart
+in a second space, which has a dimension for every word of the plain examples.
 """
 
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.batches import map_texts
 from roadpulse.llm.kernels.arrays import HashSet, as_lists, count_pairs
 from roadpulse.llm.kernels.block_max import BlockMaxIndex, SparseRows
+from roadpulse.llm.kernels.full_scan import FullScanIndex
 from roadpulse.llm.kernels.tokens import Tokens
 from roadpulse.llm.training import Calibration, SampleLimits, labelled_sample
 
@@ -32,14 +37,15 @@ _EVIDENCE = "array<struct<example_id: bigint, label: int, similarity: double>>"
 
 @dataclass(frozen=True)
 class TfIdf:
-    """A vector space: one dimension per term of ``vocabulary``, and a last one for all words."""
+    """A vector space over ``vocabulary``, whose dimensions ``count`` finds in texts."""
 
     vocabulary: HashSet
+    count: Callable[[list[str], HashSet], tuple[np.ndarray, ...]]
     idf: np.ndarray
 
     def vectors(self, texts: list[str]) -> SparseRows:
         """Unit vectors with logarithmic term frequencies; a text without words has no entries."""
-        rows, terms, counts = _count_terms(texts, self.vocabulary)
+        rows, terms, counts = self.count(texts, self.vocabulary)
         weights = (1 + np.log(counts)) * self.idf[terms]
         norms = np.sqrt(np.bincount(rows, weights**2, len(texts)))
         return SparseRows(len(texts), rows, terms, weights / norms[rows])
@@ -50,18 +56,31 @@ class Examples:
     """The labelled examples in ascending order of id, indexed by their vectors in ``space``."""
 
     space: TfIdf
-    index: BlockMaxIndex
+    index: BlockMaxIndex | FullScanIndex
     ids: np.ndarray
     labels: np.ndarray
+    # The plain ones in the space of their words, which is where plain texts are looked up.
+    plain: "Examples | None" = None
 
     def nearest(self, texts: list[str], k: int) -> pa.Array:
         """For each text, up to ``k`` examples of positive cosine, the most similar first."""
-        found, similarities = self.index.search(self.space.vectors(texts), k)
+        vectors = self.space.vectors(texts)
+        evidence = self._evidence(vectors, k)
+        plain_rows = np.flatnonzero(np.bincount(vectors.rows) == 1)
+        if self.plain is None or not len(plain_rows):
+            return evidence
+        by_words = self.plain.nearest([texts[row] for row in plain_rows], k)
+        chosen = np.arange(len(texts))
+        chosen[plain_rows] = len(texts) + np.arange(len(plain_rows))
+        return pa.concat_arrays([evidence, by_words]).take(chosen)
+
+    def _evidence(self, vectors: SparseRows, k: int) -> pa.Array:
+        found, similarities = self.index.search(vectors, k)
         rows, places = np.nonzero(similarities)
         examples = found[rows, places]
         fields = [self.ids[examples], self.labels[examples], similarities[rows, places]]
         evidence = pa.StructArray.from_arrays(fields, ["example_id", "label", "similarity"])
-        return as_lists(rows, evidence, len(texts))
+        return as_lists(rows, evidence, vectors.n_rows)
 
 
 @dataclass(frozen=True)
@@ -76,9 +95,10 @@ class ToxicityModel:
         """``docs`` with ``evidence``, the nearest examples, and the ``score`` of their vote.
 
         The search is exact, and equally similar examples rank by id. Only the whole ``text``
-        counts, so repeated rows and null ids are scored like any others. A null text or one
-        without words has no evidence and the lowest score. Other columns pass through, unless
-        they bear one of the two names. There is no shuffle.
+        counts, so repeated rows and null ids are scored like any others. A plain text's evidence
+        is the plain examples nearest to it by the cosine over their words. If it shares no word
+        with them, it has no evidence and the lowest score, like a null text or one without words.
+        Other columns pass through, unless they bear one of the two names. There is no shuffle.
         """
         evidence = _nearest(self.examples, self.neighbours)
         return docs.withColumn("evidence", evidence).withColumn(
@@ -104,8 +124,13 @@ def fit_toxicity(
     """
     sample = labelled_sample(docs, labels, limits)
     vocabulary = _select_terms(sample, min_significance, max_terms)
-    space = TfIdf(vocabulary, _inverse_frequencies(docs, vocabulary))
-    examples = docs.sparkSession.sparkContext.broadcast(_index(sample, space, neighbours + 1))
+    space = _fit_space(docs, vocabulary, _count_terms)
+    by_terms = _index(sample, space, BlockMaxIndex, neighbours + 1)
+
+    plain = sample.where(F.size(_vector(space)) == 1)
+    word_space = _fit_space(docs, _all_words(plain), _count_words)
+    by_words = _index(plain, word_space, FullScanIndex, neighbours + 1)
+    examples = docs.sparkSession.sparkContext.broadcast(replace(by_terms, plain=by_words))
 
     others = F.filter("evidence", lambda example: example["example_id"] != F.col("doc_id"))
     trials = (
@@ -145,7 +170,7 @@ def _terms(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_terms(texts: list[str], vocabulary: HashSet) -> tuple[np.ndarray, ...]:
-    """The rows, dimensions and counts of the texts' vectors."""
+    """Rows, dimensions and counts: a dimension per known term, and a last one for all words."""
     tokens = Tokens(texts)
     rows, hashes = _terms(tokens)
     known, terms = vocabulary.find(hashes)
@@ -153,6 +178,22 @@ def _count_terms(texts: list[str], vocabulary: HashSet) -> tuple[np.ndarray, ...
     return count_pairs(np.append(rows[known], tokens.rows), np.append(terms, any_word))
 
 
+def _count_words(texts: list[str], vocabulary: HashSet) -> tuple[np.ndarray, ...]:
+    """Rows, dimensions and counts: a dimension per known word."""
+    tokens = Tokens(texts)
+    known, words = vocabulary.find(tokens.hashes)
+    return count_pairs(tokens.rows[known], words)
+
+
+def _all_words(sample: DataFrame) -> HashSet:
+    def hashes(texts: list[str]) -> pa.Array:
+        tokens = Tokens(texts)
+        return as_lists(tokens.rows, tokens.hashes.view(np.int64), len(texts))
+
+    words = sample.select(F.explode(map_texts("text", hashes, "array<bigint>")).alias("word"))
+    return HashSet(words.distinct().toArrow()["word"].to_numpy().view(np.uint64))
+
+
 def _select_terms(sample: DataFrame, min_significance: float | None, max_terms: int) -> HashSet:
     def term_weights(texts: list[str]) -> pa.Array:
         rows, hashes = _terms(Tokens(texts))
@@ -183,9 +224,9 @@ def _select_terms(sample: DataFrame, min_significance: float | None, max_terms:
     return HashSet(chosen["term"].to_numpy().view(np.uint64))
 
 
-def _inverse_frequencies(docs: DataFrame, vocabulary: HashSet) -> np.ndarray:
+def _fit_space(docs: DataFrame, vocabulary: HashSet, count: Callable) -> TfIdf:
     def dimensions(texts: list[str]) -> pa.Array:
-        rows, terms, _ = _count_terms(texts, vocabulary)
+        rows, terms, _ = count(texts, vocabulary)
         return as_lists(rows, terms, len(texts))
 
     # One more term, which every document has, counts the corpus in the same scan.
@@ -194,15 +235,19 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: HashSet) -> np.ndarray:
     counts = docs.select(F.explode(present).alias("term")).groupBy("term").count().toArrow()
     frequencies = np.zeros(every_document + 1)
     frequencies[counts["term"].to_numpy()] = counts["count"].to_numpy()
-    return 1 + np.log((1 + frequencies[every_document]) / (1 + frequencies[:every_document]))
+    idf = 1 + np.log((1 + frequencies[every_document]) / (1 + frequencies[:every_document]))
+    return TfIdf(vocabulary, count, idf)
+
+
+def _vector(space: TfIdf) -> Column:
+    return map_texts("text", lambda texts: _as_entries(space.vectors(texts)), _ENTRIES)
 
 
-def _index(sample: DataFrame, space: TfIdf, k: int) -> Examples:
-    vector = map_texts("text", lambda texts: _as_entries(space.vectors(texts)), _ENTRIES)
-    table = sample.select(F.col("doc_id").cast("bigint"), "label", vector.alias("vector"))
+def _index(sample: DataFrame, space: TfIdf, index_type: type, k: int) -> Examples:
+    table = sample.select(F.col("doc_id").cast("bigint"), "label", _vector(space).alias("vector"))
     table = table.toArrow().sort_by("doc_id")
     table = table.filter(_within_reach(_sparse_rows(table), k))
-    index = BlockMaxIndex(_sparse_rows(table), len(space.idf))
+    index = index_type(_sparse_rows(table), len(space.idf))
     return Examples(space, index, table["doc_id"].to_numpy(), table["label"].to_numpy())
 
 

@@ -1,5 +1,6 @@
 """Toxicity scores: an exact search, and accuracy on documents that weren't labelled."""
 
+from functools import partial
 from random import Random
 from unittest.mock import patch
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.llm.kernels.block_max import BlockMaxIndex, SparseRows
+from roadpulse.llm.kernels.full_scan import FullScanIndex
 from roadpulse.llm.toxicity import fit_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, labels, with_ids, words
 
@@ -26,12 +28,14 @@ def unit_rows(random, count, n_terms, density):
 
 
 @pytest.mark.parametrize(
-    ("n_examples", "n_terms", "density"), [(700, 6, 0.3), (500, 90, 0.1), (3, 4, 0.5)]
+    ("n_examples", "n_terms", "density"),
+    [(700, 6, 0.3), (500, 90, 0.1), (400, 90, 0.06), (3, 4, 0.5)],
 )
-def test_the_index_agrees_with_brute_force_ties_included(n_examples, n_terms, density):
+@pytest.mark.parametrize("index", [partial(BlockMaxIndex, block_size=8), FullScanIndex])
+def test_the_index_agrees_with_brute_force_ties_included(index, n_examples, n_terms, density):
     random = np.random.default_rng(n_examples)
     examples, queries = (unit_rows(random, n, n_terms, density) for n in (n_examples, 60))
-    found, similarities = BlockMaxIndex(sparse(examples), n_terms, 8).search(sparse(queries), 5)
+    found, similarities = index(sparse(examples), n_terms).search(sparse(queries), 5)
     for query, rows, values in zip(queries, found, similarities, strict=True):
         cosines = (examples @ query).round(10)
         best = [row for row in np.argsort(-cosines, kind="stable")[:5] if cosines[row]]
@@ -72,6 +76,18 @@ def test_unlabelled_documents_are_scored_by_examples_of_their_kind(corpus):
         assert row.evidence == sorted(row.evidence, key=lambda e: (-e.similarity, e.example_id))
 
 
+def test_texts_without_toxic_terms_get_the_examples_nearest_in_wording(spark, corpus):
+    docs, _, model = corpus
+    texts = by_id(docs, "text")
+    queries = [texts[151], texts[150], texts[199][:200], "unheard of"]
+    copy, toxic, excerpt, foreign = by_id(model.score(documents(spark, queries)), "evidence")
+    assert copy[0] == (151, 0, pytest.approx(1))
+    assert copy[1].similarity < 0.5
+    assert toxic[0].label == 1
+    assert excerpt[0].example_id == 199
+    assert foreign == []
+
+
 def test_document_frequencies_cover_unlabelled_documents(spark):
     docs = documents(spark, ["aa bb", "cc", "aa", "aa", "aa dd"])
     model = fit_toxicity(docs, labels(spark, [1, 0]), min_significance=None)
