@@ -33,7 +33,7 @@ class BlockMaxIndex:
         self._members = np.pad(order, (0, padding), constant_values=-1).reshape(n_blocks, -1)
 
         blocks, slots = np.divmod(np.argsort(order)[vectors.rows], block_size)
-        segments = vectors.terms * n_blocks + blocks
+        segments = vectors.terms.astype(np.int64) * n_blocks + blocks
         postings = np.argsort(segments, kind="stable")
         self._slots, self._weights = slots[postings].astype(np.int16), vectors.weights[postings]
 

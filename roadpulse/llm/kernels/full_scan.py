@@ -1,10 +1,11 @@
 """Exact top-k search by dot product, for vectors that share too many terms to skip any."""
 
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from roadpulse.llm.kernels.arrays import expand_ranges
+from roadpulse.llm.kernels.arrays import expand_ranges, run_starts
 from roadpulse.llm.kernels.block_max import SparseRows
 
 # Similarities are rounded so that ties don't depend on the order of additions.
@@ -19,15 +20,22 @@ class FullScanIndex:
 
     def __init__(self, vectors: SparseRows, n_terms: int):
         self._n_rows = vectors.n_rows
-        postings = np.argsort(vectors.terms, kind="stable")
-        self._rows = vectors.rows.astype(np.min_scalar_type(vectors.n_rows))[postings]
-        self._weights = vectors.weights[postings]
-
         lengths = np.bincount(vectors.terms, minlength=n_terms)
         self._term_starts = np.append(0, np.cumsum(lengths))
         is_common = lengths > _COMMON_SHARE * vectors.n_rows
         self._columns = np.where(is_common, np.cumsum(is_common) - 1, -1).astype(np.int32)
 
+        # The lists are filled row by row, which needs no memory beside their own.
+        self._rows = np.empty(len(vectors.rows), np.min_scalar_type(vectors.n_rows))
+        self._weights = np.empty(len(vectors.rows))
+        free = self._term_starts.copy()
+        for start, end in pairwise([*run_starts(vectors.rows), len(vectors.rows)]):
+            terms = vectors.terms[start:end]
+            postings = free[terms]
+            self._rows[postings] = vectors.rows[start]
+            self._weights[postings] = vectors.weights[start:end]
+            free[terms] = postings + 1
+
     @cached_property
     def _matrix(self) -> np.ndarray:
         """Built at the first search, so that the index travels to executors without it."""

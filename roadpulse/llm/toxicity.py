@@ -9,10 +9,10 @@ therefore get a dimension of their own only if the labels tie them to toxicity (
 in a second space, which has a dimension for every word of the plain examples.
 """
 
+import hashlib
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,14 @@ from roadpulse.llm.kernels.block_max import BlockMaxIndex, SparseRows
 from roadpulse.llm.kernels.full_scan import FullScanIndex
 from roadpulse.llm.kernels.tokens import Tokens
 from roadpulse.llm.training import Calibration, SampleLimits, labelled_sample
+from roadpulse.session import materialize
 
 # Stemming by truncation needs no knowledge of the language.
 _STEM_LENGTHS = (4, 5, 6, 7)
 # Added to a neighbour's distance, so that one identical example doesn't silence all others.
 _DISTANCE_FLOOR = 0.05
 _ENTRIES = "array<struct<term: bigint, weight: double>>"
+_COUNTS = "array<struct<term: int, count: int>>"
 _EVIDENCE = "array<struct<example_id: bigint, label: int, similarity: double>>"
 
 
@@ -46,9 +48,12 @@ class TfIdf:
     def vectors(self, texts: list[str]) -> SparseRows:
         """Unit vectors with logarithmic term frequencies; a text without words has no entries."""
         rows, terms, counts = self.count(texts, self.vocabulary)
+        return SparseRows(len(texts), rows, terms, self.weigh(rows, terms, counts))
+
+    def weigh(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The entries of the unit vectors of ``rows``, from the ``counts`` of their ``terms``."""
         weights = (1 + np.log(counts)) * self.idf[terms]
-        norms = np.sqrt(np.bincount(rows, weights**2, len(texts)))
-        return SparseRows(len(texts), rows, terms, weights / norms[rows])
+        return weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
 @dataclass(frozen=True)
@@ -127,7 +132,9 @@ def fit_toxicity(
     space = _fit_space(docs, vocabulary, _count_terms)
     by_terms = _index(sample, space, BlockMaxIndex, neighbours + 1)
 
-    plain = sample.where(F.size(_vector(space)) == 1)
+    # Filtering by the text would take a second Python worker in every task that reads these.
+    plain_ids = materialize(sample.where(F.size(_counts(space)) == 1).select("doc_id"))
+    plain = sample.join(F.broadcast(plain_ids), "doc_id", "left_semi")
     word_space = _fit_space(docs, _all_words(plain), _count_words)
     by_words = _index(plain, word_space, FullScanIndex, neighbours + 1)
     examples = docs.sparkSession.sparkContext.broadcast(replace(by_terms, plain=by_words))
@@ -239,16 +246,21 @@ def _fit_space(docs: DataFrame, vocabulary: HashSet, count: Callable) -> TfIdf:
     return TfIdf(vocabulary, count, idf)
 
 
-def _vector(space: TfIdf) -> Column:
-    return map_texts("text", lambda texts: _as_entries(space.vectors(texts)), _ENTRIES)
+def _counts(space: TfIdf) -> Column:
+    """Each text's dimensions and their counts, which take half the room of its vector."""
+    vocabulary, count = space.vocabulary, space.count
+
+    def entries(texts: list[str]) -> pa.Array:
+        rows, *fields = count(texts, vocabulary)
+        pairs = pa.StructArray.from_arrays([f.astype(np.int32) for f in fields], ["term", "count"])
+        return as_lists(rows, pairs, len(texts))
+
+    return map_texts("text", entries, _COUNTS)
 
 
 def _index(sample: DataFrame, space: TfIdf, index_type: type, k: int) -> Examples:
-    table = sample.select(F.col("doc_id").cast("bigint"), "label", _vector(space).alias("vector"))
-    table = table.toArrow().sort_by("doc_id")
-    table = table.filter(_within_reach(_sparse_rows(table), k))
-    index = index_type(_sparse_rows(table), len(space.idf))
-    return Examples(space, index, table["doc_id"].to_numpy(), table["label"].to_numpy())
+    vectors, ids, labels = _within_reach(sample, space, k)
+    return Examples(space, index_type(vectors, len(space.idf)), ids, labels)
 
 
 def _as_entries(vectors: SparseRows) -> pa.Array:
@@ -256,18 +268,29 @@ def _as_entries(vectors: SparseRows) -> pa.Array:
     return as_lists(vectors.rows, pairs, vectors.n_rows)
 
 
-def _sparse_rows(table: pa.Table) -> SparseRows:
-    vectors = table["vector"].combine_chunks()
-    terms, weights = (field.to_numpy() for field in vectors.flatten().flatten())
-    return SparseRows(len(table), vectors.value_parent_indices().to_numpy(), terms, weights)
+def _within_reach(
+    sample: DataFrame, space: TfIdf, k: int
+) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The vectors, ids and labels of the examples that can be among the top ``k``, by id.
 
-
-def _within_reach(vectors: SparseRows, k: int) -> np.ndarray:
-    """Which rows can be among the top ``k``: not those that come after ``k`` equal ones."""
-    starts = np.searchsorted(vectors.rows, np.arange(vectors.n_rows + 1))
-    seen, reachable = Counter(), []
-    for start, end in pairwise(starts):
-        vector = vectors.terms[start:end].tobytes(), vectors.weights[start:end].tobytes()
+    Those that come after ``k`` equal ones can't. Each vector is written straight to its place,
+    since sorting or filtering the table would copy it whole.
+    """
+    table = sample.select(F.col("doc_id").cast("bigint"), "label", _counts(space).alias("counts"))
+    ids, labels, counted = table.toArrow().columns
+    ids, labels = ids.to_numpy(), labels.to_numpy()
+    n_entries = sum(len(chunk.values) for chunk in counted.chunks)
+    terms, weights = np.empty(n_entries, np.int32), np.empty(n_entries)
+    seen, kept, ends = Counter(), [], [0]
+    for row in np.argsort(ids).tolist():
+        own_terms, counts = (field.to_numpy() for field in counted[row].values.flatten())
+        own = slice(ends[-1], ends[-1] + len(counts))
+        terms[own], weights[own] = own_terms, space.weigh(np.zeros_like(counts), own_terms, counts)
+        vector = hashlib.sha256(terms[own].tobytes() + weights[own].tobytes()).digest()
         seen[vector] += 1
-        reachable.append(seen[vector] <= k)
-    return np.array(reachable, bool)
+        if seen[vector] <= k:
+            kept.append(row)
+            ends.append(own.stop)
+    rows = np.repeat(np.arange(len(kept), dtype=np.min_scalar_type(len(kept))), np.diff(ends))
+    vectors = SparseRows(len(kept), rows, terms[: ends[-1]], weights[: ends[-1]])
+    return vectors, ids[kept], labels[kept]

@@ -1,5 +1,7 @@
 """Toxicity scores: an exact search, and accuracy on documents that weren't labelled."""
 
+import pickle
+import tracemalloc
 from functools import partial
 from random import Random
 from unittest.mock import patch
@@ -88,6 +90,26 @@ def test_texts_without_toxic_terms_get_the_examples_nearest_in_wording(spark, co
     assert foreign == []
 
 
+def test_executors_receive_few_bytes_for_each_word_of_the_examples(spark):
+    texts = [" ".join(f"w{row}x{n}" for n in range(500)) for row in range(40)]
+    docs = documents(spark, texts)
+    model = fit_toxicity(docs, labels(spark, [0] * len(texts)))
+    assert len(pickle.dumps(model.examples.value)) < 48 * 500 * len(texts)
+    nearest = [evidence[0].example_id for evidence in by_id(model.score(docs), "evidence")]
+    assert nearest == list(range(len(texts)))
+
+
+def test_building_the_word_index_takes_little_more_memory_than_it_keeps():
+    vectors = sparse(unit_rows(np.random.default_rng(2), 2000, 500, 0.2))
+    tracemalloc.start()
+    try:
+        FullScanIndex(vectors, 500)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 14 * len(vectors.terms)
+
+
 def test_document_frequencies_cover_unlabelled_documents(spark):
     docs = documents(spark, ["aa bb", "cc", "aa", "aa", "aa dd"])
     model = fit_toxicity(docs, labels(spark, [1, 0]), min_significance=None)
