@@ -33,6 +33,8 @@ _MANIFEST_SCHEMA = (
     "partition_id bigint, batch_no bigint, first_offset bigint, last_offset bigint, "
     "total_vehicles bigint, batch_name string, checksum string, location string"
 )
+# JSON lines mostly repeat their field names, so the fastest level already removes most bytes.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _IN_A_LOAD = r"/load=[^/]*-\d{8,}/(?:.*/)?part-[^/]*$"
 
 
@@ -122,7 +124,8 @@ def land_lines(readings: DataFrame, path: str, load: Load, origin: Sequence[str]
 def land_lines_by_time(readings: DataFrame, path: str, load: Load, origin: Sequence[str]) -> None:
     """``land_lines`` into folders by the UTC date and hour of the sensor's clock.
 
-    Readings without a valid time share the folder of the null date.
+    Readings without a valid time share the folder of the null date. The files are gzipped, which
+    every reader of the zone undoes. Rebalancing spreads a busy hour over several of them.
     """
     timed = readings.withColumn("event_ts", parse_event_time(F.col("event_time")))
     rows = timed.select(
@@ -132,7 +135,7 @@ def land_lines_by_time(readings: DataFrame, path: str, load: Load, origin: Seque
         utc_hour("event_ts").alias("event_hour"),
     )
     writer = rows.hint("rebalance", *TIME_FOLDERS).write.partitionBy(*TIME_FOLDERS)
-    Folder(readings.sparkSession, path).add_load(load, writer.options(**KEEP_NULLS).json)
+    Folder(readings.sparkSession, path).add_load(load, writer.options(**KEEP_NULLS, **_GZIP).json)
 
 
 def land_arrays(batches: DataFrame, path: str, load: Load, arrays_per_file: int = 0) -> str:

@@ -1,5 +1,6 @@
 """Published tables, the raw zone, the topic and the shared folder."""
 
+import gzip
 import json
 import os
 from datetime import date
@@ -167,8 +168,20 @@ class TestRawZone:
         landed = raw_zone.read_lines_by_time(spark, str(tmp_path), "seq bigint")
         expected = [(1, MONDAY, 8), (2, TUESDAY, 8), (3, None, None)]
         assert_same_rows(landed.select("seq", *raw_zone.TIME_FOLDERS), expected * 2)
-        for file in tmp_path.rglob("part-*.json"):
-            assert list(json.loads(file.read_text())) == [*WIRE_FIELDS, "seq"]
+        files = list(tmp_path.rglob("part-*.json.gz"))
+        assert len(files) == 6
+        for file in files:
+            assert list(json.loads(gzip.decompress(file.read_bytes()))) == [*WIRE_FIELDS, "seq"]
+
+    def test_landing_by_time_stores_a_fraction_of_the_json_text(self, spark, tmp_path):
+        rows = [reading(n, at(seconds=n), sensor_id=f"s{n % 97}") for n in range(2000)]
+        raw_zone.land_lines_by_time(frame(spark, rows), str(tmp_path), Load("a"), ["seq"])
+        stored = sum(file.stat().st_size for file in tmp_path.rglob("part-*"))
+        assert 0 < stored < sum(len(payload(row)) for row in rows) / 4
+
+        sent = frame(spark, rows).drop("received_at")
+        landed = raw_zone.read_lines_by_time(spark, str(tmp_path), "seq bigint")
+        assert_same_rows(landed.select(*sent.columns), sent)
 
     def test_a_period_opens_only_its_own_folders(self, spark, tmp_path, capsys):
         readings = frame(spark, [reading(1), reading(2, at(days=1))])
