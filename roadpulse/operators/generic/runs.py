@@ -1,6 +1,6 @@
 """Runs of consecutive rows in the same state."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -59,20 +59,43 @@ class Runs:
         )
 
     def _fuse(self, parts: DataFrame, grouping: Grouping) -> DataFrame:
-        """Join each run to the one before it, if it continues that."""
+        """Join each run to the one before it, if it continues that.
+
+        Running aggregates carry a run's figures to its last part, which then stands for it.
+        Grouping by run would keep all of a task's runs in memory, and most rows are one.
+        """
         window = grouping.window(self.order)
-        is_first, is_last = (near("last_at").over(window).isNull() for near in (F.lag, F.lead))
-        marks = {"_opens": is_first | ~self._continues(window), "_at_edge": is_first | is_last}
         so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        is_first, is_last = (near("last_at").over(window).isNull() for near in (F.lag, F.lead))
+        marks = {
+            "_opens": is_first | ~self._continues(window),
+            "_at_edge": is_first | is_last,
+            "_n_before": F.sum("n_rows").over(so_far) - F.col("n_rows"),
+        }
+        opening = F.when(F.col("_opens"), F.struct("_at_edge", "_n_before", *self.order))
+        ends = {
+            "_first": F.last(opening, ignorenulls=True).over(so_far),
+            "_closes": F.lead("_opens", default=True).over(window),
+        }
+        # The number of rows before a run rises from run to run, and so ranks the current one first.
+        run = F.col("_first._n_before")
+        extremes = {name: _extreme(F.min, -run, name, so_far) for name in self.lowest}
+        extremes |= {name: _extreme(F.max, run, name, so_far) for name in self.highest}
+        # Zeros of either sign are one state, which adding 0 makes the positive one.
+        floats = {name for name, kind in parts.dtypes if kind in ("float", "double")}
         return (
             parts.withColumns(marks)
-            .withColumn("_run", F.count_if("_opens").over(so_far))
-            .groupBy(*grouping.scope, "_run", *self.state)
-            .agg(
-                *[F.max(F.when(F.col("_opens"), F.col(name))).alias(name) for name in self.order],
-                *[F.min(name).alias(name) for name in self.lowest],
-                *[F.max(name).alias(name) for name in (*self.highest, "last_at", "_at_edge")],
-                F.sum("n_rows").alias("n_rows"),
+            .withColumns(ends)
+            .withColumns(extremes)
+            .where("_closes")
+            .select(
+                *grouping.scope,
+                *[(F.col(name) + 0).alias(name) if name in floats else name for name in self.state],
+                *[F.col("_first")[name].alias(name) for name in self.order],
+                *extremes,
+                "last_at",
+                (F.col("_first._at_edge") | F.col("_at_edge")).alias("_at_edge"),
+                (F.col("_n_before") + F.col("n_rows") - run).alias("n_rows"),
             )
         )
 
@@ -87,3 +110,12 @@ class Runs:
         if self.max_gap is not None:
             continues &= micros_between(previous("last_at"), self.order[0]) <= micros(self.max_gap)
         return continues
+
+
+def _extreme(
+    pick: Callable[[Column], Column], rank: Column, name: str, so_far: WindowSpec
+) -> Column:
+    """``pick`` of a column's values so far in the row's run, whose ``rank`` it picks first."""
+    ranked = F.when(F.col(name).isNotNull(), F.struct(rank.alias("_rank"), name))
+    best = pick(ranked).over(so_far)
+    return F.when(best["_rank"] == rank, best[name])

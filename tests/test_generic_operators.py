@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators.generic import ordering
 from roadpulse.operators.generic.components import connected_components
 from roadpulse.operators.generic.grouping import (
+    TASK_ROWS_SETTING,
     Grouping,
     cut_into_pieces,
     drop_copies,
@@ -96,6 +97,36 @@ def test_a_run_may_span_many_pieces(rows, sequences, grouping):
     assert_same_rows(runs.select("key", "n_rows", "value"), expected)
 
 
+def test_a_run_has_its_own_extremes_and_is_not_held_in_a_hash_table(spark, grouping, capsys):
+    parts = [(0.0, 9), (-0.0, None), (-0.0, 1), (2.0, None), (3.0, None), (3.0, 5), (3.0, 4)]
+    rows = spark.createDataFrame(
+        [("k", utc(at(seconds=n)), state, value, value) for n, (state, value) in enumerate(parts)],
+        "key string, time timestamp, state double, low int, high int",
+    )
+    runs = Runs(["time"], ["state"], lowest=["low"], highest=["high"]).find(rows, grouping)
+    assert_same_rows(
+        runs.select(F.col("state").cast("string"), "n_rows", "low", "high"),
+        [("0.0", 3, 1, 9), ("2.0", 1, None, None), ("3.0", 3, 4, 5)],
+    )
+    runs.explain()
+    assert "HashAggregate" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("n_rows", [20_000, 80_000])
+def test_more_rows_make_more_tasks_not_larger_ones(spark, n_rows, capsys):
+    def number(rows, grouping):
+        return ordering.scan(rows, grouping, ["id"], n_earlier=ordering.rows_before())
+
+    rows = spark.range(n_rows).withColumn("key", F.expr("id div 4"))
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        numbered = per_key(rows, ["key"], number).where("n_earlier = id % 4")
+    sizes = [size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_rows
+    assert max(sizes) < 1500
+    numbered.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_percentiles_are_values_of_the_group(rows, sequences, grouping):
     percents = {"low": 5, "median": 50, "high": 95, "top": 100}
     expected = [
