@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from roadpulse.operators import coverage, quality
-from roadpulse.session import materialize
+from roadpulse.operators.generic.passes import staged
 from roadpulse.sources.published import publish
 
 CLEAN_TABLE = "clean_readings"
@@ -24,11 +24,14 @@ class Screening(NamedTuple):
 
 def screen_readings(readings: DataFrame, out_dir: str) -> Screening:
     """Split the distinct readings into a clean table and a quarantine, and count the failures."""
-    flagged = materialize(quality.flag_readings(readings))
-    clean = flagged.where(~quality.is_flagged()).drop(*quality.FLAGS)
-    quarantine = publish(flagged.where(quality.is_flagged()), f"{out_dir}/{QUARANTINE_TABLE}")
+    with staged(readings) as stored:
+        # Spark applies each table's filter before the shuffle, so a reading is shuffled once.
+        flagged = quality.flag_readings(stored)
+        good = flagged.where(~quality.is_flagged()).drop(*quality.FLAGS)
+        quarantine = publish(flagged.where(quality.is_flagged()), f"{out_dir}/{QUARANTINE_TABLE}")
+        clean = publish(good, f"{out_dir}/{CLEAN_TABLE}")
     return Screening(
-        clean=publish(clean, f"{out_dir}/{CLEAN_TABLE}"),
+        clean=clean,
         quarantine=quarantine,
         failures=publish(quality.failure_counts(quarantine), f"{out_dir}/{FAILURES_TABLE}"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.measures import finite
 from roadpulse.functions.times import parse_event_time
+from roadpulse.operators.generic.grouping import per_key
 from roadpulse.operators.generic.keyed import lookup
 from roadpulse.operators.readings import with_event_ts, with_finite_measures
 from roadpulse.schema import LABELS, MEASURES, SERIES
@@ -32,7 +33,10 @@ def flag_readings(readings: DataFrame) -> DataFrame:
     """
     vehicles = F.col("vehicle_count")
     speed, occupancy = finite("average_speed"), finite("occupancy_rate")
-    return readings.distinct().withColumns(
+    # Copies share their seq. Dealing by it first bounds the rows that a task has to remember,
+    # while a reading with very many copies still loses them before the shuffle.
+    once = per_key(readings, ["seq"], lambda rows, _: rows.distinct())
+    return once.withColumns(
         {
             "missing_label": _any_of(*[F.coalesce(label, F.lit("")) == "" for label in LABELS]),
             "missing_measure": _any_of(vehicles.isNull(), speed.isNull(), occupancy.isNull()),

@@ -11,6 +11,7 @@ import pytest
 from roadpulse.jobs import analytics, dashboard, incremental, quality, raw_maintenance, scheduled
 from roadpulse.jobs.end_to_end import ReadingsLost, run_end_to_end
 from roadpulse.operators.batches import pack_measurements
+from roadpulse.operators.generic.grouping import KEY_LIMIT_SETTING, TASK_ROWS_SETTING
 from roadpulse.operators.snapshots import series_snapshot
 from roadpulse.sources.folders import Folder, Load
 from roadpulse.sources.published import PublishedTable, read_published
@@ -26,6 +27,8 @@ from tests.building import (
     measurement,
     raw_file,
     reading,
+    rows_on_disk,
+    settings,
     utc,
 )
 from tests.comparing import assert_same_rows
@@ -276,3 +279,14 @@ def test_every_reading_is_either_clean_or_quarantined(spark, awkward_dir, out):
     assert_same_rows(clean.union(quarantine.select(*clean.columns)), readings.distinct())
     for check, n_failed in failures.collect():
         assert n_failed == quarantine.where(check).count() > 0
+
+
+def test_screening_keeps_tasks_small_and_drops_only_identical_rows(spark, out):
+    good = [*map(reading, range(4000)), reading(1, road_id="r2")]
+    bad = [reading(2, road_id=None), reading(4000, vehicle_count=-1)]
+    readings = frame(spark, [*good, *good[:50], *[reading(7)] * 2000, *bad, *bad])
+    with settings(spark, {TASK_ROWS_SETTING: "200", KEY_LIMIT_SETTING: "1000"}):
+        clean, quarantine, _ = quality.screen_readings(readings, out)
+    assert_same_rows(clean, frame(spark, good))
+    assert_same_rows(quarantine.select(*clean.columns), frame(spark, bad))
+    assert max(rows_on_disk(f"{out}/{quality.CLEAN_TABLE}").values()) < 300
